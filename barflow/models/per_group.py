@@ -8,6 +8,8 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barflow.operators.blocks import group_sizes, rows_per_block
 from barflow.operators.frames import concat, local_table
@@ -32,10 +34,15 @@ def fit_per_group(
     return rows of ``schema`` and must agree, so that a group's result does not depend on the other groups.
     """
     spark = rows.sparkSession
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def fit_group(table: pa.Table) -> pa.Table:
+        return in_task(table).cast(arrow_schema)
+
     total, largest = group_sizes(rows, [key])
     limit = min(rows_per_block(spark, total), MAX_TASK_ROWS)
     if largest <= limit:
-        return rows.groupBy(key).applyInArrow(in_task, schema)
+        return rows.groupBy(key).applyInArrow(fit_group, schema)
 
     large = rows.groupBy(F.col(key).alias("_key")).count().where(F.col("count") > limit)
     same_key = F.col(key).eqNullSafe(F.col("_key"))
@@ -47,4 +54,4 @@ def fit_per_group(
         small_rows = small_rows.join(keys, same_key, "left_anti")
         batch_rows = rows.join(keys, same_key).drop("_key")
         results.append(distributed(batch_rows, keys.withColumnRenamed("_key", key), [g["count"] for g in batch]))
-    return concat(small_rows.groupBy(key).applyInArrow(in_task, schema), *results)
+    return concat(small_rows.groupBy(key).applyInArrow(fit_group, schema), *results)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.operators.frames import constant_array
@@ -109,23 +109,20 @@ def plan_blocks(
     sample = df.select(*keys, *order).sample(min(1.0, stride / block_rows), seed=0)
     position, whole = F.struct(*keys, *order), Window.partitionBy(*keys)
     ordered = whole.orderBy(*order)
-    rank = F.row_number().over(ordered) - 1
+    rank, lead_out = F.row_number().over(ordered) - 1, F.lead(position, after - 1).over(ordered)
     points = sample.groupBy(*keys, *order).count().select(
         _series_id(keys).alias("series"),
         position.alias("start"),
-        F.lag(position, before).over(ordered).alias("lead_in"),
-        F.lead(position, after - 1).over(ordered).alias("lead_out"),
-        ((rank > 0) & (rank % stride == 0)).alias("is_cut"),
-        (F.sum(F.col("count") - 1).over(whole) > stride).alias("crowded"),
-        (rank == 0).alias("is_first"),
+        F.coalesce(F.lag(position, before).over(ordered), position).alias("lead_in"),
+        F.coalesce(lead_out, position).alias("lead_out"),
+        ((rank > 0) & (rank % stride == 0) & lead_out.isNotNull()).alias("is_cut"),
+        ((rank == 0) & (F.sum(F.col("count") - 1).over(whole) > stride)).alias("crowded"),
     )
-    usable_cut = F.col("is_cut") & F.col("lead_out").isNotNull()
-    found = points.where(usable_cut | (F.col("is_first") & F.col("crowded")))
-    table = found.repartition(1).sortWithinPartitions("start").toArrow()
+    table = points.where(F.col("is_cut") | F.col("crowded")).repartition(1).sortWithinPartitions("start").toArrow()
     cuts = table.filter(table["is_cut"]).select(["series", "start", "lead_in", "lead_out"]).combine_chunks()
     crowded = bool(pc.any(table["crowded"]).as_py())
     return BlockPlan(keys, order, cuts if cuts.num_rows else None, before + after > 0, crowded)
 
 
-def _series_id(keys: Sequence[str]):
+def _series_id(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)

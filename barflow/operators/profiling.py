@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barflow.functions.dates import whole_days_between
 from barflow.functions.numeric import add_up, bin_range, equal_width_bin, finite, named, rate, ratio
 from barflow.functions.parsing import PLAIN_DECIMAL, PLAIN_INTEGER
-from barflow.operators.frames import aggregate_to_rows, count_through, one_row_each, record
+from barflow.operators.frames import aggregate_to_rows, concat, count_through, one_row_each, record
 from barflow.operators.groups import with_group_fact
 from barflow.operators.indicators import with_indicators
 from barflow.operators.series import KEYS, ORDER, Series
@@ -153,6 +153,9 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Seque
     It is null with fewer than two such rows or if either column is constant on them, where ``corr`` would
     fail or return NaN.
     """
+    if not by:
+        # A row of nulls counts for nothing, but keeps every pair in the report of an empty table.
+        df = concat(df, df.sparkSession.range(0, 1, 1, 1).select())
     values = {name: F.col(name).cast("double") for pair in pairs for name in pair}
     cells = df.select(*by, one_row_each(record(pair=i, x=values[a], y=values[b]) for i, (a, b) in enumerate(pairs)))
     x, y = F.col("x"), F.col("y")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 PRICES = ("open", "high", "low", "close", "adj_close")
 BAR_VALUES = (*PRICES, "volume")
@@ -59,7 +60,7 @@ def require_columns(df: DataFrame, needed: Iterable[str], what: str) -> None:
 def conform(df: DataFrame, table: str) -> DataFrame:
     """``df`` with the declared columns and types of ``table``. Fails if a column is absent."""
     require_columns(df, SCHEMAS[table], table)
-    return df.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in SCHEMAS[table].items()])
+    return df.to(StructType.fromDDL(schema_of(table)))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.frames import constant_array
+from barflow.operators.frames import computed_once, constant_array
 
 BLOCK = "_block"
 OWN = "_own"
@@ -72,7 +72,7 @@ class BlockPlan:
         is_cut = (previous["series"] == series) | (following["series"] == series)
         home = F.when(is_cut, passed).otherwise(UNCUT)
         if not self.overlaps:
-            return located.select(*df.columns, home.alias(BLOCK), F.lit(True).alias(OWN))
+            return located.select(*df.columns, computed_once(home).alias(BLOCK), F.lit(True).alias(OWN))
         first = F.when(position <= previous["lead_out"], passed - 1).otherwise(home)
         last = F.when(position >= following["lead_in"], passed + 1).otherwise(home)
         copies = located.select(*df.columns, home.alias(OWN), F.explode(F.sequence(first, last)).alias(BLOCK))

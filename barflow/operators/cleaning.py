@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.numeric import finite
 from barflow.functions.parsing import is_blank, parse_money, parse_timestamp, parse_volume
-from barflow.operators.frames import aliased, one_row_each, record
+from barflow.operators.frames import aliased, computed_once, one_row_each, record
 from barflow.operators.series import latest_versions
 from barflow.sources.tables import BAR_KEY, BAR_VALUES, PRICES, QUOTE_VALUES
 
@@ -58,7 +58,7 @@ def current_bars(price_bars: DataFrame) -> DataFrame:
 def quote_versions(raw_quotes: DataFrame) -> DataFrame:
     """Every quote with a valid date as a typed bar, told apart by ``quote_id``."""
     parsed = {name: parse_field(name, F.col(text)) for name, text in _TEXT_COLUMNS.items()}
-    typed = raw_quotes.select("symbol", "quote_id", *aliased(parsed))
+    typed = raw_quotes.select("symbol", "quote_id", *aliased(parsed | {"ts": computed_once(parsed["ts"])}))
     return typed.where(F.col("ts").isNotNull()).select(*BAR_KEY, "quote_id", *QUOTE_VALUES)
 
 

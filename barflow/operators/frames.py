@@ -53,6 +53,15 @@ def one_row_each(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def computed_once(column: Column) -> Column:
+    """Generator of exactly one row holding ``column``, which later filters cannot be pushed through.
+
+    Pushing a filter below a projection copies the projected expression into it. For a chain of projections
+    that each use the previous one twice, the copy doubles in size at every link.
+    """
+    return F.explode(F.array(column))
+
+
 def aggregate_to_rows(df: DataFrame, by: Sequence[str], records: Iterable[Column]) -> DataFrame:
     """Compute several records of aggregates in one pass, and return one row per group and record."""
     return df.groupBy(*by).agg(F.array(*records).alias("_records")).select(*by, F.inline("_records"))

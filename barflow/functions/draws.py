@@ -35,8 +35,8 @@ class Draws:
         return steps * ((high - low) / 2**_FRACTION_BITS) + low
 
     def below(self, stream: str, bound: Column | int) -> Column:
-        """A uniform whole number from 0 to ``bound - 1``."""
-        return F.pmod(self.bits(stream), F.lit(bound))
+        """A uniform whole number from 0 to ``bound - 1``; 0 if there is no such number."""
+        return F.pmod(self.bits(stream), F.greatest(F.lit(bound), F.lit(1)))
 
     def normal(self, stream: str) -> Column:
         """Standard normal, by the Box-Muller transform."""

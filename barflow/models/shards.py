@@ -31,7 +31,7 @@ Measure = Callable[[Any], np.ndarray]
 # Sums a measure over all shards, or returns None if there are none.
 Total = Callable[[Measure], np.ndarray | None]
 
-_PAYLOAD = "payload binary"
+_PAYLOAD = "payload binary, size bigint"
 _MIN_SHARDS, _MIN_SHARD_ROWS = 8, 1_024
 
 
@@ -133,11 +133,14 @@ def _regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _to_batch(value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"payload": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+    """Compressed, because counts of rows by node and bin are mostly zeros."""
+    raw = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+    return pa.record_batch({"payload": [pa.compress(raw, "lz4", asbytes=True)], "size": [len(raw)]})
 
 
 def _from_batch(batch: pa.RecordBatch | pa.Table) -> Iterator[Any]:
-    return (pickle.loads(payload.as_buffer()) for payload in batch["payload"])
+    for payload, size in zip(batch["payload"], batch["size"]):
+        yield pickle.loads(pa.decompress(payload.as_buffer(), size.as_py(), "lz4"))
 
 
 def _add(terms: Iterable[np.ndarray]) -> np.ndarray | None:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.operators.features import feature_vector
 from barflow.operators.frames import collect_bounded, local_table
 from barflow.operators.profiling import population_std
 
@@ -27,11 +28,12 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaler | None:
         """Fit to ``rows``; None if some feature has no value there."""
-        columns = [F.col(name).cast("double") for name in features]
-        means, deviations = rows.agg(F.array(*map(F.avg, columns)), F.array(*map(population_std, columns))).first()
-        if None in means:
+        cells = rows.select(F.posexplode(feature_vector(features)).alias("position", "value")).dropna()
+        moments = sorted(cells.groupBy("position").agg(F.avg("value"), population_std(F.col("value"))).collect())
+        if len(moments) < len(features):
             return None
-        return cls(tuple(features), tuple(means), tuple(d if d >= MIN_DEVIATION else 1.0 for d in deviations))
+        _, means, deviations = zip(*moments)
+        return cls(tuple(features), means, tuple(d if d >= MIN_DEVIATION else 1.0 for d in deviations))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Scaler:

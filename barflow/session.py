@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike INT96, this encoding carries the statistics that let scans skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Windows buffer one block of a series; below this size they keep it in a plain array, which is faster.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     # Recording a Python call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from barflow.operators.frames import concat, local_table
 from barflow.operators.series import latest_versions
 from barflow.sources.commits import Commit, CommitLog
-from barflow.workspace import folder_bytes
+from barflow.workspace import folder_bytes, parquet_writer
 
 _DELETED = "_deleted"
 _COMMIT = "_commit"
@@ -61,14 +61,14 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
-        self.log.replace(rows.select(*self.columns, F.lit(False).alias(_DELETED)).write.format("parquet"))
+        self.log.replace(parquet_writer(rows.select(*self.columns, F.lit(False).alias(_DELETED))))
 
     def upsert(self, rows: DataFrame, *, delete_where: Column | None = None) -> None:
         """Insert or update ``rows``, one per key, and delete the keys of those that meet ``delete_where``."""
         if len(self.log.live()) >= self.max_commits:
             self._merge_updates()
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self.log.append(rows.select(*self.columns, deleted.alias(_DELETED)).write.format("parquet"))
+        self.log.append(parquet_writer(rows.select(*self.columns, deleted.alias(_DELETED))))
 
     def compact(self) -> None:
         """Rewrite the table as a single commit, after which reading it needs no shuffle."""
@@ -81,7 +81,7 @@ class KeyedTable:
         if sum(folder_bytes(self.spark, commit.path) for commit in updates) >= folder_bytes(self.spark, oldest.path):
             self.compact()
         elif updates:
-            self.log.replace(self._newest(updates).write.format("parquet"), first=updates[0].first)
+            self.log.replace(parquet_writer(self._newest(updates)), first=updates[0].first)
 
     def _newest(self, commits: Sequence[Commit], narrow: RowFilter | None = None) -> DataFrame:
         rows = narrow(self._scan(commits)) if narrow else self._scan(commits)

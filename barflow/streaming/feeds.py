@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barflow.functions.numeric import bin_range, equal_width_bin
 from barflow.operators.groups import with_group_fact
 from barflow.sources.tables import conform, schema_of
+from barflow.workspace import parquet_writer
 
 # The column that records when each table's rows were delivered.
 ARRIVAL_COLUMNS = {"price_bars": "received_at", "raw_quotes": "received_at", "direction_scores": "logged_at"}
@@ -35,7 +36,7 @@ def replay(rows: DataFrame, table: str, landing: str, batches: int = 3) -> DataF
     spark, arrival = rows.sparkSession, F.unix_seconds(ARRIVAL_COLUMNS[table])
     spanned = with_group_fact(conform(rows, table), (), "span", bin_range(arrival))
     deliveries = spanned.withColumn("delivery", equal_width_bin(arrival, F.col("span"), batches)).drop("span")
-    deliveries.write.partitionBy("delivery").parquet(landing)
+    parquet_writer(deliveries).partitionBy("delivery").save(landing)
     files = spark.read.schema(schema_of(table)).parquet(landing, recursiveFileLookup=True).inputFiles()
     return read_feed(spark, landing, table, math.ceil(len(files) / batches))
 

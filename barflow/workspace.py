@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,10 +55,16 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
 
 def save_parquet(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a folder that must not exist yet, and return a scan of it."""
-    df.write.parquet(folder)
+    parquet_writer(df).save(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that tries no dictionary on doubles: they rarely repeat, and trying is most of the work."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in df.dtypes if kind == "double"}
+    return df.write.format("parquet").options(**plain)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` on any Hadoop file system; none if it does not exist."""
     files, path = _locate(spark, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,7 @@ def run_together[K, V](spark: SparkSession, steps: Mapping[K, Callable[[], V]])
     """Run independent steps at once, so that the small stages of one do not leave the cluster idle."""
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        running = {name: pool.submit(inheriting(step)) for name, step in steps.items()}
+        running = {name: pool.submit(copy_context().run, inheriting(step)) for name, step in steps.items()}
         return {name: step.result() for name, step in running.items()}
 
 

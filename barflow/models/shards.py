@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.draws import Draws
+from barflow.operators.blocks import shuffle_partitions
 
 SHARD_ROWS = 65_536
 # The most partial sums that any one place adds up; more than that are combined in stages.
@@ -82,7 +83,7 @@ class Shards:
     def shuffled(cls, rows: DataFrame, pack: Pack, row_count: int, identity: Sequence[str], seed: int) -> Self:
         """Deal rows to shards at random. Shards and their order depend only on the rows, not on their layout."""
         count = max(1, min(_MIN_SHARDS, row_count // _MIN_SHARD_ROWS), math.ceil(row_count / SHARD_ROWS))
-        partitions = min(count, max(_MIN_SHARDS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        partitions = min(count, max(_MIN_SHARDS, shuffle_partitions(rows.sparkSession)))
         draws = Draws(identity, seed)
         dealt = rows.withColumns({"_shard": draws.below("shard", count).cast("int"), "_draw": draws.bits("place")})
 

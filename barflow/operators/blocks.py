@@ -29,11 +29,14 @@ _MIN_SAMPLES_PER_BLOCK = 32
 _SAMPLES_PER_OVERLAP_ROW = 16
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def rows_per_block(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one group a task should handle: a fraction of a shuffle partition's fair share."""
     floor = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    blocks = min(_BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
-    return max(floor, total_rows // blocks)
+    return max(floor, total_rows // _block_count(spark))
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
@@ -58,6 +61,10 @@ class BlockPlan:
     overlaps: bool = False
     crowded: bool = False
 
+    @property
+    def is_cut(self) -> bool:
+        return self.cuts is not None
+
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``BLOCK`` and ``OWN``. A row near a cut also goes to the other block, with ``OWN`` false."""
         if self.cuts is None:
@@ -90,6 +97,20 @@ class BlockPlan:
         return df
 
 
+@dataclass(frozen=True)
+class HashBlockPlan(BlockPlan):
+    """Blocks of a whole table that is ordered by a 64-bit hash. Hashes spread evenly, so no scan is needed."""
+
+    @property
+    def is_cut(self) -> bool:
+        return True
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        bits = _block_count(df.sparkSession).bit_length() - 1
+        leading_bits = F.shiftright(self.order[0], 64 - bits) + 2 ** (bits - 1)
+        return df.withColumns({BLOCK: leading_bits.cast("int"), OWN: F.lit(True)})
+
+
 def plan_blocks(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0
 ) -> BlockPlan:
@@ -124,5 +145,9 @@ def plan_blocks(
     return BlockPlan(keys, order, cuts if cuts.num_rows else None, before + after > 0, crowded)
 
 
+def _block_count(spark: SparkSession) -> int:
+    return min(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_BLOCKS)
+
+
 def _series_id(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)

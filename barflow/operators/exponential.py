@@ -22,6 +22,8 @@ from barflow.operators.blocks import BLOCK
 from barflow.operators.series import Series
 
 MACD_COLUMNS = ("ema_12", "ema_26", "macd", "macd_signal", "macd_histogram")
+# After this many closes, all earlier ones together weigh under 1e-21 in any MACD column.
+MACD_MEMORY = 640
 
 _NEGLIGIBLE_WEIGHT = 1e-30
 _STEP = "_step"

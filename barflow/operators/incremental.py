@@ -1,34 +1,55 @@
-"""Recompute only the indicator values that newly arrived bars can change."""
+"""Work out what newly arrived bars change, without recomputing the history that they join.
+
+``history`` and ``arrivals`` both hold versions of bars. Nearly all arrivals are recent, so the history is
+scanned with a filter on time and on the few symbols that reach further back, which lets Parquet skip the rest.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.exponential import MACD_COLUMNS
+from barflow.functions.dates import utc_date, utc_midnight
+from barflow.operators.exponential import MACD_COLUMNS, MACD_MEMORY
 from barflow.operators.frames import concat
 from barflow.operators.groups import join_per_group
 from barflow.operators.indicators import CATALOGUE, Indicator, reach, with_indicators
+from barflow.operators.series import latest_versions
+from barflow.sources.tables import BAR_KEY
+from barflow.workspace import stage
+
+# The most symbols that a scan filter lists by name. With more, the filter widens instead.
+MAX_NAMED_SYMBOLS = 100
+# The most rows per group for which Spark applies a rank limit before shuffling.
+TAIL_BARS = 1_000
+
+
+def bars_on_touched_days(history: DataFrame, arrivals: DataFrame, version: str) -> DataFrame:
+    """The current bars of every symbol and UTC date that has an arrival."""
+    day = utc_date("ts").alias("_day")
+    recent = history.where(_since(arrivals)).select("*", day)
+    same_days = recent.join(arrivals.select("symbol", day).distinct(), ["symbol", "_day"], "left_semi").drop("_day")
+    return latest_versions(concat(same_days, arrivals), BAR_KEY, version)
+
+
+def unseen_bars(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The keys of the arrivals that are new bars, not repeats or corrections."""
+    keys = arrivals.select(*BAR_KEY).distinct()
+    seen = history.where(_since(arrivals)).join(keys, list(BAR_KEY), "left_semi")
+    return keys.join(seen, list(BAR_KEY), "left_anti")
 
 
 def revised_indicators(history: DataFrame, arrivals: DataFrame, names: Sequence[str], version: str) -> DataFrame:
     """The bars whose window indicators depend on one of ``arrivals``, with those indicators as they now are.
 
-    Both inputs hold versions of bars, and ``history`` may or may not include the arrivals already. Of each
-    touched symbol, only the history from just before its earliest arrival is shuffled.
+    ``history`` may or may not include the arrivals already.
     """
     if set(names) & set(MACD_COLUMNS):
         raise ValueError("exponential means depend on a series' whole history and cannot be revised locally")
     before, after = reach(names)
-    starts = arrivals.groupBy("symbol").agg(F.min("ts").alias("_start"))
-    touched = join_per_group(history, starts, ["symbol"])
-    is_earlier = F.col("ts") < F.col("_start")
-    distance = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
-    lead_in = touched.where(is_earlier).withColumn("_distance", distance).where(F.col("_distance") <= before + after)
-    context = concat(lead_in, touched.where(~is_earlier)).select(*arrivals.columns, F.lit(False).alias("_arrived"))
-
+    context = _history_around(history, arrivals, before + after).withColumn("_arrived", F.lit(False))
     rows = concat(context, arrivals.withColumn("_arrived", F.lit(True)))
     affected = Indicator(lambda w: F.max("_arrived").over(w.rowsBetween(-before, after)), ("_arrived",), before, after)
     computed = with_indicators(
@@ -38,3 +59,55 @@ def revised_indicators(history: DataFrame, arrivals: DataFrame, names: Sequence[
         catalogue={**CATALOGUE, "_affected": affected},
     )
     return computed.where("_affected").drop("_affected", "_arrived", "_version")
+
+
+def latest_indicators(bars: DataFrame, names: Sequence[str], version: str) -> DataFrame:
+    """``ts``, ``close`` and the named indicators of each symbol's latest bar.
+
+    The last ``TAIL_BARS`` bars decide these to within rounding, unless too many of them lack a close. The
+    symbols for which that happens are computed from their whole history.
+    """
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        latest = [F.max_by(name, "ts").alias(name) for name in ("ts", "close", *names)]
+        is_sparse = (F.count("*") == TAIL_BARS) & (F.count("close") < MACD_MEMORY)
+        return with_indicators(rows, names, version=version).groupBy("symbol").agg(*latest, is_sparse.alias("_sparse"))
+
+    result = stage(summarize(_last_bars(bars, TAIL_BARS)), "latest-indicators")
+    sparse = result.where("_sparse").select("symbol")
+    if not sparse.isEmpty():
+        result = concat(result.where(~F.col("_sparse")), summarize(join_per_group(bars, sparse, ["symbol"])))
+    return result.drop("_sparse")
+
+
+def _last_bars(versions: DataFrame, count: int) -> DataFrame:
+    """All versions of each symbol's last ``count`` bars, with their ``_distance`` from the end."""
+    distance = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
+    return versions.withColumn("_distance", distance).where(F.col("_distance") <= count)
+
+
+def _since(arrivals: DataFrame, margin_days: int = 0) -> Column:
+    """A scan filter that keeps each symbol's bars from ``margin_days`` before the date of its earliest arrival."""
+    starts = arrivals.groupBy("symbol").agg(F.unix_date(utc_date(F.min("ts"))).alias("day"))
+    earliest = starts.orderBy("day").take(MAX_NAMED_SYMBOLS)
+    if not earliest:
+        return F.lit(False)
+
+    def from_day(day: int) -> Column:
+        return F.col("ts") >= utc_midnight(F.date_from_unix_date(F.lit(day - margin_days)))
+
+    stragglers = [start.symbol for start in earliest if start.day < earliest[-1].day]
+    return from_day(earliest[-1].day) | (F.col("symbol").isin(stragglers) & from_day(earliest[0].day))
+
+
+def _history_around(history: DataFrame, arrivals: DataFrame, lead_in: int) -> DataFrame:
+    """The history of each touched symbol from ``lead_in`` bars before its earliest arrival."""
+    starts = arrivals.groupBy("symbol").agg(F.min("ts").alias("_start"))
+    touched, is_earlier = join_per_group(history, starts, ["symbol"]), F.col("ts") < F.col("_start")
+    # Twice as many days as bars, and a week, cover the lead-in of a daily series. Others are looked up by name.
+    is_near = _since(arrivals, 2 * lead_in + 7)
+    covered = _last_bars(touched.where(is_near & is_earlier), lead_in).where(F.col("_distance") == lead_in)
+    uncovered = starts.join(covered, "symbol", "left_anti").select("symbol").take(MAX_NAMED_SYMBOLS + 1)
+    if len(uncovered) <= MAX_NAMED_SYMBOLS:
+        touched = touched.where(is_near | F.col("symbol").isin([row.symbol for row in uncovered]))
+    return concat(_last_bars(touched.where(is_earlier), lead_in), touched.where(~is_earlier)).select(*arrivals.columns)

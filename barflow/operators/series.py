@@ -14,6 +14,8 @@ from barflow.operators.frames import aliased
 KEYS = ("symbol",)
 ORDER = ("ts",)
 
+Columns = Mapping[str, Column]
+
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep the row with the highest ``version`` of each key, whole. Rows equal in both must be copies.
@@ -80,7 +82,7 @@ class Series:
 
     @property
     def is_cut(self) -> bool:
-        return self.plan.cuts is not None
+        return self.plan.is_cut
 
     @property
     def block(self) -> WindowSpec:
@@ -92,7 +94,7 @@ class Series:
         """The ordered window, valid for frames within the reach that the series was arranged for."""
         return self.block.orderBy(*self.plan.order)
 
-    def with_columns(self, columns: Mapping[str, Column]) -> Series:
+    def with_columns(self, columns: Columns) -> Series:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
     def drop(self, *names: str) -> Series:
@@ -109,53 +111,44 @@ class Series:
         """Every row once, without the helper columns."""
         return self.without_overlap().rows.drop(BLOCK, OWN)
 
-    def numbered(self, position: str = "row_idx", length: str = "row_count") -> Series:
-        """Add each row's position in its series, from 0, and the length of the series."""
-        counted = self.with_sums(running={position: F.lit(1)}, totals={length: F.lit(1)})
+    def numbered(self, position: str = "row_idx", length: str = "row_count", minima: Columns | None = None) -> Series:
+        """Add each row's position in its series, from 0, the length of the series, and any ``minima``."""
+        counted = self.with_aggregates(running={position: F.lit(1)}, totals={length: F.lit(1)}, minima=minima)
         return counted.with_columns({position: F.col(position) - 1})
 
-    def with_sums(
-        self, running: Mapping[str, Column] | None = None, totals: Mapping[str, Column] | None = None
+    def with_aggregates(
+        self, *, running: Columns | None = None, totals: Columns | None = None, minima: Columns | None = None
     ) -> Series:
-        """Add sums of non-null values: ``running`` through the current row, ``totals`` over the series."""
-        running, totals = running or {}, totals or {}
+        """Add ``running`` sums through each row, and ``totals`` and ``minima`` over its whole series.
+
+        The summed values must not be null. One call is cheaper than several, since its aggregates share a pass.
+        """
+        running = {name: F.sum(value) for name, value in (running or {}).items()}
+        merges = dict.fromkeys(totals or {}, F.sum) | dict.fromkeys(minima or {}, F.min)
+        overall = {name: merges[name](value) for name, value in {**(totals or {}), **(minima or {})}.items()}
         own = self.without_overlap()
         so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
         everything = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         local = own.with_columns(
-            {name: F.sum(value).over(so_far) for name, value in running.items()}
-            | {name: F.sum(value).over(everything) for name, value in totals.items()}
+            {name: aggregate.over(so_far) for name, aggregate in running.items()}
+            | {name: aggregate.over(everything) for name, aggregate in overall.items()}
         )
         if not self.is_cut:
             return local
 
-        per_block = own.summarize_blocks({name: F.sum(value) for name, value in {**running, **totals}.items()})
         all_blocks = Window.partitionBy(*self.plan.keys)
         earlier_blocks = all_blocks.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         beyond = F.struct(
             *[F.sum(name).over(earlier_blocks).alias(name) for name in running],
-            *[F.sum(name).over(all_blocks).alias(name) for name in totals],
+            *[merge(name).over(all_blocks).alias(name) for name, merge in merges.items()],
         )
-        joined = local.with_block_facts(per_block.withColumn("_beyond", beyond), "_beyond")
+        per_block = own.summarize_blocks(running | overall).withColumn("_beyond", beyond)
         facts = F.col("_beyond")
-        return joined.with_columns(
-            {name: F.col(name) + F.coalesce(facts[name], F.lit(0)) for name in running}
-            | {name: F.coalesce(facts[name], F.col(name)) for name in totals}
-        ).drop("_beyond")
+        completed = {name: F.col(name) + F.coalesce(facts[name], F.lit(0)) for name in running}
+        completed |= {name: F.coalesce(facts[name], F.col(name)) for name in overall}
+        return local.with_block_facts(per_block, "_beyond").with_columns(completed).drop("_beyond")
 
-    def with_firsts(self, columns: Mapping[str, Column]) -> Series:
-        """Add the values that the given columns have on the first row of each series."""
-        own = self.without_overlap()
-        first = F.first(F.struct(*aliased(columns))).over(self.window.rowsBetween(Window.unboundedPreceding, 0))
-        result = own.with_columns({"_first": first})
-        if self.is_cut:
-            per_block = result.summarize_blocks({"_first": F.first("_first")})
-            opening = F.first("_first").over(Window.partitionBy(*self.plan.keys).orderBy(BLOCK))
-            result = result.with_block_facts(per_block.withColumn("_opening", opening), "_opening")
-            result = result.with_columns({"_first": F.coalesce("_opening", "_first")})
-        return result.with_columns({name: F.col("_first")[name] for name in columns}).drop("_first", "_opening")
-
-    def summarize_blocks(self, aggregates: Mapping[str, Column]) -> DataFrame:
+    def summarize_blocks(self, aggregates: Columns) -> DataFrame:
         """Aggregate each block of the series that were cut: at most two rows per cut."""
         blocks = self.rows.where(F.col(BLOCK) != UNCUT).groupBy(*self.plan.keys, BLOCK)
         return blocks.agg(*aliased(aggregates))

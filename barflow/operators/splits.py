@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from barflow.functions.draws import Draws
 from barflow.functions.numeric import add_up
 from barflow.functions.windows import flag
+from barflow.operators.blocks import HashBlockPlan
 from barflow.operators.frames import count_through
-from barflow.operators.series import Series
+from barflow.operators.series import Columns, Series
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 POSITION, LENGTH = "row_idx", "row_count"
@@ -48,7 +49,8 @@ def time_split(series: Series, train_share: float = 0.8, validation_share: float
 def in_random_order(df: DataFrame, identity: Sequence[str], keys: Sequence[str] = (), seed: int = 42) -> Series:
     """The rows of each group in a seeded random order. ``identity`` must be unique within a group."""
     drawn = df.withColumn(_DRAW, Draws([*keys, *identity], seed).bits("order"))
-    return Series.of(drawn, keys, [_DRAW, *identity])
+    order = (_DRAW, *identity)
+    return Series.of(drawn, keys, order) if keys else Series.arranged(drawn, HashBlockPlan((), order))
 
 
 def shuffle_rows(df: DataFrame, identity: Sequence[str], keys: Sequence[str] = (), seed: int = 42) -> DataFrame:
@@ -57,11 +59,18 @@ def shuffle_rows(df: DataFrame, identity: Sequence[str], keys: Sequence[str] = (
 
 
 def random_split(
-    df: DataFrame, identity: Sequence[str], keys: Sequence[str] = (), *, test_share: float = 0.2, seed: int = 42
+    df: DataFrame,
+    identity: Sequence[str],
+    keys: Sequence[str] = (),
+    *,
+    test_share: float = 0.2,
+    seed: int = 42,
+    position: str = "row_no",
 ) -> DataFrame:
-    """Add ``row_no`` and ``split``, with exactly ``ceil(test_share * n)`` random rows of each group testing."""
-    is_test = F.col("row_no") < F.ceil(F.col(LENGTH) * _exact(test_share))
-    return shuffle_rows(df, identity, keys, seed).withColumn("split", _split(is_test)).drop(LENGTH)
+    """Add a random ``position`` and ``split``, with exactly ``ceil(test_share * n)`` rows of each group testing."""
+    is_test = F.col(position) < F.ceil(F.col(LENGTH) * _exact(test_share))
+    shuffled = in_random_order(df, identity, keys, seed).numbered(position).to_frame()
+    return shuffled.withColumn("split", _split(is_test)).drop(_DRAW, LENGTH)
 
 
 def block_split(
@@ -109,21 +118,19 @@ def stratified_folds(series: Series, *, label: str = "label", classes: int = 2,
     Imagine the rows lined up class by class, in order of first appearance, and dealt to the folds in turn.
     That sets how many rows of a class each fold gets; the class then fills fold 1, fold 2 and so on.
     """
-    counted, helpers = _with_class_counts(series, label, classes)
-    code, rank = F.col(label), _rank_in_class(label, classes)
-    sizes = [F.col(f"_size_{other}") for other in range(classes)]
-    # At a class's first row, the classes that stand before it in line are those already seen.
-    ahead = add_up(flag(F.col(f"_seen_{other}") > 0) * sizes[other] for other in range(classes))
-    starts = {f"_start_{c}": F.when((code == c) & (rank == 0), ahead - sizes[c]).otherwise(0) for c in range(classes)}
-    start, size = F.array(*starts)[code], F.array(*sizes)[code]
-
-    def dealt_to_first(count: int, line_length: Column) -> Column:
-        return floor_div(line_length, folds) * count + F.least(line_length % folds, F.lit(count))
+    code = F.col(label)
+    firsts = {f"_first_{other}": F.when(code == other, F.struct(*series.plan.order)) for other in range(classes)}
+    counted, helpers = _with_class_counts(series, label, classes, firsts)
+    sizes, own_first = [F.col(f"_size_{other}") for other in range(classes)], F.array(*firsts)[code]
+    start = add_up(flag(F.col(first) < own_first) * size for first, size in zip(firsts, sizes))
+    place = {"_from": start, "_to": start + F.array(*sizes)[code], "_rank": _rank_in_class(label, classes)}
 
-    lined_up = counted.with_sums(totals=starts).with_columns({"_from": start, "_to": start + size, "_rank": rank})
-    filled = [dealt_to_first(count, F.col("_to")) - dealt_to_first(count, F.col("_from")) for count in range(1, folds)]
-    fold = add_up([F.lit(1), *[flag(F.col("_rank") >= quota) for quota in filled]])
-    return lined_up.with_columns({"fold": fold}).drop(*helpers, *starts, "_from", "_to", "_rank")
+    # The class fills the line from place _from up to _to. Each whole turn of dealing gives every fold one row.
+    turns = floor_div(F.col("_to"), folds) - floor_div(F.col("_from"), folds)
+    skipped, extra, rank = F.col("_from") % folds, F.col("_to") % folds, F.col("_rank")
+    filled = [turns * k + F.least(extra, F.lit(k)) - F.least(skipped, F.lit(k)) for k in range(1, folds)]
+    fold = add_up([F.lit(1), *[flag(rank >= quota) for quota in filled]])
+    return counted.with_columns(place).with_columns({"fold": fold}).drop(*helpers, *firsts, *place)
 
 
 @dataclass(frozen=True)
@@ -166,13 +173,14 @@ class WalkForward:
         roles = {"split": _split(F.col("fold") == tested_in), "fold": F.col("fold").cast("int")}
         return rows.withColumns(roles).drop(LENGTH)
 
-    def bounds(self, series: Series, column: str = "ts") -> DataFrame:
-        """One row per fold: the sizes of its two ranges and the values of ``column`` at their ends.
+    def bounds(self, series: Series) -> DataFrame:
+        """One row per fold: the sizes of its two ranges and the values of the first order column at their ends.
 
         Only the rows at the ends are shuffled. Listing the members of expanding folds instead would grow
         with the square of a series' length.
         """
-        keys, position, count = series.plan.keys, F.col(POSITION), self._fold_count()
+        keys, column = series.plan.keys, series.plan.order[0]
+        position, count = F.col(POSITION), self._fold_count()
         distances = {"train_last": 1, "test_first": 0, "test_last": 1 - F.lit(self.test)}
         if self.train is not None:
             distances["train_first"] = self.train
@@ -185,7 +193,7 @@ class WalkForward:
                 for end, distance in distances.items()
             ]
         )
-        numbered = series.numbered().with_firsts({"_origin": F.col(column)}).to_frame()
+        numbered = series.numbered(minima={"_origin": F.col(column)}).to_frame()
         marks = numbered.select(*keys, column, "_origin", LENGTH, F.inline(ends)).where(F.col("fold").between(1, count))
         values = {end: F.max(F.when(F.col("end") == end, F.col(column))) for end in distances}
         values.setdefault("train_first", F.max("_origin"))
@@ -215,12 +223,14 @@ def _split(is_test: Column) -> Column:
     return F.when(is_test, TEST).otherwise(TRAIN)
 
 
-def _with_class_counts(series: Series, label: str, classes: int) -> tuple[Series, list[str]]:
+def _with_class_counts(
+    series: Series, label: str, classes: int, minima: Columns | None = None
+) -> tuple[Series, list[str]]:
     """Count each class through the current row (``_seen_<code>``) and over the series (``_size_<code>``)."""
     member = [flag(F.col(label) == code) for code in range(classes)]
     seen = {f"_seen_{code}": member[code] for code in range(classes)}
     sizes = {f"_size_{code}": member[code] for code in range(classes)}
-    return series.with_sums(running=seen, totals=sizes), [*seen, *sizes]
+    return series.with_aggregates(running=seen, totals=sizes, minima=minima), [*seen, *sizes]
 
 
 def _rank_in_class(label: str, classes: int) -> Column:

@@ -24,8 +24,7 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """All complete bars in a random order, with exactly a fifth of them held out."""
     latest = latest_versions(_completeness(spark, data_dir), BAR_KEY, inputs.VERSION)
-    keys = stage(latest.where("complete").select(*BAR_KEY), "complete-bars")
-    return splits.random_split(keys, BAR_KEY).select(*BAR_KEY, "row_no", "split")
+    return splits.random_split(latest.where("complete"), BAR_KEY).select(*BAR_KEY, "row_no", "split")
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

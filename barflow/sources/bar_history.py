@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.functions.dates import utc_month
 from barflow.operators.series import latest_versions
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.tables import BAR_KEY, BAR_VALUES, schema_of
@@ -16,7 +17,8 @@ class BarHistory:
 
     def __init__(self, spark: SparkSession, folder: str, values: Sequence[str] = BAR_VALUES) -> None:
         schema = schema_of("price_bars", [*BAR_KEY, "bar_id", *values])
-        self.table = KeyedTable(spark, folder, schema, BAR_KEY, version="bar_id")
+        layout = (utc_month("ts"), "symbol")
+        self.table = KeyedTable(spark, folder, schema, BAR_KEY, version="bar_id", cluster_by=layout)
 
     def versions(self) -> DataFrame:
         """A plain scan, in which a bar can still occur in several versions."""

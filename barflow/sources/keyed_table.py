@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,8 @@ class KeyedTable:
     """The table in ``folder``, for one writer at a time.
 
     With ``version``, the row with the highest value in that column wins whenever it arrives; otherwise the
-    row written last does. Either way, repeating an update changes nothing.
+    row written last does. Either way, repeating an update changes nothing. Files are sorted by
+    ``cluster_by``, so that filters on those columns can skip row groups.
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         version: str | None = None,
+        cluster_by: Sequence[str | Column] = (),
         max_commits: int = 16,
     ) -> None:
         self.spark = spark
@@ -45,12 +47,17 @@ class KeyedTable:
         self.columns = StructType.fromDDL(schema).names
         self.keys = tuple(keys)
         self.version = version
+        self.cluster_by = tuple(cluster_by)
         self.max_commits = max_commits
         self.log = CommitLog(spark, folder)
 
     def exists(self) -> bool:
         return bool(self.log.live())
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the latest update came from this stream batch, for updates that must not be derived twice."""
+        return any(commit.batch_id == batch_id for commit in self.log.live()[-1:])
+
     def read(self, narrow: RowFilter | None = None) -> DataFrame:
         """The rows as of now. ``narrow`` selects by key before versions are resolved, so the rest never move."""
         return self._newest(self.log.live(), narrow).where(~F.col(_DELETED)).select(*self.columns)
@@ -61,14 +68,14 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
-        self.log.replace(parquet_writer(rows.select(*self.columns, F.lit(False).alias(_DELETED))))
+        self.log.replace(self._writer(rows.select(*self.columns, F.lit(False).alias(_DELETED))))
 
-    def upsert(self, rows: DataFrame, *, delete_where: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, batch_id: int | None = None) -> None:
         """Insert or update ``rows``, one per key, and delete the keys of those that meet ``delete_where``."""
         if len(self.log.live()) >= self.max_commits:
             self._merge_updates()
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self.log.append(parquet_writer(rows.select(*self.columns, deleted.alias(_DELETED))))
+        self.log.append(self._writer(rows.select(*self.columns, deleted.alias(_DELETED))), batch_id)
 
     def compact(self) -> None:
         """Rewrite the table as a single commit, after which reading it needs no shuffle."""
@@ -78,10 +85,14 @@ class KeyedTable:
         """Fold the updates into one commit. The oldest commit is rewritten only once they outweigh it."""
         self.log.remove_superseded()
         oldest, *updates = self.log.live()
-        if sum(folder_bytes(self.spark, commit.path) for commit in updates) >= folder_bytes(self.spark, oldest.path):
+        update_bytes = sum(folder_bytes(self.spark, commit.path) for commit in updates)
+        if update_bytes >= folder_bytes(self.spark, oldest.path):
             self.compact()
         elif updates:
-            self.log.replace(parquet_writer(self._newest(updates)), first=updates[0].first)
+            self.log.replace(self._writer(self._newest(updates)), first=updates[0].first)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return parquet_writer(rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows)
 
     def _newest(self, commits: Sequence[Commit], narrow: RowFilter | None = None) -> DataFrame:
         rows = narrow(self._scan(commits)) if narrow else self._scan(commits)

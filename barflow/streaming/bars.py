@@ -1,33 +1,30 @@
 """Tables derived from the live bar feed: daily bars, latest indicators and scores.
 
 A correction can come years late, so the bars received are kept in a stored history instead of in stream
-state. Each batch derives the rows it affects from that history together with the batch, and then commits
-them and the batch. If it stops in between, the batch is delivered again and derives the same rows.
+state. Each batch commits the rows that it changes, and then joins the history. If the job stops in between, the
+batch is delivered again, finds its own commit and only joins the history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barflow.functions.dates import utc_date
-from barflow.jobs.outputs import run_together
 from barflow.models.networks import Network
 from barflow.operators.cleaning import bar_versions
 from barflow.operators.features import INTRADAY
 from barflow.operators.frames import concat
 from barflow.operators.groups import join_per_group
-from barflow.operators.incremental import revised_indicators
-from barflow.operators.indicators import with_indicators
+from barflow.operators.incremental import bars_on_touched_days, latest_indicators, revised_indicators, unseen_bars
 from barflow.operators.resampling import daily_bars
-from barflow.operators.series import latest_versions
 from barflow.sources.bar_history import BarHistory
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.tables import BAR_KEY, QUOTE_VALUES, schema_of
 from barflow.streaming.feeds import start_updates
+from barflow.workspace import scratch_scope
 
 LATEST_INDICATORS = ("sma_20", "return_std_10", "rsi", "bb_position", "macd", "macd_signal")
 
@@ -49,51 +46,52 @@ def score_table(spark: SparkSession, store: str) -> KeyedTable:
 def keep_daily_bars_current(price_bars: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
     """Roll up again the days that each batch touches, into :func:`daily_table`."""
 
-    def derive(history: DataFrame, arrivals: DataFrame) -> None:
-        day = utc_date("ts").alias("trade_date")
-        touched = arrivals.select("symbol", day).distinct()
-        same_days = history.select("*", day).join(touched, ["symbol", "trade_date"], "left_semi").drop("trade_date")
-        bars = latest_versions(concat(same_days, arrivals), BAR_KEY, "bar_id")
-        daily_table(arrivals.sparkSession, store).upsert(daily_bars(bars))
+    def derive(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+        return daily_bars(bars_on_touched_days(history, arrivals, "bar_id"))
 
-    return _follow(price_bars, QUOTE_VALUES, derive, store, interval)
+    return _follow(price_bars, QUOTE_VALUES, derive, daily_table, store, interval)
 
 
 def keep_indicators_current(price_bars: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
-    """Recompute the latest indicators of the symbols that each batch touches, into :func:`indicator_table`."""
+    """Update the latest indicators of the symbols that each batch touches, in :func:`indicator_table`."""
 
-    def derive(history: DataFrame, arrivals: DataFrame) -> None:
+    def derive(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+        earlier = indicator_table(arrivals.sparkSession, store).read().select("symbol", "bar_count")
+        added = unseen_bars(history, arrivals).select("symbol", F.lit(1).alias("bar_count"))
+        counts = concat(earlier, added).groupBy("symbol").agg(F.sum("bar_count").alias("bar_count"))
         same_symbols = join_per_group(history, arrivals.select("symbol").distinct(), ["symbol"])
-        computed = with_indicators(concat(same_symbols, arrivals), LATEST_INDICATORS, version="bar_id")
-        latest = [F.max_by(name, "ts").alias(name) for name in ("ts", "close", *LATEST_INDICATORS)]
-        rows = computed.groupBy("symbol").agg(F.count("*").alias("bar_count"), *latest)
-        indicator_table(arrivals.sparkSession, store).upsert(rows)
+        return latest_indicators(concat(same_symbols, arrivals), LATEST_INDICATORS, "bar_id").join(counts, "symbol")
 
-    return _follow(price_bars, ["close"], derive, store, interval)
+    return _follow(price_bars, ["close"], derive, indicator_table, store, interval)
 
 
-def keep_scores_current(price_bars: DataFrame, model: Network, store: str, interval: str | None = None) -> StreamingQuery:
+def keep_scores_current(
+    price_bars: DataFrame, model: Network, store: str, interval: str | None = None
+) -> StreamingQuery:
     """Score new bars into :func:`score_table`, and rescore or withdraw those whose features a batch changes."""
 
-    def derive(history: DataFrame, arrivals: DataFrame) -> None:
-        revised = revised_indicators(history, arrivals, INTRADAY.features, "bar_id")
-        incomplete = ~INTRADAY.is_complete(labelled=False)
-        score_table(arrivals.sparkSession, store).upsert(model.with_score(revised), delete_where=incomplete)
+    def derive(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+        return model.with_score(revised_indicators(history, arrivals, INTRADAY.features, "bar_id"))
 
-    return _follow(price_bars, QUOTE_VALUES, derive, store, interval)
+    incomplete = ~INTRADAY.is_complete(labelled=False)
+    return _follow(price_bars, QUOTE_VALUES, derive, score_table, store, interval, delete_where=incomplete)
 
 
 def _follow(
     price_bars: DataFrame,
     values: Sequence[str],
-    derive: Callable[[DataFrame, DataFrame], None],
+    derive: Callable[[DataFrame, DataFrame], DataFrame],
+    open_table: Callable[[SparkSession, str], KeyedTable],
     store: str,
     interval: str | None,
+    delete_where: Column | None = None,
 ) -> StreamingQuery:
-    def update(arrivals: DataFrame) -> None:
-        history = BarHistory(arrivals.sparkSession, f"{store}/history", values)
-        received = history.versions()
-        steps = {"derived": lambda: derive(received, arrivals), "history": lambda: history.add(arrivals)}
-        run_together(arrivals.sparkSession, steps)
+    def update(arrivals: DataFrame, batch_id: int) -> None:
+        spark = arrivals.sparkSession
+        table, history = open_table(spark, store), BarHistory(spark, f"{store}/history", values)
+        if not table.has_batch(batch_id):
+            with scratch_scope(spark):
+                table.upsert(derive(history.versions(), arrivals), delete_where=delete_where, batch_id=batch_id)
+        history.add(arrivals)
 
     return start_updates(bar_versions(price_bars).select(*BAR_KEY, "bar_id", *values), update, store, interval)

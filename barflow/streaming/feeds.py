@@ -42,7 +42,7 @@ def replay(rows: DataFrame, table: str, landing: str, batches: int = 3) -> DataF
 
 
 def start_updates(
-    stream: DataFrame, update: Callable[[DataFrame], None], store: str, interval: str | None = None
+    stream: DataFrame, update: Callable[[DataFrame, int], None], store: str, interval: str | None = None
 ) -> StreamingQuery:
     """Call ``update`` on each batch, with progress kept in ``<store>/checkpoint`` so that a restart resumes.
 
@@ -50,10 +50,10 @@ def start_updates(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def update_once(batch: DataFrame, _batch_id: int) -> None:
+    def update_once(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            update(batch)
+            update(batch, batch_id)
         finally:
             batch.unpersist()
 

@@ -42,7 +42,7 @@ def keep_accuracy_current(log: DataFrame, store: str, interval: str | None = Non
     cluster use Spark's RocksDB state store.
     """
 
-    def update(months: DataFrame) -> None:
+    def update(months: DataFrame, _batch_id: int) -> None:
         accuracy_table(months.sparkSession, store).upsert(months)
 
     return start_updates(monthly_accuracy(log), update, store, interval)

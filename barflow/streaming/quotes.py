@@ -23,7 +23,7 @@ def quote_table(spark: SparkSession, store: str) -> KeyedTable:
 def keep_quotes_current(raw_quotes: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
     """Upsert each batch into :func:`quote_table` without reading it, and set quotes with a bad date aside."""
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         steps = {
             "quotes": lambda: quote_table(spark, store).upsert(latest_versions(quote_versions(batch), BAR_KEY, "quote_id")),

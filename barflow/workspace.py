@@ -10,6 +10,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: set[str] = set()
-_scratch_folders: list[str] = []
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
 def new_folder(parent: str, name: str) -> str:
@@ -38,14 +41,22 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Reserve a fresh folder in the session's shared checkpoint directory."""
     folder = new_folder(_scratch_root(spark), name)
-    _scratch_folders.append(folder)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
     return folder
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove this process's scratch folders. DataFrames that were built on them stop being readable."""
-    while _scratch_folders:
-        remove_own_folder(spark, _scratch_folders.pop())
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end. DataFrames built on them then stop working."""
+    folders: list[str] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            remove_own_folder(spark, folder)
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -30,8 +30,8 @@ def test_windows_sums_and_positions_across_blocks(skewed, tiny_blocks):
     series = Series.of(skewed, ["key"], ["at"], before=4, after=2)
     assert series.is_cut
     windowed = series.with_columns({"back": F.lag("at", 4).over(series.window), "on": F.lead("at", 2).over(series.window)})
-    summed = windowed.with_sums(running={"so_far": F.col("at")}, totals={"total": F.col("at")})
-    result = frame(summed.numbered().with_firsts({"first": F.col("at")}).to_frame(), "at")
+    summed = windowed.with_aggregates(running={"so_far": F.col("at")}, totals={"total": F.col("at")})
+    result = frame(summed.numbered(minima={"first": F.col("at")}).to_frame(), "at")
 
     groups = frame(skewed, "at").groupby("key", dropna=False)["at"]
     expected = {

@@ -90,7 +90,7 @@ def test_walk_forward_folds(labelled, tiny_blocks, scheme, folds_of):
             bounds.add((group, number, len(fold.train), len(fold.test), *ends))
     series = Series.of(labelled, ["group"], ["id"])
     assert sorted(scheme().members(series).select("group", "fold", "id", "split").collect()) == sorted(members)
-    assert sorted(scheme().bounds(series, "id").collect()) == sorted(bounds)
+    assert sorted(scheme().bounds(series).collect()) == sorted(bounds)
 
 
 def test_numbers_of_folds():

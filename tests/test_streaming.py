@@ -43,6 +43,9 @@ def test_shuffled_deliveries_and_a_stop(spark, awkward_dir, tmp_path, name):
 
     with stop_before_commit(name, 2), pytest.raises(StreamingQueryException, match="Stopped"):
         deliver_and_run(0, 1)
+    if source == "price_bars":
+        with stop_before_commit("history", 1), pytest.raises(StreamingQueryException, match="Stopped"):
+            deliver_and_run()
     assert not open_table(spark, store).read().isEmpty()
     deliver_and_run(2)
     assert_same_rows(open_table(spark, store).read(), run_sql(expected, awkward_dir))

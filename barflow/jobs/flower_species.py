@@ -92,7 +92,8 @@ def _split_and_fit(
 ) -> tuple[DataFrame, list[FittedPerceptron]]:
     rows = stage(block_split(labelled(flowers), ["flower_id"], seed=seed), "split-flowers")
     is_test = F.col("split") == TEST
-    return rows, fit_perceptrons(rows, MEASUREMENTS, "species", ["flower_id"], perceptrons, is_holdout=is_test, seed=seed)
+    fitted = fit_perceptrons(rows, MEASUREMENTS, "species", ["flower_id"], perceptrons, is_holdout=is_test, seed=seed)
+    return rows, fitted
 
 
 def _hit_rates(tested: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from barflow.operators.profiling import profile_text_table
 from barflow.sources import quote_files
 from barflow.sources.csv_files import read_csv, write_csv
 from barflow.sources.tables import conform
-from barflow.workspace import stage
+from barflow.workspace import save_parquet, stage
 
 
 def load_quote_files(files: DataFrame, out: str) -> Tables:
@@ -29,4 +29,5 @@ def profile_export(export: DataFrame, out: str) -> Tables:
     spark = export.sparkSession
     write_csv(export, f"{out}/export")
     loaded = read_csv(spark, f"{out}/export", export.schema)
-    return {"export": loaded, **publish(spark, {"profile": lambda: profile_text_table(loaded)}, out)}
+    profile = save_parquet(profile_text_table(loaded), f"{out}/profile")
+    return {"export": loaded, "profile": profile}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.models.backprop import SQUARED_ERROR, Dense, Design
-from barflow.models.network_training import Batching, Scores, Step, trainer_for
+from barflow.models.network_training import Batching, Outcome, Scores, Step, trainer_for
 from barflow.models.networks import Network
 from barflow.operators.scaling import Scaler
 
@@ -57,29 +57,44 @@ def fit_perceptrons(
     seed: int = 123,
 ) -> list[FittedPerceptron]:
     """Train several perceptrons on the same rows in shared passes. Without rows they stay untrained."""
-    designs = [perceptron.design(classes) for perceptron in perceptrons]
-    states = [design.initial_state(len(features), seed) for design in designs]
-    histories: list[dict] = [{} for _ in perceptrons]
     scaler = Scaler.fit(rows if is_holdout is None else rows.where(~is_holdout), features)
+    runs = [_Run(perceptron, len(features), classes, seed) for perceptron in perceptrons]
     if scaler is None:
-        scaler = Scaler(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
-    else:
-        targets = [F.col(label) == code for code in range(classes)]
-        pending = {number: perceptron.report_epochs() for number, perceptron in enumerate(perceptrons)}
-        with trainer_for(rows, scaler, targets, identity, is_holdout=is_holdout, batching=_BATCHING, seed=seed) as trainer:
-            while pending:
-                steps = {
-                    number: Step(designs[number], states[number], due[0], due[:2][-1] - due[0], perceptrons[number].rate)
-                    for number, due in pending.items()
-                }
-                for (number, step), outcome in zip(steps.items(), trainer.run(list(steps.values()))):
-                    history, scores = histories[number], (outcome.on_train, outcome.on_holdout)
-                    earlier = history.get(step.done - REPORT_EPOCHS)
-                    if not step.epochs or (earlier and abs(earlier[0].loss - scores[0].loss) < LOSS_TOLERANCE):
-                        history.update(dict.fromkeys(pending.pop(number), scores))
-                    else:
-                        history[pending[number].pop(0)], states[number] = scores, outcome.state
-    return [
-        FittedPerceptron(Network(scaler, design.fitted_layers(state[0], len(features))), history)
-        for design, state, history in zip(designs, states, histories)
-    ]
+        unscaled = Scaler(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
+        return [run.result(unscaled) for run in runs]
+    targets = [F.col(label) == code for code in range(classes)]
+    with trainer_for(rows, scaler, targets, identity, is_holdout=is_holdout, batching=_BATCHING, seed=seed) as trainer:
+        while active := [run for run in runs if run.due]:
+            for run, outcome in zip(active, trainer.run([run.next_step() for run in active])):
+                run.record(outcome)
+    return [run.result(scaler) for run in runs]
+
+
+class _Run:
+    """One perceptron in training. ``due`` lists the report epochs still to be measured; ``state`` is at the first."""
+
+    def __init__(self, perceptron: Perceptron, inputs: int, classes: int, seed: int) -> None:
+        self.design = perceptron.design(classes)
+        self.rate = perceptron.rate
+        self.state = self.design.initial_state(inputs, seed)
+        self.due = perceptron.report_epochs()
+        self.history: dict[int, tuple[Scores, Scores]] = {}
+
+    def next_step(self) -> Step:
+        epochs = self.due[1] - self.due[0] if len(self.due) > 1 else 0
+        return Step(self.design, self.state, self.due[0], epochs, self.rate)
+
+    def record(self, outcome: Outcome) -> None:
+        scores = (outcome.on_train, outcome.on_holdout)
+        earlier = self.history.get(self.due[0] - REPORT_EPOCHS)
+        converged = earlier is not None and abs(earlier[0].loss - outcome.on_train.loss) < LOSS_TOLERANCE
+        if converged or len(self.due) == 1:
+            self.history |= dict.fromkeys(self.due, scores)
+            self.due = []
+        else:
+            self.history[self.due.pop(0)] = scores
+            self.state = outcome.state
+
+    def result(self, scaler: Scaler) -> FittedPerceptron:
+        layers = self.design.fitted_layers(self.state[0], len(scaler.features))
+        return FittedPerceptron(Network(scaler, layers), self.history)

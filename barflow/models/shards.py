@@ -25,7 +25,7 @@ from barflow.operators.blocks import shuffle_partitions
 
 SHARD_ROWS = 65_536
 # The most partial sums that any one place adds up; more than that are combined in stages.
-FAN_IN = 32
+FAN_IN = 16
 
 Pack = Callable[[pa.Table], Any]
 Measure = Callable[[Any], np.ndarray]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.draws import Draws
-from barflow.functions.numeric import add_up
+from barflow.functions.numeric import add_up, floor_div
 from barflow.functions.windows import flag
 from barflow.operators.blocks import HashBlockPlan
 from barflow.operators.frames import count_through
@@ -23,12 +23,6 @@ POSITION, LENGTH = "row_idx", "row_count"
 _DRAW = "_draw"
 
 
-def floor_div(dividend: Column | int, divisor: Column | int) -> Column:
-    """Whole-number division that rounds down, exact over the range of bigint; null on a zero divisor."""
-    dividend, divisor = F.lit(dividend), F.nullifzero(F.lit(divisor))
-    return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
-
-
 def slice_rows(series: Series, start: int, end: int) -> DataFrame:
     """The rows of each series at positions ``start`` up to but not including ``end``."""
     return series.numbered().to_frame().where(F.col(POSITION).between(start, end - 1)).drop(LENGTH)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow.functions.classes import DIRECTIONS, DOWN, UP, class_name, probability_columns
 from barflow.operators import curves, metrics, score_logs
@@ -18,6 +17,12 @@ def direction_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.withColumnsRenamed({"actual_class": "actual_direction", "predicted_class": "predicted_direction"})
 
 
+def direction_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion counts as a matrix: a row per actual direction and a column per predicted one."""
+    names = {"actual_class": "actual_direction"} | {name: f"predicted_{name.lower()}" for name in DIRECTIONS}
+    return metrics.confusion_matrix(_calls(spark, data_dir), DIRECTIONS, BY_MODEL).withColumnsRenamed(names)
+
+
 def direction_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per direction, with their averages and accuracy."""
     return metrics.class_report(_calls(spark, data_dir), DIRECTIONS, BY_MODEL)
@@ -105,6 +110,16 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.threshold_sweep(_scores(spark, data_dir), by=BY_MODEL)
 
 
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest decision threshold with the highest F1, and the rates that it gives."""
+    return curves.best_threshold(threshold_sweep(spark, data_dir), by=BY_MODEL)
+
+
+def residual_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of the residuals over twenty consecutive stretches of rows, which shows drift."""
+    return curves.residual_sequence(_scores(spark, data_dir), ["row_id"], by=BY_MODEL)
+
+
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A thirty-bin histogram of label minus score."""
     return curves.residual_histogram(_scores(spark, data_dir), by=BY_MODEL)

@@ -25,10 +25,16 @@ classes AS (
 DIRECTION_CONFUSION = query(
     CALLS,
     f"""SELECT model, {DIRECTION_NAMES}[cell // 3 + 1] AS actual_direction,
-        {DIRECTION_NAMES}[cell % 3 + 1] AS predicted_direction, count(*) FILTER (3 * label + predicted = cell) AS row_count
+        {DIRECTION_NAMES}[cell % 3 + 1] AS predicted_direction,
+        count(*) FILTER (3 * label + predicted = cell) AS row_count
     FROM (SELECT *, unnest(range(9)) AS cell FROM calls) GROUP BY model, cell""",
 )
 
+_MATRIX_CELL = "max(row_count) FILTER (lower(predicted_direction) = '{0}') AS predicted_{0}"
+DIRECTION_CONFUSION_MATRIX = f"""
+    SELECT model, actual_direction, {listed(_MATRIX_CELL, ("down", "sideways", "up"))}
+    FROM ({DIRECTION_CONFUSION}) GROUP BY ALL"""
+
 DIRECTION_CLASS_REPORT = query(
     _CLASSES,
     f"""figures AS (
@@ -88,7 +94,8 @@ REGRESSION_METRICS = """
     FROM regression_scores WHERE isfinite(label) AND isfinite(prediction) GROUP BY model"""
 
 _SCORES = f"""scores AS (
-    SELECT *, label - score AS residual FROM binary_scores WHERE label IN (0, 1) AND {_IS_PROBABILITY.format("score")})"""
+    SELECT *, label - score AS residual FROM binary_scores
+    WHERE label IN (0, 1) AND {_IS_PROBABILITY.format("score")})"""
 
 
 def _cells(is_called: str) -> str:
@@ -98,7 +105,8 @@ def _cells(is_called: str) -> str:
 
 BINARY_METRICS = query(
     _SCORES,
-    f"""SELECT model, {_cells("score > 0.5")}, (tp + tn) / count(*) AS accuracy, {_rate("tp", "tp + fp")} AS "precision",
+    f"""SELECT model, {_cells("score > 0.5")}, (tp + tn) / count(*) AS accuracy,
+        {_rate("tp", "tp + fp")} AS "precision",
         {_rate("tp", "tp + fn")} AS recall, {_rate("tn", "tn + fp")} AS specificity,
         {_rate("2 * tp", "2 * tp + fp + fn")} AS f1, avg(-ln(CASE label WHEN 1 THEN p ELSE 1 - p END)) AS log_loss
     FROM (SELECT *, least(greatest(score, 1e-7), 1 - 1e-7) AS p FROM scores) GROUP BY model""",
@@ -161,4 +169,17 @@ THRESHOLD_SWEEP = query(
     "SELECT *, row_number() OVER (PARTITION BY model ORDER BY f1 DESC, step) = 1 AS is_best FROM rates",
 )
 
+BEST_THRESHOLDS = f"SELECT * EXCLUDE (is_best) FROM ({THRESHOLD_SWEEP}) WHERE is_best"
+
+RESIDUAL_SEQUENCE = query(
+    _SCORES,
+    """numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY model ORDER BY row_id) - 1 AS i,
+            count(*) OVER (PARTITION BY model) AS n
+        FROM scores)""",
+    """SELECT model, (i * 20 // n)::INT AS stretch, count(*) AS row_count,
+        avg(residual) AS mean_residual, stddev_pop(residual) AS std_residual
+    FROM numbered GROUP BY model, stretch""",
+)
+
 RESIDUAL_HISTOGRAM = query(_SCORES, histogram("scores", "model", "residual", 30, "row_count"))

@@ -62,7 +62,8 @@ STANDARDIZED_FEATURES = query(
     feature_rows(INTRADAY),
     _DATED,
     f"""SELECT symbol, ts, split,
-        CASE WHEN bool_or(split = 'train') OVER () THEN [{listed(_STANDARDIZED, INTRADAY.features)}] END AS features, label
+        CASE WHEN bool_or(split = 'train') OVER () THEN [{listed(_STANDARDIZED, INTRADAY.features)}] END AS features,
+        label
     FROM dated""",
 )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.jobs.loading import load_quote_files, profile_export
 from barflow.jobs.nightly import merge_quotes, run_nightly
 from barflow.operators.cleaning import current_quotes, parse_failures
+from barflow.operators.profiling import apply_inferred_types, profile_text_table
 from barflow.plans import inputs
 from barflow.sources.csv_files import export_bars, read_exported_bars
 from barflow.sources.quote_files import audit_files
@@ -56,3 +57,9 @@ def nightly_signal_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type and the fill of each column of an untyped churn export."""
     return profile_export(read_table(spark, data_dir, "subscribers"), scratch_folder(spark, "subscribers"))["profile"]
+
+
+def typed_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The untyped churn export with each column that holds only numbers cast to its inferred type."""
+    export = read_table(spark, data_dir, "subscribers")
+    return apply_inferred_types(export, profile_text_table(export))

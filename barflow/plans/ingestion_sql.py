@@ -32,7 +32,8 @@ def _field(name: str) -> str:
 _FILES = rf"""
 split_files AS (
     SELECT file_id, symbol,
-        [l FOR l IN regexp_split_to_array(regexp_replace(coalesce(body, ''), '^\x{{FEFF}}', ''), '\r?\n') IF l <> ''] AS lines
+        [l FOR l IN regexp_split_to_array(regexp_replace(coalesce(body, ''), '^\x{{FEFF}}', ''), '\r?\n')
+            IF l <> ''] AS lines
     FROM quote_files),
 headed_files AS (SELECT *, [trim(name, ' ') FOR name IN {_fields("lines[1]")}] AS header FROM split_files),
 files AS (
@@ -50,7 +51,8 @@ data_lines AS (
         FROM files WHERE status = 'ok')
     WHERE line_no > 1),
 accepted AS (
-    SELECT *, {parsed_date(_field("'Date'"))} AS ts FROM data_lines WHERE len(fields) = len(header) AND ts IS NOT NULL)"""
+    SELECT *, {parsed_date(_field("'Date'"))} AS ts
+    FROM data_lines WHERE len(fields) = len(header) AND ts IS NOT NULL)"""
 
 QUOTE_FILE_AUDIT = query(
     _FILES,

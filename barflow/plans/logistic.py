@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.jobs.logistic_direction import POOLED_ORDER, run_logistic_direction
 from barflow.models import logistic
+from barflow.models.learning_curve import learning_curve
 from barflow.operators.features import INTRADAY
 from barflow.plans import inputs
 from barflow.sources.tables import read_table
@@ -14,7 +15,8 @@ from barflow.workspace import scratch_folder, stage
 
 def logistic_direction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned quote's probability of a higher next close; the job also writes full diagnostics."""
-    return run_logistic_direction(read_table(spark, data_dir, "raw_quotes"), scratch_folder(spark, "logistic"))["scores"]
+    out = scratch_folder(spark, "logistic")
+    return run_logistic_direction(read_table(spark, data_dir, "raw_quotes"), out)["scores"]
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def logistic_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation accuracy over five folds as the training set grows in ten steps."""
-    return logistic.learning_curve(_rows(spark, data_dir), INTRADAY.features, POOLED_ORDER)
+    return learning_curve(_rows(spark, data_dir), INTRADAY.features, POOLED_ORDER)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def network_outputs(source: str, keys: str, features: Sequence[str], models: Seq
             SELECT u.*, {keys}, bias + list_dot_product(weights, units) AS z
             FROM signals s JOIN layer_units u ON u.model = s.model AND u.depth = s.depth + 1)
         GROUP BY ALL),
-    outputs AS (SELECT * FROM signals WHERE (model, depth) IN (SELECT (model, max(depth)) FROM layers GROUP BY model))"""
+    outputs AS (
+        SELECT * FROM signals WHERE (model, depth) IN (SELECT (model, max(depth)) FROM layers GROUP BY model))"""
 
 
 SCORE_SAVED_DEEP_NETWORK = query(
@@ -41,7 +42,8 @@ SCORE_SAVED_DEEP_NETWORK = query(
     EXPONENTIAL_MEANS,
     feature_rows(MOMENTUM, labelled=False),
     network_outputs("feature_rows", "symbol, ts, label", MOMENTUM.features, ["deep"]),
-    """SELECT symbol, ts, label, units[1] AS score, CASE WHEN score > 0.5 THEN 'UP' ELSE 'DOWN' END AS predicted_direction
+    """SELECT symbol, ts, label, units[1] AS score,
+        CASE WHEN score > 0.5 THEN 'UP' ELSE 'DOWN' END AS predicted_direction
     FROM outputs""",
 )
 

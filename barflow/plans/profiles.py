@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from barflow.functions.classes import DIRECTIONS, class_name
 from barflow.operators import profiling
+from barflow.operators.cleaning import nullify_non_finite
 from barflow.plans import inputs
 from barflow.sources.tables import BAR_KEY, BAR_VALUES, MEASUREMENTS, PRICES, read_table
 
 UNKNOWN_SPECIES = -1
 
 
+def bar_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the bar feed as delivered: its size, and each column's type and non-null count."""
+    return profiling.profile_table(read_table(spark, data_dir, "price_bars"))
+
+
 def series_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five bars of every series, with their positions."""
     ends = profiling.head_and_tail(inputs.bar_feed(spark, data_dir), version=inputs.VERSION)
@@ -69,3 +75,10 @@ def flower_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     flowers = read_table(spark, data_dir, "flowers").fillna({"species": UNKNOWN_SPECIES})
     names = {"column_x": "measure_x", "column_y": "measure_y", "row_count": "flower_count"}
     return profiling.pair_density(flowers, MEASUREMENTS, by=["species"]).withColumnsRenamed(names)
+
+
+def flower_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation matrix of the four measurements, each pair over the flowers that have both."""
+    flowers = nullify_non_finite(read_table(spark, data_dir, "flowers"), MEASUREMENTS)
+    matrix = profiling.correlation_matrix(flowers, MEASUREMENTS)
+    return matrix.withColumnsRenamed({"column_a": "measure_a", "column_b": "measure_b"})

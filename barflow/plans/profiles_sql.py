@@ -1,9 +1,16 @@
 """DuckDB SQL for the descriptive reports."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 from barflow.plans.inputs_sql import BARS, BY_TIME, DIRECTION_NAMES, INDICATORS, correlation, histogram, listed, query
-from barflow.sources.tables import BAR_VALUES, MEASUREMENTS, PRICES
+from barflow.sources.tables import BAR_VALUES, MEASUREMENTS, PRICES, SCHEMAS
+
+BAR_FEED_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, {number} AS column_no, '{kind}' AS data_type,
+        count(*) AS total_rows, count({name}) AS present_rows
+    FROM price_bars"""
+    for number, (name, kind) in enumerate(SCHEMAS["price_bars"].items(), start=1)
+)
 
 SERIES_HEAD_TAIL = query(
     BARS,
@@ -81,8 +88,16 @@ FLOWER_PAIR_DENSITY = query(
     _MEASURED,
     """binned AS (
         SELECT *, CASE WHEN lo = hi THEN 5 ELSE least(floor((size - lo) / (hi - lo) * 10), 9) END::INT AS bin
-        FROM (SELECT *, min(size) OVER w AS lo, max(size) OVER w AS hi FROM measured WINDOW w AS (PARTITION BY measure)))""",
+        FROM (
+            SELECT *, min(size) OVER w AS lo, max(size) OVER w AS hi
+            FROM measured WINDOW w AS (PARTITION BY measure)))""",
     """SELECT x.measure AS measure_x, y.measure AS measure_y, x.species, x.bin AS bin_x, y.bin AS bin_y,
         count(*) AS flower_count
     FROM binned x JOIN binned y ON x.flower_id = y.flower_id AND x.measure < y.measure GROUP BY ALL""",
 )
+
+FLOWER_CORRELATIONS = " UNION ALL ".join(
+    f"""SELECT '{a}' AS measure_a, '{b}' AS measure_b, {correlation(a, b)} AS correlation
+    FROM flowers WHERE isfinite({a}) AND isfinite({b})"""
+    for a, b in product(MEASUREMENTS, repeat=2)
+)

@@ -12,7 +12,8 @@ visits AS (
     SELECT symbol, ts, child.node
     FROM visits JOIN feature_rows USING (symbol, ts) JOIN saved_tree here USING (node)
     JOIN saved_tree child
-        ON child.node = here.node || CASE WHEN {_VALUE} <= here.threshold THEN 'L' WHEN {_VALUE} > here.threshold THEN 'R' END),
+        ON child.node = here.node
+            || CASE WHEN {_VALUE} <= here.threshold THEN 'L' WHEN {_VALUE} > here.threshold THEN 'R' END),
 scored AS (
     SELECT symbol, ts, close, label, node, prob_down, prob_sideways, prob_up,
         greatest(prob_down, prob_sideways, prob_up) AS confidence,

@@ -1,8 +1,8 @@
 """Tables derived from the live bar feed: daily bars, latest indicators and scores.
 
-A correction can come years late, so the bars received are kept in a stored history instead of in stream
-state. Each batch commits the rows that it changes, and then joins the history. If the job stops in between, the
-batch is delivered again, finds its own commit and only joins the history.
+A correction can come years late, so the bars received are kept in a stored history instead of in stream state.
+Each batch commits the rows that it changes, and then joins the history. If the job stops in between, the batch
+is delivered again, finds its own commit and only joins the history.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def daily_table(spark: SparkSession, store: str) -> KeyedTable:
 
 def indicator_table(spark: SparkSession, store: str) -> KeyedTable:
     values = ", ".join(f"{name} double" for name in ("close", *LATEST_INDICATORS))
-    return KeyedTable(spark, f"{store}/indicators", f"symbol string, ts timestamp, bar_count bigint, {values}", ["symbol"])
+    schema = f"symbol string, ts timestamp, bar_count bigint, {values}"
+    return KeyedTable(spark, f"{store}/indicators", schema, ["symbol"])
 
 
 def score_table(spark: SparkSession, store: str) -> KeyedTable:

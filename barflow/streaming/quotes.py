@@ -24,9 +24,9 @@ def keep_quotes_current(raw_quotes: DataFrame, store: str, interval: str | None
     """Upsert each batch into :func:`quote_table` without reading it, and set quotes with a bad date aside."""
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, latest = batch.sparkSession, latest_versions(quote_versions(batch), BAR_KEY, "quote_id")
         steps = {
-            "quotes": lambda: quote_table(spark, store).upsert(latest_versions(quote_versions(batch), BAR_KEY, "quote_id")),
+            "quotes": lambda: quote_table(spark, store).upsert(latest),
             "undated": lambda: undated_quote_store(spark, store).upsert(undated_quotes(batch)),
         }
         run_together(spark, steps)

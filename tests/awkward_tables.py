@@ -31,7 +31,8 @@ BAD_DATES = (
 
 def write_all(folder: Path, rows: int | None = None) -> None:
     """Write every table; ``rows`` shortens all but the stored models."""
-    for build in (price_bars, raw_quotes, quote_files, direction_scores, binary_scores, regression_scores, flowers, subscribers):
+    market = (price_bars, raw_quotes, quote_files)
+    for build in (*market, direction_scores, binary_scores, regression_scores, flowers, subscribers):
         pq.write_table(build(random.Random(7))[:rows], folder / f"{build.__name__}.parquet", row_group_size=500)
     for build in (saved_tree, saved_networks):
         pq.write_table(build(random.Random(7)), folder / f"{build.__name__}.parquet")
@@ -93,6 +94,7 @@ def _number_text(rng: random.Random, value: float) -> str:
 
 
 def raw_quotes(rng: random.Random) -> pa.Table:
+    downloads = (("DAILY", range(300, 500)), ("NEW", range(260)), ("NEW", range(0, 260, 13)), ("", range(9)))
     rows = [
         {
             "symbol": symbol,
@@ -100,7 +102,7 @@ def raw_quotes(rng: random.Random) -> pa.Table:
             **{f"{name}_text": _number_text(rng, bar[name]) for name in QUOTE_VALUES},
             "received_at": bar["ts"] + dt.timedelta(days=rng.choice((0, 0, 0, 200))),
         }
-        for symbol, days in (("DAILY", range(300, 500)), ("NEW", range(260)), ("NEW", range(0, 260, 13)), ("", range(9)))
+        for symbol, days in downloads
         for bar in _walk(rng, [day(i) for i in days], 1_200)
     ]
     rows += [{**rng.choice(rows), "date_text": text} for text in BAD_DATES]
@@ -116,7 +118,7 @@ def quote_files(_: random.Random) -> pa.Table:
     header = "Date, Close/Last, Volume, Open, High, Low"
     bodies = [
         f"{header}\n01/03/2022, $1.5, 10, $1, $2, $1\n01/04/2022, $2.5, 10, $1, $2, $1\n1/4/2022, $3.5, 11, $1, $2, $1",
-        "﻿Date,Adj Close,Close,High,Low,Open,Volume\r\n\r\n2022-01-02 19:00:00-05:00,1.1,1.2,2,1,1,N/A\r\n",
+        "\ufeffDate,Adj Close,Close,High,Low,Open,Volume\r\n\r\n2022-01-02 19:00:00-05:00,1.1,1.2,2,1,1,N/A\r\n",
         '\n\nRemark,"Date", Open ,High,Low,close,Volume\n"a ""b"", c","1/5/2022","$1,001.5",2,1,,"1,000"\n,,,,,,',
         f"{header}\n1/6/2022, 1, 2, 3, 4\n1/7/2022, 1, 2, 3, 4, 5, 6\n \nTotals, 1, 2, 3, 4, 5\n1/8/2022, 1, 2, 3, 4,",
         "Date,Close,Open,High,Low,Close/Last,Volume,close\n1/9/2022,1,2,3,4,5,6,7",
@@ -127,7 +129,7 @@ def quote_files(_: random.Random) -> pa.Table:
         f"{header},,\n1/14/2022,1,2,3,4,5,,",
         "The download did not finish.",
         header,
-        "﻿\r\n\n",
+        "\ufeff\r\n\n",
         "",
         None,
     ]
@@ -136,12 +138,14 @@ def quote_files(_: random.Random) -> pa.Table:
 
 def direction_scores(rng: random.Random) -> pa.Table:
     odd_probs = (
-        None, [], [0.5, 0.5], [0.1, 0.2, 0.3, 0.4], [None, 0.5, 0.5], [NAN, 0.2, 0.1], [1.5, 0.0, 0.0], [-0.1, 0.5, 0.6],
+        None, [], [0.5, 0.5], [0.1, 0.2, 0.3, 0.4], [None, 0.5, 0.5], [NAN, 0.2, 0.1],
+        [1.5, 0.0, 0.0], [-0.1, 0.5, 0.6],
         [0.4, 0.4, 0.2], [0.6, 0.2, 0.2], [0.0, 0.5, 0.5], [0.1, 0.2, 0.7], [0.0, 0.0, 0.0], [1.0, 0.0, 1.0],
     )
     cases = [("big", rng.choice((0, 1, 2, 2, None, 3, -1)), [rng.random() for _ in range(3)]) for _ in range(300)]
     cases += [("Big", label, probs) for label, probs in product((0, 2), odd_probs)]
-    cases += [("sideways", 1, [0.3, 0.4, 0.3])] * 3 + [("unusable", None, [0.1, 0.1, 0.8]), ("no_folds", 0, [0.9, 0.1, 0.0])]
+    cases += [("sideways", 1, [0.3, 0.4, 0.3])] * 3
+    cases += [("unusable", None, [0.1, 0.1, 0.8]), ("no_folds", 0, [0.9, 0.1, 0.0])]
     rows = [
         {
             "score_id": number, "model": model, "fold": None if model == "no_folds" else rng.choice((1, 2, 3, None)),
@@ -162,11 +166,13 @@ def binary_scores(rng: random.Random) -> pa.Table:
     cases += [("constant", i % 2, 0.5) for i in range(120)] + [("ones", 1, 0.25)] * 4
     cases += [("zeros", 0, 0.1), ("zeros", 0, 0.9), ("single", 1, 0.7), ("unusable", None, 0.5)]
     rng.shuffle(cases)
-    return _table([dict(zip(("row_id", "model", "label", "score"), (i, *c))) for i, c in enumerate(cases)], label=pa.int32())
+    rows = [dict(zip(("row_id", "model", "label", "score"), (number, *case))) for number, case in enumerate(cases)]
+    return _table(rows, label=pa.int32())
 
 
 def regression_scores(rng: random.Random) -> pa.Table:
-    cases = [("good", float(i), i + rng.gauss(0, 2)) for i in range(600)] + [("bad", float(i), -5.0 * i) for i in range(9)]
+    cases = [("good", float(i), i + rng.gauss(0, 2)) for i in range(600)]
+    cases += [("bad", float(i), -5.0 * i) for i in range(9)]
     cases += [("constant", 0.1, rng.random()) for _ in range(30)] + [("exact", 0.1, 0.1)] * 7 + [("single", 1.0, 2.0)]
     cases += [("unusable", *case) for case in ((None, 1.0), (1.0, NAN), (INF, 1.0), (1.0, -INF))]
     rng.shuffle(cases)

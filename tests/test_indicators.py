@@ -75,7 +75,7 @@ def test_a_feature_table_takes_one_shuffle_and_no_python(spark, capsys, feature_
     plan = physical_plan(table, capsys)
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "Pandas" not in plan
-    assert table.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(feature_set.schema)]
+    assert table.schema.toNullable() == StructType.fromDDL(feature_set.schema)
 
 
 def test_select_features(spark):

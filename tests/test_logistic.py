@@ -20,7 +20,8 @@ TERMS = [*FEATURES, "intercept"]
 
 
 def training_rows(data_dir: str) -> pd.DataFrame:
-    return run_sql(features_sql.INTRADAY_FEATURES, data_dir).to_pandas().sort_values(["ts", "symbol"], ignore_index=True)
+    rows = run_sql(features_sql.INTRADAY_FEATURES, data_dir).to_pandas()
+    return rows.sort_values(["ts", "symbol"], ignore_index=True)
 
 
 def design(rows: pd.DataFrame, fitted_on: pd.DataFrame) -> np.ndarray:
@@ -53,7 +54,8 @@ def test_per_symbol_coefficients(spark, awkward_dir, request, distributed):
     if distributed:
         request.getfixturevalue("tiny_blocks")
     result = frame(queries.logistic_per_symbol(spark, awkward_dir)).set_index(["symbol", "term"])
-    groups = {symbol: rows for symbol, rows in training_rows(awkward_dir).groupby("symbol") if rows.label.nunique() == 2}
+    by_symbol = training_rows(awkward_dir).groupby("symbol")
+    groups = {symbol: rows for symbol, rows in by_symbol if rows.label.nunique() == 2}
     assert len(result) == 7 * len(groups)
     for symbol, rows in groups.items():
         expected = optimum(design(rows, rows), rows.label.to_numpy())

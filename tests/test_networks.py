@@ -16,7 +16,9 @@ from barflow.sources.saved_models import ModelError, load_network, network_table
 from barflow.sources.tables import MEASUREMENTS, read_table
 from tests.support import assert_same_rows, frame
 
-NORMALIZED = Design((Dense(4, "relu", normalize=True, dropout=0.3), Dense(3, "tanh"), Dense(1, "sigmoid")), CROSS_ENTROPY)
+NORMALIZED = Design(
+    (Dense(4, "relu", normalize=True, dropout=0.3), Dense(3, "tanh"), Dense(1, "sigmoid")), CROSS_ENTROPY
+)
 
 
 @pytest.fixture(scope="module")

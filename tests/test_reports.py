@@ -67,7 +67,7 @@ def test_approximate_areas_keep_their_error_bounds(spark):
         "no_positives": (rank > 2, rank),
         "few": (likely[:9], rank[:9]),
     }
-    parts = [pd.DataFrame({"model": name, "label": label.astype(int), "score": score}) for name, (label, score) in models.items()]
+    parts = [pd.DataFrame({"model": name, "label": y.astype(int), "score": p}) for name, (y, p) in models.items()]
     scored = spark.createDataFrame(pa.Table.from_pandas(pd.concat(parts, ignore_index=True)))
     exact = frame(curves.ranking_areas(scored, ["model"]), "model")
     estimate = frame(curves.approximate_ranking_areas(scored, ["model"]), "model")

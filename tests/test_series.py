@@ -29,7 +29,8 @@ def test_short_series_are_not_cut(skewed):
 def test_windows_sums_and_positions_across_blocks(skewed, tiny_blocks):
     series = Series.of(skewed, ["key"], ["at"], before=4, after=2)
     assert series.is_cut
-    windowed = series.with_columns({"back": F.lag("at", 4).over(series.window), "on": F.lead("at", 2).over(series.window)})
+    window = series.window
+    windowed = series.with_columns({"back": F.lag("at", 4).over(window), "on": F.lead("at", 2).over(window)})
     summed = windowed.with_aggregates(running={"so_far": F.col("at")}, totals={"total": F.col("at")})
     result = frame(summed.numbered(minima={"first": F.col("at")}).to_frame(), "at")
 
@@ -61,7 +62,8 @@ def test_a_pile_of_copies_collapses_before_the_window_shuffle(spark, tiny_blocks
 
 
 def test_latest_version_wins_whole(spark):
-    rows = local_table(spark, [("a", 1, 5.0), ("a", 3, None), ("a", 3, None), ("a", 2, 6.0)], "k string, v int, x double")
+    versions = [("a", 1, 5.0), ("a", 3, None), ("a", 3, None), ("a", 2, 6.0)]
+    rows = local_table(spark, versions, "k string, v int, x double")
     assert latest_versions(rows, ["k"], "v").collect() == [("a", 3, None)]
 
 
@@ -92,7 +94,8 @@ def test_exponential_means_match_pandas(spark, skewed, block_rows):
 def test_macd_survives_a_gap_longer_than_any_weight_lasts(spark, block_rows):
     close = F.when(~F.col("id").between(2_000, 24_000), F.cos(F.col("id") / 9) * 40 + 500)
     with settings(spark, {MIN_ROWS_SETTING: block_rows}):
-        result = frame(with_macd(Series.of(spark.range(27_000).withColumn("close", close), (), ["id"])).to_frame(), "id")
+        series = Series.of(spark.range(27_000).withColumn("close", close), (), ["id"])
+        result = frame(with_macd(series).to_frame(), "id")
     line: pd.Series = result.close.ewm(span=12).mean() - result.close.ewm(span=26).mean()
     np.testing.assert_allclose(result.macd, line, atol=1e-9)
     np.testing.assert_allclose(result.macd_signal, line.ewm(span=9).mean(), atol=1e-9)

@@ -36,7 +36,8 @@ def test_random_holdout(spark, awkward_dir, tiny_blocks):
 def test_random_splits_depend_on_the_seed_but_not_on_the_layout(labelled, request):
     whole = splits.random_split(labelled, ["id"], test_share=0.07).toArrow()
     assert Counter(whole["split"].to_pylist())["test"] == 126
-    assert values(splits.random_split(labelled, ["id"], seed=1), "row_no", "id") != whole.sort_by("id")["row_no"].to_pylist()
+    reseeded = splits.random_split(labelled, ["id"], seed=1)
+    assert values(reseeded, "row_no", "id") != whole.sort_by("id")["row_no"].to_pylist()
     request.getfixturevalue("tiny_blocks")
     assert_same_rows(splits.random_split(labelled.repartition(7, "label"), ["id"], test_share=0.07), whole)
 
@@ -85,7 +86,8 @@ def test_walk_forward_folds(labelled, tiny_blocks, scheme, folds_of):
     for group, rows in frame(labelled, "id").groupby("group"):
         ids = tuple(rows.id)
         for number, fold in enumerate(folds_of(Calendar(ids, (1,) * len(ids))), start=1):
-            members |= {(group, number, ids[i], "train") for i in fold.train} | {(group, number, ids[i], "test") for i in fold.test}
+            members |= {(group, number, ids[i], "train") for i in fold.train}
+            members |= {(group, number, ids[i], "test") for i in fold.test}
             ends = [ids[span[end]] for span in (fold.train, fold.test) for end in (0, -1)]
             bounds.add((group, number, len(fold.train), len(fold.test), *ends))
     series = Series.of(labelled, ["group"], ["id"])

@@ -77,13 +77,16 @@ def test_text_survives_csv(spark, awkward_dir, tmp_path):
 
 
 def test_loading_a_quote_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Date, Close/Last, Volume, Open, High, Low\r\n1/4/2022,"$1,002.5", 7, $1, $2, N/A\r\nTotal,,,,,')
+    lines = ["Date, Close/Last, Volume, Open, High, Low", '1/4/2022,"$1,002.5", 7, $1, $2, N/A', "Total,,,,,"]
+    (tmp_path / "a.csv").write_text("\r\n".join(lines))
     assert load_bars(spark, str(tmp_path / "a.csv"), "A").toArrow().to_pylist() == [
-        {"symbol": "A", "ts": day(1), "open": 1, "high": 2, "low": None, "close": 1002.5, "adj_close": None, "volume": 7}
+        dict(symbol="A", ts=day(1), open=1, high=2, low=None, close=1002.5, adj_close=None, volume=7)
     ]
 
 
-@pytest.mark.parametrize("header", ["Date,Volume,Open,High,Low", "Date,Close,Open,High,Low", "Date,Close,Volume,Open, Open"])
+@pytest.mark.parametrize(
+    "header", ["Date,Volume,Open,High,Low", "Date,Close,Open,High,Low", "Date,Close,Volume,Open, Open"]
+)
 def test_a_file_with_a_bad_header_is_refused(spark, tmp_path, header):
     (tmp_path / "a.csv").write_text(f"{header}\n1/4/2022,1,1,1,1")
     with pytest.raises(ValueError):
@@ -92,7 +95,7 @@ def test_a_file_with_a_bad_header_is_refused(spark, tmp_path, header):
 
 def test_loading_a_folder_of_downloads(spark, tmp_path):
     files = {
-        "AAA_old.csv": "Date,Close,Open,High,Low,Volume\n1/3/2022,1,1,1,1,1\n1/4/2022,2,1,1,1,1\nTotals,,,,,\n1/5/2022,9",
+        "AAA_old.csv": "Date,Close,Open,High,Low,Volume\n1/3/2022,1,1,1,1,1\n1/4/2022,2,1,1,1,1\nSum,,,,,\n1/5/2022,9",
         "AAA_new.csv": "Volume,Low,High,Open,Close/Last,Date\n1,1,1,1,3,2022-01-04",
         "BBB.csv": "Not found",
     }

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.functions.parsing import parse_timestamp
 from barflow.jobs.direction_tree import run_band_comparison, run_direction_tree
 from barflow.jobs.validation import run_validation
 from barflow.models import shards, tree_training
@@ -15,7 +16,7 @@ from barflow.plans import features_sql, inputs
 from barflow.plans import trees as queries
 from barflow.sources.saved_models import ModelError, load_tree
 from barflow.sources.tables import read_table
-from tests.support import assert_same_rows, frame, mean_recall, run_sql
+from tests.support import assert_same_rows, day, frame, mean_recall, run_sql
 
 FEATURES = ["a", "b", "c", "constant"]
 PROBS = ["prob_down", "prob_sideways", "prob_up"]
@@ -58,7 +59,8 @@ def with_day_numbers(rows: pd.DataFrame) -> pd.DataFrame:
 
 def test_every_split_is_the_best_allowed_one(spark, planted):
     settings = TreeSettings(max_depth=4, min_split=60, min_leaf=20, candidates=4)
-    nodes = frame(fit_tree(spark.createDataFrame(planted), FEATURES, ["id"], settings).to_table(spark)).set_index("node")
+    tree = fit_tree(spark.createDataFrame(planted), FEATURES, ["id"], settings)
+    nodes = frame(tree.to_table(spark)).set_index("node")
     assert_nodes_describe(planted, nodes)
     weights = 1 / planted.label.value_counts()
     for path, node in nodes.iterrows():
@@ -128,7 +130,8 @@ def test_cross_validation(spark, medium_dir):
 
 def test_walk_forward(spark, medium_dir):
     result = frame(queries.tree_walk_forward(spark, medium_dir), "symbol", "ts")
-    rows = with_day_numbers(run_sql(features_sql.EXTENDED_FEATURES, medium_dir).to_pandas()).sort_values(["symbol", "ts"])
+    features = run_sql(features_sql.EXTENDED_FEATURES, medium_dir).to_pandas()
+    rows = with_day_numbers(features.sort_values(["symbol", "ts"]))
     fold = (rows.day - 252) // 63 + 1
     assert list(result.fold) == list(fold[fold.between(1, (rows.day.nunique() - 252) // 63)])
     np.testing.assert_allclose(result[PROBS].sum(axis=1), 1)
@@ -156,6 +159,14 @@ def test_band_comparison_with_missing_classes(spark, awkward_dir, tmp_path):
     assert tables["comparison"].count() == 6 and tables["band_12/confusion"].count() == 9
 
 
+def test_a_single_date_gives_test_rows_but_no_tree(spark, awkward_dir, tmp_path):
+    first_bars = (F.col("symbol") == "NEW") & (parse_timestamp("date_text") <= day(10))
+    tables = run_direction_tree(read_table(spark, awkward_dir, "raw_quotes").where(first_bars), str(tmp_path))
+    counts = frame(tables["class_counts"])
+    assert tables["predictions"].isEmpty()
+    assert (counts.train_rows.sum(), counts.actual_rows.sum(), counts.predicted_rows.sum()) == (0, 1, 0)
+
+
 def test_validation_lists_strategies_that_have_no_fold(spark, awkward_dir, tmp_path):
     tables = run_validation(read_table(spark, awkward_dir, "price_bars").where("symbol = 'HOT'"), str(tmp_path))
     summary = frame(tables["summary"]).set_index("strategy")

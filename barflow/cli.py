@@ -26,7 +26,6 @@ from barflow.sources.saved_models import load_network
 from barflow.sources.tables import read_table
 from barflow.streaming import bars, monitoring, quotes
 from barflow.streaming.feeds import read_feed
-from barflow.workspace import scratch_scope
 
 # Each job with the tables that it reads, in the order of its arguments.
 JOBS = {
@@ -62,9 +61,7 @@ _OPTION_TYPES = {"int": int, "float": float, "str": str}
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    spark = build_session(arguments.master)
-    with scratch_scope(spark):
-        arguments.run(spark, arguments)
+    arguments.run(build_session(arguments.master), arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:

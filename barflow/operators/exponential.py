@@ -15,7 +15,7 @@ import math
 from collections.abc import Mapping
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.operators.blocks import BLOCK
@@ -41,7 +41,7 @@ def with_macd(series: Series, column: str = "close", fast: int = 12, slow: int =
     chunked, helpers = _in_chunks(series, [fast, slow, signal])
     means = _with_means(chunked, column, {f"ema_{fast}": fast, f"ema_{slow}": slow})
     line = means.with_columns({"macd": F.col(f"ema_{fast}") - F.col(f"ema_{slow}")})
-    smoothed = _with_means(line, "macd", {"macd_signal": signal})
+    smoothed = _with_means(line, "macd", {"macd_signal": signal}, has_gaps=False)
     return smoothed.with_columns({"macd_histogram": F.col("macd") - F.col("macd_signal")}).drop(*helpers)
 
 
@@ -67,7 +67,8 @@ def _in_chunks(series: Series, spans: list[float]) -> tuple[Series, list[str]]:
     return stepped.with_columns(chunks), [_STEP, *chunks]
 
 
-def _with_means(series: Series, column: str, spans: Mapping[str, float]) -> Series:
+def _with_means(series: Series, column: str, spans: Mapping[str, float], *, has_gaps: bool = True) -> Series:
+    """Running sums within chunks, then the mean on rows with a value, then that mean repeated over any gaps."""
     if series.is_cut:
         series = series.with_block_facts(_carried_state(series, column, spans), _CARRY)
     value, zero = F.col(column), F.lit(0.0)
@@ -77,21 +78,22 @@ def _with_means(series: Series, column: str, spans: Mapping[str, float]) -> Seri
         offset = F.col(_STEP) % size
         in_chunk = Window.partitionBy(*series.plan.keys, BLOCK, chunk).orderBy(_STEP)
         in_block = series.block.orderBy(chunk, _STEP)
-        carried = [F.col(_CARRY)[index][part] if series.is_cut else F.lit(None) for part in range(3)]
+        *carried_sums, carried_mean = (F.col(_CARRY)[index][i] if series.is_cut else F.lit(None) for i in range(3))
 
         weight = F.when(value.isNotNull(), F.pow(1 / decay, offset))
         sums = []
-        for part, term, entering in zip(("total", "weight"), (weight * value, weight), carried):
+        for part, term, carried in zip(("total", "weight"), (weight * value, weight), carried_sums):
             helper = f"_{name}_{part}"
             running[helper] = F.sum(F.coalesce(term, zero)).over(_through(in_chunk, 0))
-            closed = F.last(F.when(offset == size - 1, F.col(helper)), True).over(_through(in_block, -1))
-            sums.append(F.col(helper) + F.coalesce(closed * decay**size, entering, zero))
+            last_chunk = F.last(F.when(offset == size - 1, F.col(helper)), True).over(_through(in_block, -1))
+            sums.append(F.col(helper) + F.coalesce(last_chunk * decay**size, carried, zero))
         fresh[name] = F.when(value.isNotNull(), sums[0] / sums[1])
-        repeated[name] = F.coalesce(F.last(name, True).over(_through(in_block, 0)), carried[2])
+        if has_gaps:
+            repeated[name] = F.coalesce(F.last(name, True).over(_through(in_block, 0)), carried_mean)
     return series.with_columns(running).with_columns(fresh).with_columns(repeated).drop(*running, _CARRY)
 
 
-def _through(window, last_row: int):
+def _through(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)
 
 

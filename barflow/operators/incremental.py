@@ -1,7 +1,8 @@
 """Work out what newly arrived bars change, without recomputing the history that they join.
 
-``history`` and ``arrivals`` both hold versions of bars. Nearly all arrivals are recent, so the history is
-scanned with a filter on time and on the few symbols that reach further back, which lets Parquet skip the rest.
+``history`` can hold a few versions of a bar, and ``arrivals`` holds one. Nearly all arrivals are recent, so the
+history is scanned with a filter on time and on the few symbols that reach further back, which lets Parquet skip
+the rest.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.dates import utc_date, utc_midnight
+from barflow.operators.blocks import BlockPlan
 from barflow.operators.exponential import MACD_COLUMNS, MACD_MEMORY
 from barflow.operators.frames import concat
 from barflow.operators.groups import join_per_group
-from barflow.operators.indicators import CATALOGUE, Indicator, reach, with_indicators
-from barflow.operators.series import latest_versions
+from barflow.operators.indicators import CATALOGUE, Indicator, add_indicators, reach, with_indicators
+from barflow.operators.series import KEYS, ORDER, Series, latest_versions
 from barflow.sources.tables import BAR_KEY
 from barflow.workspace import stage
 
@@ -36,9 +38,7 @@ def bars_on_touched_days(history: DataFrame, arrivals: DataFrame, version: str)
 
 def unseen_bars(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The keys of the arrivals that are new bars, not repeats or corrections."""
-    keys = arrivals.select(*BAR_KEY).distinct()
-    seen = history.where(_since(arrivals)).join(keys, list(BAR_KEY), "left_semi")
-    return keys.join(seen, list(BAR_KEY), "left_anti")
+    return arrivals.select(*BAR_KEY).join(history.where(_since(arrivals)), list(BAR_KEY), "left_anti")
 
 
 def revised_indicators(history: DataFrame, arrivals: DataFrame, names: Sequence[str], version: str) -> DataFrame:
@@ -68,15 +68,17 @@ def latest_indicators(bars: DataFrame, names: Sequence[str], version: str) -> Da
     symbols for which that happens are computed from their whole history.
     """
 
-    def summarize(rows: DataFrame) -> DataFrame:
+    def summarize(series: Series) -> DataFrame:
         latest = [F.max_by(name, "ts").alias(name) for name in ("ts", "close", *names)]
         is_sparse = (F.count("*") == TAIL_BARS) & (F.count("close") < MACD_MEMORY)
-        return with_indicators(rows, names, version=version).groupBy("symbol").agg(*latest, is_sparse.alias("_sparse"))
+        return add_indicators(series, names).to_frame().groupBy("symbol").agg(*latest, is_sparse.alias("_sparse"))
 
-    result = stage(summarize(_last_bars(bars, TAIL_BARS)), "latest-indicators")
+    tails = Series.arranged(_last_bars(bars, TAIL_BARS), BlockPlan(KEYS, ORDER), version)
+    result = stage(summarize(tails), "latest-indicators")
     sparse = result.where("_sparse").select("symbol")
     if not sparse.isEmpty():
-        result = concat(result.where(~F.col("_sparse")), summarize(join_per_group(bars, sparse, ["symbol"])))
+        whole = Series.of(join_per_group(bars, sparse, KEYS), version=version)
+        result = concat(result.where(~F.col("_sparse")), summarize(whole))
     return result.drop("_sparse")
 
 

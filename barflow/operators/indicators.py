@@ -140,11 +140,15 @@ def indicator_series(
     ``version`` lets a feed with repeats and corrections be passed as it is. For other window sizes or
     formulas, pass ``catalogue=CATALOGUE | {"sma_50": rolling(windows.rolling_mean, "close", 50)}``.
     """
-    unknown = [name for name in names if name not in (*catalogue, *MACD_COLUMNS, *bars.columns)]
+    before, after = reach(names, catalogue)
+    return add_indicators(Series.of(bars, keys, order, before=before, after=after, version=version), names, catalogue)
+
+
+def add_indicators(series: Series, names: Sequence[str], catalogue: Mapping[str, Indicator] = CATALOGUE) -> Series:
+    """Add the named indicators to a series that is already arranged for their :func:`reach`."""
+    unknown = [name for name in names if name not in (*catalogue, *MACD_COLUMNS, *series.rows.columns)]
     if unknown:
         raise ValueError(f"unknown indicators: {', '.join(unknown)}")
-    before, after = reach(names, catalogue)
-    series = Series.of(bars, keys, order, before=before, after=after, version=version)
     window = series.window
     for layer in _layers(names, catalogue):
         series = series.with_columns({name: catalogue[name].build(window) for name in layer})

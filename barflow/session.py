@@ -16,8 +16,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike INT96, this encoding carries the statistics that let scans skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Windows buffer one block of a series; below this size they keep it in a plain array, which is faster.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
+    # Stream state that no watermark ever clears must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A wide feature table generates over 100 classes, which the default cache would recompile in every task.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

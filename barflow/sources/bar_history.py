@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions.dates import utc_month
+from barflow.operators.cleaning import bar_versions
 from barflow.operators.series import latest_versions
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.tables import BAR_KEY, BAR_VALUES, schema_of
@@ -24,11 +25,12 @@ class BarHistory:
         """A plain scan, in which a bar can still occur in several versions."""
         return self.table.versions()
 
-    def add(self, arrivals: DataFrame) -> None:
-        self.table.upsert(self._latest(arrivals))
+    def prepare(self, price_bars: DataFrame) -> DataFrame:
+        """A delivery reduced to the stored columns and to the last version of each bar in it."""
+        return latest_versions(bar_versions(price_bars).select(*self.table.columns), BAR_KEY, "bar_id")
 
-    def reset(self, versions: DataFrame) -> None:
-        self.table.replace(self._latest(versions))
+    def add(self, prepared: DataFrame) -> None:
+        self.table.upsert(prepared)
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return latest_versions(versions.select(*self.table.columns), BAR_KEY, "bar_id")
+    def reset(self, prepared: DataFrame) -> None:
+        self.table.replace(prepared)

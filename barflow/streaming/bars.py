@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.models.networks import Network
-from barflow.operators.cleaning import bar_versions
 from barflow.operators.features import INTRADAY
 from barflow.operators.frames import concat
 from barflow.operators.groups import join_per_group
@@ -24,7 +23,7 @@ from barflow.sources.bar_history import BarHistory
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.tables import BAR_KEY, QUOTE_VALUES, schema_of
 from barflow.streaming.feeds import start_updates
-from barflow.workspace import scratch_scope
+from barflow.workspace import scratch_scope, stage
 
 LATEST_INDICATORS = ("sma_20", "return_std_10", "rsi", "bb_position", "macd", "macd_signal")
 
@@ -87,12 +86,13 @@ def _follow(
     interval: str | None,
     delete_where: Column | None = None,
 ) -> StreamingQuery:
-    def update(arrivals: DataFrame, batch_id: int) -> None:
-        spark = arrivals.sparkSession
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         table, history = open_table(spark, store), BarHistory(spark, f"{store}/history", values)
-        if not table.has_batch(batch_id):
-            with scratch_scope(spark):
+        with scratch_scope(spark):
+            arrivals = stage(history.prepare(batch), "arrivals")
+            if not table.has_batch(batch_id):
                 table.upsert(derive(history.versions(), arrivals), delete_where=delete_where, batch_id=batch_id)
-        history.add(arrivals)
+            history.add(arrivals)
 
-    return start_updates(bar_versions(price_bars).select(*BAR_KEY, "bar_id", *values), update, store, interval)
+    return start_updates(price_bars, update, store, interval)

@@ -49,13 +49,5 @@ def start_updates(
     With an ``interval`` such as ``"1 minute"`` the query keeps running; without, it stops once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-
-    def update_once(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            update(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(update_once).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(update).trigger(**trigger)
     return writer.option("checkpointLocation", f"{store}/checkpoint").start()

@@ -38,8 +38,8 @@ def monthly_accuracy(log: DataFrame) -> DataFrame:
 def keep_accuracy_current(log: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
     """Upsert the months that each batch changes into :func:`accuracy_table`.
 
-    Stream state holds the running counts and the entries already counted. It grows with the log, so on a
-    cluster use Spark's RocksDB state store.
+    Stream state holds the running counts and the entries already counted. It grows with the log, so it
+    belongs in Spark's RocksDB state store, which :func:`barflow.session.build_session` selects.
     """
 
     def update(months: DataFrame, _batch_id: int) -> None:

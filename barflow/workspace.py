@@ -6,20 +6,18 @@ outlives lost executors, and unlike a row checkpoint it is columnar, so each rea
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: set[str] = set()
+_run_folders: dict[str, str] = {}
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -100,16 +98,16 @@ def _locate(spark: SparkSession, location: str):
 
 
 def _scratch_root(spark: SparkSession) -> str:
+    """This run's own folder within the shared one. It is removed when the application exits."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return shared
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _single_machine_root()
-
-
-@cache
-def _single_machine_root() -> str:
-    folder = tempfile.mkdtemp(prefix="barflow-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file://{folder}"
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        shared = f"file://{tempfile.gettempdir()}"
+    if shared not in _run_folders:
+        folder = new_folder(shared, "barflow")
+        files, path = _locate(spark, folder)
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        _run_folders[shared] = folder
+    return _run_folders[shared]

@@ -35,7 +35,7 @@ class FeatureStore:
         """Start over from these bars."""
         versions = bar_versions(price_bars)
         steps = {
-            "bars": lambda: self.history.reset(self.history.prepare(price_bars)),
+            "bars": lambda: self.history.reset(price_bars),
             "features": lambda: self.table.replace(feature_table(versions, self.feature_set, version="bar_id")),
         }
         run_together(self.spark, steps)
@@ -46,14 +46,10 @@ class FeatureStore:
         Changes are found by comparing with the stored table, so applying the same bars again, also after a
         stop between the two commits, completes the update and changes nothing more.
         """
-        arrivals = stage(self.history.prepare(price_bars), "arrivals")
-        revised = revised_indicators(self.history.versions(), arrivals, self.feature_set.indicators, "bar_id")
+        history, arrivals = self.history.receive(price_bars)
+        revised = revised_indicators(history, arrivals, self.feature_set.indicators, "bar_id")
         changes = stage(self._compare(stage(self._as_feature_rows(revised), "revised-features")), "feature-changes")
-        steps = {
-            "bars": lambda: self.history.add(arrivals),
-            "features": lambda: self.table.upsert(changes, delete_where=F.col("change") == DELETED),
-        }
-        run_together(self.spark, steps)
+        self.table.upsert(changes, delete_where=F.col("change") == DELETED)
         return changes
 
     def _as_feature_rows(self, revised: DataFrame) -> DataFrame:

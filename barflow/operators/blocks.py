@@ -33,10 +33,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_block_rows(spark: SparkSession) -> int:
+    """The size up to which a group is always left to one task."""
+    return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+
+
 def rows_per_block(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one group a task should handle: a fraction of a shuffle partition's fair share."""
-    floor = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    return max(floor, total_rows // _block_count(spark))
+    return max(min_block_rows(spark), total_rows // _block_count(spark))
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:

@@ -21,16 +21,17 @@ class BarHistory:
         layout = (utc_month("ts"), "symbol")
         self.table = KeyedTable(spark, folder, schema, BAR_KEY, version="bar_id", cluster_by=layout)
 
-    def versions(self) -> DataFrame:
-        """A plain scan, in which a bar can still occur in several versions."""
-        return self.table.versions()
+    def receive(self, price_bars: DataFrame, batch_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Store a delivery, unless it is a stream batch that is stored already.
 
-    def prepare(self, price_bars: DataFrame) -> DataFrame:
-        """A delivery reduced to the stored columns and to the last version of each bar in it."""
-        return latest_versions(bar_versions(price_bars).select(*self.table.columns), BAR_KEY, "bar_id")
+        Returns the versions received before it, and its own bars with each one's last version only.
+        """
+        if batch_id is None or not self.table.has_batch(batch_id):
+            self.table.upsert(self._latest(price_bars), batch_id=batch_id)
+        return self.table.split_at_last_update()
 
-    def add(self, prepared: DataFrame) -> None:
-        self.table.upsert(prepared)
+    def reset(self, price_bars: DataFrame) -> None:
+        self.table.replace(self._latest(price_bars))
 
-    def reset(self, prepared: DataFrame) -> None:
-        self.table.replace(prepared)
+    def _latest(self, price_bars: DataFrame) -> DataFrame:
+        return latest_versions(bar_versions(price_bars).select(*self.table.columns), BAR_KEY, "bar_id")

@@ -62,9 +62,10 @@ class KeyedTable:
         """The rows as of now. ``narrow`` selects by key before versions are resolved, so the rest never move."""
         return self._newest(self.log.live(), narrow).where(~F.col(_DELETED)).select(*self.columns)
 
-    def versions(self) -> DataFrame:
-        """All stored rows, superseded ones too, for a reader that resolves ``version`` in a shuffle of its own."""
-        return self._scan(self.log.live()).select(*self.columns)
+    def split_at_last_update(self) -> tuple[DataFrame, DataFrame]:
+        """Plain scans of the rows written before the last update, superseded ones too, and of that update."""
+        commits = self.log.live()
+        return self._scan(commits[:-1]).select(*self.columns), self._scan(commits[-1:]).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""

@@ -1,8 +1,8 @@
 """Tables derived from the live bar feed: daily bars, latest indicators and scores.
 
 A correction can come years late, so the bars received are kept in a stored history instead of in stream state.
-Each batch commits the rows that it changes, and then joins the history. If the job stops in between, the batch
-is delivered again, finds its own commit and only joins the history.
+Each batch joins the history and then commits the rows that it changes. Both commits note the batch's number, so
+a batch that is delivered again after a stop does only what is still missing.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from barflow.sources.bar_history import BarHistory
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.tables import BAR_KEY, QUOTE_VALUES, schema_of
 from barflow.streaming.feeds import start_updates
-from barflow.workspace import scratch_scope, stage
+from barflow.workspace import scratch_scope
 
 LATEST_INDICATORS = ("sma_20", "return_std_10", "rsi", "bb_position", "macd", "macd_signal")
 
@@ -88,11 +88,10 @@ def _follow(
 ) -> StreamingQuery:
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table, history = open_table(spark, store), BarHistory(spark, f"{store}/history", values)
-        with scratch_scope(spark):
-            arrivals = stage(history.prepare(batch), "arrivals")
-            if not table.has_batch(batch_id):
-                table.upsert(derive(history.versions(), arrivals), delete_where=delete_where, batch_id=batch_id)
-            history.add(arrivals)
+        history, arrivals = BarHistory(spark, f"{store}/history", values).receive(batch, batch_id)
+        table = open_table(spark, store)
+        if not table.has_batch(batch_id):
+            with scratch_scope(spark):
+                table.upsert(derive(history, arrivals), delete_where=delete_where, batch_id=batch_id)
 
     return start_updates(price_bars, update, store, interval)

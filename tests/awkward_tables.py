@@ -59,6 +59,7 @@ def price_bars(rng: random.Random) -> pa.Table:
         "DAILY": _walk(rng, [day(i - 320) for i in range(740)]),
         "NEGATIVE": _walk(rng, [day(i) for i in range(40)], -20),
         "OLD": _walk(rng, [day(i / 2 - 19_010) for i in range(45)]),
+        "MEDIEVAL": _walk(rng, [day(i - 300_000) for i in range(30)]),
         "SINGLE": _walk(rng, [day(5)]),
         "FLAT": [{"ts": day(i), **dict.fromkeys(PRICES, 0.1), "volume": 0} for i in range(90)],
         "BLANK": [{"ts": day(i), **dict.fromkeys(BAR_VALUES)} for i in range(4)],

@@ -5,10 +5,9 @@ import os
 
 import pytest
 
-from barflow.operators.blocks import MIN_ROWS_SETTING
 from barflow.session import build_session
 from tests import awkward_tables
-from tests.support import settings
+from tests.support import TINY_BLOCKS, settings
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +53,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_blocks(spark):
-    """Treat a few dozen rows as too many for one task, so that small tables take the paths of huge ones."""
-    with settings(spark, {MIN_ROWS_SETTING: "20"}):
+    with settings(spark, TINY_BLOCKS):
         yield

@@ -5,7 +5,8 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
@@ -16,10 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.operators.blocks import MIN_ROWS_SETTING
 from barflow.operators.frames import local_table
 from barflow.sources.commits import CommitLog
 from barflow.sources.tables import schema_of
 
+# Treats a few dozen rows as too many for one task, so that small tables take the paths of huge ones.
+TINY_BLOCKS = {MIN_ROWS_SETTING: "20"}
 START = dt.datetime(2022, 1, 3, tzinfo=dt.UTC)
 
 
@@ -83,6 +87,13 @@ def clean_feed(spark: SparkSession, lengths: Mapping[str, int], seed: int = 0) -
     return local_table(spark, rows, schema_of("price_bars"))
 
 
+def run_selected(request, test: str, spark: SparkSession, data_dir: str) -> dict[Callable, Future]:
+    """Run the ``query`` of every selected case of ``test`` side by side, since small queries mostly wait."""
+    queries = [item.callspec.params["query"] for item in request.session.items if item.originalname == test]
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda query=query: query(spark, data_dir).toArrow()) for query in queries}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

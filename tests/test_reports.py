@@ -54,7 +54,9 @@ def test_approximate_quantiles_keep_their_rank_error(spark, awkward_dir, residua
         assert (np.searchsorted(exact, rows.residual, "right") >= (rows.pct / 100 - 0.001) * n - 1).all()
 
 
-def test_approximate_areas_keep_their_error_bounds(spark):
+@pytest.mark.parametrize("sketched_groups", [2, 512])
+def test_approximate_areas_keep_their_error_bounds(spark, tiny_blocks, monkeypatch, sketched_groups):
+    monkeypatch.setattr(curves, "MAX_SKETCHED_GROUPS", sketched_groups)
     rng, size = np.random.default_rng(0), 40_000
     rank = rng.random(size)
     likely = rng.random(size) < rank

@@ -36,16 +36,14 @@ def test_shuffled_deliveries_and_a_stop(spark, awkward_dir, tmp_path, name):
     if name == "scores":
         models = [load_network(read_table(spark, awkward_dir, "saved_networks"), "logistic", inputs=INTRADAY.features)]
 
-    def deliver_and_run(*numbers):
-        for number in numbers:
-            pq.write_table(rows.take(deliveries[number]), landing / f"{number}.parquet")
+    def deliver_and_run(number):
+        pq.write_table(rows.take(deliveries[number]), landing / f"{number}.parquet")
         job(read_feed(spark, str(landing), source, files_per_batch=1), *models, store).awaitTermination()
 
-    with stop_before_commit(name, 2), pytest.raises(StreamingQueryException, match="Stopped"):
-        deliver_and_run(0, 1)
-    if source == "price_bars":
-        with stop_before_commit("history", 1), pytest.raises(StreamingQueryException, match="Stopped"):
-            deliver_and_run()
+    deliver_and_run(0)
+    for table in ["history", name] if source == "price_bars" else [name]:
+        with stop_before_commit(table, 1), pytest.raises(StreamingQueryException, match="Stopped"):
+            deliver_and_run(1)
     assert not open_table(spark, store).read().isEmpty()
     deliver_and_run(2)
     assert_same_rows(open_table(spark, store).read(), run_sql(expected, awkward_dir))

@@ -58,7 +58,8 @@ def rate(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
 
 def floor_div(dividend: Column | int, divisor: Column | int) -> Column:
     """Whole-number division that rounds down, exact over the range of bigint; null on a zero divisor."""
-    dividend, divisor = F.lit(dividend), F.nullifzero(F.lit(divisor))
+    dividend = F.lit(dividend)
+    divisor = F.nullifzero(divisor) if isinstance(divisor, Column) else F.lit(divisor or None)
     return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
 
 

@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.numeric import finite
+from barflow.functions.numeric import finite, named
 from barflow.functions.parsing import is_blank, parse_money, parse_timestamp, parse_volume
 from barflow.operators.frames import aliased, computed_once, one_row_each, record
 from barflow.operators.series import latest_versions
-from barflow.sources.tables import BAR_KEY, BAR_VALUES, PRICES, QUOTE_VALUES
+from barflow.sources.tables import BAR_KEY, BAR_VALUES, PRICES, QUOTE_VALUES, SCHEMAS, require_columns
 
 # Names under which vendors deliver the closing price, in order of preference.
 CLOSE_NAMES = ("Close/Last", "Close", "close")
+# Header names of the bar columns other than the close.
+REQUIRED_NAMES = {"ts": "Date", "open": "Open", "high": "High", "low": "Low", "volume": "Volume"}
+OPTIONAL_NAMES = {"adj_close": "Adj Close"}
 
 _TEXT_COLUMNS = {"ts": "date_text", **{name: f"{name}_text" for name in QUOTE_VALUES}}
 
@@ -45,6 +48,27 @@ def parse_field(name: str, text: Column) -> Column:
     return {"ts": parse_timestamp, "volume": parse_volume}.get(name, parse_money)(text)
 
 
+def typed_bars(quotes: DataFrame, symbol: Column) -> DataFrame:
+    """Bars from a table with a vendor's column names, without the rows whose date is invalid.
+
+    Text columns are parsed, and columns that are numbers or dates already pass through.
+    """
+    quotes = normalize_columns(quotes)
+    require_columns(quotes, REQUIRED_NAMES.values(), "the quote table")
+    names, kinds = {**REQUIRED_NAMES, **OPTIONAL_NAMES, "close": resolve_column(quotes)}, dict(quotes.dtypes)
+
+    def typed(column: str) -> Column:
+        kind = kinds.get(names[column])
+        value = named(names[column]) if kind else F.lit(None)
+        if kind in ("string", "date"):
+            return parse_field(column, value.cast("string"))
+        value = value.try_cast(SCHEMAS["price_bars"][column])
+        return finite(value) if column in PRICES else value
+
+    bars = quotes.select(symbol.alias("symbol"), *[typed(column).alias(column) for column in ("ts", *BAR_VALUES)])
+    return bars.where(F.col("ts").isNotNull())
+
+
 def bar_versions(price_bars: DataFrame) -> DataFrame:
     """Every delivered version of every bar, told apart by ``bar_id``, with non-finite prices as null."""
     return nullify_non_finite(price_bars, PRICES).select(*BAR_KEY, "bar_id", *BAR_VALUES)

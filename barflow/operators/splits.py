@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ POSITION, LENGTH = "row_idx", "row_count"
 _DRAW = "_draw"
 
 
+def exact_share(share: float) -> Fraction:
+    """A share as a fraction, so that 0.07 of 100 rows is 7 and not a hair more."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"a share must lie between 0 and 1, not {share}")
+    return Fraction(share).limit_denominator(100_000)
+
+
 def slice_rows(series: Series, start: int, end: int) -> DataFrame:
     """The rows of each series at positions ``start`` up to but not including ``end``."""
     return series.numbered().to_frame().where(F.col(POSITION).between(start, end - 1)).drop(LENGTH)
@@ -34,8 +42,8 @@ def time_split(series: Series, train_share: float = 0.8, validation_share: float
     The last ``validation_share`` of the training rows is set apart for validation.
     """
     position = F.col(POSITION)
-    test_start = F.floor(F.col(LENGTH) * _exact(train_share))
-    validation_start = F.floor(test_start * (1 - _exact(validation_share)))
+    test_start = _floor_share(F.col(LENGTH), exact_share(train_share))
+    validation_start = _floor_share(test_start, 1 - exact_share(validation_share))
     split = F.when(position < validation_start, TRAIN).when(position < test_start, VALIDATION).otherwise(TEST)
     return series.numbered().to_frame().withColumn("split", split).drop(LENGTH)
 
@@ -62,7 +70,7 @@ def random_split(
     position: str = "row_no",
 ) -> DataFrame:
     """Add a random ``position`` and ``split``, with exactly ``ceil(test_share * n)`` rows of each group testing."""
-    is_test = F.col(position) < F.ceil(F.col(LENGTH) * _exact(test_share))
+    is_test = F.col(position) < _ceil_share(F.col(LENGTH), test_share)
     shuffled = in_random_order(df, identity, keys, seed).numbered(position).to_frame()
     return shuffled.withColumn("split", _split(is_test)).drop(_DRAW, LENGTH)
 
@@ -89,7 +97,8 @@ def stratified_split(
     counted, helpers = _with_class_counts(in_random_order(df, identity, keys, seed), label, classes)
     sizes = [F.col(f"_size_{code}") for code in range(classes)]
     total = add_up(sizes)
-    places = F.ceil(total * _exact(test_share)).cast("decimal(19,0)")
+    # The product of two row counts can exceed a bigint.
+    places = _ceil_share(total, test_share).cast("decimal(19,0)")
     shared = counted.to_frame().withColumns(
         {
             "_floors": F.array(*[floor_div(places * size, total) for size in sizes]),
@@ -206,11 +215,12 @@ class WalkForward:
         return floor_div(F.col(LENGTH) - self.start, self.test)
 
 
-def _exact(share: float) -> Column:
-    """A share as a decimal, so that 0.07 of 100 rows is 7 and not a hair more."""
-    if not 0 <= share <= 1:
-        raise ValueError(f"a share must lie between 0 and 1, not {share}")
-    return F.lit(share).cast("decimal(10,9)")
+def _floor_share(count: Column, share: Fraction) -> Column:
+    return floor_div(count * share.numerator, share.denominator)
+
+
+def _ceil_share(count: Column, share: float) -> Column:
+    return -_floor_share(-count, exact_share(share))
 
 
 def _split(is_test: Column) -> Column:

@@ -10,15 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.parsing import csv_fields, csv_lines, csv_unquote
-from barflow.operators.cleaning import CLOSE_NAMES, parse_field
+from barflow.operators.cleaning import CLOSE_NAMES, OPTIONAL_NAMES, REQUIRED_NAMES, parse_field
 from barflow.operators.frames import aliased
 from barflow.operators.series import Series, latest_versions
 from barflow.sources.tables import BAR_KEY, BAR_VALUES
 
-# Header names of the bar columns other than the close.
-REQUIRED_NAMES = {"ts": "Date", "open": "Open", "high": "High", "low": "Low", "volume": "Volume"}
-OPTIONAL_NAMES = {"adj_close": "Adj Close"}
-
 OK = "ok"
 
 

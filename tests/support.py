@@ -121,13 +121,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (_canonical(t.toArrow() if isinstance(t, DataFrame) else t) for t in (actual, expected))
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
+    rtol = 1e-12 if tolerance else 0
     for name in actual.column_names:
         left, right = actual[name], expected[name]
         assert left.is_null().equals(right.is_null()), f"{name}: nulls differ"
         if pa.types.is_list(left.type):
             left, right = pc.list_flatten(left), pc.list_flatten(right)
         if pa.types.is_floating(left.type):
-            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-12, atol=tolerance, err_msg=name)
+            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol, tolerance, err_msg=name)
         else:
             assert left.equals(right), f"{name}: {pc.sum(pc.not_equal(left, right))} values differ"
 

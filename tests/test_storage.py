@@ -9,11 +9,11 @@ from barflow import workspace
 from barflow.jobs.feature_refresh import FeatureStore
 from barflow.jobs.loading import load_quote_files, profile_export
 from barflow.jobs.nightly import run_nightly
-from barflow.operators.cleaning import bar_versions, current_bars
+from barflow.operators.cleaning import bar_versions, current_bars, typed_bars
 from barflow.operators.features import EXTENDED, feature_table
 from barflow.operators.frames import local_table
 from barflow.plans import ingestion_sql
-from barflow.sources.csv_files import export_bars, load_bars, read_exported_bars
+from barflow.sources.csv_files import export_bars, load_bars, read_exported_bars, read_inferred_csv
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.quote_files import read_downloads
 from barflow.sources.tables import read_table
@@ -84,6 +84,14 @@ def test_loading_a_quote_file(spark, tmp_path):
     ]
 
 
+def test_columns_that_are_typed_already_pass_through_cleaning(spark, tmp_path):
+    path = tmp_path / "a.csv"
+    path.write_text("Date,Adj Close,Close,High,Low,Open,Volume\n2022-01-03 00:00:00+00:00,1.5,20000000,3,1,2, 70")
+    inferred = read_inferred_csv(spark, str(path))
+    assert [kind for _, kind in inferred.dtypes] == ["string", "double"] + ["bigint"] * 5
+    assert_same_rows(typed_bars(inferred, F.lit("A")), load_bars(spark, str(path), "A"))
+
+
 @pytest.mark.parametrize(
     "header", ["Date,Volume,Open,High,Low", "Date,Close,Open,High,Low", "Date,Close,Volume,Open, Open"]
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from barflow.jobs import (
     logistic_direction,
     neural,
     nightly,
+    standardization,
     validation,
 )
 from barflow.operators.features import INTRADAY
@@ -29,11 +31,14 @@ from barflow.streaming.feeds import read_feed
 
 # Each job with the tables that it reads, in the order of its arguments.
 JOBS = {
+    "clean-quotes": (loading.clean_quote_feed, ["raw_quotes"]),
+    "export-bars": (loading.export_current_bars, ["price_bars"]),
     "load-quote-files": (loading.load_quote_files, ["quote_files"]),
     "profile-export": (loading.profile_export, ["subscribers"]),
     "merge-quotes": (nightly.merge_quotes, ["price_bars", "raw_quotes"]),
     "nightly": (nightly.run_nightly, ["price_bars", "raw_quotes", "saved_tree"]),
     "refresh-features": (feature_refresh.refresh_features, ["price_bars"]),
+    "standardize": (standardization.run_standardization, ["price_bars"]),
     "direction-tree": (direction_tree.run_direction_tree, ["raw_quotes"]),
     "compare-bands": (direction_tree.run_band_comparison, ["raw_quotes"]),
     "validate": (validation.run_validation, ["price_bars"]),
@@ -70,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     for name, (job, tables) in JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        command = commands.add_parser(name, help=_describe(job).splitlines()[0], description=_describe(job))
         command.add_argument("--data", required=True, help=f"folder with {', '.join(f'{t}.parquet' for t in tables)}")
         command.add_argument("--out", required=True, help="folder for the results")
         for option in _options(job):
@@ -133,5 +138,6 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return [p for p in parameters if p.kind is p.KEYWORD_ONLY and p.annotation in _OPTION_TYPES]
 
 
-def _summary(job: Callable) -> str:
-    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+def _describe(job: Callable) -> str:
+    """A job's docstring without its markup."""
+    return re.sub(r":\w+:|`", "", inspect.getdoc(job))

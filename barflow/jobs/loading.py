@@ -1,17 +1,25 @@
-"""Jobs that bring outside files into typed tables."""
+"""Jobs that move data between outside formats and typed tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from barflow.jobs.outputs import Tables, publish
+from barflow.operators.cleaning import current_bars, current_quotes, undated_quotes
 from barflow.operators.profiling import profile_text_table
 from barflow.sources import quote_files
-from barflow.sources.csv_files import read_csv, write_csv
+from barflow.sources.csv_files import export_bars, read_csv, read_exported_bars, write_csv
 from barflow.sources.tables import conform
 from barflow.workspace import save_parquet, stage
 
 
+def clean_quote_feed(raw_quotes: DataFrame, out: str) -> Tables:
+    """Turn text quotes into typed ``bars``, and set the ``undated_quotes`` aside."""
+    raw_quotes = conform(raw_quotes, "raw_quotes")
+    reports = {"bars": lambda: current_quotes(raw_quotes), "undated_quotes": lambda: undated_quotes(raw_quotes)}
+    return publish(raw_quotes.sparkSession, reports, out)
+
+
 def load_quote_files(files: DataFrame, out: str) -> Tables:
     """Turn downloaded quote files into ``bars``, keeping ``rejected_files`` and ``rejected_lines`` with reasons."""
     checked = quote_files.check_headers(conform(files, "quote_files"))
@@ -24,6 +32,12 @@ def load_quote_files(files: DataFrame, out: str) -> Tables:
     return publish(files.sparkSession, reports, out)
 
 
+def export_current_bars(price_bars: DataFrame, out: str) -> Tables:
+    """Export the last version of every bar as headed CSV, in place of any earlier export."""
+    export_bars(current_bars(conform(price_bars, "price_bars")), out)
+    return {"bars": read_exported_bars(price_bars.sparkSession, out)}
+
+
 def profile_export(export: DataFrame, out: str) -> Tables:
     """Write a table of text columns as headed CSV, and ``profile`` the file: each column's type and fill."""
     spark = export.sparkSession

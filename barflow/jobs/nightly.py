@@ -16,6 +16,7 @@ from barflow.operators.features import BASIC, feature_table
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.saved_models import load_tree
 from barflow.sources.tables import BAR_KEY, BAR_VALUES, conform, schema_of
+from barflow.workspace import stage
 
 
 def bar_store(spark: SparkSession, store: str) -> KeyedTable:
@@ -47,15 +48,12 @@ def run_nightly(price_bars: DataFrame, raw_quotes: DataFrame, saved_tree: DataFr
     """Merge new quotes, rebuild ``features`` and publish ``signals``: the stored tree's latest call per symbol."""
     tree = load_tree(saved_tree, BASIC.features)
     merged = merge_quotes(price_bars, raw_quotes, store)
-    # The stages below scan all bars several times, so the night's updates are folded in once.
-    stored_bars = bar_store(price_bars.sparkSession, store)
-    stored_bars.compact()
-    bars = stored_bars.read()
+    bars = stage(merged["bars"], "merged-bars")
     features = _republish(feature_table(bars, BASIC, labelled=False, keep=["close"]), f"{store}/features", BAR_KEY)
     extents = bars.groupBy("symbol").agg(F.count("*").alias("bar_count"), F.max("ts").alias("last_ts"))
     calls = latest_calls(tree, features).select("symbol", "as_of_ts", "close", "predicted_direction", "confidence")
     signals = _republish(extents.join(calls, "symbol", "left"), f"{store}/signals", ("symbol",))
-    return {**merged, "bars": bars, "features": features, "signals": signals}
+    return {**merged, "features": features, "signals": signals}
 
 
 def _republish(rows: DataFrame, folder: str, keys: tuple[str, ...]) -> DataFrame:

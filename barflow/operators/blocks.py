@@ -53,7 +53,7 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
 class BlockPlan:
     """Where series are cut.
 
-    ``cuts`` has one row per cut, in order, and about ``MAX_BLOCKS`` rows at most for any amount of data:
+    ``cuts`` has one row per cut, in order, and at most ``2 * MAX_BLOCKS`` rows for any amount of data:
     the ``series`` it falls in, the position at which the later block starts (``start``), and the stretch
     around it (``lead_in`` to ``lead_out``) that both blocks see. ``crowded`` says that so many rows share
     one position that no cut could spread them.
@@ -144,7 +144,8 @@ def plan_blocks(
         ((rank == 0) & (F.sum(F.col("count") - 1).over(whole) > stride)).alias("crowded"),
     )
     table = points.where(F.col("is_cut") | F.col("crowded")).repartition(1).sortWithinPartitions("start").toArrow()
-    cuts = table.filter(table["is_cut"]).select(["series", "start", "lead_in", "lead_out"]).combine_chunks()
+    cuts = table.filter(table["is_cut"]).select(["series", "start", "lead_in", "lead_out"])
+    cuts = cuts[:: 1 + cuts.num_rows // (2 * MAX_BLOCKS)].combine_chunks()
     crowded = bool(pc.any(table["crowded"]).as_py())
     return BlockPlan(keys, order, cuts if cuts.num_rows else None, before + after > 0, crowded)
 

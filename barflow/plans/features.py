@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from barflow.functions.dates import utc_midnight, utc_month
 from barflow.jobs.feature_refresh import FeatureStore
+from barflow.jobs.standardization import run_standardization
 from barflow.operators.calendar import Calendar
-from barflow.operators.features import BASIC, EXTENDED, INTRADAY, MOMENTUM, feature_vector, row_loss
+from barflow.operators.features import BASIC, EXTENDED, INTRADAY, MOMENTUM, row_loss
 from barflow.operators.profiling import correlation_matrix
-from barflow.operators.scaling import Scaler, balanced_weights
+from barflow.operators.scaling import balanced_weights
 from barflow.plans import inputs
-from barflow.sources.tables import BAR_KEY, read_table
+from barflow.sources.tables import read_table
 from barflow.workspace import scratch_folder, stage
 
 TRAIN_SHARE = 0.8
@@ -51,14 +52,8 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors scaled by the training period's statistics, which are stored for scoring new bars."""
-    rows = stage(inputs.features(spark, data_dir, INTRADAY), "intraday-features")
-    calendar = Calendar.of(rows)
-    scaler = Scaler.fit(rows.where(calendar.within(calendar.holdout(TRAIN_SHARE).train)), INTRADAY.features)
-    vector = F.lit(None).cast("array<double>")
-    if scaler is not None:
-        stage(scaler.to_table(spark), "scaler")
-        vector = feature_vector(scaler.columns())
-    return rows.select(*BAR_KEY, calendar.split(TRAIN_SHARE).alias("split"), vector.alias("features"), "label")
+    out = scratch_folder(spark, "standardization")
+    return run_standardization(read_table(spark, data_dir, "price_bars"), out)["vectors"]
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

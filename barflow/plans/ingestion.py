@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.jobs.loading import load_quote_files, profile_export
+from barflow.jobs.loading import clean_quote_feed, export_current_bars, load_quote_files, profile_export
 from barflow.jobs.nightly import merge_quotes, run_nightly
-from barflow.operators.cleaning import current_quotes, parse_failures
+from barflow.operators.cleaning import parse_failures
 from barflow.operators.profiling import apply_inferred_types, profile_text_table
-from barflow.plans import inputs
-from barflow.sources.csv_files import export_bars, read_exported_bars
 from barflow.sources.quote_files import audit_files
 from barflow.sources.tables import read_table
 from barflow.workspace import scratch_folder
 
 
 def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text quotes as typed bars, one per symbol and instant; the last revision wins."""
-    return current_quotes(read_table(spark, data_dir, "raw_quotes"))
+    """Text quotes as typed bars, one per symbol and instant; quotes with a bad date are set aside."""
+    return clean_quote_feed(read_table(spark, data_dir, "raw_quotes"), scratch_folder(spark, "quotes"))["bars"]
 
 
 def quote_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +35,7 @@ def ingest_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bars written as headed CSV and read back without loss."""
-    folder = scratch_folder(spark, "bar-export")
-    export_bars(inputs.bars(spark, data_dir), folder)
-    return read_exported_bars(spark, folder)
+    return export_current_bars(read_table(spark, data_dir, "price_bars"), scratch_folder(spark, "export"))["bars"]
 
 
 def merge_quotes_into_bars(spark: SparkSession, data_dir: str) -> DataFrame:

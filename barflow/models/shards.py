@@ -58,6 +58,11 @@ def members(table: pa.Table, column: str) -> dict[int, np.ndarray]:
     return dict(zip(numbers.tolist(), np.split(rows[order].astype(np.int32), starts[1:])))
 
 
+def shard_count(rows: int) -> int:
+    """Enough random shards to keep each one small, and several even for a small table."""
+    return max(1, min(_MIN_SHARDS, rows // _MIN_SHARD_ROWS), math.ceil(rows / SHARD_ROWS))
+
+
 def single_shard(shard: Any) -> Total:
     """The sum over one shard, for running a trainer inside a task on a group that fits there."""
     return lambda measure: measure(shard)
@@ -80,9 +85,8 @@ class Shards:
         return cls(rows.mapInArrow(pack_partition, _PAYLOAD))
 
     @classmethod
-    def shuffled(cls, rows: DataFrame, pack: Pack, row_count: int, identity: Sequence[str], seed: int) -> Self:
-        """Deal rows to shards at random. Shards and their order depend only on the rows, not on their layout."""
-        count = max(1, min(_MIN_SHARDS, row_count // _MIN_SHARD_ROWS), math.ceil(row_count / SHARD_ROWS))
+    def shuffled(cls, rows: DataFrame, pack: Pack, count: int, identity: Sequence[str], seed: int) -> Self:
+        """Deal rows to ``count`` shards at random. The result does not depend on how the rows are laid out."""
         partitions = min(count, max(_MIN_SHARDS, shuffle_partitions(rows.sparkSession)))
         draws = Draws(identity, seed)
         dealt = rows.withColumns({"_shard": draws.below("shard", count).cast("int"), "_draw": draws.bits("place")})

@@ -18,7 +18,7 @@ def test_lost_shards_are_rebuilt_with_the_same_rows_in_the_same_order(spark):
         return np.array([1, ids @ np.arange(len(ids))])
 
     rows = spark.range(20_000).repartition(3)
-    with Shards.shuffled(rows, lambda table: table["id"].to_numpy(), 20_000, ["id"], seed=1) as packed:
+    with Shards.shuffled(rows, lambda table: table["id"].to_numpy(), 8, ["id"], seed=1) as packed:
         before = packed.total(fingerprint)
         spark.catalog.clearCache()
         assert before[0] == 8 and list(packed.total(fingerprint)) == list(before)

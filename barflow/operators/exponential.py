@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barflow.operators.blocks import BLOCK
+from barflow.operators.blocks import BLOCK, OWN
 from barflow.operators.series import Series
 
 MACD_COLUMNS = ("ema_12", "ema_26", "macd", "macd_signal", "macd_histogram")
@@ -62,7 +62,8 @@ def _chunk_column(span: float) -> str:
 
 
 def _in_chunks(series: Series, spans: list[float]) -> tuple[Series, list[str]]:
-    stepped = series.without_overlap().with_columns({_STEP: F.row_number().over(series.window) - 1})
+    """Number each block's own rows. Its overlap rows stay for later windows, but take no part in the means."""
+    stepped = series.with_columns({_STEP: F.count_if(OWN).over(_through(series.window, 0)) - 1})
     chunks = {_chunk_column(span): F.floor(F.col(_STEP) / _chunk_rows(span)) for span in spans}
     return stepped.with_columns(chunks), [_STEP, *chunks]
 
@@ -70,8 +71,8 @@ def _in_chunks(series: Series, spans: list[float]) -> tuple[Series, list[str]]:
 def _with_means(series: Series, column: str, spans: Mapping[str, float], *, has_gaps: bool = True) -> Series:
     """Running sums within chunks, then the mean on rows with a value, then that mean repeated over any gaps."""
     if series.is_cut:
-        series = series.with_block_facts(_carried_state(series, column, spans), _CARRY)
-    value, zero = F.col(column), F.lit(0.0)
+        series = series.with_block_facts(_carried_state(series.without_overlap(), column, spans), _CARRY)
+    value, zero = F.when(F.col(OWN), F.col(column)), F.lit(0.0)
     running, fresh, repeated = {}, {}, {}
     for index, (name, span) in enumerate(spans.items()):
         decay, size, chunk = _decay(span), _chunk_rows(span), _chunk_column(span)

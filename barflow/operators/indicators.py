@@ -149,10 +149,13 @@ def add_indicators(series: Series, names: Sequence[str], catalogue: Mapping[str,
     unknown = [name for name in names if name not in (*catalogue, *MACD_COLUMNS, *series.rows.columns)]
     if unknown:
         raise ValueError(f"unknown indicators: {', '.join(unknown)}")
+    # Exponential means take several passes, so they go first, while the rows are still narrow.
+    if set(names) & set(MACD_COLUMNS):
+        series = with_macd(series)
     window = series.window
     for layer in _layers(names, catalogue):
         series = series.with_columns({name: catalogue[name].build(window) for name in layer})
-    return with_macd(series) if set(names) & set(MACD_COLUMNS) else series
+    return series
 
 
 def with_indicators(

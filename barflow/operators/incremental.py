@@ -61,23 +61,33 @@ def revised_indicators(history: DataFrame, arrivals: DataFrame, names: Sequence[
     return computed.where("_affected").drop("_affected", "_arrived", "_version")
 
 
-def latest_indicators(bars: DataFrame, names: Sequence[str], version: str) -> DataFrame:
-    """``ts``, ``close`` and the named indicators of each symbol's latest bar.
-
-    The last ``TAIL_BARS`` bars decide these to within rounding, unless too many of them lack a close. The
-    symbols for which that happens are computed from their whole history.
+def latest_indicators(
+    history: DataFrame, arrivals: DataFrame, earlier: DataFrame, names: Sequence[str], version: str
+) -> DataFrame:
+    """For each symbol with arrivals: ``ts``, ``close`` and the named indicators of its latest bar.
+
+    The last ``TAIL_BARS`` bars decide these to within rounding. The result notes their ``tail_start``, and the
+    ``earlier`` results say how much of the history can be skipped. A symbol whose tail lacks too many closes
+    is computed from its whole history instead.
     """
 
     def summarize(series: Series) -> DataFrame:
-        latest = [F.max_by(name, "ts").alias(name) for name in ("ts", "close", *names)]
-        is_sparse = (F.count("*") == TAIL_BARS) & (F.count("close") < MACD_MEMORY)
-        return add_indicators(series, names).to_frame().groupBy("symbol").agg(*latest, is_sparse.alias("_sparse"))
-
-    tails = Series.arranged(_last_bars(bars, TAIL_BARS), BlockPlan(KEYS, ORDER), version)
+        return add_indicators(series, names).to_frame().groupBy("symbol").agg(
+            *[F.max_by(name, "ts").alias(name) for name in ("ts", "close", *names)],
+            F.min("ts").alias("tail_start"),
+            ((F.count("*") == TAIL_BARS) & (F.count("close") < MACD_MEMORY)).alias("_sparse"),
+        )
+
+    starts = earlier.join(arrivals.select("symbol").distinct(), "symbol").select("symbol", "tail_start")
+    recent = join_per_group(history.where(_since(starts.withColumnRenamed("tail_start", "ts"))), starts, KEYS)
+    candidates = concat(recent.where(F.col("ts") >= F.col("tail_start")).drop("tail_start"), arrivals)
+    tails = Series.arranged(_last_bars(candidates, TAIL_BARS), BlockPlan(KEYS, ORDER), version)
     result = stage(summarize(tails), "latest-indicators")
     sparse = result.where("_sparse").select("symbol")
     if not sparse.isEmpty():
-        whole = Series.of(join_per_group(bars, sparse, KEYS), version=version)
+        before, after = reach(names)
+        everything = join_per_group(concat(history, arrivals), sparse, KEYS)
+        whole = Series.of(everything, before=before, after=after, version=version)
         result = concat(result.where(~F.col("_sparse")), summarize(whole))
     return result.drop("_sparse")
 

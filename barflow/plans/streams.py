@@ -31,7 +31,7 @@ def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest indicator values, kept current through corrections and late bars."""
     store = scratch_folder(spark, "indicator-stream")
     bars.keep_indicators_current(_replay(spark, data_dir, "price_bars"), store).awaitTermination()
-    return bars.indicator_table(spark, store).read()
+    return bars.indicator_table(spark, store).read().drop("tail_start")
 
 
 def stream_up_scores(spark: SparkSession, data_dir: str) -> DataFrame:

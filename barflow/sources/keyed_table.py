@@ -17,6 +17,9 @@ from barflow.operators.series import latest_versions
 from barflow.sources.commits import Commit, CommitLog
 from barflow.workspace import folder_bytes, parquet_writer
 
+# Updates are merged once a read would have to combine more commits than this.
+MAX_COMMITS = 16
+
 _DELETED = "_deleted"
 _COMMIT = "_commit"
 
@@ -40,7 +43,6 @@ class KeyedTable:
         *,
         version: str | None = None,
         cluster_by: Sequence[str | Column] = (),
-        max_commits: int = 16,
     ) -> None:
         self.spark = spark
         self.schema = schema
@@ -48,7 +50,6 @@ class KeyedTable:
         self.keys = tuple(keys)
         self.version = version
         self.cluster_by = tuple(cluster_by)
-        self.max_commits = max_commits
         self.log = CommitLog(spark, folder)
 
     def exists(self) -> bool:
@@ -73,7 +74,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, batch_id: int | None = None) -> None:
         """Insert or update ``rows``, one per key, and delete the keys of those that meet ``delete_where``."""
-        if len(self.log.live()) >= self.max_commits:
+        if len(self.log.live()) >= MAX_COMMITS:
             self._merge_updates()
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self.log.append(self._writer(rows.select(*self.columns, deleted.alias(_DELETED))), batch_id)

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from barflow.models.networks import Network
 from barflow.operators.features import INTRADAY
 from barflow.operators.frames import concat
-from barflow.operators.groups import join_per_group
 from barflow.operators.incremental import bars_on_touched_days, latest_indicators, revised_indicators, unseen_bars
 from barflow.operators.resampling import daily_bars
 from barflow.sources.bar_history import BarHistory
@@ -35,7 +34,7 @@ def daily_table(spark: SparkSession, store: str) -> KeyedTable:
 
 def indicator_table(spark: SparkSession, store: str) -> KeyedTable:
     values = ", ".join(f"{name} double" for name in ("close", *LATEST_INDICATORS))
-    schema = f"symbol string, ts timestamp, bar_count bigint, {values}"
+    schema = f"symbol string, ts timestamp, bar_count bigint, {values}, tail_start timestamp"
     return KeyedTable(spark, f"{store}/indicators", schema, ["symbol"])
 
 
@@ -56,11 +55,10 @@ def keep_indicators_current(price_bars: DataFrame, store: str, interval: str | N
     """Update the latest indicators of the symbols that each batch touches, in :func:`indicator_table`."""
 
     def derive(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-        earlier = indicator_table(arrivals.sparkSession, store).read().select("symbol", "bar_count")
+        earlier = indicator_table(arrivals.sparkSession, store).read().select("symbol", "bar_count", "tail_start")
         added = unseen_bars(history, arrivals).select("symbol", F.lit(1).alias("bar_count"))
         counts = concat(earlier, added).groupBy("symbol").agg(F.sum("bar_count").alias("bar_count"))
-        same_symbols = join_per_group(history, arrivals.select("symbol").distinct(), ["symbol"])
-        return latest_indicators(concat(same_symbols, arrivals), LATEST_INDICATORS, "bar_id").join(counts, "symbol")
+        return latest_indicators(history, arrivals, earlier, LATEST_INDICATORS, "bar_id").join(counts, "symbol")
 
     return _follow(price_bars, ["close"], derive, indicator_table, store, interval)
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from barflow.operators import incremental
 from barflow.operators.cleaning import bar_versions
+from barflow.operators.frames import local_table
 from barflow.operators.indicators import with_indicators
 from barflow.operators.series import last_rows
 from barflow.streaming.bars import LATEST_INDICATORS
 from barflow.workspace import stage
-from tests.support import assert_same_rows, clean_feed, day, physical_plan
+from tests.support import assert_same_rows, clean_feed, day, physical_plan, values
 
 
 @pytest.fixture(scope="module")
@@ -28,11 +29,20 @@ def test_lead_in_is_found_across_long_gaps(versions, monkeypatch, named_symbols)
     assert_same_rows(revised, with_indicators(bars, ["sma_5"]).where(affected))
 
 
-def test_latest_indicators_with_a_tail_that_has_no_closes(versions):
-    is_blank = (F.col("symbol") == "B") & (F.col("ts") > day(300))
-    bars = versions.withColumn("close", F.when(~is_blank, F.col("close")))
-    expected = last_rows(with_indicators(bars, LATEST_INDICATORS), 1)
-    result = incremental.latest_indicators(bars, LATEST_INDICATORS, "bar_id")
+def test_latest_indicators_when_corrections_blank_a_whole_tail(spark, versions, tiny_blocks):
+    def latest(history, arrivals, earlier):
+        return incremental.latest_indicators(history, arrivals, earlier, LATEST_INDICATORS, "bar_id")
+
+    history = versions.where(F.col("ts") < day(1_490))
+    first = latest(versions.limit(0), history, local_table(spark, [], "symbol string, tail_start timestamp"))
+    assert values(first, "tail_start") == [day(490)] * 3
+
+    blank_until = F.when(F.col("symbol") == "B", day(1_470)).when(F.col("symbol") == "C", day(1_500))
+    blanked = versions.where(F.col("ts").between(day(300), blank_until))
+    corrections = blanked.withColumns({"close": F.lit(None).cast("double"), "bar_id": F.col("bar_id") + 10_000})
+    arrivals = versions.where((F.col("ts") >= day(1_490)) & (F.col("symbol") != "C")).union(corrections)
+    result = latest(history, arrivals, first).drop("tail_start")
+    expected = last_rows(with_indicators(history.union(arrivals), LATEST_INDICATORS, version="bar_id"), 1)
     assert_same_rows(result, expected.select(*result.columns), tolerance=1e-11)
 
 

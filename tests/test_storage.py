@@ -13,6 +13,7 @@ from barflow.operators.cleaning import bar_versions, current_bars, typed_bars
 from barflow.operators.features import EXTENDED, feature_table
 from barflow.operators.frames import local_table
 from barflow.plans import ingestion_sql
+from barflow.sources import keyed_table
 from barflow.sources.csv_files import export_bars, load_bars, read_exported_bars, read_inferred_csv
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.quote_files import read_downloads
@@ -23,8 +24,9 @@ from tests.support import Stopped, assert_same_rows, clean_feed, day, run_sql, s
 SCHEMA = "k int, v int"
 
 
-def test_upserts_and_deletions_through_merges(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_commits=3)
+def test_upserts_and_deletions_through_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_COMMITS", 3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
     assert not table.exists() and table.read().collect() == []
     expected = {key: key * 7_919 % 10_007 for key in range(5_000)}
     table.replace(local_table(spark, expected.items(), SCHEMA))
@@ -38,8 +40,9 @@ def test_upserts_and_deletions_through_merges(spark, tmp_path):
     assert dict(table.read().collect()) == expected and len(table.log.live()) == 1
 
 
-def test_the_highest_version_wins_whenever_it_arrives(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], version="v", max_commits=2)
+def test_the_highest_version_wins_whenever_it_arrives(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_COMMITS", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], version="v")
     for version in (5, 9, 2, 9, 7):
         table.upsert(local_table(spark, [(1, version)], SCHEMA))
     assert table.read().collect() == [(1, 9)]

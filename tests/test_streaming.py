@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from barflow.operators.features import INTRADAY
 from barflow.plans import streams_sql
+from barflow.sources import keyed_table
 from barflow.sources.saved_models import load_network
 from barflow.sources.tables import read_table, table_path
 from barflow.streaming import bars, monitoring, quotes
@@ -26,11 +27,12 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_and_a_stop(spark, awkward_dir, tmp_path, name):
+def test_shuffled_deliveries_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(keyed_table, "MAX_COMMITS", 2)
     source, job, open_table, expected = STREAMS[name]
     rows = pq.read_table(table_path(awkward_dir, source))
     order = np.random.default_rng(0).permutation(rows.num_rows)
-    deliveries = np.split(order, [rows.num_rows // 2, rows.num_rows - 25])
+    deliveries = np.split(order, [rows.num_rows // 2, rows.num_rows - 25, rows.num_rows - 3])
     landing, store, models = tmp_path / "landing", str(tmp_path / "store"), []
     landing.mkdir()
     if name == "scores":
@@ -46,4 +48,5 @@ def test_shuffled_deliveries_and_a_stop(spark, awkward_dir, tmp_path, name):
             deliver_and_run(1)
     assert not open_table(spark, store).read().isEmpty()
     deliver_and_run(2)
-    assert_same_rows(open_table(spark, store).read(), run_sql(expected, awkward_dir))
+    deliver_and_run(3)
+    assert_same_rows(open_table(spark, store).read().drop("tail_start"), run_sql(expected, awkward_dir))

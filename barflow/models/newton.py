@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 
-from barflow.models.shards import Total, matrix, ship_with_tasks
+from barflow.models.shards import Total, class_codes, matrix, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -24,7 +24,7 @@ Shard = tuple
 
 
 def inputs_and_labels(table: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    return with_ones(matrix(table, features)), table["label"].to_numpy()
+    return with_ones(matrix(table, features)), class_codes(table, 2)
 
 
 def with_ones(inputs: np.ndarray) -> np.ndarray:

@@ -45,10 +45,20 @@ ship_with_tasks(__name__)
 
 
 def matrix(table: pa.Table, columns: Sequence[str], dtype: type = np.float64) -> np.ndarray:
-    """The given columns as a matrix with a row per table row."""
+    """The given columns as a matrix with a row per table row. Nulls would turn into NaN and spoil a whole model."""
+    if incomplete := [name for name in columns if table[name].null_count]:
+        raise ValueError(f"cannot train on rows with nulls in {', '.join(incomplete)}")
     return np.column_stack([table[name].to_numpy() for name in columns]).astype(dtype, copy=False)
 
 
+def class_codes(table: pa.Table, classes: int) -> np.ndarray:
+    """The ``label`` column, checked to hold only the codes 0 to ``classes - 1``."""
+    labels = table["label"].to_numpy()
+    if not np.isin(labels, range(classes)).all():
+        raise ValueError(f"labels must be whole numbers from 0 to {classes - 1}")
+    return labels.astype(np.min_scalar_type(classes))
+
+
 def members(table: pa.Table, column: str) -> dict[int, np.ndarray]:
     """For an ``array<int>`` column of model numbers: the positions of the rows that each model trains on."""
     lists = table[column].combine_chunks()

@@ -123,15 +123,27 @@ def plan_blocks(
     Sampled positions are real rows, so going back ``before`` samples from a cut passes at least ``before``
     rows. That bounds the overlap without a second pass over the data.
     """
-    keys, order = tuple(keys), tuple(order)
+    spark, keys, order = df.sparkSession, tuple(keys), tuple(order)
     total, longest = group_sizes(df, keys)
-    block_rows = rows_per_block(df.sparkSession, total)
-    if longest <= block_rows:
+    if longest <= rows_per_block(spark, total):
         return BlockPlan(keys, order)
 
+    # Once cutting is worth its cost, blocks may go below the minimum size, which balances tasks better.
+    block_rows = max(1, min_block_rows(spark) // _BLOCKS_PER_PARTITION, total // _block_count(spark))
     wanted = max(_MIN_SAMPLES_PER_BLOCK, _SAMPLES_PER_OVERLAP_ROW * (before + after))
     stride = max(min(wanted, block_rows), before + after + 1)
     sample = df.select(*keys, *order).sample(min(1.0, stride / block_rows), seed=0)
+    found = _cuts_in_sample(sample, keys, order, stride, before, after)
+    cuts = found.filter(found["is_cut"]).select(["series", "start", "lead_in", "lead_out"])
+    cuts = cuts[:: 1 + cuts.num_rows // (2 * MAX_BLOCKS)].combine_chunks()
+    crowded = bool(pc.any(found["crowded"]).as_py())
+    return BlockPlan(keys, order, cuts if cuts.num_rows else None, before + after > 0, crowded)
+
+
+def _cuts_in_sample(
+    sample: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int, before: int, after: int
+) -> pa.Table:
+    """In order: every ``stride``-th distinct position of each series, and a marker row for each crowded series."""
     position, whole = F.struct(*keys, *order), Window.partitionBy(*keys)
     ordered = whole.orderBy(*order)
     rank, lead_out = F.row_number().over(ordered) - 1, F.lead(position, after - 1).over(ordered)
@@ -143,11 +155,7 @@ def plan_blocks(
         ((rank > 0) & (rank % stride == 0) & lead_out.isNotNull()).alias("is_cut"),
         ((rank == 0) & (F.sum(F.col("count") - 1).over(whole) > stride)).alias("crowded"),
     )
-    table = points.where(F.col("is_cut") | F.col("crowded")).repartition(1).sortWithinPartitions("start").toArrow()
-    cuts = table.filter(table["is_cut"]).select(["series", "start", "lead_in", "lead_out"])
-    cuts = cuts[:: 1 + cuts.num_rows // (2 * MAX_BLOCKS)].combine_chunks()
-    crowded = bool(pc.any(table["crowded"]).as_py())
-    return BlockPlan(keys, order, cuts if cuts.num_rows else None, before + after > 0, crowded)
+    return points.where(F.col("is_cut") | F.col("crowded")).repartition(1).sortWithinPartitions("start").toArrow()
 
 
 def _block_count(spark: SparkSession) -> int:

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from barflow.functions.parsing import parse_timestamp
@@ -83,6 +84,15 @@ def test_trees_do_not_depend_on_layout_batching_or_each_other(spark, planted, mo
     assert [first, second] == alone and not unused.nodes
 
 
+@pytest.mark.parametrize(
+    ("column", "value", "complaint"), [("label", 3, "labels must be"), ("a", None, "nulls in a")]
+)
+def test_unusable_training_rows_are_refused(spark, planted, column, value, complaint):
+    rows = spark.createDataFrame(planted).withColumn(column, F.when(F.col("id") != 7, F.col(column)).otherwise(value))
+    with pytest.raises(PythonException, match=complaint):
+        fit_tree(rows, FEATURES, ["id"])
+
+
 def test_a_stored_tree_scores_like_the_fitted_one(spark, planted):
     rows = spark.createDataFrame(planted)
     tree = fit_tree(rows.where("id < 1000"), FEATURES, ["id"], TreeSettings(candidates=3))

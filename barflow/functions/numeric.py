@@ -46,6 +46,11 @@ def finite(column: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
 def ratio(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The quotient, null on a zero divisor."""
     return F.try_divide(numerator, divisor)

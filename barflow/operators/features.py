@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.numeric import all_present
 from barflow.operators.frames import one_row_each, record
 from barflow.operators.indicators import FLAG_COLUMNS, with_indicators
 from barflow.operators.series import KEYS, ORDER
@@ -35,8 +36,7 @@ class FeatureSet:
 
     def is_complete(self, *, labelled: bool = True) -> Column:
         """Whether a bar has all features and, if ``labelled``, its label."""
-        needed = self.indicators if labelled else (*self.features, *self.warm_up)
-        return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in needed))
+        return all_present(self.indicators if labelled else (*self.features, *self.warm_up))
 
 
 BASIC = FeatureSet(

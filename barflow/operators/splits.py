@@ -97,14 +97,10 @@ def stratified_split(
     counted, helpers = _with_class_counts(in_random_order(df, identity, keys, seed), label, classes)
     sizes = [F.col(f"_size_{code}") for code in range(classes)]
     total = add_up(sizes)
-    # The product of two row counts can exceed a bigint.
-    places = _ceil_share(total, test_share).cast("decimal(19,0)")
-    shared = counted.to_frame().withColumns(
-        {
-            "_floors": F.array(*[floor_div(places * size, total) for size in sizes]),
-            "_remainders": F.array(*[(places * size % total).cast("long") for size in sizes]),
-        }
-    )
+    placed = counted.to_frame().withColumn("_places", _ceil_share(total, test_share))
+    places = F.col("_places")
+    floors, remainders = zip(*[_apportion(places, size, total) for size in sizes])
+    shared = placed.withColumns({"_floors": F.array(*floors), "_remainders": F.array(*remainders)})
     floors, remainders, code = F.col("_floors"), F.col("_remainders"), F.col(label)
     leftover = places - add_up(floors[other] for other in range(classes))
     ahead = add_up(
@@ -112,7 +108,7 @@ def stratified_split(
         for other in range(classes)
     )
     is_test = _rank_in_class(label, classes) < floors[code] + flag(ahead < leftover)
-    return shared.withColumn("split", _split(is_test)).drop(*helpers, _DRAW, "_floors", "_remainders")
+    return shared.withColumn("split", _split(is_test)).drop(*helpers, _DRAW, "_places", "_floors", "_remainders")
 
 
 def stratified_folds(series: Series, *, label: str = "label", classes: int = 2, folds: int = 5) -> Series:
@@ -223,6 +219,13 @@ def _ceil_share(count: Column, share: float) -> Column:
     return -_floor_share(-count, exact_share(share))
 
 
+def _apportion(places: Column, size: Column, total: Column) -> tuple[Column, Column]:
+    """Quotient and remainder of ``places * size`` by ``total``, in slow decimals only if a bigint could overflow."""
+    fits, narrow, wide = total < 2**31, places * size, places.cast("decimal(19,0)") * size
+    quotient = F.when(fits, floor_div(narrow, total)).otherwise(floor_div(wide, total))
+    return quotient, F.when(fits, narrow % total).otherwise((wide % total).cast("long"))
+
+
 def _split(is_test: Column) -> Column:
     return F.when(is_test, TEST).otherwise(TRAIN)
 

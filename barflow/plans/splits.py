@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.functions.numeric import all_present
 from barflow.operators import splits
 from barflow.operators.series import Series, latest_versions
 from barflow.operators.splits import WalkForward
@@ -55,7 +56,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of a bar reduced to whether it is complete, so that no prices are shuffled."""
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in QUOTE_VALUES))
+    complete = all_present(QUOTE_VALUES)
     return inputs.bar_feed(spark, data_dir).select(*BAR_KEY, inputs.VERSION, complete.alias("complete"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import splits
 from barflow.operators.calendar import Calendar, Fold
+from barflow.operators.frames import local_table
 from barflow.operators.series import Series
 from barflow.operators.splits import WalkForward
 from barflow.plans import splits as queries
@@ -56,6 +57,13 @@ def test_stratified_split_of_three_classes(labelled, tiny_blocks):
         assert_largest_remainder(group)
 
 
+def test_places_are_shared_exactly_among_trillions_of_rows(spark):
+    counts = [(200_000_000_001, 700_000_000_003, 1_000_000_000_001), (3, 5, 11)]
+    table = local_table(spark, counts, "places bigint, size bigint, total bigint")
+    shares = table.select(*splits._apportion(*map(F.col, table.columns)))
+    assert shares.collect() == [divmod(places * size, total) for places, size, total in counts]
+
+
 def test_stratified_holdout(spark, awkward_dir):
     result = frame(queries.stratified_holdout(spark, awkward_dir))
     assert len(result) == run_sql(splits_sql.STRATIFIED_FOLDS, awkward_dir).num_rows

@@ -60,14 +60,15 @@ def csv_lines(body: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """A line's fields, still quoted. Unlike ``from_csv`` this needs no schema and keeps the field count."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_QUOTED}|[^,]*+),"), 1)
+    """A line's values. Unlike ``from_csv`` this needs no schema and keeps the number of fields."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_QUOTED}|[^,]*+),"), 1)
+    return F.when(as_column(line).contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def csv_unquote(field: Column) -> Column:
-    """A field's value: enclosing quotes are dropped and doubled quotes become single."""
+def _unquote(field: Column) -> Column:
+    """Drop enclosing quotes, and make doubled quotes single."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(rf"\A{_CSV_QUOTED}\z"), inner).otherwise(field)
+    return F.when(field.rlike(rf"\A{_CSV_QUOTED}\z"), inner).otherwise(field)
 
 
 def _without_currency_marks(text: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.parsing import csv_fields, csv_lines, csv_unquote
+from barflow.functions.parsing import csv_fields, csv_lines
 from barflow.operators.cleaning import CLOSE_NAMES, OPTIONAL_NAMES, REQUIRED_NAMES, parse_field
 from barflow.operators.frames import aliased
 from barflow.operators.series import Series, latest_versions
@@ -38,7 +38,7 @@ def read_downloads(spark: SparkSession, folder: str, symbol_pattern: str = r"([^
 def check_headers(files: DataFrame) -> DataFrame:
     """One row per file: its ``status``, its ``layout`` (the position of each bar column) and its data lines."""
     lines, header = F.col("lines"), F.col("header")
-    names = F.transform(csv_fields(F.get(lines, 0)), lambda field: F.trim(csv_unquote(field)))
+    names = F.transform(csv_fields(F.get(lines, 0)), lambda field: F.trim(field))
     close_column = F.coalesce(*[F.when(F.array_contains(header, name), name) for name in CLOSE_NAMES])
     status = (
         F.when(header.isNull(), "empty")
@@ -116,7 +116,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def _field_text(fields: Column, name: str) -> Column:
-    return csv_unquote(F.get(fields, F.col("layout")[name]))
+    return F.get(fields, F.col("layout")[name])
 
 
 def _rejection(fields: Column, ts: Column) -> Column:

@@ -49,10 +49,8 @@ def test_every_spelling_of_a_date_is_the_same_instant(apply):
 
 
 def test_csv_fields(apply):
-    def fields(line):
-        return F.transform(parsing.csv_fields(line), parsing.csv_unquote)
-
-    assert apply(fields, ['a,"b,""c""",,', '""', " x "]) == [["a", 'b,"c"', "", ""], [""], [" x "]]
+    lines = ['a,"b,""c""",,', '""', " x ,,"]
+    assert apply(parsing.csv_fields, lines) == [["a", 'b,"c"', "", ""], [""], [" x ", "", ""]]
 
 
 def test_dates_are_utc_in_any_session(apply):

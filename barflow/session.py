@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A wide feature table generates over 100 classes, which the default cache would recompile in every task.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which is slower than running without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

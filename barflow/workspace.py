@@ -92,6 +92,12 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(path).getLength()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path with the scheme of its file system."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -43,7 +43,7 @@ class ToxicitySettings:
 
     sample_rows: int = 20_000
     max_features: int = 4_096
-    min_evidence: float = 2.5
+    min_evidence: float = 3.5
     sparsity: float = 0.1
     seed: int = 42
 

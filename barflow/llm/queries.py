@@ -15,7 +15,7 @@ from barflow.llm.licenses import with_licenses
 from barflow.llm.mixing import Mix, cyclic_weights
 from barflow.llm.quality import BASE_SIGNALS, with_quality
 from barflow.llm.text import or_empty
-from barflow.llm.toxicity import ToxicityModel, fit_toxicity
+from barflow.llm.toxicity import ToxicityModel, fit_toxicity, with_severity
 from barflow.llm.url_filter import ALLOW, BLOCK, UrlList
 from barflow.llm.vocabulary import Vocabulary
 from barflow.llm.warc import read_archives, write_archives
@@ -107,7 +107,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected severity, and whether it counts as toxic."""
-    scored = corpus_toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    scored = with_severity(read_table(spark, data_dir, "documents"), corpus_toxicity_model(spark, data_dir))
     return scored.select("doc_id", "severity", "grade", "toxic")
 
 

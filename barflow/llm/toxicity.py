@@ -37,8 +37,8 @@ _MIN_WORDS = 100
 class ToxicitySettings:
     """The model is fitted on at most ``sample_rows`` labelled documents and keeps at most ``max_features``.
 
-    A feature is a candidate if it raises the grade by ``min_evidence`` standard errors. ``sparsity`` is the L1
-    penalty, in units of the log-likelihood.
+    A feature is a candidate if its documents reach some grade ``min_evidence`` standard errors more often than
+    others do. ``sparsity`` is the L1 penalty, in units of the log-likelihood.
     """
 
     sample_rows: int = 20_000
@@ -119,9 +119,10 @@ def _training_sample(docs: DataFrame, grades: DataFrame, settings: ToxicitySetti
 
 
 def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The features whose documents have the most clearly raised mean grade."""
-    mean, deviation = sample.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    if not deviation:
+    """The features whose documents most clearly tend to reach one grade or another."""
+    sizes = dict(sample.groupBy("grade").count().collect())
+    shares = {cut: sum(n for grade, n in sizes.items() if grade >= cut) / sum(sizes.values()) for cut in sorted(sizes)[1:]}
+    if not shares:
         return np.zeros(0, np.int64)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,13 +131,16 @@ def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarr
                 occurrences = _Occurrences.of(batch["text"][part])
                 features = np.unique(occurrences.features)
                 rows = occurrences.rows(features)
-                texts = np.bincount(rows.columns, minlength=len(features))
-                total = np.bincount(rows.columns, batch["grade"][part].to_numpy()[rows.rows], len(features))
-                yield pa.record_batch({"feature": features, "texts": texts, "total": total.astype(np.int64)})
-
-    tallies = sample.select("text", "grade").mapInArrow(tally, "feature bigint, texts bigint, total bigint")
-    evidence = (F.sum("total") - F.sum("texts") * mean) / (F.sqrt(F.sum("texts")) * deviation)
-    ranked = tallies.groupBy("feature").agg(F.round(evidence, 9).alias("evidence"))
+                grades = batch["grade"][part].to_numpy()[rows.rows]
+                reaching = {f"from_{cut}": rows.columns[grades >= cut] for cut in (0, *shares)}
+                counts = {name: np.bincount(columns, minlength=len(features)) for name, columns in reaching.items()}
+                yield pa.record_batch({"feature": features, **counts}).filter(counts["from_0"] > 0)
+
+    schema = ", ".join(["feature bigint", *[f"from_{cut} bigint" for cut in (0, *shares)]])
+    texts = F.sum("from_0")
+    excess = [(F.sum(f"from_{cut}") - texts * p) / F.sqrt(texts * (p * (1 - p))) for cut, p in shares.items()]
+    tallies = sample.select("text", "grade").mapInArrow(tally, schema)
+    ranked = tallies.groupBy("feature").agg(F.array_max(F.array(*excess)).alias("evidence"))
     best = ranked.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "feature")
     return np.sort(best.limit(settings.max_features).toArrow()["feature"].to_numpy())
 

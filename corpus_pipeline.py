@@ -9,6 +9,7 @@ from barflow.llm import bpe
 from barflow.llm.jaccard import drop_near_duplicates
 from barflow.llm.quality import keep_good_documents
 from barflow.llm.queries import corpus_mix, corpus_toxicity_model, corpus_vocabulary
+from barflow.llm.toxicity import keep_harmless
 from barflow.sources.tables import read_table
 from barflow.workspace import stage
 
@@ -20,7 +21,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic rows, by a model of the labelled documents in ``sf_dir``. Null and empty texts are not toxic."""
-    return corpus_toxicity_model(spark, sf_dir).keep_clean(docs)
+    return keep_harmless(docs, corpus_toxicity_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

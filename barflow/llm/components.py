@@ -1,19 +1,28 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 No step adds edges, and the number of steps grows with a power of the logarithm of a component's size. Each
-step is written to shared storage, which cuts the lineage and outlives executors.
+step is written to shared storage, which cuts the lineage and outlives executors. Steps do not pay for a few
+megabytes of edges, so a graph that is counted at ``TASK_EDGES`` or fewer is resolved by one task instead.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.skew import salted_join, with_group_aggregates
+from barflow.llm.skew import salted_join
+from barflow.models.shards import ship_with_tasks
 from barflow.workspace import stage
 
+ship_with_tasks(__name__)
+
+TASK_EDGES = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component_id``, its smallest reachable node, for the two columns of ids in ``links``.
@@ -21,7 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest node of a component has no row of its own. Loops, repeated links and nulls are ignored.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
-    edges = stage(ends.where(F.col("node") != F.col("parent")).distinct(), "edges")
+    edges = stage(ends.where(F.col("node") != F.col("parent")), "edges")
+    if edges.count() <= TASK_EDGES:
+        return stage(edges.coalesce(1).mapInArrow(_stars, "node bigint, component_id bigint"), "components")
     steps = itertools.cycle([_large_star, _small_star])
     while not _are_stars(edges):
         edges = stage(next(steps)(edges).distinct(), "edges")
@@ -43,7 +54,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Put every node, and all of its other parents, below its smallest parent."""
-    known = with_group_aggregates(edges, "node", "parent", smallest=F.min("parent"))
+    known = salted_join(edges, edges.groupBy("node").agg(F.min("parent").alias("smallest")), "node", "parent")
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
     return known.select(child.alias("node"), F.col("smallest").alias("parent"))
 
@@ -53,3 +64,15 @@ def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "id"))
     uses = ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
     return uses.where((F.col("is_child") == 1) & (F.col("edges") > 1)).count() == 0
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hang every root below the smallest root that it is linked to, flatten, and repeat."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *[[batch["node"], batch["parent"]] for batch in batches]])
+    ids, ends = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(ids))
+    while (ends := roots[ends[:, roots[ends[0]] != roots[ends[1]]]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"node": ids, "component_id": ids[roots]}).filter(ids != ids[roots])

@@ -70,7 +70,7 @@ def embedding_groups(vectors: DataFrame, settings: CellSettings = CellSettings()
     facts = facts.join(partners, "first", "left").select("digest", n_links.alias("n_links"), "component_id")
 
     component = F.coalesce("component_id", "vec_id")
-    return salted_join(rows.drop("embedding"), facts, "digest", "vec_id", "left").select(
+    return salted_join(stage(rows.drop("embedding"), "vector-digests"), facts, "digest", "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -9,17 +9,19 @@ in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import from_blobs, ragged, unpacked
+from barflow.llm.batches import from_blobs, offsets_of, owners, ragged, unpacked
 from barflow.llm.columns import unused_name
 from barflow.llm.components import connected_components, with_component
 from barflow.llm.shingle_index import JoinSettings, index_texts
-from barflow.llm.skew import TILE, into_tiles, salted_join, with_group_aggregates
+from barflow.llm.skew import TILE, into_tiles, salted_join
 from barflow.models.shards import ship_with_tasks
 from barflow.workspace import stage
 
@@ -27,6 +29,9 @@ ship_with_tasks(__name__)
 
 # In filling a block, a text counts once for each so many shingles begun.
 _ORDINARY_SHINGLES = 2048
+# Small blocks reach Python in bundles, about as large as this many full ones.
+_BLOCKS_PER_BUNDLE = 4
+_MERGES = "old bigint, new bigint"
 
 
 class JaccardJoin:
@@ -40,7 +45,11 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, settings: JoinSettings = JoinSettings()) -> None:
         self._settings = settings
         self._digests, self._index = index_texts(docs, settings)
-        self._neighbourhoods = stage(self._find_neighbourhoods(), "neighbourhoods")
+        candidates = stage(_with_pivots(self._index), "candidates")
+        weight = F.ceil(F.col("n_shingles") / _ORDINARY_SHINGLES)
+        self._members = candidates.withColumns({"weight": weight, "pivot": F.explode("pivots")}).drop("pivots")
+        totals = self._members.groupBy("pivot").agg(self._blocks_for(F.sum("weight")).alias("blocks"))
+        self._divided = stage(totals.where(F.col("blocks") > 1), "divided-neighbourhoods")
 
     def groups(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``representative``.
@@ -61,59 +70,58 @@ class JaccardJoin:
 
         Exact copies are not expanded, but the result itself is quadratic in the size of a group of near copies.
         """
-        blocks, percent = self._blocks_for("total"), self._settings.percent
-        rows = self._neighbourhoods.withColumns({"block": _block_among(blocks), "component_id": F.col("doc_id")})
-        schema = "left_id bigint, right_id bigint, similarity double"
-        return self._verify(into_tiles(rows, blocks, blocks), lambda tile: _all_links(tile, percent), schema).distinct()
-
-    def _find_neighbourhoods(self) -> DataFrame:
-        """``pivot``, ``doc_id`` and ``weight`` of every member, and the ``total`` weight of its neighbourhood."""
-        weight = F.ceil(F.col("n_shingles") / _ORDINARY_SHINGLES).alias("weight")
-        text = F.struct("n_unshared", "doc_id", "weight")
-        singles, combinations = (
-            self._index.select("n_unshared", "doc_id", weight, F.explode(name).alias("signature"))
-            for name in ("singles", "combinations")
-        )
-        # The list of a single shingle is short by definition; that of a combination can be of any length.
-        listed = singles.withColumn("pivot", F.min(text).over(Window.partitionBy("signature"))).unionByName(
-            with_group_aggregates(combinations, "signature", "doc_id", pivot=F.min(text))
-        )
-        others = listed.where(F.col("doc_id") != F.col("pivot.doc_id"))
-        members = others.select(F.col("pivot.doc_id").alias("pivot"), F.inline(F.array(text, "pivot"))).distinct()
-        return with_group_aggregates(members.drop("n_unshared"), "pivot", "doc_id", total=F.sum("weight"))
+        tiles = into_tiles(self._in_blocks(), F.col("blocks"), F.col("blocks"))
+        return self._verify(tiles, _all_links, "left_id bigint, right_id bigint, similarity double").distinct()
+
+    def _in_blocks(self) -> DataFrame:
+        """The members of all neighbourhoods, each in one ``block`` and as yet its own component."""
+        rows = salted_join(self._members, self._divided, "pivot", "doc_id", "left").fillna({"blocks": 1})
+        return rows.withColumns({"block": _block_among(F.col("blocks")), "component_id": F.col("doc_id")})
 
     def _components(self) -> DataFrame:
         """Connect within blocks first. Blocks then meet only for texts outside their neighbourhood's main group."""
-        block = _block_among(self._blocks_for("total"))
-        alone = {"component_id": F.col("doc_id"), **dict.fromkeys(["block", *TILE], block)}
-        found = connected_components(self._spanning_links(self._neighbourhoods.withColumns(alone)))
-        divided = self._neighbourhoods.where(F.col("total") > self._settings.block_texts)
-        if divided.isEmpty():
+        alone = self._in_blocks().withColumns(dict.fromkeys(TILE, F.col("block")))
+        found = connected_components(self._verify(alone, _merged_components, _MERGES))
+        if self._divided.isEmpty():
             return found
 
-        members = stage(with_component(divided, found, "doc_id"), "divided")
+        members = with_component(self._members, found, "doc_id")
         weights = members.groupBy("pivot", "component_id").agg(F.sum("weight").alias("weight"))
-        mains = weights.groupBy("pivot").agg(
-            F.max(F.struct("weight", "component_id")).alias("main"), (F.sum("weight") - F.max("weight")).alias("rest")
+        heaviest, rest = F.max("weight"), F.sum("weight") - F.max("weight")
+        mains = weights.join(self._divided, "pivot", "left_semi").groupBy("pivot").agg(
+            F.max_by("component_id", "weight").alias("main"),
+            self._blocks_for(heaviest).alias("main_blocks"),
+            self._blocks_for(rest).alias("open_blocks"),
         )
-        open_blocks, main_blocks = self._blocks_for("rest"), self._blocks_for("main.weight")
-        is_open = F.col("component_id") != F.col("main.component_id")
+        open_blocks, main_blocks = F.col("open_blocks"), F.col("main_blocks")
+        mains = stage(mains.where(open_blocks > 0), "main-groups")
+        if mains.isEmpty():
+            return found
+
+        is_open = F.col("component_id") != F.col("main")
         block = F.when(is_open, _block_among(open_blocks)).otherwise(open_blocks + _block_among(main_blocks))
-        rows = salted_join(members, mains.where(F.col("rest") > 0), "pivot", "doc_id").withColumn("block", block)
-        more = stage(self._spanning_links(into_tiles(rows, open_blocks + main_blocks, open_blocks)), "links")
-        return found if more.isEmpty() else connected_components(found.union(more))
+        rows = salted_join(members, mains, "pivot", "doc_id").withColumn("block", block)
+        tiles = into_tiles(rows, open_blocks + main_blocks, open_blocks)
+        return connected_components(found.union(self._verify(tiles, _merged_components, _MERGES)))
 
-    def _spanning_links(self, tiles: DataFrame) -> DataFrame:
-        percent = self._settings.percent
-        return self._verify(tiles, lambda tile: _merged_components(tile, percent), "old bigint, new bigint")
+    def _verify(self, tiles: DataFrame, compare: Callable[[pa.Table, int], pa.Table], schema: str) -> DataFrame:
+        """Apply ``compare`` to every tile. Each neighbourhood's first tile is bundled with those of others."""
+        percent, tasks = self._settings.percent, tiles.sparkSession.sparkContext.defaultParallelism
+        blocks = self._members.agg(self._blocks_for(F.sum("weight"))).first()[0] or 0
+        first_tiles = F.pmod(F.xxhash64("pivot"), F.lit(max(tasks, blocks // _BLOCKS_PER_BUNDLE)))
+        bundle = F.when(F.col(TILE[1]) == 0, first_tiles).otherwise(F.xxhash64("pivot", *TILE)).alias("bundle")
 
-    def _verify(self, tiles: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        sets = self._index.where(F.length("shared") > 0).select("doc_id", "n_shingles", "shared")
-        rows = tiles.select("pivot", *TILE, "block", "doc_id", "component_id").join(sets, "doc_id")
-        return rows.groupBy("pivot", *TILE).applyInArrow(compare, schema)
+        def compare_each(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by([(name, "ascending") for name in ("pivot", *TILE)])
+            changes = np.diff([rows[name].to_numpy() for name in ("pivot", *TILE)]).any(axis=0)
+            starts = [0, *np.flatnonzero(changes) + 1, len(rows)]
+            return pa.concat_tables([compare(rows[a:b], percent) for a, b in pairwise(starts)]).combine_chunks()
 
-    def _blocks_for(self, weight: str) -> Column:
-        return F.ceil(F.col(weight) / self._settings.block_texts)
+        rows = tiles.select(bundle, "pivot", *TILE, "block", "doc_id", "component_id", "n_shingles", "shared")
+        return rows.groupBy("bundle").applyInArrow(compare_each, schema)
+
+    def _blocks_for(self, weight: Column) -> Column:
+        return F.ceil(weight / self._settings.block_texts)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -125,6 +133,32 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return once.join(keepers.toDF(repeat), F.col("doc_id") == F.col(repeat), "left_semi")
 
 
+def _with_pivots(index: DataFrame) -> DataFrame:
+    """The texts that share a signature with another, each with the ``pivots`` of its lists.
+
+    A list is only ever aggregated. Its pivot is sent once to each block of the index that has texts in it.
+    """
+    indexed = index.where(F.size("signatures") > 0)
+    lists = indexed.withColumn("signature", F.explode("signatures")).groupBy("signature").agg(
+        F.min(F.struct("n_unshared", "doc_id"))["doc_id"].alias("pivot"),
+        F.count("*").alias("texts"),
+        F.collect_set("block").alias("blocks"),
+    )
+    answers = lists.where(F.col("texts") > 1).select(F.explode("blocks").alias("block"), "signature", "pivot")
+    paired = indexed.drop("digest", "n_unshared").groupBy("block").cogroup(answers.groupBy("block"))
+    return paired.applyInArrow(_look_up_pivots, "doc_id bigint, n_shingles bigint, shared binary, pivots array<bigint>")
+
+
+def _look_up_pivots(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    offsets, signatures = unpacked(texts["signatures"])
+    pivots = answers["pivot"].take(pc.index_in(signatures, answers["signature"].combine_chunks()))
+    pairs = pa.table({"text": owners(offsets), "pivot": pivots}).drop_null()
+    pairs = pairs.group_by(["text", "pivot"], use_threads=False).aggregate([]).sort_by("text")
+    counts = np.bincount(pairs["text"].to_numpy(), minlength=len(texts))
+    found = ragged(offsets_of(counts), pairs["pivot"].to_numpy())
+    return texts.select(["doc_id", "n_shingles", "shared"]).append_column("pivots", found).filter(counts > 0)
+
+
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id"), blocks)
 

@@ -33,8 +33,8 @@ _BLOCKS_PER_BUCKET = 3
 _MAX_CROWDS, _MIN_CROWD = 100_000, 64
 _COUNTS = "block int, bucket int, shingles binary, texts binary"
 _INDEX = (
-    "doc_id bigint, digest binary, n_shingles bigint, n_unshared bigint, shared binary, "
-    "singles array<bigint>, combinations array<bigint>"
+    "block int, doc_id bigint, digest binary, n_shingles bigint, n_unshared bigint, "
+    "shared binary, signatures array<bigint>"
 )
 
 
@@ -85,9 +85,7 @@ def index_texts(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, Dat
     return members.drop("bytes"), stage(index, "shingle-index")
 
 
-def prefix_signatures(
-    shared: np.ndarray, frequencies: np.ndarray, size: int, settings: JoinSettings
-) -> tuple[np.ndarray, np.ndarray]:
+def prefix_signatures(shared: np.ndarray, frequencies: np.ndarray, size: int, settings: JoinSettings) -> np.ndarray:
     """The single shingles and the combinations under which a set of ``size`` is indexed, given its shared part.
 
     Only shingles of one class and one hash group are combined, which keeps the combinations linear in number.
@@ -97,7 +95,7 @@ def prefix_signatures(
     order = np.lexsort((shared, frequencies))
     shared, frequencies = shared[order], frequencies[order]
     classes = 1 + np.searchsorted([settings.singles_up_to, settings.pairs_up_to], frequencies)
-    singles, combinations = [], [shared[:0]]
+    signatures = [shared[:0]]
     for level in range(size.bit_length() - 1, (size * 100 // settings.percent).bit_length()):
         overlap = -(-settings.percent * max(size, 2**level) // 100)
         # A group wastes up to one shingle of pairs and two of triples; all that waste must fit in the overlap.
@@ -110,11 +108,10 @@ def prefix_signatures(
         # A partner without a signature in common lacks at least this many shingles of each prefix.
         lacking = size - len(shared) + offsets_of(earlier >= arity - 1)
         prefix = by_group[by_group < np.searchsorted(lacking, size - overlap + 1)]
-        singles.append(shared[prefix[arity[prefix] == 1]])
-        for length in (2, 3):
+        for length in (1, 2, 3):
             if len(chosen := prefix[arity[prefix] == length]):
-                combinations.append(_sums_within_groups(shared[chosen], group[chosen], length))
-    return np.unique(np.concatenate(singles)), np.unique(np.concatenate(combinations))
+                signatures.append(_sums_within_groups(shared[chosen], group[chosen], length))
+    return np.unique(np.concatenate(signatures))
 
 
 def _sums_within_groups(hashes: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
@@ -178,14 +175,14 @@ def _index_block(block: pa.Table, answers: pa.Table, settings: JoinSettings, buc
         shared = shingles[found]
         unshared.append(len(shingles) - len(shared))
         if len(shared) and 100 * len(shared) >= settings.percent * len(shingles):
-            entries.append((shared, *prefix_signatures(shared, frequencies[places[found]], len(shingles), settings)))
+            entries.append((shared, prefix_signatures(shared, frequencies[places[found]], len(shingles), settings)))
         else:
-            entries.append((shared[:0],) * 3)
-    shared, singles, combinations = (
+            entries.append((shared[:0], shared[:0]))
+    shared, signatures = (
         (offsets_of([len(row) for row in column]), np.concatenate(column).view(np.int64)) for column in zip(*entries)
     )
     return pa.table({
-        "doc_id": block["doc_id"], "digest": block["digest"], "n_shingles": [len(shingles) for shingles in sets],
-        "n_unshared": unshared, "shared": to_blobs(*shared),
-        "singles": ragged(*singles), "combinations": ragged(*combinations),
+        "block": block["block"], "doc_id": block["doc_id"], "digest": block["digest"],
+        "n_shingles": [len(shingles) for shingles in sets], "n_unshared": unshared,
+        "shared": to_blobs(*shared), "signatures": ragged(*signatures),
     })

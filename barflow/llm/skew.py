@@ -6,26 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.blocks import shuffle_partitions
-from barflow.operators.frames import aliased
+from barflow.operators.frames import count_through
 
 TILE = ("low_block", "high_block")
+_SLICES_PER_PARTITION, _MIN_SLICE_ROWS = 2, 64
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``facts``, one row per key, to ``rows``. The rows of a key are dealt out by ``spread_by``.
+    """Join ``facts``, one row per key, to ``rows``, which are scanned three times and so should be stored.
 
-    A fact is copied only to the salts that its key really has, so a rare key costs nothing extra.
+    The rows of a hot key are dealt into slices by ``spread_by``, and each slice gets a copy of the key's facts.
+    No more keys can be hot than there are slices in all, which bounds the broadcast of their sizes.
     """
-    salted = _salted(rows, spread_by)
-    salts = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
-    return _join_by_salt(salted, facts.join(salts, key), key, how)
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    slice_rows = max(_MIN_SLICE_ROWS, rows.count() // slices + 1)
+    hot = rows.groupBy(F.struct(key).alias("_hot")).count().where(F.col("count") > slice_rows)
+    slicing = F.broadcast(hot.select("_hot", F.ceil(F.col("count") / slice_rows).alias("_slices")))
 
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        sized = df.withColumn("_hot", F.struct(key)).join(slicing, "_hot", "left").fillna({"_slices": 1})
+        return sized.withColumn("_salt", salt).drop("_hot", "_slices")
 
-def with_group_aggregates(rows: DataFrame, key: str, spread_by: str, **aggregates: Column) -> DataFrame:
-    """Add aggregates of each row's group, like a window but without gathering a group in one task."""
-    salted = _salted(rows, spread_by)
-    facts = salted.groupBy(key).agg(*aliased(aggregates), F.collect_set("_salt").alias("_salt"))
-    return _join_by_salt(salted, facts, key, "inner")
+    copies = salted(facts, count_through(0, F.col("_slices") - 1))
+    return salted(rows, F.pmod(F.xxhash64(spread_by), "_slices")).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def into_tiles(rows: DataFrame, blocks: Column, open_blocks: Column) -> DataFrame:
@@ -37,11 +40,3 @@ def into_tiles(rows: DataFrame, blocks: Column, open_blocks: Column) -> DataFram
     met = rows.where(partners > 0).withColumn("_partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     sides = F.least("block", "_partner"), F.greatest("block", "_partner")
     return met.withColumns(dict(zip(TILE, sides))).drop("_partner")
-
-
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-
-
-def _join_by_salt(salted: DataFrame, facts: DataFrame, key: str, how: str) -> DataFrame:
-    return salted.join(facts.withColumn("_salt", F.explode("_salt")), [key, "_salt"], how).drop("_salt")

@@ -68,10 +68,10 @@ def write_archives(
         F.min(F.struct("page_id", "url", "date")).alias("original"), F.max("page_id").alias("last")
     )
     shared = groups.where(F.col("last") > F.col("original.page_id"))
-    revisits = salted_join(digests.select("page_id", "digest").distinct(), shared, "digest", "page_id")
+    revisits = salted_join(digests.select("page_id", "digest"), shared, "digest", "page_id")
     revisits = revisits.where(F.col("page_id") > F.col("original.page_id")).select("page_id", "digest", "original")
     # Once stored, the revisits have a known size, so Spark shuffles the payloads only if there are many.
-    records = rows.join(stage(revisits.hint("rebalance"), "revisits"), ["page_id", "digest"], "left")
+    records = rows.join(stage(revisits.distinct(), "revisits"), ["page_id", "digest"], "left")
     target = data_folder(pages.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,6 +186,7 @@ def _capture(fields: dict[str, str], content: bytes, with_payload: bool) -> dict
         size, digest = int(stated) if stated.isdecimal() else None, value if algorithm == "sha256" else None
     return {
         "record_type": fields["warc-type"], "record_id": fields.get("warc-record-id"),
-        "refers_to": fields.get("warc-refers-to"), "url": fields.get("warc-target-uri"), "date": fields.get("warc-date"),
+        "refers_to": fields.get("warc-refers-to"), "url": fields.get("warc-target-uri"),
+        "date": fields.get("warc-date"),
         "payload_bytes": size, "payload_digest": digest, "payload": payload if with_payload else None,
     }

@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from barflow.llm import queries, queries_sql
+from barflow.llm import components, queries, queries_sql
 from barflow.llm.components import connected_components
 from barflow.llm.jaccard import JaccardJoin
 from barflow.llm.shingle_index import JoinSettings, prefix_signatures
@@ -69,7 +69,7 @@ def test_similar_sets_always_share_a_signature(percent):
         # The hardest case: the least overlap that links, made of the most frequent shingles.
         side = np.where(np.arange(union) >= union + (-percent * union // 100), 2, rng.random(union) < rng.random())
         signatures = [
-            np.concatenate(prefix_signatures(hashes[has], frequencies[has], int(has.sum()), settings))
+            prefix_signatures(hashes[has], frequencies[has], int(has.sum()), settings)
             for has in (side != 0, side != 1)
         ]
         assert len(np.intersect1d(*signatures))
@@ -77,8 +77,8 @@ def test_similar_sets_always_share_a_signature(percent):
 
 def test_combinations_stay_linear_in_number():
     hashes = np.random.default_rng(0).integers(0, 2**64, 30_000, np.uint64)
-    singles, combinations = prefix_signatures(hashes, np.full(30_000, 10**6), 30_000, JoinSettings())
-    assert not len(singles) and len(combinations) < 6 * 30_000
+    signatures = prefix_signatures(hashes, np.full(30_000, 10**6), 30_000, JoinSettings())
+    assert not np.isin(signatures, hashes).any() and len(signatures) < 6 * 30_000
 
 
 def test_odd_rows(spark):
@@ -93,7 +93,9 @@ def test_query_equals_its_sql(spark, small_dir):
     assert_same_rows(queries.near_duplicate_groups(spark, small_dir), expected)
 
 
-def test_components_of_a_path_and_a_hub(spark):
+@pytest.mark.parametrize("task_edges", [0, 1_000], ids=["star_steps", "one_task"])
+def test_components_of_a_path_and_a_hub(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(components, "TASK_EDGES", task_edges)
     path = random.Random(0).sample(range(-10, 14), 24)
     links = [*itertools.pairwise(path), *[(900, leaf) for leaf in range(100, 400)], (50, 50), (60, 61), (61, 60)]
     found = dict(connected_components(local_table(spark, [*links, (None, 70)], "a bigint, b bigint")).collect())

@@ -63,7 +63,8 @@ class Mix:
     def report(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, its ``copies`` and the words ``taken``."""
         taken = (F.col("copies") * F.col("size")).alias("taken")
-        return self._with_copies(self._sizes).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+        mixed = self._with_copies(self._sizes)
+        return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
     def documents(self) -> DataFrame:
         """The mixed corpus: every input row, with all its columns, as often as it is taken."""

@@ -90,7 +90,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's governing licence and its category, with all licences and licence sentences found."""
     lists = [F.array_join(name, " ").alias(name) for name in ("licenses", "license_sentences")]
-    return with_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "license", "license_category", *lists)
+    scanned = with_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license", "license_category", *lists)
 
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:

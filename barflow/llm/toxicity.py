@@ -121,8 +121,9 @@ def _training_sample(docs: DataFrame, grades: DataFrame, settings: ToxicitySetti
 def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     """The features whose documents most clearly tend to reach one grade or another."""
     sizes = dict(sample.groupBy("grade").count().collect())
-    shares = {cut: sum(n for grade, n in sizes.items() if grade >= cut) / sum(sizes.values()) for cut in sorted(sizes)[1:]}
-    if not shares:
+    cuts = sorted(sizes)[1:]
+    shares = {cut: sum(n for grade, n in sizes.items() if grade >= cut) / sum(sizes.values()) for cut in cuts}
+    if not cuts:
         return np.zeros(0, np.int64)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,11 +133,11 @@ def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarr
                 features = np.unique(occurrences.features)
                 rows = occurrences.rows(features)
                 grades = batch["grade"][part].to_numpy()[rows.rows]
-                reaching = {f"from_{cut}": rows.columns[grades >= cut] for cut in (0, *shares)}
+                reaching = {f"from_{cut}": rows.columns[grades >= cut] for cut in (0, *cuts)}
                 counts = {name: np.bincount(columns, minlength=len(features)) for name, columns in reaching.items()}
                 yield pa.record_batch({"feature": features, **counts}).filter(counts["from_0"] > 0)
 
-    schema = ", ".join(["feature bigint", *[f"from_{cut} bigint" for cut in (0, *shares)]])
+    schema = ", ".join(["feature bigint", *[f"from_{cut} bigint" for cut in (0, *cuts)]])
     texts = F.sum("from_0")
     excess = [(F.sum(f"from_{cut}") - texts * p) / F.sqrt(texts * (p * (1 - p))) for cut, p in shares.items()]
     tallies = sample.select("text", "grade").mapInArrow(tally, schema)

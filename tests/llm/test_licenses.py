@@ -14,7 +14,9 @@ BSD_START = """/* Copyright (c) 2020 Example. All rights reserved.
  * 2. Redistributions in binary form must reproduce the above
  *    copyright notice.
 """
-ENDORSEMENT = " * 3. No name may be used to endorse or promote products derived from this software without specific leave.\n"
+ENDORSEMENT = """ * 3. No name may be used to endorse or promote products derived from this software
+ * without specific leave.
+"""
 AS_IS = ' * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS". '
 MIT_PERMISSION = "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy of this software. "
 MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all copies. "

@@ -29,7 +29,9 @@ def test_a_sharded_list_equals_brute_force(spark, tmp_path):
     UrlList.build(local_table(spark, rules, RULES), str(tmp_path), shard_rules=10)
     rows = judged(spark, [f"http://{host}{path}?/x" for host, path in places], UrlList.open(spark, str(tmp_path)))
     for (host, path), row in zip(places, rows, strict=True):
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         assert (row["verdict"], row["rule"]) == max(fitting, default=(0, 0, "allow", None))[2:]
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from barflow.functions.numeric import ratio
 from barflow.jobs.outputs import Tables, publish
-from barflow.models.perceptron import FittedPerceptron, Perceptron, fit_perceptrons
+from barflow.models.network_training import Batching
+from barflow.models.perceptron import PERCEPTRON_BATCHING, FittedPerceptron, Perceptron, fit_perceptrons
 from barflow.operators import metrics
 from barflow.operators.cleaning import nullify_non_finite
 from barflow.operators.frames import local_table
@@ -17,7 +18,7 @@ from barflow.operators.profiling import correlation_matrix
 from barflow.operators.splits import TEST, block_split
 from barflow.sources.saved_models import network_table
 from barflow.sources.tables import MEASUREMENTS, conform
-from barflow.workspace import save_parquet, stage
+from barflow.workspace import releases_scratch, save_parquet, stage
 
 SPECIES = ("0", "1", "2")
 
@@ -36,6 +37,7 @@ def output_columns() -> list[Column]:
     return [F.col("outputs")[code].alias(f"out_{code}") for code in range(len(SPECIES))]
 
 
+@releases_scratch
 def run_flower_perceptron(
     flowers: DataFrame,
     out: str,
@@ -44,6 +46,7 @@ def run_flower_perceptron(
     activation: str = "sigmoid",
     epochs: int = 700,
     rate: float = 0.005,
+    batching: Batching = PERCEPTRON_BATCHING,
     seed: int = 123,
 ) -> Tables:
     """Shuffle the flowers, train on 40 of every 50, and write ``predictions`` for all of them.
@@ -51,7 +54,7 @@ def run_flower_perceptron(
     Also writes the ``model``, its ``weights``, the ``training_loss`` and reports on the test flowers.
     """
     spark = flowers.sparkSession
-    rows, (fitted,) = _split_and_fit(flowers, [Perceptron(hidden_units, activation, epochs, rate)], seed)
+    rows, (fitted,) = _split_and_fit(flowers, [Perceptron(hidden_units, activation, epochs, rate)], batching, seed)
     scored = fitted.network.with_class(rows)
     predictions = save_parquet(
         scored.select("flower_id", "row_no", "split", "species", "predicted", *output_columns()), f"{out}/predictions"
@@ -69,9 +72,14 @@ def run_flower_perceptron(
     return {"predictions": predictions, **publish(spark, reports, out)}
 
 
-def sweep_perceptrons(flowers: DataFrame, grid: Mapping[Perceptron, Sequence[int]], seed: int = 123) -> DataFrame:
+def sweep_perceptrons(
+    flowers: DataFrame,
+    grid: Mapping[Perceptron, Sequence[int]],
+    batching: Batching = PERCEPTRON_BATCHING,
+    seed: int = 123,
+) -> DataFrame:
     """Training loss and test accuracy of each perceptron at the given report epochs, all on one split."""
-    _, fitted = _split_and_fit(flowers, list(grid), seed)
+    _, fitted = _split_and_fit(flowers, list(grid), batching, seed)
     rows = []
     for (perceptron, epochs), result in zip(grid.items(), fitted):
         for epoch in epochs:
@@ -88,12 +96,11 @@ def sweep_perceptrons(flowers: DataFrame, grid: Mapping[Perceptron, Sequence[int
 
 
 def _split_and_fit(
-    flowers: DataFrame, perceptrons: Sequence[Perceptron], seed: int
+    flowers: DataFrame, perceptrons: Sequence[Perceptron], batching: Batching, seed: int
 ) -> tuple[DataFrame, list[FittedPerceptron]]:
     rows = stage(block_split(labelled(flowers), ["flower_id"], seed=seed), "split-flowers")
-    is_test = F.col("split") == TEST
-    fitted = fit_perceptrons(rows, MEASUREMENTS, "species", ["flower_id"], perceptrons, is_holdout=is_test, seed=seed)
-    return rows, fitted
+    options = {"is_holdout": F.col("split") == TEST, "batching": batching, "seed": seed}
+    return rows, fit_perceptrons(rows, MEASUREMENTS, "species", ["flower_id"], perceptrons, **options)
 
 
 def _hit_rates(tested: DataFrame) -> DataFrame:

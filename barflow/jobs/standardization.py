@@ -11,9 +11,10 @@ from barflow.operators.cleaning import bar_versions
 from barflow.operators.features import INTRADAY, FeatureSet, feature_table, feature_vector
 from barflow.operators.scaling import Scaler
 from barflow.sources.tables import BAR_KEY, conform
-from barflow.workspace import stage
+from barflow.workspace import releases_scratch, stage
 
 
+@releases_scratch
 def run_standardization(
     price_bars: DataFrame, out: str, *, train_share: float = 0.8, feature_set: FeatureSet = INTRADAY
 ) -> Tables:

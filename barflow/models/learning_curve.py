@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.windows import flag
 from barflow.models.newton import Shard, fit_all, inputs_and_labels
-from barflow.models.shards import Shards, matrix, ship_with_tasks
+from barflow.models.shards import Measure, Shards, matrix, ship_with_tasks
 from barflow.operators.frames import local_table
 from barflow.operators.scaling import Scaler
 from barflow.operators.series import Series
@@ -46,8 +46,9 @@ def learning_curve(
     accuracies = np.full((steps * folds, 2), np.nan)
     if total:
         with _shard_by_fold(rows, features, order, sizes, folds) as shards:
-            fitted = fit_all(shards.total, steps * folds, len(features) + 1, penalty)
-            hits, counts = shards.total(partial(_count_hits, fitted, folds))
+            over_shards = partial(_total, shards, steps)
+            fitted = fit_all(over_shards, steps * folds, len(features) + 1, penalty)
+            hits, counts = over_shards(partial(_count_hits, fitted, folds))
         np.divide(hits, counts, out=accuracies, where=(counts > 0) & ~np.isnan(fitted[:, :1]))
 
     table = []
@@ -60,24 +61,32 @@ def learning_curve(
 def _shard_by_fold(
     rows: DataFrame, features: Sequence[str], order: Sequence[str], sizes: Sequence[int], folds: int
 ) -> Shards:
-    """Shards in which model ``step * folds + fold`` has its training rows, followed by each row's own fold."""
+    """Shards that hold, per fold, the step from which each row trains, followed by each row's own fold."""
     folded = stratified_folds(Series.of(rows, (), order), folds=folds)
     ranks = [f"_outside_{fold}" for fold in range(1, folds + 1)]
     ranked = folded.with_aggregates(running={name: flag(F.col("fold") != i) for i, name in enumerate(ranks, start=1)})
     scaled = Scaler.fit(rows, features).transform(ranked.to_frame())
 
     def pack(table: pa.Table) -> Shard:
-        own_fold, rank_outside = table["fold"].to_numpy() - 1, matrix(table, ranks, np.int64)
-        rows_of = {
-            step * folds + fold: np.flatnonzero((own_fold != fold) & (rank_outside[:, fold] <= size)).astype(np.int32)
-            for step, size in enumerate(sizes)
-            for fold in range(folds)
-        }
-        return *inputs_and_labels(table, features), rows_of, own_fold
+        own_fold = table["fold"].to_numpy() - 1
+        first_steps = np.searchsorted(sizes, matrix(table, ranks, np.int64).T).astype(np.min_scalar_type(len(sizes)))
+        first_steps[own_fold, np.arange(len(own_fold))] = len(sizes)
+        return *inputs_and_labels(table, features), first_steps, own_fold
 
     return Shards.in_place(scaled.select(*features, "label", "fold", *ranks), pack)
 
 
+def _total(shards: Shards, steps: int, measure: Measure) -> np.ndarray:
+    """Sum a measure that needs the rows of model ``step * folds + fold``. Those are listed only while it runs."""
+
+    def with_training_rows(shard: Shard) -> np.ndarray:
+        inputs, labels, first_steps, own_fold = shard
+        rows_of = dict(enumerate(np.flatnonzero(first <= step) for step in range(steps) for first in first_steps))
+        return measure((inputs, labels, rows_of, own_fold))
+
+    return shards.total(with_training_rows)
+
+
 def _count_hits(coefficients: np.ndarray, folds: int, shard: Shard) -> np.ndarray:
     """A shard's correct calls and its rows, per model, on the model's training rows and on its fold."""
     inputs, labels, rows_of, own_fold = shard

@@ -62,7 +62,8 @@ def _derivatives(models: np.ndarray, coefficients: np.ndarray, shard: Shard) ->
     sums = np.zeros((len(models), 3 + width + width**2))
     for slot, (model, beta) in enumerate(zip(models.tolist(), coefficients)):
         if model in rows_of:
-            x, y = inputs[rows_of[model]], labels[rows_of[model]]
+            rows = rows_of[model]
+            x, y = inputs[rows], labels[rows]
             logit = x @ beta
             softplus = np.logaddexp(0, logit)
             p = np.exp(logit - softplus)

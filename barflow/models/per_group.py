@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from barflow.operators.blocks import group_sizes, rows_per_block
 from barflow.operators.frames import concat, local_table
+from barflow.workspace import stage
 
 MODEL = "_model"
 # No group beyond this size is loaded into one task, however large the table is.
@@ -44,14 +45,15 @@ def fit_per_group(
     if largest <= limit:
         return rows.groupBy(key).applyInArrow(fit_group, schema)
 
-    large = rows.groupBy(F.col(key).alias("_key")).count().where(F.col("count") > limit)
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    # Each of these groups has more rows than a task, so there are fewer of them than tasks.
+    large = rows.groupBy(key).count().where(F.col("count") > limit).collect()
+    numbered = [(*divmod(place, MODELS_PER_BATCH), group[key]) for place, group in enumerate(large)]
     key_type = rows.schema[key].dataType.simpleString()
-    small_rows, results = rows, []
-    for batch in batched(large.toLocalIterator(), MODELS_PER_BATCH):
-        numbered = [(number, group["_key"]) for number, group in enumerate(batch)]
-        keys = F.broadcast(local_table(spark, numbered, f"{MODEL} int, _key {key_type}"))
-        small_rows = small_rows.join(keys, same_key, "left_anti")
-        batch_rows = rows.join(keys, same_key).drop("_key")
-        results.append(distributed(batch_rows, keys.withColumnRenamed("_key", key), [g["count"] for g in batch]))
-    return concat(small_rows.groupBy(key).applyInArrow(fit_group, schema), *results)
+    keys = F.broadcast(local_table(spark, numbered, f"_batch int, {MODEL} int, _key {key_type}"))
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    results = [rows.join(keys, same_key, "left_anti").groupBy(key).applyInArrow(fit_group, schema)]
+    large_rows = stage(rows.join(keys, same_key).drop("_key"), "large-groups", partition_by=["_batch"])
+    for number, batch in enumerate(batched(large, MODELS_PER_BATCH)):
+        own_rows, own_keys = (df.where(F.col("_batch") == number).drop("_batch") for df in (large_rows, keys))
+        results.append(distributed(own_rows, own_keys.withColumnRenamed("_key", key), [g["count"] for g in batch]))
+    return concat(*results)

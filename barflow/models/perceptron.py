@@ -17,21 +17,26 @@ from barflow.operators.scaling import Scaler
 REPORT_EPOCHS = 50
 # A network has converged once the epochs between two reports change its mean loss by less than this.
 LOSS_TOLERANCE = 1e-4
-_BATCHING = Batching(min_rows=32, max_steps=8)
+PERCEPTRON_BATCHING = Batching(batch_rows=128)
 
 
 @dataclass(frozen=True)
 class Perceptron:
-    """What to train. The activation serves both layers; weights start within 1 of 0 and biases at -1."""
+    """What to train. The activation serves both layers; weights start within 1 of 0 and biases at -1.
+
+    From there a ReLU output often starts silent and never learns. ``wake_outputs`` remedies that, at the price
+    of steps that are not the loss's gradient.
+    """
 
     hidden_units: int = 5
     activation: str = "sigmoid"
     epochs: int = 700
     rate: float = 0.005
+    wake_outputs: bool = False
 
     def design(self, classes: int) -> Design:
         layers = (Dense(self.hidden_units, self.activation), Dense(classes, self.activation))
-        return Design(layers, SQUARED_ERROR, weight_range=1.0, initial_bias=-1.0)
+        return Design(layers, SQUARED_ERROR, weight_range=1.0, initial_bias=-1.0, wake_outputs=self.wake_outputs)
 
     def report_epochs(self) -> list[int]:
         return sorted({0, min(1, self.epochs), *range(0, self.epochs, REPORT_EPOCHS), self.epochs})
@@ -54,6 +59,7 @@ def fit_perceptrons(
     *,
     classes: int = 3,
     is_holdout: Column | None = None,
+    batching: Batching = PERCEPTRON_BATCHING,
     seed: int = 123,
 ) -> list[FittedPerceptron]:
     """Train several perceptrons on the same rows in shared passes. Without rows they stay untrained."""
@@ -63,7 +69,7 @@ def fit_perceptrons(
         unscaled = Scaler(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
         return [run.result(unscaled) for run in runs]
     targets = [F.col(label) == code for code in range(classes)]
-    with trainer_for(rows, scaler, targets, identity, is_holdout=is_holdout, batching=_BATCHING, seed=seed) as trainer:
+    with trainer_for(rows, scaler, targets, identity, is_holdout=is_holdout, batching=batching, seed=seed) as trainer:
         while active := [run for run in runs if run.due]:
             for run, outcome in zip(active, trainer.run([run.next_step() for run in active])):
                 run.record(outcome)

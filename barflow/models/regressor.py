@@ -10,13 +10,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barflow.models.backprop import SQUARED_ERROR, Dense, Design
-from barflow.models.network_training import Step, trainer_for
+from barflow.models.network_training import Batching, Step, trainer_for
 from barflow.models.networks import Network
 from barflow.operators.scaling import Scaler
 
 # Training stops once this many epochs have not lowered the loss by the tolerance.
 PATIENCE_EPOCHS = 10
 LOSS_TOLERANCE = 1e-4
+REGRESSOR_BATCHING = Batching(batch_rows=64)
 _EPOCHS_PER_PASS = 2
 
 
@@ -30,6 +31,7 @@ def fit_regressor(
     penalty: float = 1e-4,
     rate: float = 1e-3,
     max_epochs: int = 500,
+    batching: Batching = REGRESSOR_BATCHING,
     seed: int = 42,
 ) -> Network | None:
     """Fit ReLU layers and a linear output to ``target``; None without rows.
@@ -42,7 +44,7 @@ def fit_regressor(
         return None
     scaler = Scaler(fitted.features[:-1], fitted.means[:-1], fitted.scales[:-1])
     design = Design((*[Dense(units, "relu") for units in hidden], Dense(1, "linear")), SQUARED_ERROR, penalty)
-    with trainer_for(rows, scaler, fitted.columns()[-1:], identity, seed=seed) as trainer:
+    with trainer_for(rows, scaler, fitted.columns()[-1:], identity, batching=batching, seed=seed) as trainer:
         state = best_state = trainer.initial_state(design)
         best_loss, improved_at, epoch = math.inf, 0, 0
         while True:

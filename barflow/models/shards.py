@@ -27,13 +27,13 @@ SHARD_ROWS = 65_536
 # The most partial sums that any one place adds up; more than that are combined in stages.
 FAN_IN = 16
 
+# A shard is made of built-in types and arrays only, so that a worker can load it without this package.
 Pack = Callable[[pa.Table], Any]
 Measure = Callable[[Any], np.ndarray]
 # Sums a measure over all shards, or returns None if there are none.
 Total = Callable[[Measure], np.ndarray | None]
 
 _PAYLOAD = "payload binary, size bigint"
-_MIN_SHARDS, _MIN_SHARD_ROWS = 8, 1_024
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -68,11 +68,6 @@ def members(table: pa.Table, column: str) -> dict[int, np.ndarray]:
     return dict(zip(numbers.tolist(), np.split(rows[order].astype(np.int32), starts[1:])))
 
 
-def shard_count(rows: int) -> int:
-    """Enough random shards to keep each one small, and several even for a small table."""
-    return max(1, min(_MIN_SHARDS, rows // _MIN_SHARD_ROWS), math.ceil(rows / SHARD_ROWS))
-
-
 def single_shard(shard: Any) -> Total:
     """The sum over one shard, for running a trainer inside a task on a group that fits there."""
     return lambda measure: measure(shard)
@@ -97,7 +92,7 @@ class Shards:
     @classmethod
     def shuffled(cls, rows: DataFrame, pack: Pack, count: int, identity: Sequence[str], seed: int) -> Self:
         """Deal rows to ``count`` shards at random. The result does not depend on how the rows are laid out."""
-        partitions = min(count, max(_MIN_SHARDS, shuffle_partitions(rows.sparkSession)))
+        partitions = min(count, shuffle_partitions(rows.sparkSession))
         draws = Draws(identity, seed)
         dealt = rows.withColumns({"_shard": draws.below("shard", count).cast("int"), "_draw": draws.bits("place")})
 

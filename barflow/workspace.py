@@ -6,9 +6,10 @@ outlives lost executors, and unlike a row checkpoint it is columnar, so each rea
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,14 +58,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             remove_own_folder(spark, folder)
 
 
-def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+def releases_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """Run a job in a :func:`scratch_scope`. It takes a DataFrame or a session first, and stores all its results."""
+
+    @functools.wraps(job)
+    def scoped(source: DataFrame | SparkSession, *arguments, **options) -> R:
+        with scratch_scope(source.sparkSession if isinstance(source, DataFrame) else source):
+            return job(source, *arguments, **options)
+
+    return scoped
+
+
+def stage(df: DataFrame, name: str = "stage", partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into scratch space and return a scan of the result."""
-    return save_parquet(df, scratch_folder(df.sparkSession, name))
+    return save_parquet(df, scratch_folder(df.sparkSession, name), partition_by)
 
 
-def save_parquet(df: DataFrame, folder: str) -> DataFrame:
+def save_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a folder that must not exist yet, and return a scan of it."""
-    parquet_writer(df).save(folder)
+    parquet_writer(df).save(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -87,6 +99,13 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def move_into(spark: SparkSession, location: str, folder: str) -> None:
+    files, path = _locate(spark, location)
+    _, target = _locate(spark, f"{folder}/{path.getName()}")
+    if not (files.mkdirs(target.getParent()) and files.rename(path, target)):
+        raise OSError(f"could not move {location} into {folder}")
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     files, path = _locate(spark, folder)
     return files.getContentSummary(path).getLength()

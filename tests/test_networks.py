@@ -8,6 +8,7 @@ from barflow.jobs import flower_species, neural
 from barflow.models import networks
 from barflow.models.backprop import CROSS_ENTROPY, SQUARED_ERROR, Dense, Design, backpropagate
 from barflow.models.deep_classifier import Schedule, fit_deep_classifier
+from barflow.models.network_training import Batching, Step, trainer_for
 from barflow.models.networks import Network
 from barflow.models.perceptron import Perceptron, fit_perceptrons
 from barflow.operators.scaling import Scaler
@@ -41,8 +42,10 @@ def network() -> Network:
         NORMALIZED,
         Design((Dense(5, "sigmoid"), Dense(3, "sigmoid")), SQUARED_ERROR),
         Design((Dense(5, "relu"), Dense(1, "linear")), SQUARED_ERROR, penalty=0.3),
+        Design((Dense(5, "relu"), Dense(3, "relu")), SQUARED_ERROR),
+        Perceptron(activation="tanh").design(3),
     ],
-    ids=["normalized", "perceptron", "penalized"],
+    ids=["normalized", "perceptron", "penalized", "relu", "tanh"],
 )
 def test_gradients_match_finite_differences(design):
     rng = np.random.default_rng(1)
@@ -100,6 +103,27 @@ def test_training_does_not_depend_on_the_layout(points):
         np.testing.assert_allclose(left.weights, right.weights, atol=1e-5)
 
 
+@pytest.mark.parametrize("size", [2_000, 40_000])
+def test_batches_and_momentum_are_the_same_at_any_size(spark, size):
+    rows = spark.range(size).withColumns({"x": F.sin("id"), "y": F.cos("id")})
+    design, batching = Design((Dense(1, "linear"),), SQUARED_ERROR), Batching(10, shard_rows=2_000, momentum=0.5)
+    with trainer_for(rows, Scaler.fit(rows, ["x"]), [F.col("y")], ["id"], batching=batching) as trainer:
+        moving = trainer.initial_state(design)
+        moving[-1] = 1
+        (outcome,) = trainer.run([Step(design, moving, done=0, epochs=1, rate=0.0)])
+    # Adam's second bias correction tells how many steps a copy took.
+    assert np.log(1 - outcome.state[3, 1]) / np.log(0.999) == pytest.approx(200, abs=1)
+    assert outcome.state[0] - moving[0] == pytest.approx(0.5) and outcome.while_training.rows == size
+
+
+@pytest.mark.parametrize("wake_outputs", [False, True])
+def test_a_silent_relu_output_learns_only_if_it_is_woken(wake_outputs):
+    design = Design((Dense(1, "relu"),), SQUARED_ERROR, wake_outputs=wake_outputs)
+    gradient, one = np.zeros(2), np.ones((1, 1))
+    backpropagate(design, design.views(np.array([0.0, -1.0]), 1), design.views(gradient, 1), one, one, None)
+    assert list(gradient) == [-wake_outputs] * 2
+
+
 def test_early_stopping_and_rate_decay(points):
     schedule = Schedule(max_epochs=60, rate=0.05, patience=5, rate_patience=2, min_rate=0.02)
     fitted, history = fit_deep_classifier(points, ["x", "y"], ["id"], design=NORMALIZED, schedule=schedule)
@@ -107,11 +131,11 @@ def test_early_stopping_and_rate_decay(points):
     best = epochs.validation_loss.idxmin()
     assert list(epochs.epoch) == list(range(1, best + 7)) and list(epochs.index[epochs.is_best]) == [best]
 
-    rate, lowest, stale = 0.05, np.inf, 0
+    rate, progress, stale = 0.05, np.inf, 0
     for epoch in epochs.itertuples():
         assert epoch.learning_rate == rate
-        stale = 0 if epoch.validation_loss < lowest - 1e-4 else stale + 1
-        lowest = min(lowest, epoch.validation_loss)
+        stale = 0 if epoch.validation_loss < progress - 1e-4 else stale + 1
+        progress = progress if stale else epoch.validation_loss
         if stale == 2:
             rate, stale = max(rate / 2, 0.02), 0
     assert rate == 0.02

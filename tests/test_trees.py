@@ -10,7 +10,7 @@ from barflow.functions.parsing import parse_timestamp
 from barflow.jobs.direction_tree import run_band_comparison, run_direction_tree
 from barflow.jobs.validation import run_validation
 from barflow.models import shards, tree_training
-from barflow.models.tree_growth import TreeSettings
+from barflow.models.tree_growth import Shard, TreeSettings, bin_edges, to_bins
 from barflow.models.tree_training import TREES, fit_tree, fit_trees
 from barflow.operators.features import BASIC
 from barflow.plans import features_sql, inputs
@@ -80,10 +80,28 @@ def test_trees_do_not_depend_on_layout_batching_or_each_other(spark, planted, mo
     monkeypatch.setattr(shards, "FAN_IN", 3)
     monkeypatch.setattr(tree_training, "MAX_HISTOGRAM_CELLS", 3_100)
     shared = rows.repartition(11).withColumn(TREES, F.when(F.col("id") < 500, F.lit([0, 2])).otherwise(F.lit([0])))
-    first, unused, second = fit_trees(shared, FEATURES, ["id"], [1_500, 0, 500], settings)
+    first, unused, second = fit_trees(shared, FEATURES, ["id"], 3, settings)
     assert [first, second] == alone and not unused.nodes
 
 
+@pytest.mark.parametrize("first_rare", [0, 123_456, 199_800])
+def test_a_class_of_one_row_in_a_thousand_is_isolated(spark, first_rare):
+    label = F.when(F.col("id").between(first_rare, first_rare + 199), 2).otherwise(1)
+    rows = spark.range(200_000).withColumns({"x": F.col("id") / 7, "label": label})
+    assert fit_tree(rows, ["x"], ["id"]).score(rows).where("predicted != label").count() == 0
+
+
+def test_a_shard_holds_each_row_once_for_all_its_trees():
+    rng = np.random.default_rng(0)
+    values, labels = rng.integers(0, 50, (300, 3)).astype(float), rng.integers(0, 3, 300)
+    spans = {0: np.arange(100), 1: np.arange(200), 5: np.arange(150, 300)}
+    trees = {tree: (rows, bin_edges(values[rows], labels[rows], 16)) for tree, rows in spans.items()}
+    shard = Shard.of(values, labels, trees, 16)
+    assert shard.ranks.shape == values.shape
+    for tree, (rows, edges) in trees.items():
+        np.testing.assert_equal(shard.binned(tree), (to_bins(values[rows], edges), labels[rows]))
+
+
 @pytest.mark.parametrize(
     ("column", "value", "complaint"), [("label", 3, "labels must be"), ("a", None, "nulls in a")]
 )

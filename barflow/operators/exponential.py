@@ -4,45 +4,77 @@ The mean at a row weighs the value ``i`` rows back by ``decay ** i`` and divides
 count towards ``i`` but add nothing, so the mean repeats on them.
 
 Multiplying every weight by the same factor leaves the mean as it is, which turns the recursion into two
-running sums with growing weights. Those would overflow, so they restart in chunks. A chunk is so long that
-anything before the previous chunk weighs under 1e-30 of the newest value, far below rounding error.
-Between the blocks of a cut series the state is carried over from per-block summaries.
+running sums with growing weights. Those would overflow, so they restart in chunks, and each chunk takes over
+the faded sums of all earlier ones.
+
+A block of a cut series also needs the state that earlier blocks hand over: their weighted total, their weight
+and their latest mean. The blocks' own sums are staged once, the states follow from aggregates of that narrow
+table, and the main plan only looks them up. It thus keeps its single scan and shuffle.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barflow.operators.blocks import BLOCK, OWN
+from barflow.functions.numeric import add_up
+from barflow.operators.blocks import BLOCK, OWN, UNCUT
+from barflow.operators.frames import record
 from barflow.operators.series import Series
+from barflow.workspace import stage
 
 MACD_COLUMNS = ("ema_12", "ema_26", "macd", "macd_signal", "macd_histogram")
-# After this many closes, all earlier ones together weigh under 1e-21 in any MACD column.
-MACD_MEMORY = 640
+# Per mean: the weighted total and the weight as the next row sees them, and the latest mean.
+STATE_TYPE = "array<array<double>>"
+
+Spans = Mapping[str, float]
 
-_NEGLIGIBLE_WEIGHT = 1e-30
-_STEP = "_step"
-_CARRY = "_carry"
+# Within a chunk, weights grow by this factor at least and by its fourth power at most.
+_CHUNK_GROWTH = 1e30
+_STEP, _START, _CARRY = "_step", "_start", "_carry"
+_PARTS = ("total", "weight")
 
 
-def with_ema(series: Series, column: str, spans: Mapping[str, float]) -> Series:
+def with_ema(series: Series, column: str, spans: Spans) -> Series:
     """Add exponential means of ``column``; ``spans`` maps each new column's name to its span."""
-    chunked, helpers = _in_chunks(series, list(spans.values()))
-    return _with_means(chunked, column, spans).drop(*helpers)
+    local = _with_block_sums(_numbered(series, F.lit(None)), column, spans)
+    carried = _handed_over(_last_sums(_staged_blocks(local, spans), spans), spans) if series.is_cut else None
+    return _only(_with_means(local, spans, carried), [*series.rows.columns, *spans])
+
 
+def with_macd(
+    series: Series, column: str = "close", fast: int = 12, slow: int = 26, signal: int = 9, state: str | None = None
+) -> Series:
+    """Add ``ema_<fast>``, ``ema_<slow>``, their difference ``macd``, ``macd_signal`` and ``macd_histogram``.
 
-def with_macd(series: Series, column: str = "close", fast: int = 12, slow: int = 26, signal: int = 9) -> Series:
-    """Add ``ema_<fast>``, ``ema_<slow>``, their difference ``macd``, ``macd_signal`` and ``macd_histogram``."""
-    chunked, helpers = _in_chunks(series, [fast, slow, signal])
-    means = _with_means(chunked, column, {f"ema_{fast}": fast, f"ema_{slow}": slow})
-    line = means.with_columns({"macd": F.col(f"ema_{fast}") - F.col(f"ema_{slow}")})
-    smoothed = _with_means(line, "macd", {"macd_signal": signal}, has_gaps=False)
-    return smoothed.with_columns({"macd_histogram": F.col("macd") - F.col("macd_signal")}).drop(*helpers)
+    To continue earlier work, ``state`` names a column of ``STATE_TYPE``. It holds what each series starts from,
+    or null, and is replaced by the state after each row.
+    """
+    lines, smoothing = {f"ema_{fast}": fast, f"ema_{slow}": slow}, {"macd_signal": signal}
+    start = F.col(state) if state else F.lit(None).cast(STATE_TYPE)
+
+    def with_line(local: Series, carried: DataFrame | None) -> Series:
+        line = F.col(f"ema_{fast}") - F.col(f"ema_{slow}")
+        after = {"_line_state": _states_after(lines)} if state else {}
+        return _with_means(local, lines, carried).with_columns({"macd": line, **after, _START: F.slice(start, 3, 1)})
+
+    local, for_lines, for_signal = _with_block_sums(_numbered(series, start), column, lines), None, None
+    if series.is_cut:
+        blocks = _staged_blocks(local, lines, *filter(None, [state]))
+        for_lines = _handed_over(_last_sums(blocks, lines), lines)
+        for_signal = _handed_over(_faded_sums(with_line(blocks, for_lines), "macd", smoothing), smoothing)
+    local = _with_block_sums(with_line(local, for_lines), "macd", smoothing, has_gaps=False)
+    results = {"macd_histogram": F.col("macd") - F.col("macd_signal")}
+    if state:
+        results[state] = F.concat("_line_state", _states_after(smoothing))
+    smoothed = _with_means(local, smoothing, for_signal).with_columns(results)
+    return _only(smoothed, [*series.rows.columns, *lines, "macd", *smoothing, *results])
 
 
 def _decay(span: float) -> float:
@@ -53,84 +85,129 @@ def _decay(span: float) -> float:
 
 def _chunk_rows(span: float) -> int:
     """A power of 4, so that similar spans share their chunks and with them one sort."""
-    needed = math.log(_NEGLIGIBLE_WEIGHT) / math.log(_decay(span))
+    needed = -math.log(_CHUNK_GROWTH) / math.log(_decay(span))
     return 4 ** max(1, math.ceil(math.log(needed, 4)))
 
 
-def _chunk_column(span: float) -> str:
-    return f"_chunk_{_chunk_rows(span)}"
+def _only(series: Series, names: list[str]) -> Series:
+    return replace(series, rows=series.rows.select(*dict.fromkeys(names)))
 
 
-def _in_chunks(series: Series, spans: list[float]) -> tuple[Series, list[str]]:
-    """Number each block's own rows. Its overlap rows stay for later windows, but take no part in the means."""
-    stepped = series.with_columns({_STEP: F.count_if(OWN).over(_through(series.window, 0)) - 1})
-    chunks = {_chunk_column(span): F.floor(F.col(_STEP) / _chunk_rows(span)) for span in spans}
-    return stepped.with_columns(chunks), [_STEP, *chunks]
+def _through(window: WindowSpec, last_row: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _with_means(series: Series, column: str, spans: Mapping[str, float], *, has_gaps: bool = True) -> Series:
-    """Running sums within chunks, then the mean on rows with a value, then that mean repeated over any gaps."""
-    if series.is_cut:
-        series = series.with_block_facts(_carried_state(series.without_overlap(), column, spans), _CARRY)
-    value, zero = F.when(F.col(OWN), F.col(column)), F.lit(0.0)
-    running, fresh, repeated = {}, {}, {}
-    for index, (name, span) in enumerate(spans.items()):
-        decay, size, chunk = _decay(span), _chunk_rows(span), _chunk_column(span)
-        offset = F.col(_STEP) % size
+def _numbered(series: Series, start: Column) -> Series:
+    """Number each block's own rows. Its overlap rows stay for later windows, but take no part in the means."""
+    step = F.count_if(OWN).over(_through(series.window, 0)) - 1
+    return series.with_columns({_STEP: step, _START: start.cast(STATE_TYPE)})
+
+
+def _with_block_sums(series: Series, column: str, spans: Spans, *, has_gaps: bool = True) -> Series:
+    """Under each name: the ``step`` of the block's latest value so far, and the block's sums as seen from there."""
+    value = F.when(F.col(OWN), F.col(column))
+    chunks, running, ends, sums, repeated = {}, {}, {}, {}, {}
+    for name, span in spans.items():
+        decay, size = _decay(span), _chunk_rows(span)
+        chunk, offset = f"_chunk_{size}", F.col(_STEP) % size
+        if chunk not in series.rows.columns:
+            chunks[chunk] = F.floor(F.col(_STEP) / size)
         in_chunk = Window.partitionBy(*series.plan.keys, BLOCK, chunk).orderBy(_STEP)
         in_block = series.block.orderBy(chunk, _STEP)
-        *carried_sums, carried_mean = (F.col(_CARRY)[index][i] if series.is_cut else F.lit(None) for i in range(3))
-
-        weight = F.when(value.isNotNull(), F.pow(1 / decay, offset))
-        sums = []
-        for part, term, carried in zip(("total", "weight"), (weight * value, weight), carried_sums):
-            helper = f"_{name}_{part}"
-            running[helper] = F.sum(F.coalesce(term, zero)).over(_through(in_chunk, 0))
-            last_chunk = F.last(F.when(offset == size - 1, F.col(helper)), True).over(_through(in_block, -1))
-            sums.append(F.col(helper) + F.coalesce(last_chunk * decay**size, carried, zero))
-        fresh[name] = F.when(value.isNotNull(), sums[0] / sums[1])
+        # What is left of a chunk after one, two and more others, for as long as a double can tell it from zero.
+        fades = list(itertools.takewhile(bool, (decay ** (size * later) for later in itertools.count(1))))
+
+        weight, parts = F.when(value.isNotNull(), F.pow(1 / decay, offset)), {}
+        for part, term in zip(_PARTS, (weight * value, weight)):
+            own, handed = f"_{name}_{part}", f"_{name}_{part}_handed"
+            running[own] = F.sum(F.coalesce(term, F.lit(0.0))).over(_through(in_chunk, 0))
+            faded = (F.lag(own, back * size, 0.0).over(in_block) * fade for back, fade in enumerate(fades))
+            ends[handed] = F.when(F.col(OWN) & (offset == size - 1), add_up(faded))
+            parts[part] = (F.col(own) + F.zeroifnull(F.last(handed, True).over(_through(in_block, -1)))) / weight
+        sums[name] = F.when(value.isNotNull(), record(step=F.col(_STEP), **parts))
         if has_gaps:
-            repeated[name] = F.coalesce(F.last(name, True).over(_through(in_block, 0)), carried_mean)
-    return series.with_columns(running).with_columns(fresh).with_columns(repeated).drop(*running, _CARRY)
+            repeated[name] = F.last(name, True).over(_through(in_block, 0))
+    for layer in (chunks, running, ends, sums, repeated):
+        series = series.with_columns(layer)
+    return series.drop(*running, *ends)
+
+
+def _with_means(local: Series, spans: Spans, carried: DataFrame | None) -> Series:
+    """Complete the block's sums with the state that it starts from, and put the means in their place."""
+    if carried is not None:
+        local = local.with_block_facts(carried, _CARRY)
+        starts = {_START: F.coalesce(F.col(_CARRY)["states"], _START), "_length": F.col(_CARRY)["length"]}
+        local = local.with_columns(starts).drop(_CARRY)
+    columns = {}
+    for index, (name, span) in enumerate(spans.items()):
+        own, start = F.col(name), F.get(_START, index)
+        step = F.zeroifnull(own["step"])
+        total, weight = (
+            F.zeroifnull(own[part]) + F.zeroifnull(start[place] * F.pow(_decay(span), step))
+            for place, part in enumerate(_PARTS)
+        )
+        columns[name] = F.when(own.isNotNull(), total / weight).otherwise(start[2])
+        columns[f"_{name}_sums"] = record(step=step, total=total, weight=weight)
+    return local.with_columns(columns)
 
 
-def _through(window: WindowSpec, last_row: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last_row)
+def _states_after(spans: Spans) -> Column:
+    def state(name: str) -> Column:
+        sums = F.col(f"_{name}_sums")
+        fade = F.pow(_decay(spans[name]), F.col(_STEP) + 1 - sums["step"])
+        return F.array(sums["total"] * fade, sums["weight"] * fade, name)
+
+    return F.array(*map(state, spans))
+
+
+def _staged_blocks(local: Series, spans: Spans, *others: str) -> Series:
+    own = local.rows.where(F.col(OWN) & (F.col(BLOCK) != UNCUT))
+    return replace(local, rows=stage(own.select(*local.plan.keys, BLOCK, _STEP, _START, *spans, *others), "block-sums"))
+
+
+def _last_sums(blocks: Series, spans: Spans) -> DataFrame:
+    """Per block, the sums of its last row."""
+    fields = {f"{name}_{part}": F.max_by(F.col(name)[part], _STEP) for name in spans for part in ("step", *_PARTS)}
+    return _summarize(blocks, fields)
+
+
+def _faded_sums(blocks: Series, column: str, spans: Spans) -> DataFrame:
+    """The same as :func:`_last_sums`, straight from a ``column`` that has no gaps once it has begun."""
+    valued_step, fields = F.when(F.col(column).isNotNull(), F.col(_STEP)), {}
+    for name, span in spans.items():
+        weight = F.pow(_decay(span), F.col("_length") - 1 - valued_step)
+        sums = {"step": F.max(valued_step), "total": F.sum(weight * F.col(column)), "weight": F.sum(weight)}
+        fields |= {f"{name}_{part}": aggregate for part, aggregate in sums.items()}
+    return _summarize(blocks, fields)
 
 
-def _carried_state(series: Series, column: str, spans: Mapping[str, float]) -> DataFrame:
-    """Per block and span, what earlier blocks hand over: weighted total, weight and latest mean."""
-    decays = [_decay(span) for span in spans.values()]
-    value, keys = F.col(column), list(series.plan.keys)
-    valued_step = F.when(value.isNotNull(), F.col(_STEP))
-    aged = series.with_columns({"_age": F.max(valued_step).over(series.block) - valued_step})
+def _summarize(blocks: Series, fields: Mapping[str, Column]) -> DataFrame:
+    summary = record(length=F.count("*"), **fields)
+    return blocks.rows.groupBy(*blocks.plan.keys, BLOCK, _START).agg(summary.alias(_CARRY))
 
-    def weighted_sums(term: Column) -> Column:
-        return F.array(*[F.sum(term * F.pow(decay, "_age")) for decay in decays])
 
-    summaries = aged.summarize_blocks(
-        {
-            "length": F.count("*"),
-            "through_last_value": F.coalesce(F.max(valued_step) + 1, F.lit(0)),
-            "totals": weighted_sums(value),
-            "weights": weighted_sums(F.lit(1.0)),
-        }
-    )
+def _handed_over(summaries: DataFrame, spans: Spans) -> DataFrame:
+    """Per block: its ``length`` and the ``states`` that it starts from."""
+    keys = summaries.drop(BLOCK, _START, _CARRY).columns
+    decays = {name: _decay(span) for name, span in spans.items()}
 
     def hand_over(blocks: pd.DataFrame) -> pd.DataFrame:
         blocks = blocks.sort_values(BLOCK)
-        handed = [[] for _ in range(len(blocks))]
-        for index, decay in enumerate(decays):
-            total, weight, mean = 0.0, 0.0, None
-            for states, block in zip(handed, blocks.itertuples()):
-                states.append([total * decay, weight * decay, mean])
-                if block.through_last_value:
-                    total = total * decay**block.through_last_value + block.totals[index]
-                    weight = weight * decay**block.through_last_value + block.weights[index]
+        start, handed = blocks[_START].iloc[0], [{"length": own["length"], "states": []} for own in blocks[_CARRY]]
+        for index, (name, decay) in enumerate(decays.items()):
+            total, weight, mean = (0.0, 0.0, None) if start is None else start[index]
+            for facts, own in zip(handed, blocks[_CARRY]):
+                facts["states"].append([total, weight, None if pd.isna(mean) else mean])
+                step = 0
+                if pd.notna(own[f"{name}_step"]):
+                    step = own[f"{name}_step"]
+                    total = total * decay**step + own[f"{name}_total"]
+                    weight = weight * decay**step + own[f"{name}_weight"]
                     mean = total / weight
-                fade = decay ** (block.length - block.through_last_value)
+                fade = decay ** (own["length"] - step)
                 total, weight = total * fade, weight * fade
         return blocks[[*keys, BLOCK]].assign(**{_CARRY: handed})
 
-    schema = summaries.select(*keys, BLOCK, F.lit(None).cast("array<array<double>>").alias(_CARRY)).schema
-    return summaries.groupBy(*keys).applyInPandas(hand_over, schema)
+    facts = F.lit(None).cast(f"struct<length: bigint, states: {STATE_TYPE}>").alias(_CARRY)
+    schema = summaries.select(*keys, BLOCK, facts).schema
+    return stage(summaries.groupBy(*keys).applyInPandas(hand_over, schema), "handed-over")

@@ -24,6 +24,13 @@ def test_cut_series_still_take_one_shuffle_and_one_sort(spark, awkward_dir, tiny
     assert plan.count("Exchange") == plan.count("Sort ") == 1
 
 
+@pytest.mark.parametrize("query", [indicators.macd_lines, features.momentum_features])
+def test_exponential_means_of_cut_series_take_one_scan_and_one_shuffle(spark, awkward_dir, tiny_blocks, capsys, query):
+    plan = physical_plan(query(spark, awkward_dir), capsys)
+    assert len(re.findall(r"FileScan parquet \[bar_id", plan)) == plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("BroadcastExchange") == 2 and "Pandas" not in plan
+
+
 @pytest.mark.parametrize("query", [trees.recent_predictions, trees.direction_forecast])
 def test_latest_rows_are_picked_before_the_shuffle(spark, awkward_dir, tiny_blocks, capsys, query):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(query(spark, awkward_dir), capsys))

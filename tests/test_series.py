@@ -101,6 +101,12 @@ def test_macd_survives_a_gap_longer_than_any_weight_lasts(spark, block_rows):
     np.testing.assert_allclose(result.macd_signal, line.ewm(span=9).mean(), atol=1e-9)
 
 
+def test_a_value_counts_however_many_chunks_later(spark):
+    spike = spark.range(4_000).withColumn("close", F.when(F.col("id") == 5, 1e150).otherwise(1.0))
+    result = frame(with_ema(Series.of(spike, (), ["id"]), "close", {"mean": 26}).to_frame(), "id")
+    np.testing.assert_allclose(result["mean"], result.close.ewm(span=26).mean(), rtol=1e-10)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["1000", "3"])
 def test_group_facts_by_broadcast_and_by_sliced_join(spark, skewed, tiny_blocks, broadcast_limit):
     with settings(spark, {BROADCAST_GROUPS_SETTING: broadcast_limit}):

@@ -15,18 +15,17 @@ BROADCAST_GROUPS_SETTING = "spark.barflow.maxBroadcastGroups"
 DEFAULT_BROADCAST_GROUPS = 200_000
 
 
-def join_per_group(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join with a narrow table that has one row per group. Null keys match each other.
+def join_per_group(rows: DataFrame, facts: DataFrame, keys: Sequence[str], *, may_broadcast: bool = True) -> DataFrame:
+    """Inner join with a table that has one row per group. Null keys match each other.
 
     The facts are broadcast if there turn out to be few enough. Otherwise the join shuffles, with each large
-    group cut into slices that get their own copy of its facts.
+    group cut into slices that get their own copy of its facts. Wide facts need ``may_broadcast=False``.
     """
     spark = rows.sparkSession
     group = F.struct(*keys).alias("_group")
     rows, facts = rows.select("*", group), facts.select("*", group).drop(*keys)
     limit = int(spark.conf.get(BROADCAST_GROUPS_SETTING, str(DEFAULT_BROADCAST_GROUPS)))
-    first_facts = facts.limit(limit + 1).toArrow()
-    if first_facts.num_rows <= limit:
+    if may_broadcast and (first_facts := facts.limit(limit + 1).toArrow()).num_rows <= limit:
         return rows.join(F.broadcast(spark.createDataFrame(first_facts, facts.schema)), "_group").drop("_group")
 
     sizes = stage(rows.groupBy("_group").count(), "group-sizes")

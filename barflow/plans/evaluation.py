@@ -96,7 +96,7 @@ def ranking_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ranking_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area and average precision within a small known error, without sorting the scores of large models."""
+    """ROC area and average precision within a small known error, without sorting all distinct scores."""
     return curves.approximate_ranking_areas(_scores(spark, data_dir), BY_MODEL)
 
 
@@ -125,6 +125,11 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.residual_histogram(_scores(spark, data_dir), by=BY_MODEL)
 
 
+def residuals_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residuals against the predicted probability in thirty bins: the table behind their scatter plot."""
+    return curves.residuals_by_score(_scores(spark, data_dir), by=BY_MODEL)
+
+
 def residual_normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every residual against its normal quantile, with the fitted line."""
     return curves.normal_qq(curves.with_residual(_scores(spark, data_dir)), "residual", ["row_id"], BY_MODEL)

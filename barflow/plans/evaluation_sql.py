@@ -183,3 +183,17 @@ RESIDUAL_SEQUENCE = query(
 )
 
 RESIDUAL_HISTOGRAM = query(_SCORES, histogram("scores", "model", "residual", 30, "row_count"))
+
+RESIDUALS_BY_SCORE = query(
+    _SCORES,
+    """spans AS (
+    SELECT model, min(score) - (min(score) = max(score))::INT * 0.5 AS lo,
+        max(score) + (min(score) = max(score))::INT * 0.5 AS hi
+    FROM scores GROUP BY model)""",
+    """binned AS (
+    SELECT *, least(floor((score - lo) / (hi - lo) * 30), 29)::INT AS bin FROM scores JOIN spans USING (model))""",
+    """SELECT model, bin, label, lo + bin * (hi - lo) / 30 AS bin_low, lo + (bin + 1) * (hi - lo) / 30 AS bin_high,
+        count(*) AS row_count, avg(residual) AS mean_residual, min(residual) AS min_residual,
+        max(residual) AS max_residual
+    FROM binned GROUP BY model, bin, label, lo, hi""",
+)

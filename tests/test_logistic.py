@@ -90,6 +90,17 @@ def test_logistic_job(spark, awkward_dir, tmp_path):
     beta = optimum(design(train, train), train.label.to_numpy())
     np.testing.assert_allclose(scores.score, 1 / (1 + np.exp(-design(rows, train) @ beta)), atol=1e-5)
     assert all(not table.isEmpty() for table in tables.values())
+    assert frame(tables["learning_curve"]).train_size.max() == len(train) * 4 // 5
+
+    tested = scores[scores.split == "test"]
+    up, other = (tested.score[tested.label == label].to_numpy() for label in (1, 0))
+    area = (np.sign(up[:, None] - other).mean() + 1) / 2
+    points, calibration = frame(tables["roc_points"], "point_no"), frame(tables["calibration"])
+    assert frame(tables["ranking_areas"]).roc_auc[0] == pytest.approx(area) == np.trapezoid(points.tpr, points.fpr)
+    assert frame(tables["precision_recall_points"], "point_no").precision.iloc[-1] == tested.label.mean()
+    assert calibration.positive_rate @ calibration.row_count == pytest.approx(len(up))
+    assert frame(tables["metrics"]).accuracy[0] == (tested.predicted == tested.label).mean()
+    assert frame(tables["residual_histogram"]).row_count.sum() == tables["residual_quantiles"].count() == len(tested)
 
     stored = load_network(tables["model"], MODEL_NAME, inputs=FEATURES)
     np.testing.assert_allclose(frame(stored.with_score(features), "symbol", "ts").score, scores.score, atol=1e-12)

@@ -7,12 +7,13 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from barflow.functions.classes import DIRECTIONS
 from barflow.operators import curves, metrics, profiling
 from barflow.operators.frames import local_table
 from barflow.operators.score_logs import usable_binary_scores
 from barflow.plans import evaluation
 from barflow.sources.tables import read_table
-from tests.support import frame, values
+from tests.support import closes, frame, values
 
 
 @pytest.fixture(scope="module")
@@ -54,9 +55,9 @@ def test_approximate_quantiles_keep_their_rank_error(spark, awkward_dir, residua
         assert (np.searchsorted(exact, rows.residual, "right") >= (rows.pct / 100 - 0.001) * n - 1).all()
 
 
-@pytest.mark.parametrize("sketched_groups", [2, 512])
-def test_approximate_areas_keep_their_error_bounds(spark, tiny_blocks, monkeypatch, sketched_groups):
-    monkeypatch.setattr(curves, "MAX_SKETCHED_GROUPS", sketched_groups)
+@pytest.mark.parametrize("broadcast_quantiles", [0, 2_000_000])
+def test_approximate_areas_keep_their_error_bounds(spark, tiny_blocks, monkeypatch, broadcast_quantiles):
+    monkeypatch.setattr(curves, "MAX_BROADCAST_QUANTILES", broadcast_quantiles)
     rng, size = np.random.default_rng(0), 40_000
     rank = rng.random(size)
     likely = rng.random(size) < rank
@@ -78,6 +79,34 @@ def test_approximate_areas_keep_their_error_bounds(spark, tiny_blocks, monkeypat
     np.testing.assert_allclose(estimate.average_precision, exact.average_precision, atol=0.004)
 
 
+def test_direction_reports_by_hand(spark):
+    calls = [(0, 0, 0.9), (0, 0, 0.6), (0, 1, 0.7), (1, 1, 0.4), (2, 1, 0.5)]
+    scored = local_table(spark, calls, "label int, predicted int, confidence double")
+    report = {row.entry: row[1:] for row in metrics.class_report(scored, DIRECTIONS).collect()}
+    assert report == {
+        "Down": pytest.approx((1, 2 / 3, 0.8, 3, 0.6)),
+        "Sideways": pytest.approx((1 / 3, 1, 0.5, 1, 0.6)),
+        "Up": pytest.approx((0, 0, 0, 1, 0.6)),
+        "macro_avg": pytest.approx((4 / 9, 5 / 9, 1.3 / 3, 5, 0.6)),
+        "weighted_avg": pytest.approx((2 / 3, 0.6, 0.58, 5, 0.6)),
+    }
+    assert sorted(metrics.signal_accuracy(scored, DIRECTIONS).collect()) == [
+        ("Down", 2, 0.4, 1), ("Sideways", 3, 0.6, 1 / 3), ("Up", 0, 0, None),
+    ]
+    assert sorted(metrics.confidence_report(scored, [0.5, 0.6, 0.7, 0.9]).collect()) == [
+        (50, 3, 0.6, 2 / 3), (60, 2, 0.4, 0.5), (70, 1, 0.2, 1),
+    ]
+    assert values(metrics.class_hit_rates(scored, DIRECTIONS), "hit_pct", "class_name") == [200 / 3, 100, 0]
+
+
+def test_profiles_by_hand(spark):
+    bars = closes(spark, [1, 2, 6, None])
+    assert profiling.missing_report(bars, ["close"]).collect() == [("close", 4, 1, 25)]
+    assert profiling.column_stats(bars, ["close"]).first()[1:] == pytest.approx((3, 3, 7**0.5, 1, 6))
+    assert profiling.summarize_series(bars).first()[4:] == pytest.approx((3, 2, 1.5, 0.5**0.5))
+    assert sorted(profiling.histogram(bars, "close", 2).collect()) == [(0, 1, 3.5, 2), (1, 3.5, 6, 1)]
+
+
 def test_wide_confusion_matrix(spark):
     scored = local_table(spark, [(0, 0), (0, 1), (0, 1)], "label int, predicted int")
     assert sorted(metrics.confusion_matrix(scored, ["no", "yes"]).collect()) == [("no", 1, 2), ("yes", 0, 0)]

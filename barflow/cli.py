@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import re
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ from barflow.jobs import (
     flower_species,
     loading,
     logistic_direction,
+    model_comparison,
     neural,
     nightly,
     standardization,
@@ -29,11 +31,12 @@ from barflow.sources.tables import read_table
 from barflow.streaming import bars, monitoring, quotes
 from barflow.streaming.feeds import read_feed
 
-# Each job with the tables that it reads, in the order of its arguments.
+# Each job with the tables that it reads, in the order of its arguments. Without any it reads the folder itself.
 JOBS = {
     "clean-quotes": (loading.clean_quote_feed, ["raw_quotes"]),
     "export-bars": (loading.export_current_bars, ["price_bars"]),
     "load-quote-files": (loading.load_quote_files, ["quote_files"]),
+    "load-downloads": (loading.load_download_folder, []),
     "profile-export": (loading.profile_export, ["subscribers"]),
     "merge-quotes": (nightly.merge_quotes, ["price_bars", "raw_quotes"]),
     "nightly": (nightly.run_nightly, ["price_bars", "raw_quotes", "saved_tree"]),
@@ -49,6 +52,8 @@ JOBS = {
     "close-regression": (neural.run_close_regression, ["raw_quotes"]),
     "deep-train": (neural.run_deep_direction, ["raw_quotes"]),
     "deep-score": (neural.run_deep_scoring, ["raw_quotes"]),
+    "deep-rehearsal": (neural.run_deep_rehearsal, ["raw_quotes"]),
+    "compare-models": (model_comparison.run_model_comparison, ["price_bars"]),
     "flower-perceptron": (flower_species.run_flower_perceptron, ["flowers"]),
 }
 
@@ -76,9 +81,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, (job, tables) in JOBS.items():
         command = commands.add_parser(name, help=_describe(job).splitlines()[0], description=_describe(job))
-        command.add_argument("--data", required=True, help=f"folder with {', '.join(f'{t}.parquet' for t in tables)}")
+        contents = ", ".join(f"{table}.parquet" for table in tables) or "CSV files"
+        command.add_argument("--data", required=True, help=f"folder with {contents}")
         command.add_argument("--out", required=True, help="folder for the results")
-        for option in _options(job):
+        grouped = [option for group in _groups(job).values() for option in _fields(group)]
+        for option in (*_options(job), *grouped):
             required = option.default is option.empty
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -109,7 +116,10 @@ def build_parser() -> argparse.ArgumentParser:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, tables = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    written = job(*[read_table(spark, arguments.data, table) for table in tables], arguments.out, **options)
+    for name, group in _groups(job).items():
+        options[name] = dataclasses.replace(group, **{f.name: getattr(arguments, f.name) for f in _fields(group)})
+    inputs = [read_table(spark, arguments.data, table) for table in tables] or [spark, arguments.data]
+    written = job(*inputs, arguments.out, **options)
     print(f"Wrote to {arguments.out}: {', '.join(written)}")
 
 
@@ -138,6 +148,18 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return [p for p in parameters if p.kind is p.KEYWORD_ONLY and p.annotation in _OPTION_TYPES]
 
 
+def _groups(job: Callable) -> dict[str, object]:
+    """The defaults of those arguments that bundle several settings."""
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if dataclasses.is_dataclass(p.default)}
+
+
+def _fields(group: object) -> list[inspect.Parameter]:
+    """The plain settings in such a bundle become options too."""
+    parameters = inspect.signature(type(group)).parameters.values()
+    return [p.replace(default=getattr(group, p.name)) for p in parameters if p.annotation in _OPTION_TYPES]
+
+
 def _describe(job: Callable) -> str:
     """A job's docstring without its markup."""
     return re.sub(r":\w+:|`", "", inspect.getdoc(job))

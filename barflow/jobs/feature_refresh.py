@@ -1,76 +1,110 @@
-"""A stored feature table that follows the bar feed without being rebuilt."""
+"""Stored feature tables that follow their bars without being rebuilt."""
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.jobs.outputs import Tables, run_together
-from barflow.operators.cleaning import bar_versions
+from barflow.operators.cells import CELL, in_cells_of
 from barflow.operators.features import INTRADAY, FeatureSet, feature_table
 from barflow.operators.incremental import revised_indicators
-from barflow.sources.bar_history import BarHistory
+from barflow.sources.bar_history import BarHistory, StoredBars
 from barflow.sources.keyed_table import KeyedTable
-from barflow.sources.tables import BAR_KEY, conform
-from barflow.workspace import stage
+from barflow.sources.tables import BAR_KEY, conform, schema_of
+from barflow.workspace import save_parquet, scratch_folder, scratch_scope, stage
 
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 # A value has changed if it differs from the stored one by more than this.
 CHANGE_TOLERANCE = 1e-9
 
 
-class FeatureStore:
-    """The bars received so far and their training table, both below ``folder``."""
+class StoredFeatures:
+    """The :func:`~barflow.operators.features.feature_table` of stored ``bars``, in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, feature_set: FeatureSet = INTRADAY) -> None:
-        self.spark = spark
-        self.feature_set = feature_set
-        self.history = BarHistory(spark, f"{folder}/bars")
-        self.table = KeyedTable(spark, f"{folder}/features", feature_set.schema, BAR_KEY)
+    Each commit notes the last batch of bars that it reflects, so whatever a stopped run left undone is done by
+    the next one.
+    """
 
-    def rebuild(self, price_bars: DataFrame) -> None:
-        """Start over from these bars."""
-        versions = bar_versions(price_bars)
-        steps = {
-            "bars": lambda: self.history.reset(price_bars),
-            "features": lambda: self.table.replace(feature_table(versions, self.feature_set, version="bar_id")),
-        }
-        run_together(self.spark, steps)
+    def __init__(
+        self, bars: StoredBars, folder: str, feature_set: FeatureSet, *, labelled: bool = True, keep: Sequence[str] = ()
+    ) -> None:
+        self.bars, self.feature_set, self.labelled, self.keep = bars, feature_set, labelled, tuple(keep)
+        schema = ", ".join([feature_set.schema, *[schema_of("price_bars", [name]) for name in keep], f"{CELL} int"])
+        self.table = KeyedTable(bars.table.spark, folder, schema, BAR_KEY, cluster_by=(CELL, *BAR_KEY))
 
-    def apply(self, price_bars: DataFrame) -> DataFrame:
-        """Take in new, late and corrected bars, and return the feature rows that changed, with ``change``.
+    def read(self) -> DataFrame:
+        return self.table.read().drop(CELL)
 
-        Changes are found by comparing with the stored table, so applying the same bars again, also after a
-        stop between the two commits, completes the update and changes nothing more.
-        """
-        history, arrivals = self.history.receive(price_bars)
-        revised = revised_indicators(history, arrivals, self.feature_set.indicators, "bar_id")
-        changes = stage(self._compare(stage(self._as_feature_rows(revised), "revised-features")), "feature-changes")
-        self.table.upsert(changes, delete_where=F.col("change") == DELETED)
-        return changes
+    def rebuild(self) -> None:
+        batch, options = self.bars.table.last_batch(), {"labelled": self.labelled, "keep": [*self.keep, CELL]}
+        versions, _ = self.bars.table.split_after(batch)
+
+        def write() -> None:
+            self.table.replace(feature_table(versions, self.feature_set, version=self.bars.version, **options), batch)
+
+        run_together(self.table.spark, {"features": write, "days": self.bars.trading_days})
+
+    def catch_up(self) -> DataFrame:
+        """Apply all batches of bars that are not yet reflected, and return the rows that changed, with ``change``."""
+        spark = self.table.spark
+        folder = scratch_folder(spark, "feature-changes")
+        history, arrivals = self.bars.table.split_after(self.table.last_batch())
+        with scratch_scope(spark):
+            days, names = self.bars.trading_days(), self.feature_set.indicators
+            revised = self._as_feature_rows(revised_indicators(history, arrivals, days, names, self.bars.version))
+            changes = save_parquet(self._compare(stage(revised, "revised-features")), folder)
+        self.table.upsert(changes, delete_where=F.col("change") == DELETED, batch_id=self.bars.table.last_batch())
+        return changes.drop(CELL)
 
     def _as_feature_rows(self, revised: DataFrame) -> DataFrame:
-        values = F.struct(*self.feature_set.features, F.col(self.feature_set.label).alias("label"))
-        return revised.select(*BAR_KEY, F.when(self.feature_set.is_complete(), values).alias("new"))
+        values = F.struct(*self.feature_set.features, F.col(self.feature_set.label).alias("label"), *self.keep)
+        new = F.when(self.feature_set.is_complete(labelled=self.labelled), values)
+        return revised.select(*BAR_KEY, CELL, new.alias("new"))
 
     def _compare(self, revised: DataFrame) -> DataFrame:
-        names, keys = (*self.feature_set.features, "label"), list(BAR_KEY)
-        stored = self.table.read(lambda rows: rows.join(revised, keys, "left_semi"))
+        names, keys = (*self.feature_set.features, "label", *self.keep), list(BAR_KEY)
+        stored = self.table.read(lambda rows: rows.where(in_cells_of(revised)).join(revised, keys, "left_semi"))
         old, new = F.col("old"), F.col("new")
-        differs = reduce(operator.or_, (F.abs(new[name] - old[name]) > CHANGE_TOLERANCE for name in names))
+
+        def differs(name: str) -> Column:
+            return F.coalesce(F.abs(new[name] - old[name]) > CHANGE_TOLERANCE, ~new[name].eqNullSafe(old[name]))
+
         change = (
             F.when(old.isNull() & new.isNotNull(), INSERTED)
             .when(old.isNotNull() & new.isNull(), DELETED)
-            .when(differs, UPDATED)
+            .when(reduce(operator.or_, map(differs, names)), UPDATED)
         )
         paired = revised.join(stored.select(*keys, F.struct(*names).alias("old")), keys, "left")
-        return paired.select(*keys, change.alias("change"), "new.*").dropna(subset="change")
+        return paired.select(*keys, change.alias("change"), "new.*", CELL).dropna(subset="change")
+
+
+class FeatureStore:
+    """The bars received so far and their training table, both below ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, feature_set: FeatureSet = INTRADAY) -> None:
+        self.history = BarHistory(spark, f"{folder}/bars")
+        self.features = StoredFeatures(self.history, f"{folder}/features", feature_set)
+
+    def rebuild(self, price_bars: DataFrame) -> None:
+        """Start over from these bars. If this stops halfway, call it again."""
+        self.history.reset(price_bars)
+        self.features.rebuild()
+
+    def apply(self, price_bars: DataFrame) -> DataFrame:
+        """Take in new, late and corrected bars, and return the feature rows that changed, with ``change``.
+
+        Applying the same bars again changes nothing more. After a stop, any next delivery completes the update.
+        """
+        self.history.receive(price_bars)
+        return self.features.catch_up()
 
 
 def refresh_features(price_bars: DataFrame, store: str) -> Tables:
     """Apply a delivery of bars to the feature store, new or existing; returns its ``features`` and the ``changes``."""
-    features = FeatureStore(price_bars.sparkSession, store)
-    return {"changes": features.apply(conform(price_bars, "price_bars")), "features": features.table.read()}
+    stored = FeatureStore(price_bars.sparkSession, store)
+    return {"changes": stored.apply(conform(price_bars, "price_bars")), "features": stored.features.read()}

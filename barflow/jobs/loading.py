@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from barflow.jobs.outputs import Tables, publish
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barflow.jobs.outputs import Reports, Tables, publish
 from barflow.operators.cleaning import current_bars, current_quotes, undated_quotes
 from barflow.operators.profiling import profile_text_table
 from barflow.sources import quote_files
 from barflow.sources.csv_files import export_bars, read_csv, read_exported_bars, write_csv
 from barflow.sources.tables import conform
-from barflow.workspace import save_parquet, stage
+from barflow.workspace import releases_scratch, save_parquet, stage
 
 
 def clean_quote_feed(raw_quotes: DataFrame, out: str) -> Tables:
@@ -20,16 +23,36 @@ def clean_quote_feed(raw_quotes: DataFrame, out: str) -> Tables:
     return publish(raw_quotes.sparkSession, reports, out)
 
 
+@releases_scratch
 def load_quote_files(files: DataFrame, out: str) -> Tables:
     """Turn downloaded quote files into ``bars``, keeping ``rejected_files`` and ``rejected_lines`` with reasons."""
-    checked = quote_files.check_headers(conform(files, "quote_files"))
+    reports = _file_reports(conform(files, "quote_files"))
+    return publish(files.sparkSession, {**reports, "bars": lambda: reports["bars"]().drop("file_id")}, out)
+
+
+@releases_scratch
+def load_download_folder(spark: SparkSession, folder: str, out: str) -> Tables:
+    """Load a folder of CSV downloads, each by its own header, into ``bars``; bad files and lines are set aside.
+
+    Where files overlap, the one modified last wins, and of those the one with the highest number in its name.
+    """
+    precedence = ("modified_at", "file_id", "path")
+    reports = _file_reports(quote_files.read_downloads(spark, folder).withColumn("file_id", F.struct(*precedence)))
+
+    def with_file(report: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: report().withColumns({name: F.col("file_id")[name] for name in precedence})
+
+    return publish(spark, {name: with_file(report) for name, report in reports.items()}, out)
+
+
+def _file_reports(files: DataFrame) -> Reports:
+    checked = quote_files.check_headers(files)
     lines = stage(quote_files.parse_lines(checked), "quote-lines")
-    reports = {
+    return {
         "bars": lambda: quote_files.accepted_bars(lines),
         "rejected_files": lambda: quote_files.rejected_files(checked),
         "rejected_lines": lambda: quote_files.rejected_lines(lines),
     }
-    return publish(files.sparkSession, reports, out)
 
 
 def export_current_bars(price_bars: DataFrame, out: str) -> Tables:

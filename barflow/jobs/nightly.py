@@ -1,7 +1,7 @@
 """The bar store, and the nightly run that updates it and publishes each symbol's signal.
 
 Every stage ends in one atomic commit and gives the same table when repeated, so a run that stopped anywhere
-is recovered by starting it again.
+is recovered by starting it again. After the first night, only the bars that change and their neighbours move.
 """
 
 from __future__ import annotations
@@ -9,20 +9,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.jobs.feature_refresh import StoredFeatures
 from barflow.jobs.outputs import Tables, run_together
 from barflow.models.signals import latest_calls
-from barflow.operators.cleaning import current_bars, current_quotes, overlay_quotes, undated_quotes
-from barflow.operators.features import BASIC, feature_table
+from barflow.operators.cells import in_cells_of, with_cell
+from barflow.operators.cleaning import bar_versions, quote_versions, undated_quotes
+from barflow.operators.features import BASIC
+from barflow.operators.frames import aliased, concat
+from barflow.operators.series import latest_versions
+from barflow.sources.bar_history import StoredBars
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.saved_models import load_tree
-from barflow.sources.tables import BAR_KEY, BAR_VALUES, conform, schema_of
-from barflow.workspace import stage
-
-
-def bar_store(spark: SparkSession, store: str) -> KeyedTable:
-    """The merged history of both vendors; ``origin`` says which of them supplied a bar."""
-    schema = schema_of("price_bars", [*BAR_KEY, *BAR_VALUES]) + ", origin string"
-    return KeyedTable(spark, f"{store}/bars", schema, BAR_KEY)
+from barflow.sources.tables import BAR_KEY, BAR_VALUES, QUOTE_VALUES, conform, schema_of
+from barflow.workspace import releases_scratch, stage
+
+
+class BarStore(StoredBars):
+    """The merged history of both vendors. A value that any quote has supplied outranks the bar feed's.
+
+    Each bar remembers its ``bar_id`` and which of its values are ``quoted``, so the result does not depend on
+    the night on which a bar or its correction is delivered.
+    """
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        schema = schema_of("price_bars", [*BAR_KEY, *BAR_VALUES, "bar_id"]) + ", quoted array<boolean>, revision int"
+        super().__init__(spark, f"{store}/bars", schema, "revision")
+
+    def read(self) -> DataFrame:
+        """The bars with their ``origin``: ``bars``, ``quotes`` or ``both``."""
+        origin = F.when(F.col("quoted").isNull(), "bars").when(F.col("bar_id").isNull(), "quotes").otherwise("both")
+        return self.table.read().select(*BAR_KEY, *BAR_VALUES, origin.alias("origin"))
+
+    def merge(self, price_bars: DataFrame, raw_quotes: DataFrame) -> None:
+        """Take in feed bars, of which any may be stored already, and quotes. Only changed bars are written."""
+        bars = bar_versions(price_bars)
+        if not self.table.exists():
+            unquoted = {"quoted": F.lit(None).cast("array<boolean>"), "revision": F.lit(0)}
+            self.table.replace(with_cell(latest_versions(bars, BAR_KEY, "bar_id")).withColumns(unquoted), batch_id=0)
+            bars = bars.limit(0)
+        delivered = concat(bars, quote_versions(raw_quotes)).groupBy(*BAR_KEY).agg(
+            F.struct(*[F.max_by(name, "bar_id").alias(name) for name in (*BAR_VALUES, "bar_id")]).alias("bar"),
+            F.struct(*[F.max_by(name, "quote_id").alias(name) for name in (*QUOTE_VALUES, "quote_id")]).alias("quote"),
+        )
+        revision = self.table.last_batch() + 1
+        changed = self._changed_by(stage(with_cell(delivered), "delivery"))
+        self.table.upsert(changed.withColumn("revision", F.lit(revision)), batch_id=revision)
+
+    def _changed_by(self, delivered: DataFrame) -> DataFrame:
+        keys, old, bar, quote = list(BAR_KEY), F.col("old"), F.col("bar"), F.col("quote")
+        stored = self.table.read(lambda rows: rows.where(in_cells_of(delivered)).join(delivered, keys, "left_semi"))
+        previous = stored.select(*keys, F.struct(*BAR_VALUES, "bar_id", "quoted").alias("old"))
+        bar_id = F.greatest(old["bar_id"], bar["bar_id"])
+        values = {name: F.when(old["bar_id"] == bar_id, old[name]).otherwise(bar[name]) for name in BAR_VALUES}
+        overrides = [
+            F.coalesce(quote[name], F.when(old["quoted"][place], old[name])) for place, name in enumerate(QUOTE_VALUES)
+        ]
+        values |= {name: F.coalesce(override, values[name]) for name, override in zip(QUOTE_VALUES, overrides)}
+        is_quoted = quote["quote_id"].isNotNull() | old["quoted"].isNotNull()
+        quoted = F.when(is_quoted, F.array(*[override.isNotNull() for override in overrides]))
+        new = F.struct(*aliased(values | {"bar_id": bar_id, "quoted": quoted}))
+        paired = delivered.join(previous, keys, "left").withColumn("new", new)
+        return with_cell(paired.where(~old.eqNullSafe(F.col("new"))).select(*keys, "new.*"))
 
 
 def undated_quote_store(spark: SparkSession, store: str) -> KeyedTable:
@@ -30,33 +77,34 @@ def undated_quote_store(spark: SparkSession, store: str) -> KeyedTable:
     return KeyedTable(spark, f"{store}/undated_quotes", schema_of("raw_quotes"), ["quote_id"])
 
 
+@releases_scratch
 def merge_quotes(price_bars: DataFrame, raw_quotes: DataFrame, store: str) -> Tables:
-    """Upsert cleaned quotes into the bar store, which is first filled from ``price_bars`` if it is new."""
-    spark, raw_quotes = price_bars.sparkSession, conform(raw_quotes, "raw_quotes")
-    bars, undated = bar_store(spark, store), undated_quote_store(spark, store)
-
-    def update_bars() -> None:
-        if not bars.exists():
-            bars.replace(current_bars(conform(price_bars, "price_bars")).withColumn("origin", F.lit("bars")))
-        bars.upsert(overlay_quotes(bars.read(), current_quotes(raw_quotes)))
-
-    run_together(spark, {"bars": update_bars, "undated": lambda: undated.upsert(undated_quotes(raw_quotes))})
+    """Upsert the bar feed and then cleaned quotes into the bar store. The feed may be whole or only its new part."""
+    spark = price_bars.sparkSession
+    price_bars, raw_quotes = conform(price_bars, "price_bars"), conform(raw_quotes, "raw_quotes")
+    bars, undated = BarStore(spark, store), undated_quote_store(spark, store)
+    steps = {
+        "bars": lambda: bars.merge(price_bars, raw_quotes),
+        "undated": lambda: undated.upsert(undated_quotes(raw_quotes)),
+    }
+    run_together(spark, steps)
     return {"bars": bars.read(), "undated_quotes": undated.read()}
 
 
+@releases_scratch
 def run_nightly(price_bars: DataFrame, raw_quotes: DataFrame, saved_tree: DataFrame, store: str) -> Tables:
-    """Merge new quotes, rebuild ``features`` and publish ``signals``: the stored tree's latest call per symbol."""
-    tree = load_tree(saved_tree, BASIC.features)
+    """Merge new bars and quotes, update ``features`` and publish ``signals``: the tree's latest call per symbol."""
+    spark, tree = price_bars.sparkSession, load_tree(saved_tree, BASIC.features)
     merged = merge_quotes(price_bars, raw_quotes, store)
-    bars = stage(merged["bars"], "merged-bars")
-    features = _republish(feature_table(bars, BASIC, labelled=False, keep=["close"]), f"{store}/features", BAR_KEY)
-    extents = bars.groupBy("symbol").agg(F.count("*").alias("bar_count"), F.max("ts").alias("last_ts"))
-    calls = latest_calls(tree, features).select("symbol", "as_of_ts", "close", "predicted_direction", "confidence")
-    signals = _republish(extents.join(calls, "symbol", "left"), f"{store}/signals", ("symbol",))
-    return {**merged, "features": features, "signals": signals}
-
-
-def _republish(rows: DataFrame, folder: str, keys: tuple[str, ...]) -> DataFrame:
-    table = KeyedTable(rows.sparkSession, folder, rows.schema.toNullable().toDDL(), keys)
-    table.replace(rows)
-    return table.read()
+    features = StoredFeatures(BarStore(spark, store), f"{store}/features", BASIC, labelled=False, keep=["close"])
+    if features.table.exists():
+        features.catch_up()
+    else:
+        features.rebuild()
+    extents = merged["bars"].groupBy("symbol").agg(F.count("*").alias("bar_count"), F.max("ts").alias("last_ts"))
+    calls = latest_calls(tree, features.read())
+    calls = calls.select("symbol", "as_of_ts", "close", "predicted_direction", "confidence")
+    rows = extents.join(calls, "symbol", "left")
+    signals = KeyedTable(spark, f"{store}/signals", rows.schema.toNullable().toDDL(), ["symbol"])
+    signals.replace(rows)
+    return {**merged, "features": features.read(), "signals": signals.read()}

@@ -105,16 +105,3 @@ def parse_failures(raw_quotes: DataFrame) -> DataFrame:
     failures = raw_quotes.select("quote_id", "symbol", fields).where("failed")
     reason = F.when(is_blank("raw_text"), "missing").otherwise("malformed")
     return failures.select("quote_id", "field", "symbol", "raw_text", reason.alias("reason")).distinct()
-
-
-def overlay_quotes(stored: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The rows to upsert so that each quote's non-null values replace those of the stored bar.
-
-    ``origin`` says which sources have supplied a bar: ``bars``, ``quotes`` or ``both``. Applying the same
-    quotes a second time yields the same rows.
-    """
-    previous = stored.select(*BAR_KEY, F.struct(*BAR_VALUES, "origin").alias("stored"))
-    old = F.col("stored")
-    values = {name: F.coalesce(name, old[name]) if name in QUOTE_VALUES else old[name] for name in BAR_VALUES}
-    origin = F.when(old["origin"] != "quotes", "both").otherwise("quotes")
-    return quotes.join(previous, list(BAR_KEY), "left").select(*BAR_KEY, *aliased(values), origin.alias("origin"))

@@ -1,8 +1,7 @@
-"""Work out what newly arrived bars change, without recomputing the history that they join.
+"""Work out what newly arrived bars change, without reading or recomputing the rest of their history.
 
-``history`` can hold a few versions of a bar, and ``arrivals`` holds one. Nearly all arrivals are recent, so the
-history is scanned with a filter on time and on the few symbols that reach further back, which lets Parquet skip
-the rest.
+``history`` and ``arrivals`` can hold several versions of a bar, and both have the ``cell`` column of
+:mod:`barflow.operators.cells`. Only the cells that are needed are read, however late a bar is.
 """
 
 from __future__ import annotations
@@ -12,44 +11,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.functions.dates import utc_date, utc_midnight
-from barflow.operators.blocks import BlockPlan
-from barflow.operators.exponential import MACD_COLUMNS, MACD_MEMORY
-from barflow.operators.frames import concat
+from barflow.functions.dates import utc_date
+from barflow.operators.cells import CELL, cell_of, in_cells_of, month_number
+from barflow.operators.exponential import MACD_COLUMNS, with_macd
+from barflow.operators.frames import concat, count_through
 from barflow.operators.groups import join_per_group
 from barflow.operators.indicators import CATALOGUE, Indicator, add_indicators, reach, with_indicators
-from barflow.operators.series import KEYS, ORDER, Series, latest_versions
+from barflow.operators.series import KEYS, Series, latest_versions
 from barflow.sources.tables import BAR_KEY
 from barflow.workspace import stage
 
-# The most symbols that a scan filter lists by name. With more, the filter widens instead.
-MAX_NAMED_SYMBOLS = 100
-# The most rows per group for which Spark applies a rank limit before shuffling.
-TAIL_BARS = 1_000
+# A series' exponential state is kept after every this many bars.
+CHECKPOINT_BARS = 128
+
+
+def trading_days(bars: DataFrame) -> DataFrame:
+    """Per symbol and cell, ``days``: a bit for each day of the month that has a bar."""
+    bit = F.call_function("shiftleft", F.lit(1), _day_of_month())
+    return bars.groupBy("symbol", CELL).agg(F.bit_or(bit).alias("days"))
 
 
 def bars_on_touched_days(history: DataFrame, arrivals: DataFrame, version: str) -> DataFrame:
     """The current bars of every symbol and UTC date that has an arrival."""
-    day = utc_date("ts").alias("_day")
-    recent = history.where(_since(arrivals)).select("*", day)
-    same_days = recent.join(arrivals.select("symbol", day).distinct(), ["symbol", "_day"], "left_semi").drop("_day")
-    return latest_versions(concat(same_days, arrivals), BAR_KEY, version)
+    touched = arrivals.select("symbol", CELL, _day_of_month().alias("_day")).distinct()
+    return latest_versions(concat(_on_days(history, touched), arrivals), BAR_KEY, version)
 
 
-def unseen_bars(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The keys of the arrivals that are new bars, not repeats or corrections."""
-    return arrivals.select(*BAR_KEY).join(history.where(_since(arrivals)), list(BAR_KEY), "left_anti")
+def history_around(history: DataFrame, arrivals: DataFrame, days: DataFrame, bars: int) -> DataFrame:
+    """The history within ``bars`` trading days on either side of each arrival, which is at least as many bars.
+
+    ``days`` is the history's :func:`trading_days`, so the neighbours are found across gaps of any length.
+    """
+    touched = trading_days(arrivals).withColumn("touched", F.col("days"))
+    known = concat(days.join(arrivals.select("symbol").distinct(), "symbol", "left_semi"), touched)
+    months = known.groupBy("symbol", CELL).agg(*[F.bit_or(name).alias(name) for name in ("days", "touched")])
+    near = _near_touched(months, [CELL], F.bit_count("days"), F.col("touched").isNotNull(), bars)
+    dates = near.withColumn("_day", count_through(0, 30)).where(F.getbit("days", "_day") == 1)
+    wanted = _near_touched(dates, [CELL, "_day"], F.lit(1), F.getbit("touched", "_day") == 1, bars)
+    return _on_days(history, stage(wanted.select("symbol", CELL, "_day"), "wanted-days"))
 
 
-def revised_indicators(history: DataFrame, arrivals: DataFrame, names: Sequence[str], version: str) -> DataFrame:
+def revised_indicators(
+    history: DataFrame, arrivals: DataFrame, days: DataFrame, names: Sequence[str], version: str
+) -> DataFrame:
     """The bars whose window indicators depend on one of ``arrivals``, with those indicators as they now are.
 
-    ``history`` may or may not include the arrivals already.
+    ``history`` and its trading ``days`` may or may not include the arrivals already.
     """
     if set(names) & set(MACD_COLUMNS):
         raise ValueError("exponential means depend on a series' whole history and cannot be revised locally")
     before, after = reach(names)
-    context = _history_around(history, arrivals, before + after).withColumn("_arrived", F.lit(False))
+    context = history_around(history, arrivals, days, before + after).withColumn("_arrived", F.lit(False))
     rows = concat(context, arrivals.withColumn("_arrived", F.lit(True)))
     affected = Indicator(lambda w: F.max("_arrived").over(w.rowsBetween(-before, after)), ("_arrived",), before, after)
     computed = with_indicators(
@@ -61,65 +73,62 @@ def revised_indicators(history: DataFrame, arrivals: DataFrame, names: Sequence[
     return computed.where("_affected").drop("_affected", "_arrived", "_version")
 
 
-def latest_indicators(
-    history: DataFrame, arrivals: DataFrame, earlier: DataFrame, names: Sequence[str], version: str
-) -> DataFrame:
-    """For each symbol with arrivals: ``ts``, ``close`` and the named indicators of its latest bar.
+def replayed_indicators(
+    history: DataFrame,
+    arrivals: DataFrame,
+    latest: DataFrame,
+    checkpoints: DataFrame,
+    names: Sequence[str],
+    version: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Continue each symbol with arrivals from its last checkpoint before them. Returns updates of two tables.
 
-    The last ``TAIL_BARS`` bars decide these to within rounding. The result notes their ``tail_start``, and the
-    ``earlier`` results say how much of the history can be skipped. A symbol whose tail lacks too many closes
-    is computed from its whole history instead.
+    ``latest`` has each symbol's last bar with its indicators, ``bar_count`` and ``first_ts``. ``checkpoints``
+    has the ``ts`` and the exponential ``state`` at every ``bar_count`` that is a multiple of ``CHECKPOINT_BARS``.
+    The results are those of the whole history.
     """
-
-    def summarize(series: Series) -> DataFrame:
-        return add_indicators(series, names).to_frame().groupBy("symbol").agg(
-            *[F.max_by(name, "ts").alias(name) for name in ("ts", "close", *names)],
-            F.min("ts").alias("tail_start"),
-            ((F.count("*") == TAIL_BARS) & (F.count("close") < MACD_MEMORY)).alias("_sparse"),
-        )
-
-    starts = earlier.join(arrivals.select("symbol").distinct(), "symbol").select("symbol", "tail_start")
-    recent = join_per_group(history.where(_since(starts.withColumnRenamed("tail_start", "ts"))), starts, KEYS)
-    candidates = concat(recent.where(F.col("ts") >= F.col("tail_start")).drop("tail_start"), arrivals)
-    tails = Series.arranged(_last_bars(candidates, TAIL_BARS), BlockPlan(KEYS, ORDER), version)
-    result = stage(summarize(tails), "latest-indicators")
-    sparse = result.where("_sparse").select("symbol")
-    if not sparse.isEmpty():
-        before, after = reach(names)
-        everything = join_per_group(concat(history, arrivals), sparse, KEYS)
-        whole = Series.of(everything, before=before, after=after, version=version)
-        result = concat(result.where(~F.col("_sparse")), summarize(whole))
-    return result.drop("_sparse")
-
-
-def _last_bars(versions: DataFrame, count: int) -> DataFrame:
-    """All versions of each symbol's last ``count`` bars, with their ``_distance`` from the end."""
-    distance = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
-    return versions.withColumn("_distance", distance).where(F.col("_distance") <= count)
-
-
-def _since(arrivals: DataFrame, margin_days: int = 0) -> Column:
-    """A scan filter that keeps each symbol's bars from ``margin_days`` before the date of its earliest arrival."""
-    starts = arrivals.groupBy("symbol").agg(F.unix_date(utc_date(F.min("ts"))).alias("day"))
-    earliest = starts.orderBy("day").take(MAX_NAMED_SYMBOLS)
-    if not earliest:
-        return F.lit(False)
-
-    def from_day(day: int) -> Column:
-        return F.col("ts") >= utc_midnight(F.date_from_unix_date(F.lit(day - margin_days)))
-
-    stragglers = [start.symbol for start in earliest if start.day < earliest[-1].day]
-    return from_day(earliest[-1].day) | (F.col("symbol").isin(stragglers) & from_day(earliest[0].day))
-
-
-def _history_around(history: DataFrame, arrivals: DataFrame, lead_in: int) -> DataFrame:
-    """The history of each touched symbol from ``lead_in`` bars before its earliest arrival."""
-    starts = arrivals.groupBy("symbol").agg(F.min("ts").alias("_start"))
-    touched, is_earlier = join_per_group(history, starts, ["symbol"]), F.col("ts") < F.col("_start")
-    # Twice as many days as bars, and a week, cover the lead-in of a daily series. Others are looked up by name.
-    is_near = _since(arrivals, 2 * lead_in + 7)
-    covered = _last_bars(touched.where(is_near & is_earlier), lead_in).where(F.col("_distance") == lead_in)
-    uncovered = starts.join(covered, "symbol", "left_anti").select("symbol").take(MAX_NAMED_SYMBOLS + 1)
-    if len(uncovered) <= MAX_NAMED_SYMBOLS:
-        touched = touched.where(is_near | F.col("symbol").isin([row.symbol for row in uncovered]))
-    return concat(_last_bars(touched.where(is_earlier), lead_in), touched.where(~is_earlier)).select(*arrivals.columns)
+    windowed = [name for name in names if name not in MACD_COLUMNS]
+    before, after = reach(windowed)
+    starts = stage(_resume_points(arrivals, latest, checkpoints, before), "resume-points")
+    months = count_through(month_number(F.coalesce("resume.ts", "first_ts")), month_number("last_ts"))
+    stored = history.where(in_cells_of(starts.withColumn("month", months).select(cell_of(F.col("month")))))
+    rows = join_per_group(concat(stored, arrivals), starts.select("symbol", "first_ts", "resume"), KEYS)
+    rows = rows.where(F.col("resume").isNull() | (F.col("ts") > F.col("resume.ts")))
+    rows = rows.withColumns({"state": F.col("resume.state"), "_skipped": F.zeroifnull("resume.bar_count")})
+
+    series = Series.of(rows.drop("resume"), before=before, after=after, version=version)
+    numbered = add_indicators(with_macd(series, state="state"), windowed).numbered().to_frame()
+    is_last, is_checkpoint = F.col("row_idx") == F.col("row_count") - 1, F.col("bar_count") % CHECKPOINT_BARS == 0
+    counted = numbered.withColumn("bar_count", F.col("_skipped") + F.col("row_idx") + 1).where(is_last | is_checkpoint)
+    kept = stage(counted.select(*BAR_KEY, "bar_count", "first_ts", "close", *names, "state", is_last.alias("_is_last")))
+    return kept.where("_is_last").drop("_is_last"), kept.where(is_checkpoint).select(*BAR_KEY, "bar_count", "state")
+
+
+def _resume_points(arrivals: DataFrame, latest: DataFrame, checkpoints: DataFrame, lead_in: int) -> DataFrame:
+    """The last checkpoint of each symbol that precedes both its arrivals and the windows of its last bar."""
+    known = latest.select("symbol", "first_ts", F.col("ts").alias("last_ts"), F.col("bar_count").alias("length"))
+    touched = arrivals.groupBy("symbol").agg(F.min("ts").alias("arrival")).join(known, "symbol", "left")
+    is_usable = (F.col("ts") < F.col("arrival")) & (F.col("bar_count") < F.col("length") - lead_in)
+    usable = join_per_group(checkpoints, touched, KEYS).where(is_usable)
+    resumes = usable.groupBy("symbol").agg(F.max_by(F.struct("ts", "bar_count", "state"), "bar_count").alias("resume"))
+    return touched.join(resumes, "symbol", "left").withColumn("first_ts", F.least("first_ts", "arrival"))
+
+
+def _day_of_month() -> Column:
+    return F.dayofmonth(utc_date("ts")) - 1
+
+
+def _on_days(history: DataFrame, days: DataFrame) -> DataFrame:
+    dated = history.where(in_cells_of(days)).withColumn("_day", _day_of_month())
+    return dated.join(days, ["symbol", CELL, "_day"], "left_semi").select(*history.columns)
+
+
+def _near_touched(periods: DataFrame, order: Sequence[str], size: Column, is_touched: Column, bars: int) -> DataFrame:
+    """The periods that have fewer than ``bars`` bars between them and a touched one. A calendar bounds each window."""
+    is_near = is_touched
+    for name, direction in (("_since_start", F.asc), ("_until_end", F.desc)):
+        so_far = Window.partitionBy("symbol").orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0)
+        periods = periods.withColumn(name, F.sum(size).over(so_far))
+        periods = periods.withColumn(name, F.col(name) - size - F.max(F.when(is_touched, F.col(name))).over(so_far))
+        is_near |= F.col(name) < bars
+    return periods.where(is_near).drop("_since_start", "_until_end")

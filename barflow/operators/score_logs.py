@@ -18,7 +18,7 @@ def direction_calls(log: DataFrame) -> DataFrame:
 def settled_direction_calls(log: DataFrame, *keep: str) -> DataFrame:
     """The calls whose outcome is known, each once: ``model``, ``label``, ``predicted`` and the columns in ``keep``.
 
-    Entries that share a ``score_id`` are copies. Works on streams too.
+    Entries that share a ``score_id`` are copies.
     """
     settled = direction_calls(log).where(F.col("label").between(0, len(DIRECTIONS) - 1))
     return settled.select("score_id", "model", "label", "predicted", *keep).distinct()

@@ -31,7 +31,7 @@ def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest indicator values, kept current through corrections and late bars."""
     store = scratch_folder(spark, "indicator-stream")
     bars.keep_indicators_current(_replay(spark, data_dir, "price_bars"), store).awaitTermination()
-    return bars.indicator_table(spark, store).read().drop("tail_start")
+    return bars.indicator_table(spark, store).read().drop("first_ts")
 
 
 def stream_up_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each direction model's monthly accuracy, kept current from its streamed log."""
     store = scratch_folder(spark, "accuracy-stream")
     monitoring.keep_accuracy_current(_replay(spark, data_dir, "direction_scores"), store).awaitTermination()
-    return monitoring.accuracy_table(spark, store).read()
+    months = monitoring.accuracy_table(spark, store).read()
+    return months.select("model", "month_start", "scored_rows", "accuracy", "confident_rows", "confident_accuracy")
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

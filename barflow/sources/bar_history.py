@@ -5,33 +5,57 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barflow.functions.dates import utc_month
+from barflow.operators.cells import CELL, in_cells_of, with_cell
 from barflow.operators.cleaning import bar_versions
+from barflow.operators.frames import concat
+from barflow.operators.incremental import trading_days
 from barflow.operators.series import latest_versions
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.tables import BAR_KEY, BAR_VALUES, schema_of
 
 
-class BarHistory:
-    """Versions of bars with the given ``values``. The highest ``bar_id`` counts, whenever it arrived."""
+class StoredBars:
+    """A table of bars in ``folder``, sorted by cell, whose updates are numbered batches.
 
-    def __init__(self, spark: SparkSession, folder: str, values: Sequence[str] = BAR_VALUES) -> None:
-        schema = schema_of("price_bars", [*BAR_KEY, "bar_id", *values])
-        layout = (utc_month("ts"), "symbol")
-        self.table = KeyedTable(spark, folder, schema, BAR_KEY, version="bar_id", cluster_by=layout)
+    ``version`` orders the stored versions of a bar. The days on which each symbol has bars are kept beside it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, version: str) -> None:
+        self.version = version
+        layout = (CELL, *BAR_KEY)
+        self.table = KeyedTable(spark, folder, f"{schema}, {CELL} int", BAR_KEY, version=version, cluster_by=layout)
+        self._days = KeyedTable(spark, f"{folder}/days", f"symbol string, {CELL} int, days int", ["symbol", CELL])
+
+    def trading_days(self) -> DataFrame:
+        """The :func:`~barflow.operators.incremental.trading_days` of the table, after adding any batch they lack."""
+        noted, latest = self._days.last_batch(), self.table.last_batch()
+        if self.table.replaced_after(noted):
+            self._days.replace(trading_days(self.table.split_after(noted)[1]), latest)
+        elif noted < latest:
+            new = self.table.split_after(noted)[1]
+            both = concat(self._days.read(lambda days: days.where(in_cells_of(new))), trading_days(new))
+            self._days.upsert(both.groupBy("symbol", CELL).agg(F.bit_or("days").alias("days")), batch_id=latest)
+        # A later entry only adds days to an earlier one, so the superseded ones need not be removed.
+        return self._days.split_after(latest)[0]
 
-    def receive(self, price_bars: DataFrame, batch_id: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """Store a delivery, unless it is a stream batch that is stored already.
 
-        Returns the versions received before it, and its own bars with each one's last version only.
-        """
-        if batch_id is None or not self.table.has_batch(batch_id):
+class BarHistory(StoredBars):
+    """Versions of feed bars with the given ``values``. The highest ``bar_id`` counts, whenever it arrived."""
+
+    def __init__(self, spark: SparkSession, folder: str, values: Sequence[str] = BAR_VALUES) -> None:
+        super().__init__(spark, folder, schema_of("price_bars", [*BAR_KEY, "bar_id", *values]), "bar_id")
+
+    def receive(self, price_bars: DataFrame, batch_id: int | None = None) -> None:
+        """Store a delivery as the next batch, or as the stream batch ``batch_id`` unless that is stored already."""
+        batch_id = self.table.last_batch() + 1 if batch_id is None else batch_id
+        if not self.table.has_batch(batch_id):
             self.table.upsert(self._latest(price_bars), batch_id=batch_id)
-        return self.table.split_at_last_update()
 
     def reset(self, price_bars: DataFrame) -> None:
-        self.table.replace(self._latest(price_bars))
+        self.table.replace(self._latest(price_bars), self.table.last_batch() + 1)
 
-    def _latest(self, price_bars: DataFrame) -> DataFrame:
-        return latest_versions(bar_versions(price_bars).select(*self.table.columns), BAR_KEY, "bar_id")
+    @staticmethod
+    def _latest(price_bars: DataFrame) -> DataFrame:
+        return with_cell(latest_versions(bar_versions(price_bars), BAR_KEY, "bar_id"))

@@ -20,6 +20,8 @@ from barflow.workspace import folder_bytes, parquet_writer
 # Updates are merged once a read would have to combine more commits than this.
 MAX_COMMITS = 16
 
+NO_BATCH = -1
+
 _DELETED = "_deleted"
 _COMMIT = "_commit"
 
@@ -31,7 +33,7 @@ class KeyedTable:
 
     With ``version``, the row with the highest value in that column wins whenever it arrives; otherwise the
     row written last does. Either way, repeating an update changes nothing. Files are sorted by
-    ``cluster_by``, so that filters on those columns can skip row groups.
+    ``cluster_by``, and a whole table is cut into ranges of it, so that filters on those columns skip the rest.
     """
 
     def __init__(
@@ -55,22 +57,35 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self.log.live())
 
+    def last_batch(self) -> int:
+        """The highest batch number that a commit has noted. Merged commits keep theirs."""
+        return max(map(_batch_of, self.log.live()), default=NO_BATCH)
+
     def has_batch(self, batch_id: int) -> bool:
-        """Whether the latest update came from this stream batch, for updates that must not be derived twice."""
-        return any(commit.batch_id == batch_id for commit in self.log.live()[-1:])
+        """Whether the latest update came from this batch, for updates that must not be derived twice."""
+        return self.last_batch() == batch_id
+
+    def replaced_after(self, batch_id: int) -> bool:
+        """Whether all stored rows were written for later batches."""
+        return any(_batch_of(commit) > batch_id for commit in self.log.live()[:1])
 
     def read(self, narrow: RowFilter | None = None) -> DataFrame:
         """The rows as of now. ``narrow`` selects by key before versions are resolved, so the rest never move."""
-        return self._newest(self.log.live(), narrow).where(~F.col(_DELETED)).select(*self.columns)
+        commits = self.log.live()
+        rows = self._newest(commits, narrow) if narrow or len(commits) < 2 else self._patched(commits)
+        return rows.where(~F.col(_DELETED)).select(*self.columns)
 
-    def split_at_last_update(self) -> tuple[DataFrame, DataFrame]:
-        """Plain scans of the rows written before the last update, superseded ones too, and of that update."""
+    def split_after(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Plain scans, superseded rows included, of what was written up to a batch and of what came later."""
         commits = self.log.live()
-        return self._scan(commits[:-1]).select(*self.columns), self._scan(commits[-1:]).select(*self.columns)
+        known = sum(_batch_of(commit) <= batch_id for commit in commits)
+        return self._scan(commits[:known]).select(*self.columns), self._scan(commits[known:]).select(*self.columns)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows``, one per key, the whole table."""
-        self.log.replace(self._writer(rows.select(*self.columns, F.lit(False).alias(_DELETED))))
+        rows = rows.select(*self.columns, F.lit(False).alias(_DELETED))
+        ranged = rows.repartitionByRange(*self.cluster_by) if self.cluster_by else rows
+        self.log.replace(self._writer(ranged), batch_id=batch_id)
 
     def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, batch_id: int | None = None) -> None:
         """Insert or update ``rows``, one per key, and delete the keys of those that meet ``delete_where``."""
@@ -81,7 +96,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table as a single commit, after which reading it needs no shuffle."""
-        self.replace(self.read())
+        self.replace(self.read(), next((commit.batch_id for commit in self.log.live()[-1:]), None))
 
     def _merge_updates(self) -> None:
         """Fold the updates into one commit. The oldest commit is rewritten only once they outweigh it."""
@@ -91,7 +106,7 @@ class KeyedTable:
         if update_bytes >= folder_bytes(self.spark, oldest.path):
             self.compact()
         elif updates:
-            self.log.replace(self._writer(self._newest(updates)), first=updates[0].first)
+            self.log.replace(self._writer(self._newest(updates)), updates[0].first, updates[-1].batch_id)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return parquet_writer(rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows)
@@ -102,9 +117,19 @@ class KeyedTable:
             rows = latest_versions(rows, self.keys, self.version or _COMMIT)
         return rows.drop(_COMMIT)
 
+    def _patched(self, commits: Sequence[Commit]) -> DataFrame:
+        """Resolve versions only for updated keys. While the updates are small, the base is not shuffled at all."""
+        base, updates, keys = self._scan(commits[:1]), self._scan(commits[1:]), list(self.keys)
+        contested = concat(base.join(updates, keys, "left_semi"), updates) if self.version else updates
+        return concat(base.join(updates, keys, "left_anti"), latest_versions(contested, keys, self.version or _COMMIT))
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         stored = f"{self.schema}, {_DELETED} boolean"
         if not commits:
             return local_table(self.spark, [], stored)
         reader = self.spark.read.schema(stored)
         return concat(*[reader.parquet(commit.path).withColumn(_COMMIT, F.lit(commit.number)) for commit in commits])
+
+
+def _batch_of(commit: Commit) -> int:
+    return NO_BATCH if commit.batch_id is None else commit.batch_id

@@ -11,26 +11,32 @@ from pyspark.sql import functions as F
 
 from barflow.functions.parsing import csv_fields, csv_lines
 from barflow.operators.cleaning import CLOSE_NAMES, OPTIONAL_NAMES, REQUIRED_NAMES, parse_field
-from barflow.operators.frames import aliased
-from barflow.operators.series import Series, latest_versions
+from barflow.operators.frames import aliased, concat
+from barflow.operators.series import latest_versions
 from barflow.sources.tables import BAR_KEY, BAR_VALUES
 
 OK = "ok"
+# A download's name: an optional number and "@", then the percent-encoded symbol up to a dot or an underscore.
+_FILE_NAME = r"/(?:(-?[0-9]+)@)?([^/_.]*)[^/]*$"
 
 
-def read_downloads(spark: SparkSession, folder: str, symbol_pattern: str = r"([^/_.]+)[^/]*$") -> DataFrame:
-    """The ``*.csv`` files below a folder as a ``quote_files`` table, numbered in the order they were saved.
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.csv`` files below a folder, empty ones included: ``path``, ``file_id``, ``modified_at``, ``symbol``
+    and ``body``.
 
-    The symbol is the first group of ``symbol_pattern`` in the path: by default the file name up to its
-    first dot or underscore.
+    ``17@BRK%2EB_march.csv`` is file 17 of the symbol ``BRK.B``; ``ACME.csv`` has no ``file_id``.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    listing = Series.of(files.select("modificationTime", "path"), (), ("modificationTime", "path"))
-    numbers = listing.numbered("file_id").to_frame().select("path", "file_id")
-    return files.join(numbers, "path").select(
-        "file_id",
-        F.regexp_extract("path", symbol_pattern, 1).alias("symbol"),
-        F.col("modificationTime").alias("fetched_at"),
+    # The scan passes over files without a byte, so those are taken from the listing that it was planned from.
+    listed = spark.range(1).select(F.explode(F.lit(files._jdf.inputFiles())).alias("path"))
+    named = files.withColumn("path", _plain_path("_metadata.file_path"))
+    empty = listed.select(_plain_path("path").alias("path")).join(named, "path", "left_anti")
+    number, symbol = (F.regexp_extract("path", _FILE_NAME, group) for group in (1, 2))
+    return concat(named, empty).select(
+        "path",
+        number.try_cast("bigint").alias("file_id"),
+        F.col("modificationTime").alias("modified_at"),
+        _percent_decoded(symbol).alias("symbol"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
@@ -82,11 +88,11 @@ def parse_lines(checked: DataFrame) -> DataFrame:
 
 
 def accepted_bars(lines: DataFrame) -> DataFrame:
-    """One bar per symbol and instant: that of the latest file, and of its last line within the file."""
+    """One bar per symbol and instant: that of the highest ``file_id``, and of its last line within the file."""
     bars = lines.where(F.col("reason").isNull()).select(
         *BAR_KEY, F.struct("file_id", "line_no").alias("source"), F.struct(*BAR_VALUES).alias("bar")
     )
-    return latest_versions(bars, BAR_KEY, "source").select(*BAR_KEY, "bar.*")
+    return latest_versions(bars, BAR_KEY, "source").select(*BAR_KEY, "bar.*", "source.file_id")
 
 
 def rejected_files(checked: DataFrame) -> DataFrame:
@@ -115,6 +121,14 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _plain_path(uri: str) -> Column:
+    return _percent_decoded(F.regexp_replace(uri, "^file:/+", "file:/"))
+
+
 def _field_text(fields: Column, name: str) -> Column:
     return F.get(fields, F.col("layout")[name])
 

@@ -10,13 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.models.networks import Network
+from barflow.operators.exponential import STATE_TYPE
 from barflow.operators.features import INTRADAY
-from barflow.operators.frames import concat
-from barflow.operators.incremental import bars_on_touched_days, latest_indicators, revised_indicators, unseen_bars
+from barflow.operators.incremental import bars_on_touched_days, replayed_indicators, revised_indicators
 from barflow.operators.resampling import daily_bars
 from barflow.sources.bar_history import BarHistory
 from barflow.sources.keyed_table import KeyedTable
@@ -34,10 +33,15 @@ def daily_table(spark: SparkSession, store: str) -> KeyedTable:
 
 def indicator_table(spark: SparkSession, store: str) -> KeyedTable:
     values = ", ".join(f"{name} double" for name in ("close", *LATEST_INDICATORS))
-    schema = f"symbol string, ts timestamp, bar_count bigint, {values}, tail_start timestamp"
+    schema = f"symbol string, ts timestamp, bar_count bigint, {values}, first_ts timestamp"
     return KeyedTable(spark, f"{store}/indicators", schema, ["symbol"])
 
 
+def checkpoint_table(spark: SparkSession, store: str) -> KeyedTable:
+    schema = f"symbol string, bar_count bigint, ts timestamp, state {STATE_TYPE}"
+    return KeyedTable(spark, f"{store}/indicator_checkpoints", schema, ["symbol", "bar_count"])
+
+
 def score_table(spark: SparkSession, store: str) -> KeyedTable:
     return KeyedTable(spark, f"{store}/scores", "symbol string, ts timestamp, score double, predicted int", BAR_KEY)
 
@@ -45,7 +49,7 @@ def score_table(spark: SparkSession, store: str) -> KeyedTable:
 def keep_daily_bars_current(price_bars: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
     """Roll up again the days that each batch touches, into :func:`daily_table`."""
 
-    def derive(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    def derive(stored: BarHistory, history: DataFrame, arrivals: DataFrame) -> DataFrame:
         return daily_bars(bars_on_touched_days(history, arrivals, "bar_id"))
 
     return _follow(price_bars, QUOTE_VALUES, derive, daily_table, store, interval)
@@ -54,11 +58,14 @@ def keep_daily_bars_current(price_bars: DataFrame, store: str, interval: str | N
 def keep_indicators_current(price_bars: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
     """Update the latest indicators of the symbols that each batch touches, in :func:`indicator_table`."""
 
-    def derive(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-        earlier = indicator_table(arrivals.sparkSession, store).read().select("symbol", "bar_count", "tail_start")
-        added = unseen_bars(history, arrivals).select("symbol", F.lit(1).alias("bar_count"))
-        counts = concat(earlier, added).groupBy("symbol").agg(F.sum("bar_count").alias("bar_count"))
-        return latest_indicators(history, arrivals, earlier, LATEST_INDICATORS, "bar_id").join(counts, "symbol")
+    def derive(stored: BarHistory, history: DataFrame, arrivals: DataFrame) -> DataFrame:
+        latest, checkpoints = (table(stored.table.spark, store) for table in (indicator_table, checkpoint_table))
+        bars, states = replayed_indicators(
+            history, arrivals, latest.read(), checkpoints.read(), LATEST_INDICATORS, "bar_id"
+        )
+        # A repeat of this batch resumes from the same checkpoints, since those before its bars do not change.
+        checkpoints.upsert(states)
+        return bars
 
     return _follow(price_bars, ["close"], derive, indicator_table, store, interval)
 
@@ -68,8 +75,9 @@ def keep_scores_current(
 ) -> StreamingQuery:
     """Score new bars into :func:`score_table`, and rescore or withdraw those whose features a batch changes."""
 
-    def derive(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-        return model.with_score(revised_indicators(history, arrivals, INTRADAY.features, "bar_id"))
+    def derive(stored: BarHistory, history: DataFrame, arrivals: DataFrame) -> DataFrame:
+        revised = revised_indicators(history, arrivals, stored.trading_days(), INTRADAY.features, "bar_id")
+        return model.with_score(revised)
 
     incomplete = ~INTRADAY.is_complete(labelled=False)
     return _follow(price_bars, QUOTE_VALUES, derive, score_table, store, interval, delete_where=incomplete)
@@ -78,7 +86,7 @@ def keep_scores_current(
 def _follow(
     price_bars: DataFrame,
     values: Sequence[str],
-    derive: Callable[[DataFrame, DataFrame], DataFrame],
+    derive: Callable[[BarHistory, DataFrame, DataFrame], DataFrame],
     open_table: Callable[[SparkSession, str], KeyedTable],
     store: str,
     interval: str | None,
@@ -86,10 +94,11 @@ def _follow(
 ) -> StreamingQuery:
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        history, arrivals = BarHistory(spark, f"{store}/history", values).receive(batch, batch_id)
-        table = open_table(spark, store)
+        stored, table = BarHistory(spark, f"{store}/history", values), open_table(spark, store)
+        stored.receive(batch, batch_id)
         if not table.has_batch(batch_id):
             with scratch_scope(spark):
-                table.upsert(derive(history, arrivals), delete_where=delete_where, batch_id=batch_id)
+                changed = derive(stored, *stored.table.split_after(batch_id - 1))
+                table.upsert(changed, delete_where=delete_where, batch_id=batch_id)
 
     return start_updates(price_bars, update, store, interval)

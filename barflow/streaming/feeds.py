@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.numeric import bin_range, equal_width_bin
+from barflow.operators.frames import record
 from barflow.operators.groups import with_group_fact
 from barflow.sources.tables import conform, schema_of
 from barflow.workspace import parquet_writer
 
-# The column that records when each table's rows were delivered.
-ARRIVAL_COLUMNS = {"price_bars": "received_at", "raw_quotes": "received_at", "direction_scores": "logged_at"}
+# The columns that record when each table's rows were delivered, and under which number.
+ARRIVAL_COLUMNS = {
+    "price_bars": ("received_at", "bar_id"),
+    "raw_quotes": ("received_at", "quote_id"),
+    "direction_scores": ("logged_at", "score_id"),
+}
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,11 +36,15 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def replay(rows: DataFrame, table: str, landing: str, batches: int = 3) -> DataFrame:
     """Stream a stored table in about ``batches`` deliveries, as for a backfill.
 
-    The rows are copied to the new folder ``landing``, split by arrival time without a shuffle.
+    The rows are copied to the new folder ``landing``, split without a shuffle by arrival time, or by
+    delivery number if all arrived at once.
     """
-    spark, arrival = rows.sparkSession, F.unix_seconds(ARRIVAL_COLUMNS[table])
-    spanned = with_group_fact(conform(rows, table), (), "span", bin_range(arrival))
-    deliveries = spanned.withColumn("delivery", equal_width_bin(arrival, F.col("span"), batches)).drop("span")
+    spark, (time, number) = rows.sparkSession, ARRIVAL_COLUMNS[table]
+    time, number, spans = F.unix_seconds(time), F.col(number).cast("double"), F.col("spans")
+    ranges = record(time=F.when(F.min(time) < F.max(time), bin_range(time)), number=bin_range(number))
+    by_time, by_number = equal_width_bin(time, spans.time, batches), equal_width_bin(number, spans.number, batches)
+    spanned = with_group_fact(conform(rows, table), (), "spans", ranges)
+    deliveries = spanned.withColumn("delivery", F.coalesce(by_time, by_number)).drop("spans")
     parquet_writer(deliveries).partitionBy("delivery").save(landing)
     files = spark.read.schema(schema_of(table)).parquet(landing, recursiveFileLookup=True).inputFiles()
     return read_feed(spark, landing, table, math.ceil(len(files) / batches))

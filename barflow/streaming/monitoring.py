@@ -1,4 +1,8 @@
-"""Track the monthly accuracy of direction models from their live log."""
+"""Track the monthly accuracy of direction models from their live log.
+
+No entry is too late, so the entries already counted must be remembered for ever. They are kept in a stored table,
+of which a batch reads only the stretches of ids that it touches. The stream itself holds no state.
+"""
 
 from __future__ import annotations
 
@@ -8,41 +12,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.dates import utc_month
 from barflow.functions.numeric import rate
+from barflow.operators.cells import CELL, in_cells_of
+from barflow.operators.frames import aliased, concat
 from barflow.operators.metrics import ACTIONABLE_CONFIDENCE, is_hit
 from barflow.operators.score_logs import settled_direction_calls
 from barflow.sources.keyed_table import KeyedTable
 from barflow.streaming.feeds import start_updates
 
-_SCHEMA = (
-    "model string, month_start date, scored_rows bigint, accuracy double, "
-    "confident_rows bigint, confident_accuracy double"
-)
+_MONTH = ("model", "month_start")
+_COUNTS = ("scored_rows", "hits", "confident_rows", "confident_hits")
+_MONTH_COUNTS = ", ".join(["model string", "month_start date", *[f"{name} bigint" for name in _COUNTS]])
+# A cell holds stretches of 2**14 consecutive ids, and there are at most this many cells.
+_STRETCH_BITS, _ID_CELLS = 14, 65_536
 
 
 def accuracy_table(spark: SparkSession, store: str) -> KeyedTable:
-    return KeyedTable(spark, f"{store}/monthly_accuracy", _SCHEMA, ["model", "month_start"])
+    """Per model and UTC month of the scored bar: counts, and accuracy overall and on confident calls."""
+    schema = f"{_MONTH_COUNTS}, accuracy double, confident_accuracy double"
+    return KeyedTable(spark, f"{store}/monthly_accuracy", schema, _MONTH)
 
 
-def monthly_accuracy(log: DataFrame) -> DataFrame:
-    """Per model and UTC month of the scored bar: accuracy overall and on confident calls. For a table or a stream."""
-    confident = F.col("confidence") > ACTIONABLE_CONFIDENCE
-    calls = settled_direction_calls(log.withColumn("month_start", utc_month("ts")), "month_start", "confidence")
-    return calls.groupBy("model", "month_start").agg(
-        F.count("*").alias("scored_rows"),
-        rate(F.count_if(is_hit()), F.count("*")).alias("accuracy"),
-        F.count_if(confident).alias("confident_rows"),
-        rate(F.count_if(confident & is_hit()), F.count_if(confident)).alias("confident_accuracy"),
-    )
+def keep_accuracy_current(log: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
+    """Add each batch's unseen entries to the counts in :func:`accuracy_table`, once, whatever stops occur."""
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark, schema = batch.sparkSession, f"score_id bigint, {CELL} bigint, {_MONTH_COUNTS}"
+        counted = KeyedTable(spark, f"{store}/history", schema, ["score_id"], cluster_by=(CELL, "score_id"))
+        if not counted.has_batch(batch_id):
+            entries = _entries(batch)
+            seen = counted.split_after(batch_id)[0].where(in_cells_of(entries))
+            counted.upsert(entries.join(seen, "score_id", "left_anti"), batch_id=batch_id)
+        months = accuracy_table(spark, store)
+        if not months.has_batch(batch_id):
+            months.upsert(_with_added(months, counted.split_after(batch_id - 1)[1]), batch_id=batch_id)
+
+    return start_updates(log, update, store, interval)
 
-def keep_accuracy_current(log: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert the months that each batch changes into :func:`accuracy_table`.
 
-    Stream state holds the running counts and the entries already counted. It grows with the log, so it
-    belongs in Spark's RocksDB state store, which :func:`barflow.session.build_session` selects.
-    """
+def _entries(log: DataFrame) -> DataFrame:
+    confident = F.col("confidence") > ACTIONABLE_CONFIDENCE
+    flags = (F.lit(True), is_hit(), confident, confident & is_hit())
+    counts = {name: flag.cast("bigint") for name, flag in zip(_COUNTS, flags)}
+    cell = F.pmod(F.shiftright("score_id", _STRETCH_BITS), F.lit(_ID_CELLS)).alias(CELL)
+    calls = settled_direction_calls(log.withColumn("month_start", utc_month("ts")), "month_start", "confidence")
+    return calls.select("score_id", cell, *_MONTH, *aliased(counts))
 
-    def update(months: DataFrame, _batch_id: int) -> None:
-        accuracy_table(months.sparkSession, store).upsert(months)
 
-    return start_updates(monthly_accuracy(log), update, store, interval)
+def _with_added(months: KeyedTable, entries: DataFrame) -> DataFrame:
+    earlier = months.read(lambda rows: rows.join(entries.select(*_MONTH).distinct(), list(_MONTH), "left_semi"))
+    totals = concat(earlier, entries).groupBy(*_MONTH).agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    rates = {"accuracy": rate("hits", "scored_rows"), "confident_accuracy": rate("confident_hits", "confident_rows")}
+    return totals.withColumns(rates)

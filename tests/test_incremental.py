@@ -1,52 +1,63 @@
-"""Incremental results equal a full recomputation, also where the shortcuts do not apply."""
+"""Incremental results equal a full recomputation, and read and recompute only what the arrivals touch."""
 
+import re
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators import incremental
-from barflow.operators.cleaning import bar_versions
-from barflow.operators.frames import local_table
+from barflow.operators.cells import in_cells_of, with_cell
+from barflow.operators.cleaning import bar_versions, current_bars
 from barflow.operators.indicators import with_indicators
-from barflow.operators.series import last_rows
-from barflow.streaming.bars import LATEST_INDICATORS
+from barflow.streaming.bars import indicator_table, keep_indicators_current
+from barflow.streaming.feeds import read_feed
 from barflow.workspace import stage
-from tests.support import assert_same_rows, clean_feed, day, physical_plan, values
+from tests.support import assert_same_rows, clean_feed, day, frame, physical_plan
 
 
 @pytest.fixture(scope="module")
 def versions(spark):
-    return stage(bar_versions(clean_feed(spark, {"A": 1_500, "B": 1_500, "C": 1_500})))
+    return stage(with_cell(bar_versions(clean_feed(spark, {"A": 1_500, "B": 1_500, "C": 1_500}))))
 
 
-@pytest.mark.parametrize("named_symbols", [1, 2, 100])
-def test_lead_in_is_found_across_long_gaps(versions, monkeypatch, named_symbols):
-    monkeypatch.setattr(incremental, "MAX_NAMED_SYMBOLS", named_symbols)
-    ts, is_a = F.col("ts"), F.col("symbol") == "A"
+def test_neighbours_are_found_across_long_gaps(versions):
+    ts, is_a, is_b = F.col("ts"), F.col("symbol") == "A", F.col("symbol") == "B"
     bars = versions.where(is_a | ~ts.between(day(300), day(1_496)))
-    arrives = (ts == day(1_499)) | (is_a & (ts == day(100)))
-    revised = incremental.revised_indicators(bars.where(~arrives), bars.where(arrives), ["sma_5"], "bar_id")
-    affected = (ts == day(1_499)) | (is_a & ts.between(day(100), day(104)))
+    arrives = F.when(is_b, ts == day(298)).otherwise((ts == day(1_499)) | (is_a & (ts == day(100))))
+    history, arrivals = bars.where(~arrives), bars.where(arrives)
+    revised = incremental.revised_indicators(history, arrivals, incremental.trading_days(history), ["sma_5"], "bar_id")
+    affected = (ts == day(1_499)) | (is_a & ts.between(day(100), day(104))) | (is_b & (ts >= day(298)))
     assert_same_rows(revised, with_indicators(bars, ["sma_5"]).where(affected))
 
 
-def test_latest_indicators_when_corrections_blank_a_whole_tail(spark, versions, tiny_blocks):
-    def latest(history, arrivals, earlier):
-        return incremental.latest_indicators(history, arrivals, earlier, LATEST_INDICATORS, "bar_id")
-
-    history = versions.where(F.col("ts") < day(1_490))
-    first = latest(versions.limit(0), history, local_table(spark, [], "symbol string, tail_start timestamp"))
-    assert values(first, "tail_start") == [day(490)] * 3
-
-    blank_until = F.when(F.col("symbol") == "B", day(1_470)).when(F.col("symbol") == "C", day(1_500))
-    blanked = versions.where(F.col("ts").between(day(300), blank_until))
-    corrections = blanked.withColumns({"close": F.lit(None).cast("double"), "bar_id": F.col("bar_id") + 10_000})
-    arrivals = versions.where((F.col("ts") >= day(1_490)) & (F.col("symbol") != "C")).union(corrections)
-    result = latest(history, arrivals, first).drop("tail_start")
-    expected = last_rows(with_indicators(history.union(arrivals), LATEST_INDICATORS, version="bar_id"), 1)
-    assert_same_rows(result, expected.select(*result.columns), tolerance=1e-11)
-
-
-def test_recent_arrivals_filter_the_history_scan(versions, capsys):
-    arrivals = versions.where(F.col("bar_id") == 1_499)
-    plan = physical_plan(incremental.bars_on_touched_days(versions, arrivals, "bar_id"), capsys)
-    assert "GreaterThanOrEqual(ts," in plan
+def test_many_late_symbols_read_few_cells_and_recompute_only_neighbours(spark, capsys):
+    symbol, number = F.col("id") % 300, F.floor(F.col("id") / 300)
+    columns = {"symbol": symbol.cast("string"), "ts": F.timestamp_seconds(number * 86_400)}
+    history = stage(with_cell(spark.range(300 * 900).withColumns(columns)))
+    arrivals = history.where(number == symbol * 2 + 10)
+    context = incremental.history_around(history, arrivals, incremental.trading_days(history), 5)
+    assert re.search(r"PushedFilters: .*In\(cell", physical_plan(context, capsys))
+    assert context.count() == 300 * 11
+    assert history.where(in_cells_of(context)).count() < 0.1 * history.count()
+
+
+@pytest.mark.parametrize("cut", [False, True], ids=["whole", "cut"])
+def test_a_long_stream_with_an_old_correction_equals_pandas(spark, tmp_path, request, cut):
+    if cut:
+        request.getfixturevalue("tiny_blocks")
+    feed, number = clean_feed(spark, {"A": 5_000}), F.col("bar_id")
+    feed = feed.withColumn("close", F.when(~number.between(4_000, 4_900), F.col("close")))
+    # A made-up close so large that it still decides the means 2,000 bars later.
+    correction = feed.where(number == 3_000).withColumns({"close": F.lit(1e90), "bar_id": number + 5_000})
+    (tmp_path / "landing").mkdir()
+    for name, delivery in enumerate([feed.where(number < 4_950), correction, feed.where(number >= 4_950)]):
+        pq.write_table(delivery.toArrow(), tmp_path / "landing" / f"{name}.parquet")
+    stream = read_feed(spark, str(tmp_path / "landing"), "price_bars", files_per_batch=1)
+    keep_indicators_current(stream, str(tmp_path)).awaitTermination()
+
+    close = frame(current_bars(feed.union(correction)), "ts").close
+    line = close.ewm(span=12).mean() - close.ewm(span=26).mean()
+    latest = indicator_table(spark, str(tmp_path)).read().select("bar_count", "sma_20", "macd", "macd_signal").first()
+    np.testing.assert_allclose(latest, [5_000, close[-20:].mean(), line.iloc[-1], line.ewm(span=9).mean().iloc[-1]])

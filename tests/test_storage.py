@@ -1,25 +1,25 @@
 """Files and stored tables: round trips, repeated updates and stops halfway. File contents are made up for the tests."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from barflow import workspace
 from barflow.jobs.feature_refresh import FeatureStore
-from barflow.jobs.loading import load_quote_files, profile_export
+from barflow.jobs.loading import load_download_folder, profile_export
 from barflow.jobs.nightly import run_nightly
 from barflow.operators.cleaning import bar_versions, current_bars, typed_bars
-from barflow.operators.features import EXTENDED, feature_table
+from barflow.operators.features import BASIC, EXTENDED, feature_table
 from barflow.operators.frames import local_table
 from barflow.plans import ingestion_sql
 from barflow.sources import keyed_table
 from barflow.sources.csv_files import export_bars, load_bars, read_exported_bars, read_inferred_csv
 from barflow.sources.keyed_table import KeyedTable
-from barflow.sources.quote_files import read_downloads
 from barflow.sources.tables import read_table
 from tests.awkward_tables import BAD_DATES
-from tests.support import Stopped, assert_same_rows, clean_feed, day, run_sql, stop_before_commit, values
+from tests.support import Stopped, assert_same_rows, clean_feed, day, physical_plan, run_sql, stop_before_commit, values
 
 SCHEMA = "k int, v int"
 
@@ -68,6 +68,24 @@ def test_exporting_again_replaces_only_the_earlier_export(spark, tmp_path):
     assert header == "Symbol,Date,Adj Close,Close,High,Low,Open,Volume" and "+00:00," in line
 
 
+def test_an_export_of_an_earlier_run_is_put_out_of_sight(spark, tmp_path, monkeypatch):
+    (tmp_path / "other").mkdir()
+    export_bars(current_bars(clean_feed(spark, {"A": 9})), str(tmp_path))
+    monkeypatch.setattr(workspace, "_own_folders", set())
+    export_bars(current_bars(clean_feed(spark, {"A": 4})), str(tmp_path))
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 4
+    assert len(list(tmp_path.glob("commit-*"))) == len(list(tmp_path.glob("_superseded/commit-*"))) == 1
+    assert (tmp_path / "other").exists()
+
+
+@pytest.mark.parametrize("version", [None, "v"])
+def test_a_small_upsert_leaves_the_base_unshuffled(spark, tmp_path, capsys, version):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], version=version)
+    table.replace(local_table(spark, [(key, 0) for key in range(1_000)], SCHEMA))
+    table.upsert(local_table(spark, [(1, 1)], SCHEMA))
+    assert re.search(r"\+- Union\n\s+:- BroadcastHashJoin .* LeftAnti", physical_plan(table.read(), capsys))
+
+
 def test_only_own_folders_can_be_removed(spark, tmp_path):
     workspace.remove_own_folder(spark, str(tmp_path))
     assert tmp_path.exists()
@@ -104,20 +122,32 @@ def test_a_file_with_a_bad_header_is_refused(spark, tmp_path, header):
         load_bars(spark, str(tmp_path / "a.csv"), "A")
 
 
+def test_files_of_mixed_layouts_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Date,Close,Open,High,Low,Volume\n1/3/2022,1,1,1,1,1")
+    (tmp_path / "b.csv").write_text("Date,Close,Volume,Open,High,Low\n1/4/2022,1,5000,1,1,1")
+    with pytest.raises(Exception, match="header does not conform"):
+        load_bars(spark, str(tmp_path), "A").collect()
+
+
 def test_loading_a_folder_of_downloads(spark, tmp_path):
     files = {
         "AAA_old.csv": "Date,Close,Open,High,Low,Volume\n1/3/2022,1,1,1,1,1\n1/4/2022,2,1,1,1,1\nSum,,,,,\n1/5/2022,9",
         "AAA_new.csv": "Volume,Low,High,Open,Close/Last,Date\n1,1,1,1,3,2022-01-04",
-        "BBB.csv": "Not found",
+        "2@B%2E+%20.csv": "Not found",
+        "3@CCC.csv": "",
     }
     (tmp_path / "in").mkdir()
     for saved_at, (name, body) in enumerate(files.items(), start=1):
         (tmp_path / "in" / name).write_text(body)
         os.utime(tmp_path / "in" / name, (saved_at, saved_at))
-    tables = load_quote_files(read_downloads(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    scratch = workspace.scratch_folder(spark, "unused").rpartition("/")[0]
+    staged_before = workspace.list_folder(spark, scratch)
+    tables = load_download_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert workspace.list_folder(spark, scratch) == staged_before
     assert values(tables["bars"].where("symbol = 'AAA'"), "close") == [1, 3]
     assert values(tables["rejected_lines"], "reason", "line_no") == ["bad_date", "field_count"]
-    assert tables["rejected_files"].collect() == [(2, "BBB", "no_close")]
+    rejected = sorted(row[:3] for row in tables["rejected_files"].collect())
+    assert rejected == [(2, "B.+ ", "no_close"), (3, "CCC", "empty")]
 
 
 def test_the_nightly_run_recovers_from_a_stop(spark, awkward_dir, tmp_path):
@@ -131,13 +161,24 @@ def test_the_nightly_run_recovers_from_a_stop(spark, awkward_dir, tmp_path):
     assert result["undated_quotes"].count() == len(BAD_DATES)
 
 
+def test_a_second_night_equals_a_fresh_store(spark, awkward_dir, tmp_path):
+    bars, quotes, tree = [read_table(spark, awkward_dir, name) for name in ("price_bars", "raw_quotes", "saved_tree")]
+    is_earlier = F.col("quote_id") <= quotes.agg(F.median("quote_id")).first()[0]
+    run_nightly(bars.where("bar_id % 41 != 0"), quotes.where(is_earlier), tree, str(tmp_path))
+    result = run_nightly(bars, quotes.where(~is_earlier), tree, str(tmp_path))
+    assert_same_rows(result["bars"], run_sql(ingestion_sql.MERGE_QUOTES_INTO_BARS, awkward_dir))
+    assert_same_rows(result["signals"], run_sql(ingestion_sql.NIGHTLY_SIGNALS, awkward_dir))
+    assert_same_rows(result["features"], feature_table(result["bars"], BASIC, labelled=False, keep=["close"]))
+
+
 def test_a_refreshed_feature_table_equals_a_rebuilt_one(spark, awkward_dir, tmp_path):
     feed = read_table(spark, awkward_dir, "price_bars")
     is_late = (F.col("bar_id") % 97 == 0) | (F.col("volume") == 77).eqNullSafe(True)
     store = FeatureStore(spark, str(tmp_path), EXTENDED)
     store.rebuild(feed.where(~is_late))
     with stop_before_commit("features", 1), pytest.raises(Stopped):
-        store.apply(feed.where(is_late))
-    assert set(values(store.apply(feed.where(is_late)), "change")) == {"inserted", "updated", "deleted"}
+        store.apply(feed.where(is_late).where("bar_id % 2 = 0"))
+    changes = store.apply(feed.where(is_late).where("bar_id % 2 != 0"))
+    assert set(values(changes, "change")) == {"inserted", "updated", "deleted"}
     assert store.apply(feed.where(is_late)).isEmpty()
-    assert_same_rows(store.table.read(), feature_table(bar_versions(feed), EXTENDED, version="bar_id"))
+    assert_same_rows(store.features.read(), feature_table(bar_versions(feed), EXTENDED, version="bar_id"))

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from barflow.operators.features import INTRADAY
 from barflow.plans import streams_sql
@@ -11,8 +12,8 @@ from barflow.sources import keyed_table
 from barflow.sources.saved_models import load_network
 from barflow.sources.tables import read_table, table_path
 from barflow.streaming import bars, monitoring, quotes
-from barflow.streaming.feeds import read_feed
-from tests.support import assert_same_rows, run_sql, stop_before_commit
+from barflow.streaming.feeds import read_feed, replay, start_updates
+from tests.support import assert_same_rows, clean_feed, day, run_sql, stop_before_commit
 
 # By the name of the stored table: the source, the job, the table's opener and the expected result.
 STREAMS = {
@@ -43,10 +44,19 @@ def test_shuffled_deliveries_and_a_stop(spark, awkward_dir, tmp_path, monkeypatc
         job(read_feed(spark, str(landing), source, files_per_batch=1), *models, store).awaitTermination()
 
     deliver_and_run(0)
-    for table in ["history", name] if source == "price_bars" else [name]:
+    for table in ["history", name] if source != "raw_quotes" else [name]:
         with stop_before_commit(table, 1), pytest.raises(StreamingQueryException, match="Stopped"):
             deliver_and_run(1)
     assert not open_table(spark, store).read().isEmpty()
     deliver_and_run(2)
     deliver_and_run(3)
-    assert_same_rows(open_table(spark, store).read().drop("tail_start"), run_sql(expected, awkward_dir))
+    whole = run_sql(expected, awkward_dir)
+    assert_same_rows(open_table(spark, store).read().select(*whole.column_names), whole)
+    assert not (tmp_path / "store" / "checkpoint" / "state").exists()
+
+
+def test_rows_that_arrived_at_once_are_replayed_in_several_batches(spark, tmp_path):
+    feed, sizes = clean_feed(spark, {"A": 90}).withColumn("received_at", F.lit(day(100))), []
+    stream = replay(feed, "price_bars", str(tmp_path / "landing"))
+    start_updates(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path)).awaitTermination()
+    assert len(sizes) > 1 and sum(sizes) == 90

@@ -6,7 +6,7 @@ Sizes are exact, and random choices depend only on the seed and on the columns t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from barflow.functions.draws import Draws
 from barflow.functions.numeric import add_up, floor_div
 from barflow.functions.windows import flag
 from barflow.operators.blocks import HashBlockPlan
-from barflow.operators.frames import count_through
+from barflow.operators.frames import count_through, one_row_each, record
 from barflow.operators.series import Columns, Series
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -31,9 +31,10 @@ def exact_share(share: float) -> Fraction:
     return Fraction(share).limit_denominator(100_000)
 
 
-def slice_rows(series: Series, start: int, end: int) -> DataFrame:
-    """The rows of each series at positions ``start`` up to but not including ``end``."""
-    return series.numbered().to_frame().where(F.col(POSITION).between(start, end - 1)).drop(LENGTH)
+def slice_rows(series: Series, start: Column | int, end: Column | int) -> DataFrame:
+    """The rows of each series at positions ``start`` up to but not including ``end``, numbering them if need be."""
+    numbered = series if POSITION in series.rows.columns else series.numbered()
+    return numbered.to_frame().where(F.col(POSITION).between(start, end - 1)).drop(LENGTH)
 
 
 def time_split(series: Series, train_share: float = 0.8, validation_share: float = 0.0) -> DataFrame:
@@ -159,18 +160,23 @@ class WalkForward:
         return cls(start=initial, test=test)
 
     def members(self, series: Series) -> DataFrame:
-        """One row per fold and row in it, with ``fold`` (from 1), ``row_idx`` and ``split``.
+        """One row per fold and row in it, with ``row_idx``, ``fold`` (from 1), ``split`` and that split's range
+        of positions from ``start_idx`` up to ``end_idx``.
 
         The folds of a row follow from its position, so no table of folds is joined.
         """
-        position = F.col(POSITION)
-        tested_in = self._fold_testing(position)
-        last = self._fold_count()
+        position, fold = F.col(POSITION), F.col("fold")
+        first, last = F.greatest(self._fold_testing(position), F.lit(1)), self._fold_count()
+        test_start, train_start = (fold - 1) * self.test + self.start, F.lit(0).cast("long")
         if self.train is not None:
-            last = F.least(last, self._fold_testing(position + self.train))
-        rows = series.numbered().to_frame().withColumn("fold", count_through(F.greatest(tested_in, F.lit(1)), last))
-        roles = {"split": _split(F.col("fold") == tested_in), "fold": F.col("fold").cast("int")}
-        return rows.withColumns(roles).drop(LENGTH)
+            last, train_start = F.least(last, self._fold_testing(position + self.train)), test_start - self.train
+        ranges = one_row_each([
+            record(split=TRAIN, start_idx=train_start, end_idx=test_start),
+            record(split=TEST, start_idx=test_start, end_idx=test_start + self.test),
+        ])
+        folded = series.numbered().with_columns({"fold": count_through(first, last)})
+        candidates = replace(folded, rows=folded.rows.select("*", ranges))
+        return slice_rows(candidates, F.col("start_idx"), F.col("end_idx")).withColumn("fold", fold.cast("int"))
 
     def bounds(self, series: Series) -> DataFrame:
         """One row per fold: the sizes of its two ranges and the values of the first order column at their ends.

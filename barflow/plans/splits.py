@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.numeric import all_present
+from barflow.jobs.window_export import export_windows
 from barflow.operators import splits
+from barflow.operators.features import BASIC
 from barflow.operators.series import Series, latest_versions
 from barflow.operators.splits import WalkForward
 from barflow.plans import inputs
 from barflow.sources.tables import BAR_KEY, QUOTE_VALUES
 from barflow.workspace import stage
 
+# The columns, in order, that consumers of exported windows ask for.
+REQUESTED_FEATURES = (
+    "open", "high", "low", "volume", "close_return", "volume_change", "high_low_ratio", "open_close_ratio",
+    "price_position", "above_sma_3", "above_sma_5", "above_sma_10", "return_std_5", "return_std_10",
+    "close_momentum_2", "close_momentum_3", "close_momentum_5", "volume_momentum_2", "volume_momentum_3",
+    "volume_momentum_5", "up_day", "volume_momentum_1", "rsi", "bb_position",
+)
 _MEMBER_COLUMNS = ("symbol", "fold", "ts", "row_idx", "split")
 
 
@@ -25,7 +34,8 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """All complete bars in a random order, with exactly a fifth of them held out."""
     latest = latest_versions(_completeness(spark, data_dir), BAR_KEY, inputs.VERSION)
-    return splits.random_split(latest.where("complete"), BAR_KEY).select(*BAR_KEY, "row_no", "split")
+    complete = stage(latest.where("complete").select(*BAR_KEY), "complete-bars")
+    return splits.random_split(complete, BAR_KEY).select(*BAR_KEY, "row_no", "split")
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +58,12 @@ def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return WalkForward.expanding().bounds(_complete_series(spark, data_dir))
 
 
+def walk_forward_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every walk-forward window of the 15-feature table as a matrix of the requested features that it has."""
+    table = inputs.features(spark, data_dir, BASIC)
+    return export_windows(table, REQUESTED_FEATURES, scratch_folder(spark, "windows"))["windows"]
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All labelled bars, in time order, dealt into five class-balanced folds."""
     pooled = Series.of(_up_labels(spark, data_dir), keys=(), order=("ts", "symbol"))

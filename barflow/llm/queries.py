@@ -20,8 +20,8 @@ from barflow.llm.url_filter import ALLOW, BLOCK, UrlList
 from barflow.llm.vocabulary import Vocabulary
 from barflow.llm.warc import read_archives, write_archives
 from barflow.operators.frames import local_table
-from barflow.sources.tables import read_table
-from barflow.workspace import scratch_folder
+from barflow.sources.tables import read_table, table_path
+from barflow.workspace import folder_bytes, scratch_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -34,6 +34,14 @@ URL_RULES = (
     (BLOCK, "net", "/es/"),
     (BLOCK, "net", "/fr/"),
 )
+_TASK_BYTES = 2 << 20
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A table too small for its scan to be split is dealt out, since texts are costly to work on."""
+    docs = read_table(spark, data_dir, "documents")
+    tasks = folder_bytes(spark, table_path(data_dir, "documents")) // _TASK_BYTES
+    return docs.repartition(tasks) if 1 < tasks <= spark.sparkContext.defaultParallelism else docs
 
 
 def corpus_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -55,7 +63,7 @@ def corpus_mix(docs: DataFrame) -> Mix:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of both results."""
-    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), corpus_vocabulary())
+    coded = bpe.round_trip(read_documents(spark, data_dir), corpus_vocabulary())
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
@@ -66,7 +74,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and how many of its characters fit into the context."""
-    counted = token_counts.with_prefix_counts(read_table(spark, data_dir, "documents"), corpus_vocabulary())
+    counted = token_counts.with_prefix_counts(read_documents(spark, data_dir), corpus_vocabulary())
     return counted.select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"),
@@ -83,14 +91,14 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality signals, and whether the rules keep it."""
-    judged = with_quality(read_table(spark, data_dir, "documents"))
+    judged = with_quality(read_documents(spark, data_dir))
     return judged.select("doc_id", *BASE_SIGNALS, "base_failed", "kept")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's governing licence and its category, with all licences and licence sentences found."""
     lists = [F.array_join(name, " ").alias(name) for name in ("licenses", "license_sentences")]
-    scanned = with_licenses(read_table(spark, data_dir, "documents"))
+    scanned = with_licenses(read_documents(spark, data_dir))
     return scanned.select("doc_id", "license", "license_category", *lists)
 
 
@@ -108,13 +116,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected severity, and whether it counts as toxic."""
-    scored = with_severity(read_table(spark, data_dir, "documents"), corpus_toxicity_model(spark, data_dir))
+    scored = with_severity(read_documents(spark, data_dir), corpus_toxicity_model(spark, data_dir))
     return scored.select("doc_id", "severity", "grade", "toxic")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from every document."""
-    return corpus_mix(read_table(spark, data_dir, "documents")).report()
+    return corpus_mix(read_documents(spark, data_dir)).report()
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

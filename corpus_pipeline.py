@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from barflow.llm import bpe
 from barflow.llm.jaccard import drop_near_duplicates
 from barflow.llm.quality import keep_good_documents
-from barflow.llm.queries import corpus_mix, corpus_toxicity_model, corpus_vocabulary
+from barflow.llm.queries import corpus_mix, corpus_toxicity_model, corpus_vocabulary, read_documents
 from barflow.llm.toxicity import keep_harmless
-from barflow.sources.tables import read_table
 from barflow.workspace import stage
 
 
@@ -51,7 +50,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of ``sf_dir``, storing each result in the shared scratch space."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs

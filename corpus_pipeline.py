@@ -10,7 +10,7 @@ from barflow.llm.jaccard import drop_near_duplicates
 from barflow.llm.quality import keep_good_documents
 from barflow.llm.queries import corpus_mix, corpus_toxicity_model, corpus_vocabulary, read_documents
 from barflow.llm.toxicity import keep_harmless
-from barflow.workspace import stage
+from barflow.workspace import save_parquet, scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +52,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of ``sf_dir``, storing each result in the shared scratch space."""
     docs = read_documents(spark, sf_dir)
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = save_parquet(apply(spark, docs, sf_dir), folder)
     return docs

@@ -24,7 +24,10 @@ BlockFunction = Callable[[pa.Array], pa.Array]
 
 
 def map_texts(text: Column | str, start: Callable[[], BlockFunction], kind: str, limit: int = BLOCK_BYTES) -> Column:
-    """A column of type ``kind`` computed from ``text``. Each task calls ``start`` once for its block function."""
+    """A column of type ``kind`` computed from ``text``. Each task calls ``start`` once for its block function.
+
+    That function never sees a null, and sees U+FFFD in place of bytes that are not UTF-8.
+    """
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
@@ -33,7 +36,7 @@ def map_texts(text: Column | str, start: Callable[[], BlockFunction], kind: str,
                 yield function(texts[part].cast(pa.string()))
 
     # The marking only keeps the optimizer from running the function again for a filter on its result.
-    return F.arrow_udf(compute, kind).asNondeterministic()(or_empty(text))
+    return F.arrow_udf(compute, kind).asNondeterministic()(F.make_valid_utf8(or_empty(text)))
 
 
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:

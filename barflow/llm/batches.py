@@ -101,11 +101,9 @@ class Words(NamedTuple):
 
 def split_at_spaces(texts: pa.Array) -> Words:
     """Cut at every single ASCII white space character. Adjacent ones enclose an empty word."""
-    _, offsets, data = texts.buffers()
-    raw = np.frombuffer(data or b"", np.uint8)
-    spaced = pa.py_buffer(np.where((raw >= _TAB) & (raw <= _CARRIAGE_RETURN), np.uint8(_SPACE), raw))
-    plain = pa.Array.from_buffers(texts.type, len(texts), [None, offsets, spaced], offset=texts.offset)
-    lists = pc.split_pattern(plain, " ")
+    offsets, raw = from_blobs(texts.cast(pa.binary()), np.uint8)
+    spaced = np.where((raw >= _TAB) & (raw <= _CARRIAGE_RETURN), np.uint8(_SPACE), raw)
+    lists = pc.split_pattern(to_blobs(offsets, spaced).view(pa.string()), " ")
     encoded = lists.flatten().dictionary_encode()
     return Words(lists.offsets.to_numpy(), encoded.indices.to_numpy(), encoded.dictionary)
 
@@ -122,7 +120,7 @@ def to_blobs(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def from_blobs(blobs: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and values that :func:`to_blobs` packed."""
-    values = np.frombuffer(b"".join(blobs.to_numpy()), dtype)
+    values = np.frombuffer(b"".join(blobs.to_numpy(zero_copy_only=False)), dtype)
     return offsets_of(pc.binary_length(blobs).to_numpy()) // values.itemsize, values

@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import math
 import unicodedata
-from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +20,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import map_texts, offsets_of, owners, ragged, split_at_spaces, unpacked
-from barflow.llm.vocabulary import Spelling, Vocabulary, WordMemo, byte_characters
+from barflow.llm.batches import BLOCK_BYTES, map_texts, offsets_of, owners, ragged, split_at_spaces, to_blobs, unpacked
+from barflow.llm.vocabulary import Spelling, Vocabulary, WordMemo
 from barflow.models.shards import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TABLE = "prefix_tokens"
-_REMEMBERED_PREFIXES = 600_000
-_REMEMBERED_PAIRS = 200_000
+_REMEMBERED_MOVES = 500_000
 # A character with the combining marks or conjoining Hangul letters that follow it.
 _CLUSTER = regex.compile(r"(?s).[\p{M}ᅠ-ᇿ]+")
 _MAY_HOLD_CLUSTER = r"[^\x00-\x{02FF}]"
@@ -43,7 +42,7 @@ def with_prefix_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "tex
     """
     if not vocabulary.drops_spaces:
         raise ValueError("prefix counts need a vocabulary whose words do not depend on the white space around them")
-    return docs.withColumn(TABLE, map_texts(text, lambda: PrefixCounter(vocabulary), "array<int>"))
+    return docs.withColumn(TABLE, map_texts(text, lambda: PrefixCounter(vocabulary), "array<int>", 2 * BLOCK_BYTES))
 
 
 def total_tokens(table: str = TABLE) -> Column:
@@ -73,7 +72,7 @@ class PrefixCounter:
     """Turns the blocks of texts of one partition into tables of counts."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._prefixes = _PrefixTrie(vocabulary)
+        self._prefixes = _PrefixProgramme(vocabulary)
         self._memo = WordMemo(vocabulary, self._steps)
         self._added = vocabulary.added
 
@@ -92,7 +91,7 @@ class PrefixCounter:
 
     def _steps(self, spelling: Spelling) -> pa.ListArray:
         """For each word, by how much the count changes at each of its slots, up to the last that has letters."""
-        counts = self._prefixes.counts(spelling.letters.tolist(), spelling.ends.tolist())
+        counts = self._prefixes.counts(spelling.letters, spelling.ends)
         changes = counts - np.roll(np.where(spelling.ends, 0, counts), 1)
         word, lengths = owners(spelling.offsets), np.zeros(len(spelling.offsets) - 1, np.int64)
         np.maximum.at(lengths, word, spelling.reach + 1)
@@ -112,76 +111,81 @@ class PrefixCounter:
         return barred
 
 
-class _PrefixTrie:
-    """The dynamic programme. Pieces share the nodes of their common prefixes; node 0 is the empty prefix.
+class _Memo(dict):
+    """A dictionary that fills itself, and starts afresh when it is full."""
 
-    A node knows the last token and the count of its prefix if the piece goes on, and the count if it ends there.
-    """
+    def __init__(self, compute: Callable) -> None:
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key):
+        if len(self) > _REMEMBERED_MOVES:
+            self.clear()
+        return self.setdefault(key, self._compute(key))
+
+
+class _PrefixProgramme:
+    """The dynamic programme. Pieces are taken in sorted order, so each continues from the prefix it shares."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._letters = vocabulary.alphabet.shape[1]
-        self._may_follow = functools.lru_cache(_REMEMBERED_PAIRS)(_Neighbours(vocabulary).may_follow)
-        # A trie of the tokens read backwards, with the token of each state inside a piece and at its end.
-        self._endings: dict[int, int] = {}
-        self._inner: dict[int, int] = {}
-        self._final: dict[int, int] = {} if vocabulary.suffix else self._inner
-        byte_of = {character: byte for byte, character in enumerate(byte_characters())}
-        closes = set(vocabulary.alphabet[1].tolist())
-        for letter, (inner, final) in enumerate(vocabulary.alphabet.T.tolist()):
-            state = self._ending([letter])
-            self._inner[state], self._final[state] = inner, final
-        for _, right, token in vocabulary.merges.tolist():
-            spelled = vocabulary.tokens[token]
-            if right in closes:
-                closes.add(token)
-                spelled = spelled.removesuffix(vocabulary.suffix)
-            (self._final if right in closes else self._inner)[self._ending([byte_of[c] for c in spelled])] = token
-        self._forget()
-
-    def counts(self, letters: list[int], ends: list[bool]) -> np.ndarray:
+        neighbours, self._ids = _Neighbours(vocabulary), len(vocabulary.tokens)
+        self._may_follow = _Memo(lambda pair: neighbours.may_follow(*divmod(pair, self._ids)))
+        # The letters of the tokens that can stand inside a piece, and of those that can end one.
+        inner, final = ({token: chr(code) for code, token in enumerate(row)} for row in vocabulary.alphabet.tolist())
+        for left, right, token in vocabulary.merges.tolist():
+            for spelled in (inner, final):
+                if right in spelled:
+                    spelled[token] = inner[left] + spelled[right]
+        self._tokens = [{text: (token, len(text)) for token, text in spelled.items()} for spelled in (inner, final)]
+        self._beginnings = {text[:end] for tokens in self._tokens for text in tokens for end in range(1, len(text) + 1)}
+        self._moves, self._states = _Memo(self._move), _Memo(self._state)
+
+    def counts(self, letters: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each letter, the number of tokens that its piece would have if it ended there."""
-        if len(self._children) > _REMEMBERED_PREFIXES:
-            self._forget()
-        child, width, node, path = self._children.get, self._letters, 0, array("i")
-        for letter, is_end in zip(letters, ends):
-            node = child(node * width + letter) or self._extend(node, letter)
-            path.append(node)
-            if is_end:
-                node = 0
-        return np.array(self._ended)[np.array(path)]
-
-    def _extend(self, parent: int, letter: int) -> int:
-        parents, letters, ending, width = self._parents, self._last_letters, self._endings.get, self._letters
-        node = before = self._children[parent * width + letter] = len(parents)
-        parents.append(parent)
-        letters.append(letter)
-        candidates, state = [], 0
-        while before and (state := ending(state * width + letters[before])):
-            before = parents[before]
-            candidates.append((state, before))
-        candidates.reverse()
-        token, count = self._choose(candidates, self._inner)
-        self._last_tokens.append(token)
-        self._going_on.append(count)
-        self._ended.append(self._choose(candidates, self._final)[1])
-        return node
-
-    def _choose(self, candidates: list[tuple[int, int]], tokens: dict[int, int]) -> tuple[int, int]:
-        for state, before in candidates:
-            if state in tokens and self._may_follow(self._last_tokens[before], tokens[state]):
-                return tokens[state], self._going_on[before] + 1
-        raise ValueError("the vocabulary cannot encode a prefix")
-
-    def _ending(self, letters: list[int]) -> int:
-        state = 0
-        for letter in reversed(letters):
-            state = self._endings.setdefault(state * self._letters + letter, len(self._endings) + 1)
-        return state
-
-    def _forget(self) -> None:
-        self._children: dict[int, int] = {}
-        self._parents, self._last_letters, self._going_on, self._ended = (array("i", [0]) for _ in range(4))
-        self._last_tokens = array("i", [-1])
+        bounds = np.append(0, np.flatnonzero(ends) + 1)
+        order = pc.sort_indices(to_blobs(bounds, letters.astype(np.uint16))).to_numpy()
+        lengths = np.diff(bounds)[order]
+        depths = np.arange(len(letters)) - np.repeat(offsets_of(lengths)[:-1], lengths)
+        places = np.repeat(bounds[order], lengths) + depths
+        # A letter is new unless the previous piece agrees with its own up to and including it.
+        ordered, here, back = letters[places], np.arange(len(letters)), np.repeat(np.append(0, lengths)[:-1], lengths)
+        differs = (depths >= back) | (ordered != ordered[here - back])
+        is_new = np.maximum.accumulate(np.where(differs, here, -1)) >= here - depths
+        counts = np.zeros(len(letters), np.int32)
+        counts[is_new] = self._solve(ordered[is_new].tolist(), (depths[is_new] + 1).tolist())
+        # Any other letter has the count of the last new one at its depth.
+        by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        counts[places[by_depth]] = counts[by_depth[np.maximum.accumulate(np.where(is_new[by_depth], here, 0))]]
+        return counts
+
+    def _solve(self, letters: list[int], lengths: list[int]) -> list[int]:
+        """Extend the current prefix of ``length - 1`` letters by each letter in turn."""
+        moves, may_follow, ids, ended = self._moves, self._may_follow, self._ids, []
+        size = max(lengths, default=0) + 1
+        # By length of the prefix: its ending, its last token times ``ids``, and its count if the piece goes on.
+        endings, last, going_on = [""] * size, [-ids] * size, [0] * size
+        for letter, length in zip(map(chr, letters), lengths):
+            endings[length], inner, final = moves[endings[length - 1] + letter]
+            for token, width in inner:
+                if may_follow[last[length - width] + token]:
+                    last[length], going_on[length] = token * ids, going_on[length - width] + 1
+                    break
+            for token, width in final:
+                if may_follow[last[length - width] + token]:
+                    ended.append(going_on[length - width] + 1)
+                    break
+        return ended
+
+    def _move(self, ending: str) -> tuple[str, list, list]:
+        """Only the longest ending of a prefix that begins some token matters for what follows."""
+        while ending not in self._beginnings:
+            ending = ending[1:]
+        return self._states[ending]
+
+    def _state(self, ending: str) -> tuple[str, list, list]:
+        """An ending with the inner and the final tokens that it ends in, longest first."""
+        tails = [ending[start:] for start in range(len(ending))]
+        return ending, *[[tokens[tail] for tail in tails if tail in tokens] for tokens in self._tokens]
 
 
 class _Neighbours:

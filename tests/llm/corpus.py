@@ -24,7 +24,7 @@ def prose(words: int, seed: int) -> str:
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
-    return local_table(spark, [(i, text, "en", "web", text and len(text)) for i, text in enumerate(texts)], DOCUMENTS)
+    return local_table(spark, [(i, text, "en", "web", len(text or "")) for i, text in enumerate(texts)], DOCUMENTS)
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:

@@ -71,7 +71,7 @@ def test_only_cuts_inside_added_tokens_and_fused_characters_have_no_count(words)
 @pytest.mark.parametrize("memory", [0, 10**9])
 def test_what_a_task_remembers_changes_nothing(words, library, monkeypatch, memory):
     monkeypatch.setattr(vocabulary, "MEMO_BYTES", memory)
-    monkeypatch.setattr(token_counts, "_REMEMBERED_PREFIXES", memory)
+    monkeypatch.setattr(token_counts, "_REMEMBERED_MOVES", memory)
     encoder, counter, texts = bpe.Encoder(words), token_counts.PrefixCounter(words), pa.array(garbled(90))
     for block in (texts[:40], texts[20:], texts[30:35]):
         expected = [library_ids(library, text) for text in block.to_pylist()]

@@ -17,21 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import BLOCK_BYTES, map_texts, owners, ragged, slices, split_words, string_hashes, unpacked
+from barflow.llm.batches import BLOCK_BYTES, map_texts, owners, ragged, slices, unpacked
 from barflow.llm.columns import with_fields
 from barflow.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from barflow.llm.shingles import shingle_sets
 from barflow.llm.text import or_empty
+from barflow.llm.word_features import WordFeatures
 from barflow.models.shards import ship_with_tasks
 from barflow.workspace import stage
 
 ship_with_tasks(__name__)
 
-_STEM_CHARACTERS = 5
-_SURROUNDING = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~«»‘’“”„…¡¿"""
-# Shorter texts are treated as this long, so that one stray word cannot condemn them.
-_MIN_WORDS = 100
-
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -56,7 +52,7 @@ class ToxicityModel:
     regression: OrdinalModel
 
     def score_block(self, texts: pa.Array) -> pa.StructArray:
-        reaching = self.regression.reaching(_Occurrences.of(texts).rows(self.features))
+        reaching = self.regression.reaching(WordFeatures.of(texts).rows(self.features))
         each = -np.diff(reaching, prepend=1.0, append=0.0)
         grade = (reaching > 0.5).sum(axis=1, dtype=np.int32)
         probabilities = ragged(np.arange(len(texts) + 1) * each.shape[1], each.ravel())
@@ -75,7 +71,7 @@ def fit_toxicity(docs: DataFrame, grades: DataFrame, settings: ToxicitySettings
     features = _telling_features(sample, settings)
 
     def describe(texts: pa.Array) -> pa.StructArray:
-        rows = _Occurrences.of(texts).rows(features)
+        rows = WordFeatures.of(texts).rows(features)
         offsets = np.searchsorted(rows.rows, np.arange(len(texts) + 1))
         return pa.StructArray.from_arrays([ragged(offsets, rows.columns), ragged(offsets, rows.values)], ["at", "x"])
 
@@ -129,8 +125,8 @@ def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarr
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(pc.binary_length(batch["text"]).to_numpy(), 2 * BLOCK_BYTES):
-                occurrences = _Occurrences.of(batch["text"][part])
-                features = np.unique(occurrences.features)
+                occurrences = WordFeatures.of(batch["text"][part])
+                features = np.unique(occurrences.hashes)
                 rows = occurrences.rows(features)
                 grades = batch["grade"][part].to_numpy()[rows.rows]
                 reaching = {f"from_{cut}": rows.columns[grades >= cut] for cut in (0, *cuts)}
@@ -144,31 +140,3 @@ def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarr
     ranked = tallies.groupBy("feature").agg(F.array_max(F.array(*excess)).alias("evidence"))
     best = ranked.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "feature")
     return np.sort(best.limit(settings.max_features).toArrow()["feature"].to_numpy())
-
-
-class _Occurrences(NamedTuple):
-    """The words of a block of texts. Each distinct word has two features: itself and its beginning."""
-
-    offsets: np.ndarray
-    codes: np.ndarray
-    features: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> _Occurrences:
-        words = split_words(texts)
-        bare = pc.utf8_lower(pc.utf8_trim(words.distinct, _SURROUNDING))
-        stems = pc.utf8_slice_codeunits(bare, 0, _STEM_CHARACTERS).dictionary_encode()
-        features = np.stack([string_hashes(bare), ~string_hashes(stems.dictionary)[stems.indices.to_numpy()]])
-        return cls(words.offsets, words.codes, features.view(np.int64))
-
-    def rows(self, wanted: np.ndarray) -> SparseRows:
-        """The sorted ``wanted`` features of each text. Repeats and the length of the text are both damped."""
-        cells = []
-        for features in self.features:
-            columns = pc.index_in(features, pa.array(wanted)).fill_null(-1).to_numpy()[self.codes]
-            places = np.flatnonzero(columns >= 0)
-            cells.append((np.searchsorted(self.offsets, places, "right") - 1) << 32 | columns[places])
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        lengths = np.maximum(np.diff(self.offsets), _MIN_WORDS) / _MIN_WORDS
-        values = np.sqrt(counts / lengths[cells >> 32])
-        return SparseRows(len(lengths), len(wanted), cells >> 32, cells & 0xFFFFFFFF, values)

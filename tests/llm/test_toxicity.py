@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from barflow.llm import queries
@@ -39,6 +40,16 @@ def test_four_grades_on_held_out_texts(spark):
     np.testing.assert_allclose(probabilities @ range(4), scored.severity)
 
 
+@pytest.mark.parametrize("stem, lookalike", [("zug", "zu"), ("grümble", "grümb")])
+def test_unseen_forms_of_a_stem_are_caught_but_words_that_only_begin_like_it_are_not(spark, stem, lookalike):
+    rng, ordinary = random.Random(0), prose(400, 0).split()
+    marked = [(stem if i % 4 == 0 else lookalike) + "".join(rng.choices("cjqvwxy", k=6)) for i in range(400)]
+    docs = documents(spark, [" ".join([*rng.choices(ordinary, k=60), f"({word.title()}!)"]) for word in marked])
+    model = fit_toxicity(docs, local_table(spark, [(i, int(i % 4 == 0)) for i in range(300)], GRADES))
+    scored = frame(with_severity(docs.where("doc_id >= 300"), model))
+    assert (scored.toxic == (scored.doc_id % 4 == 0)).all()
+
+
 def test_held_out_labels(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where("doc_id % 4 > 0").withColumn("grade", F.col("toxic")))

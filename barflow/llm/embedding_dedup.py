@@ -3,46 +3,31 @@
 Exact copies are collapsed first. Every distinct vector joins its few nearest cells, so that a pair on a cell
 border is still found. Cells are cut into blocks, and a task multiplies two blocks. It reports counts and a
 spanning forest instead of pairs, so what it returns is linear in its rows however many of them are alike.
+
+The vectors within half the linking angle of a centroid form its core. They all link with each other, so they are
+counted instead of compared, and a huge group of close copies costs linear work.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import owners, ragged, unpacked
+from barflow.llm.batches import unpacked
 from barflow.llm.components import connected_components, with_component
 from barflow.llm.skew import TILE, into_tiles, salted_join
+from barflow.llm.vector_cells import CellSettings, as_matrix, with_cells
 from barflow.models.shards import ship_with_tasks
 from barflow.workspace import stage
 
 ship_with_tasks(__name__)
 
-_SCORES_AT_ONCE = 1 << 22
-
-
-@dataclass(frozen=True)
-class CellSettings:
-    """Vectors link at a cosine of at least ``threshold``, if they share one of their ``probes`` nearest cells.
-
-    There is a cell per ``cell_rows`` distinct vectors, up to ``max_cells``. The centroids are fitted on at most
-    ``sample_rows`` of them. A task compares two blocks of about ``block_rows`` vectors.
-    """
-
-    threshold: float = 0.95
-    probes: int = 4
-    cell_rows: int = 256
-    max_cells: int = 8192
-    sample_rows: int = 65_536
-    iterations: int = 8
-    block_rows: int = 2048
-    seed: int = 42
+# Cosines to centroids are in single precision. This is far more than their error.
+_CORE_MARGIN = 1e-3
 
 
 def embedding_groups(vectors: DataFrame, settings: CellSettings = CellSettings()) -> DataFrame:
@@ -63,7 +48,10 @@ def embedding_groups(vectors: DataFrame, settings: CellSettings = CellSettings()
     copies = rows.where(F.col("digest").isNotNull()).groupBy("digest", "embedding")
     distinct = stage(copies.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
 
-    found = stage(_compare_within_cells(distinct.drop("digest"), settings), "vector-links")
+    in_core = F.col("cosine") >= math.cos(math.acos(settings.threshold) / 2) + _CORE_MARGIN
+    assigned = with_cells(distinct, "digest", settings).withColumn("core", F.when(in_core, F.col("cells")[0]))
+    assigned = stage(assigned.drop("digest", "cosine"), "cells")
+    found = stage(_compare_within_cells(assigned, settings).union(_count_within_cores(assigned)), "vector-links")
     partners = found.groupBy("first").agg(F.sum("partners").alias("partners"))
     facts = with_component(distinct, connected_components(found.select("first", "root")), "first")
     n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
@@ -78,69 +66,32 @@ def embedding_groups(vectors: DataFrame, settings: CellSettings = CellSettings()
     )
 
 
-def spherical_kmeans(points: np.ndarray, cells: int, iterations: int, seed: int) -> np.ndarray:
-    """Unit centroids for unit ``points``. A centroid that loses all its points stays where it was."""
-    centroids = points[np.random.default_rng(seed).permutation(len(points))[:cells]]
-    for _ in range(iterations):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centroids, where=lengths > 0)
-    return centroids
-
-
-def _compare_within_cells(distinct: DataFrame, settings: CellSettings) -> DataFrame:
-    centroids = _fit_centroids(distinct, settings)
-    probes = min(settings.probes, len(centroids))
+def _count_within_cores(assigned: DataFrame) -> DataFrame:
+    members = assigned.where(F.col("core").isNotNull()).select("core", "first", "copies")
+    cores = members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("first").alias("root"))
+    partners = (F.col("rows") - F.col("copies")).alias("partners")
+    return salted_join(members, cores, "core", "first").select("first", partners, "root")
 
-    def nearest_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            cells = _nearest(_directions(lists, centroids.shape[1]), centroids, probes)
-            yield ragged(np.arange(len(lists) + 1) * probes, cells.ravel().astype(np.int32))
-
-    assigned = stage(distinct.withColumn("cells", F.arrow_udf(nearest_cells, "array<int>")("embedding")), "cells")
-    # There are at most max_cells sizes.
-    sizes = F.broadcast(assigned.select(F.explode("cells").alias("cell")).groupBy("cell").count())
-    blocks = F.ceil(F.col("count") / settings.block_rows)
-    placed = assigned.withColumn("cell", F.explode("cells")).join(sizes, "cell")
-    placed = placed.withColumns({"block": F.pmod(F.xxhash64("first"), blocks), "width": F.size("embedding")})
-    tiles = into_tiles(placed, blocks, blocks).drop("count").groupBy("cell", "width", *TILE)
-    schema = "first bigint, partners bigint, root bigint"
-    return tiles.applyInArrow(lambda tile: _compare_tile(tile, settings.threshold), schema)
-
-
-def _fit_centroids(distinct: DataFrame, settings: CellSettings) -> np.ndarray:
-    rows = distinct.count()
-    if not rows:
-        return np.ones((1, 1), np.float32)
-    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "first"), F.lit(rows))
-    sample = distinct.where(draw < settings.sample_rows + 32).orderBy(draw, "first").limit(settings.sample_rows)
-    lists = sample.select("embedding").toArrow()["embedding"]
-    usual_width = np.bincount(np.diff(unpacked(lists)[0])).argmax()
-    cells = min(settings.max_cells, math.ceil(rows / settings.cell_rows))
-    return spherical_kmeans(_directions(lists, usual_width), cells, settings.iterations, settings.seed)
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors cut or padded to ``width``, each scaled by a power of two so that its square cannot overflow."""
-    offsets, values = unpacked(lists)
-    if (np.diff(offsets) == width).all():
-        points = values.reshape(-1, width).astype(np.float64)
-    else:
-        points, rows = np.zeros((len(lists), width)), owners(offsets)
-        columns = np.arange(len(values)) - offsets[rows]
-        points[rows[columns < width], columns[columns < width]] = values[columns < width]
-    return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-
-
-def _directions(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    points = _matrix(lists, width).astype(np.float32)
-    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(np.float32).tiny)
 
+def _compare_within_cells(assigned: DataFrame, settings: CellSettings) -> DataFrame:
+    """A large cell keeps the members of its main core in blocks of their own, which meet only the open blocks."""
+    placed = assigned.withColumns({"width": F.size("embedding"), "cell": F.explode("cells")})
+    in_one_core = F.when(F.col("core").isNotNull(), F.col("count")).otherwise(0)
+    layouts = placed.groupBy("cell", "core").count().groupBy("cell").agg(
+        F.sum("count").alias("rows"),
+        F.max_by("core", in_one_core).alias("main"),
+        F.ceil(F.max(in_one_core) / settings.block_rows).alias("main_blocks"),
+        F.ceil((F.sum("count") - F.max(in_one_core)) / settings.block_rows).alias("open_blocks"),
+    )
+    large = stage(layouts.where(F.col("rows") > settings.block_rows).drop("rows"), "large-cells")
+    placed = salted_join(placed, large, "cell", "first", "left").fillna({"main_blocks": 0, "open_blocks": 1})
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    parts = np.array_split(points, 1 + len(points) * len(centroids) // _SCORES_AT_ONCE)
-    return np.concatenate([np.argpartition(-part @ centroids.T, count - 1)[:, :count].copy() for part in parts])
+    draw, open_blocks, main_blocks = F.xxhash64("first"), F.col("open_blocks"), F.col("main_blocks")
+    block = F.when(F.col("core") == F.col("main"), open_blocks + F.pmod(draw, main_blocks))
+    placed = placed.withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
+    tiles = into_tiles(placed, open_blocks + main_blocks, open_blocks).drop("main", "main_blocks", "open_blocks")
+    schema, threshold = "first bigint, partners bigint, root bigint", settings.threshold
+    return tiles.groupBy("cell", "width", *TILE).applyInArrow(lambda tile: _compare_tile(tile, threshold), schema)
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -149,11 +100,12 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     cell, width, low, high = (tile[name][0].as_py() for name in ("cell", "width", *TILE))
     ids, copies, blocks = (tile[name].to_numpy() for name in ("first", "copies", "block"))
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    points = _matrix(tile["embedding"], width)
+    points = as_matrix(tile["embedding"], width)
     lengths = np.linalg.norm(points, axis=1)
     close = points[left] @ points[right].T / np.outer(lengths[left], lengths[right]) >= threshold
-    if low == high:
-        np.fill_diagonal(close, False)
+    # Pairs within a core are counted elsewhere. Any other vector is a core of its own, and so does not meet itself.
+    cores = np.maximum(tile["core"].fill_null(-len(ids)).to_numpy(), -1 - np.arange(len(ids)))
+    close &= cores[left, None] != cores[right]
     has_left, has_right = close.any(axis=1), close.any(axis=0)
     left, right, close = left[has_left], right[has_right], close[np.ix_(has_left, has_right)]
 

@@ -3,9 +3,12 @@
 import math
 
 import numpy as np
+import pytest
 
-from barflow.llm import queries
-from barflow.llm.embedding_dedup import CellSettings, embedding_groups
+from barflow.llm import embedding_dedup, queries
+from barflow.llm.embedding_dedup import embedding_groups
+from barflow.llm.skew import into_tiles
+from barflow.llm.vector_cells import CellSettings
 from barflow.operators.frames import local_table
 from tests.llm.corpus import rows_by, smallest_reachable, with_clashing_columns
 
@@ -32,13 +35,27 @@ def test_a_hot_cluster_cut_into_blocks_equals_brute_force(spark):
     assert [(row["component_id"], row["kept"]) for row in rows] == [(root, i == root) for i, root in roots.items()]
 
 
-def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
+def test_a_third_of_all_rows_as_close_copies_keeps_every_link_at_linear_cost(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    others = rng.normal(size=(2_000, 64))
+    points = np.vstack([others, others[0] + rng.normal(0, 0.05, (1_000, 64)), others[0] + rng.normal(0, 0.3, (9, 64))])
+    tiled = []
+    monkeypatch.setattr(embedding_dedup, "into_tiles", lambda *given: tiled.append(into_tiles(*given)) or tiled[0])
+    rows = grouped(spark, points, CellSettings(cell_rows=8, block_rows=64))
+    assert [row["n_links"] for row in rows] == ((unit(points) @ unit(points).T >= 0.95).sum(axis=1) - 1).tolist()
+    # Comparing the copies with each other would send every one to 16 tiles in each of its four cells.
+    assert tiled[0].where("first >= 2000").count() < 3 * 4 * 1_000
+
+
+@pytest.mark.parametrize("region_rows", [4_000, 250])
+def test_recall_just_above_the_threshold_and_no_link_below_it(spark, region_rows):
     rng = np.random.default_rng(1)
     first, noise = unit(rng.normal(size=(2_000, 64))), rng.normal(size=(2_000, 64))
     across = unit(noise - (noise * first).sum(axis=1, keepdims=True) * first)
     cosines = np.where(np.arange(2_000) < 1_500, 0.9501, 0.9499)[:, None]
     points = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * across])
-    links = [row["n_links"] for row in grouped(spark, points, CellSettings(cell_rows=16, sample_rows=1_000))]
+    settings = CellSettings(cell_rows=16, region_rows=region_rows, sample_rows=1_000)
+    links = [row["n_links"] for row in grouped(spark, points, settings)]
     assert np.mean(links[:1_500]) > 0.97 and not any(links[1_500:2_000])
 
 

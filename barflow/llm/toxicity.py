@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.batches import BLOCK_BYTES, map_texts, owners, ragged, slices, unpacked
@@ -34,12 +34,14 @@ class ToxicitySettings:
     """The model is fitted on at most ``sample_rows`` labelled documents and keeps at most ``max_features``.
 
     A feature is a candidate if its documents reach some grade ``min_evidence`` standard errors more often than
-    others do. ``sparsity`` is the L1 penalty, in units of the log-likelihood.
+    others do, and at ``min_odds`` times the usual odds; in a large sample even common words show some evidence.
+    ``sparsity`` is the L1 penalty, in units of the log-likelihood.
     """
 
     sample_rows: int = 20_000
     max_features: int = 4_096
     min_evidence: float = 3.5
+    min_odds: float = 3.0
     sparsity: float = 0.1
     seed: int = 42
 
@@ -133,10 +135,14 @@ def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarr
                 counts = {name: np.bincount(columns, minlength=len(features)) for name, columns in reaching.items()}
                 yield pa.record_batch({"feature": features, **counts}).filter(counts["from_0"] > 0)
 
+    def evidence(cut: int, share: float) -> Column:
+        texts, reaching = F.sum("from_0"), F.sum(f"from_{cut}")
+        is_marked = reaching * (1 - share) >= (texts - reaching) * (share * settings.min_odds)
+        return F.when(is_marked, (reaching - texts * share) / F.sqrt(texts * (share * (1 - share))))
+
     schema = ", ".join(["feature bigint", *[f"from_{cut} bigint" for cut in (0, *cuts)]])
-    texts = F.sum("from_0")
-    excess = [(F.sum(f"from_{cut}") - texts * p) / F.sqrt(texts * (p * (1 - p))) for cut, p in shares.items()]
+    strongest = F.array_max(F.array(*[evidence(cut, share) for cut, share in shares.items()]))
     tallies = sample.select("text", "grade").mapInArrow(tally, schema)
-    ranked = tallies.groupBy("feature").agg(F.array_max(F.array(*excess)).alias("evidence"))
+    ranked = tallies.groupBy("feature").agg(strongest.alias("evidence"))
     best = ranked.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "feature")
     return np.sort(best.limit(settings.max_features).toArrow()["feature"].to_numpy())

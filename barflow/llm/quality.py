@@ -8,6 +8,7 @@ work is done and which rule is named, but never whether a document is kept. Noth
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -142,20 +143,33 @@ def with_quality(
 
 
 def _words_in_repeated_windows(its_words: Column) -> Column:
-    """Windows are compared by 64-bit hashes. Sorting puts equal ones side by side, with their positions."""
-    firsts = F.slice(its_words, 1, F.greatest(F.size(its_words) - 2, F.lit(0)))
-    windows = F.transform(
-        firsts, lambda word, at: record(hash=F.xxhash64(word, its_words[at + 1], its_words[at + 2]), at=at)
-    )
+    """Windows are compared by 64-bit hashes.
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, place - 1)["hash"], F.get(ordered, place + 1)["hash"])
+    Integers sort far faster than records, so suspects are first found by half a hash, packed with its position.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+    def window_hash(at: Column) -> Column:
+        return F.xxhash64(its_words[at], its_words[at + 1], its_words[at + 2])
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda at, place: F.least(at - F.get(starts, place - 1), F.lit(3)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    return bind(bind(F.sort_array(windows), repeated), covered)
+    firsts = F.slice(its_words, 1, F.greatest(F.size(its_words) - 2, F.lit(0)))
+    packed = F.transform(firsts, lambda _, at: F.shiftleft(window_hash(at), 32).bitwiseOR(at))
+    alike = _with_twins(packed, lambda each: F.shiftright(each, 32))
+    suspects = F.transform(alike, lambda each: each.bitwiseAND(2**32 - 1).cast("int"))
+    repeated = _with_twins(F.transform(suspects, lambda at: record(hash=window_hash(at), at=at)), itemgetter("hash"))
+    return bind(F.sort_array(repeated["at"]), covered)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. Sorting them must put equal keys side by side."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), among)

@@ -5,11 +5,13 @@ shift, a document is emitted once for every whole number that it spans. Each thu
 up or down, and because neighbours are alike in size, the words taken stay close to the target.
 
 The line is summed in two levels, within slices and then over the slices' totals, so no task holds a source.
+Nor does any task hold the list of sources, so every web site can be a source of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +19,15 @@ from pyspark.sql import functions as F
 from barflow.functions.draws import Draws
 from barflow.llm.columns import unused_name
 from barflow.llm.text import word_count
-from barflow.operators.frames import count_through, record
+from barflow.operators.frames import count_through
 from barflow.workspace import stage
 
 MAX_BROADCAST_SOURCES = 4_096
-# Sizes below 2**32 fall into 128 classes, so a broadcast has at most 128 rows per source plus _SLICES.
+# Sizes below 2**32 fall into 128 classes, so there are at most 128 slices per source, plus _SLICES in all.
 _CLASSES_PER_DOUBLING = 4
 _SLICES, _MIN_SLICE_ROWS = 65_536, 128
-# Exact sums cannot cross a boundary by rounding.
-_EXPECTATION = "decimal(18, 12)"
+# Exact sums do not depend on their order, and cannot cross a boundary by rounding.
+_EXPECTATION, _LENGTH, _WEIGHT = "decimal(18, 12)", "decimal(28, 12)", "decimal(38, 18)"
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:
@@ -36,28 +38,30 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def cyclic_weights(cycle: Sequence[float]) -> Column:
     """Weights dealt in turn to the sources in order of code points, with the null source last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in cycle]), place % len(cycle))
+    return F.get(F.lit([float(weight) for weight in cycle]), (F.col("place") % len(cycle)).cast("int"))
 
 
 class Mix:
     """A mix of ``docs`` (``doc_id``, ``source``, ``text``) whose sources share ``budget`` times all words.
 
-    ``weight`` is an expression on a table with one row per ``source``. No target exceeds ``max_epochs`` times
-    its source's size; the excess goes to the others by weight.
+    ``weight`` is an expression on a table with one row per ``source``, which holds its ``source_size``, its
+    ``rows`` and its ``place`` by name, from 0. Weights count to 18 decimal places. No target exceeds
+    ``max_epochs`` times its source's size; the excess goes to the others by weight.
 
     The null source is a source like any other. A text without words, null or empty, is never taken, and nothing
     is taken from a source without a positive weight. Documents of any length are taken whole. Ties in size are
-    broken by a hash of the id, null or not, and repeated rows are separate documents. The same rows and ``seed``
-    give the same mix however they are partitioned. Other columns play no part.
+    broken by a hash of the text and the id, null or not, and repeated rows are separate documents. The same rows
+    and ``seed`` give the same mix however they are partitioned. Other columns play no part, and an empty table
+    gives an empty mix.
     """
 
     def __init__(self, docs: DataFrame, weight: Column, budget: float, max_epochs: float, seed: int = 42) -> None:
         self._docs, self._seed = docs, seed
         self._sizes = stage(docs.select(*self._described()), "sizes")
         totals = self._sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-        self.targets = stage(_with_targets(totals.withColumn("weight", weight), budget, max_epochs), "targets")
-        self._sources, rows = self.targets.agg(F.count("*"), F.sum("rows")).first()
+        sources = stage(_with_places(totals).withColumn("weight", weight.cast(_WEIGHT)), "sources")
+        self._sources, rows, words = sources.agg(F.count("*"), F.sum("rows"), F.sum("source_size")).first()
+        self.targets = _with_targets(sources, budget * (words or 0), max_epochs)
         self._slice_rows = max(_MIN_SLICE_ROWS, (rows or 0) // _SLICES + 1)
 
     def report(self) -> DataFrame:
@@ -72,54 +76,68 @@ class Mix:
         copy = unused_name(self._docs, "_copy")
         return copies.select("row.*", count_through(1, F.col("copies")).alias(copy)).drop(copy)
 
-    @staticmethod
-    def _described() -> list[Column]:
-        return [F.col("doc_id"), F.col("source"), word_count("text").alias("size")]
+    def _described(self) -> list[Column]:
+        draw = Draws(["doc_id", "text"], self._seed).bits("order")
+        return [F.col("doc_id"), F.col("source"), word_count("text").alias("size"), draw.alias("draw")]
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        counts = self._with_classes(self._sizes).groupBy("source", "size_class").count()
-        classes = counts.select("source", "size_class", F.ceil(F.col("count") / self._slice_rows).alias("slices"))
-        place = ["source", "size_class", "slice"]
-        lengths = self._with_slices(self._sizes, classes).groupBy(*place).agg(F.sum("expected").alias("length"))
-        ends = F.sum("length").over(Window.partitionBy("source").orderBy("size_class", "slice"))
+        """The join and the sum share one shuffle, on slices, of which none is hot."""
+        starts = self._slice_starts()
+        starts = F.broadcast(starts) if self._sources <= MAX_BROADCAST_SOURCES else starts
+        expected = F.when(F.col("size") > 0, F.col("epochs")).otherwise(F.lit(0).cast(_EXPECTATION))
+        in_slice = Window.partitionBy("slice").orderBy("size", "draw").rowsBetween(Window.unboundedPreceding, 0)
+        lined_up = self._with_slices(rows).join(starts, "slice")
+        lined_up = lined_up.withColumn("end", F.col("start") + F.sum(expected).over(in_slice))
+        return lined_up.withColumn("copies", (F.floor("end") - F.floor(F.col("end") - expected)).cast("bigint"))
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``slice``: a source, a class of sizes and a part of it. Fewer than ``_SLICES`` classes are parted."""
+        size_class = F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING).alias("size_class")
+        group = F.struct("source", size_class).alias("group")
+        parts = self._sizes.groupBy(group).agg(F.ceil(F.count("*") / self._slice_rows).alias("parts"))
+        known = rows.select("*", group).join(F.broadcast(parts.where(F.col("parts") > 1)), "group", "left")
+        part = F.pmod("draw", F.coalesce("parts", F.lit(1))).alias("part")
+        return known.withColumn("slice", F.struct("group", part)).drop("group", "parts")
+
+    def _slice_starts(self) -> DataFrame:
+        """Per slice: its source's figures, and its ``start`` on that source's shifted line."""
+        slices = self._with_slices(self._sizes).groupBy("slice").agg(F.count_if(F.col("size") > 0).alias("texts"))
+        known = slices.join(self.targets, F.col("slice.group.source").eqNullSafe(F.col("source")))
+        epochs = F.zeroifnull(F.try_divide("target", "source_size")).cast(_EXPECTATION)
+        earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+        texts_before = F.zeroifnull(F.sum("texts").over(earlier)).cast("decimal(16, 0)")
         offset = Draws(["source"], self._seed).uniform("offset").cast(_EXPECTATION)
-        starts = lengths.select(*place, (ends.cast("decimal(30, 12)") - F.col("length") + offset).alias("start"))
+        start = (texts_before * epochs + offset).cast(_LENGTH)
+        return known.select("slice", "source_size", "target", epochs.alias("epochs"), start.alias("start"))
 
-        in_slice = Window.partitionBy(*place).orderBy("size", "draw").rowsBetween(Window.unboundedPreceding, 0)
-        lined_up = self._attach(self._with_slices(rows, classes), starts, place)
-        lined_up = lined_up.withColumn("end", F.col("start") + F.sum("expected").over(in_slice))
-        crossed = F.floor("end") - F.floor(F.col("end") - F.col("expected"))
-        return lined_up.withColumn("copies", crossed.cast("bigint"))
 
-    def _with_classes(self, rows: DataFrame) -> DataFrame:
-        size_class = F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING)
-        return rows.withColumns({"size_class": size_class, "draw": Draws(["doc_id"], self._seed).bits("order")})
+def _with_places(sources: DataFrame) -> DataFrame:
+    """Number the sources by name. They are dealt into ranges, and only a count per range is gathered."""
+    by_name = F.asc_nulls_last("source")
+    ranged = stage(sources.repartitionByRange(by_name).withColumn("range", F.spark_partition_id()), "source-ranges")
+    counts = dict(ranged.groupBy("range").count().collect())
+    firsts = list(accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(by_name)).cast("bigint") - 1
+    return ranged.withColumn("place", F.get(F.lit(firsts), "range") + within).drop("range")
 
-    def _with_slices(self, rows: DataFrame, classes: DataFrame) -> DataFrame:
-        known = self._attach(self._with_classes(rows), classes, ["source", "size_class"])
-        known = self._attach(known, self.targets.select("source", "source_size", "target"), ["source"])
-        expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-        return known.withColumns({"slice": F.pmod("draw", "slices"), "expected": expected.cast(_EXPECTATION)})
 
-    def _attach(self, rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Join on keys that may be null. With too many sources to broadcast, Spark splits the skewed partitions."""
-        facts = facts.withColumn("_key", record(**{key: F.col(key) for key in keys})).drop(*keys)
-        facts = F.broadcast(facts) if self._sources <= MAX_BROADCAST_SOURCES else facts
-        return rows.withColumn("_key", F.struct(*keys)).join(facts, "_key").drop("_key")
-
-
-def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+def _with_targets(sources: DataFrame, words: float, max_epochs: float) -> DataFrame:
     """Add each source's ``target``: its weight times one level of words per weight, or its cap if that is lower.
 
-    Sources reach their caps in order of cap per weight. Supposing that those before some source are capped
-    gives a level that is never too high, and is right for one such source. So the level is the highest of them.
+    Each pass shares what the capped sources leave of ``words`` among the others. This is Newton's method on a
+    concave function, so the level rises to its final value in a few aggregates, however many sources there are.
     """
-    weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
-    cap = F.when(weight.isNotNull(), F.col("source_size") * float(max_epochs))
-    by_cap = Window.orderBy(cap / weight, "source")
-    everything = by_cap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    capped = F.coalesce(F.sum(cap).over(by_cap.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    from_the_end = Window.orderBy((cap / weight).desc(), F.desc("source")).rowsBetween(Window.unboundedPreceding, 0)
-    level = (F.sum("source_size").over(everything) * float(budget) - capped) / F.sum(weight).over(from_the_end)
-    target = F.coalesce(F.least(cap, weight * F.max("level").over(everything)), F.lit(0.0))
-    return sources.withColumn("level", level).withColumn("target", target).drop("level")
+    weight, cap = F.col("weight").cast("double"), F.col("source_size") * float(max_epochs)
+    weighted = sources.where(weight > 0)
+
+    def reshared(level: float) -> float:
+        is_capped = cap <= weight * level
+        sums = F.sum(F.when(is_capped, F.col("source_size"))), F.sum(F.when(~is_capped, F.col("weight")))
+        capped_size, free_weight = weighted.agg(*sums).first()
+        return (words - (capped_size or 0) * max_epochs) / float(free_weight) if free_weight else level
+
+    level = 0.0
+    while (higher := reshared(level)) > level:
+        level = higher
+    target = F.when(weight > 0, F.least(cap, weight * level)).otherwise(0.0)
+    return sources.withColumns({"weight": weight, "target": target})

@@ -1,16 +1,17 @@
 """Source targets against repeated resharing, and the guarantees of systematic sampling."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from barflow.llm import mixing, queries
-from barflow.llm.mixing import Mix, named_weights
+from barflow.llm.mixing import Mix, cyclic_weights, named_weights
 from barflow.operators.frames import local_table
 from tests.llm.corpus import DOCUMENTS, odd_documents, rows_by
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan, settings
 
 
 def reshared(sizes: dict, weights: dict, budget: float, epochs: float) -> dict:
@@ -60,6 +61,34 @@ def test_the_mix_depends_on_the_seed_but_not_on_layout_or_join_strategy(docs, mo
     assert_same_rows(mixed(docs.repartition(3), 1), first)
 
 
+def test_many_sources_beside_a_hot_one_stay_spread_out(spark, monkeypatch, capsys):
+    rng = random.Random(1)
+    sources = [*[f"site{number}" for number in range(600)], *["hot"] * 300, None]
+    rows = [(i, "w " * rng.randint(1, 40), "en", source, 0) for i, source in enumerate(sources)]
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_SOURCES", 100)
+    monkeypatch.setattr(mixing, "_MIN_SLICE_ROWS", 8)
+    spread = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, spread):
+        mix = Mix(local_table(spark, rows, DOCUMENTS), cyclic_weights([0.3, 0.1, 0.2]), 1.2, 2)
+        report, plan = frame(mix.report()).fillna({"source": "~"}), physical_plan(mix.documents(), capsys)
+
+    sizes = report.groupby("source")["size"].sum().to_dict()
+    targets = reshared(sizes, {name: [0.3, 0.1, 0.2][place % 3] for place, name in enumerate(sorted(sizes))}, 1.2, 2)
+    np.testing.assert_allclose(report.target, report.source.map(targets), rtol=1e-12)
+    assert ((report.copies - report.target / report.source_size).groupby(report.source).sum().abs() < 1).all()
+    assert "SinglePartition" not in plan
+    assert re.findall(r"Exchange \w+\((\w+)|(SortMergeJoin)", plan.partition("LocalTableScan")[0]) == [
+        ("", "SortMergeJoin"), ("slice", ""),
+    ]
+
+
+def test_texts_of_one_size_without_ids_are_chosen_alike_in_any_order(spark):
+    rows = [(None, f"text {number}", "en", "web", 0) for number in range(300)]
+    mixes = [Mix(local_table(spark, each, DOCUMENTS), cyclic_weights([1]), 0.5, 1) for each in (rows, rows[::-1])]
+    forwards, backwards = (sorted(frame(mix.documents()).text) for mix in mixes)
+    assert forwards == backwards and len(forwards) == 150
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     mix = Mix(docs, named_weights({"web": 1, None: 1}), budget=5, max_epochs=2)

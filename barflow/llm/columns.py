@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
+
+_SCALARS = (BooleanType, NumericType, StringType, DateType, TimestampType, TimestampNTZType)
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -14,6 +17,13 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def scalar_columns(df: DataFrame) -> list[Column]:
+    """The truth values, numbers, strings and times of ``df``, except those whose name is ambiguous."""
+    names = [name.lower() for name in df.columns]
+    scalars = [field.name for field in df.schema if isinstance(field.dataType, _SCALARS)]
+    return [F.col(f"`{name.replace('`', '``')}`") for name in scalars if names.count(name.lower()) == 1]
+
+
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once. They replace columns of the same names."""
     holder = unused_name(df, "_record")

@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-No step adds edges, and the number of steps grows with a power of the logarithm of a component's size. Each
-step is written to shared storage, which cuts the lineage and outlives executors. Steps do not pay for a few
-megabytes of edges, so a graph that is counted at ``TASK_EDGES`` or fewer is resolved by one task instead.
+No step adds edges, and the number of steps grows with a power of the logarithm of a component's size. Most
+groups of duplicates are small and soon become stars. They are set aside, so the further steps that a long chain
+needs move only its own edges. Each step is written to shared storage, which cuts the lineage and outlives
+executors. Steps do not pay for a few megabytes, so once the edges left are counted at ``TASK_EDGES`` or fewer,
+one task resolves them.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from barflow.llm.skew import salted_join
 from barflow.models.shards import ship_with_tasks
-from barflow.workspace import stage
+from barflow.operators.frames import concat
+from barflow.workspace import save_parquet, scratch_folder, scratch_scope, stage
 
 ship_with_tasks(__name__)
 
@@ -30,13 +32,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest node of a component has no row of its own. Loops, repeated links and nulls are ignored.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
-    edges = stage(ends.where(F.col("node") != F.col("parent")), "edges")
-    if edges.count() <= TASK_EDGES:
-        return stage(edges.coalesce(1).mapInArrow(_stars, "node bigint, component_id bigint"), "components")
-    steps = itertools.cycle([_large_star, _small_star])
-    while not _are_stars(edges):
-        edges = stage(next(steps)(edges).distinct(), "edges")
-    return edges.withColumnRenamed("parent", "component_id")
+    edges, stars = stage(ends.where(F.col("node") != F.col("parent")), "edges"), []
+    while edges.count() > TASK_EDGES:
+        flatter = _flattened(edges)
+        stars.append(flatter.where("in_star").select("node", F.col("parent").alias("component_id")))
+        edges = flatter.where(~F.col("in_star")).drop("in_star")
+    return concat(stage(edges.coalesce(1).mapInArrow(_stars, "node bigint, component_id bigint"), "components"), *stars)
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -45,6 +46,15 @@ def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFra
     return found.withColumn("component_id", F.coalesce("component_id", node))
 
 
+def _flattened(edges: DataFrame) -> DataFrame:
+    """The stored edges after a step of each kind, with ``in_star``. The tables in between are released."""
+    folder = scratch_folder(edges.sparkSession, "edges")
+    with scratch_scope(edges.sparkSession):
+        for step in (_large_star, _small_star):
+            edges = stage(step(edges).distinct(), "edges")
+        return save_parquet(_with_stars_marked(edges), folder)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every node from its parent to that parent's smallest parent."""
     smallest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "smallest")
@@ -59,11 +69,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return known.select(child.alias("node"), F.col("smallest").alias("parent"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent occurs in no other edge."""
+def _with_stars_marked(edges: DataFrame) -> DataFrame:
+    """An edge is ``in_star`` if its parent has no parent, and none of that parent's children has another edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "id"))
     uses = ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
-    return uses.where((F.col("is_child") == 1) & (F.col("edges") > 1)).count() == 0
+    tangled = uses.where((F.col("is_child") == 1) & (F.col("edges") > 1)).select(F.col("id").alias("node"))
+    unsettled = salted_join(edges, tangled, "node", "parent").select("parent").union(tangled).distinct()
+    marked = salted_join(edges, unsettled.withColumn("unsettled", F.lit(True)), "parent", "node", "left")
+    return marked.select("node", "parent", F.col("unsettled").isNull().alias("in_star"))
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.batches import from_blobs, offsets_of, owners, ragged, unpacked
-from barflow.llm.columns import unused_name
+from barflow.llm.columns import scalar_columns, unused_name
 from barflow.llm.components import connected_components, with_component
 from barflow.llm.shingle_index import JoinSettings, index_texts
 from barflow.llm.skew import TILE, into_tiles, salted_join
@@ -125,10 +125,15 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep one row, with all its columns, of each group of :class:`JaccardJoin`: that with the smallest id."""
+    """Keep one row, with all its columns, of each group of :class:`JaccardJoin`: that with the smallest id.
+
+    Of rows that share this id, the first by text and then by its other scalar columns stays. Every id of a text
+    without words is kept once, rows without an id go, and an empty table stays empty.
+    """
     keepers = JaccardJoin(docs, settings).groups().where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     repeat = unused_name(docs, "_repeat")
-    numbered = docs.withColumn(repeat, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    versions = Window.partitionBy("doc_id").orderBy("text", *scalar_columns(docs.drop("doc_id", "text")))
+    numbered = docs.withColumn(repeat, F.row_number().over(versions))
     once = numbered.where(F.col(repeat) == 1).drop(repeat)
     return once.join(keepers.toDF(repeat), F.col("doc_id") == F.col(repeat), "left_semi")
 

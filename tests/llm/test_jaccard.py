@@ -9,7 +9,7 @@ import pytest
 
 from barflow.llm import components, queries, queries_sql
 from barflow.llm.components import connected_components
-from barflow.llm.jaccard import JaccardJoin
+from barflow.llm.jaccard import JaccardJoin, drop_near_duplicates
 from barflow.llm.shingle_index import JoinSettings, prefix_signatures
 from barflow.operators.frames import local_table
 from tests.llm.corpus import documents, odd_documents, prose, rows_by, smallest_reachable
@@ -101,3 +101,21 @@ def test_components_of_a_path_and_a_hub(spark, monkeypatch, task_edges):
     found = dict(connected_components(local_table(spark, [*links, (None, 70)], "a bigint, b bigint")).collect())
     expected = smallest_reachable(set(itertools.chain(*links)), links)
     assert found == {node: root for node, root in expected.items() if node != root}
+
+
+def test_finished_groups_take_no_part_in_later_steps(spark, monkeypatch):
+    sizes, flattened = [], components._flattened
+    monkeypatch.setattr(components, "TASK_EDGES", 50)
+    monkeypatch.setattr(components, "_flattened", lambda edges: sizes.append(edges.count()) or flattened(edges))
+    triples = [(first + step, first + step + 1) for first in range(100, 400, 3) for step in (0, 1)]
+    links = [*itertools.pairwise(random.Random(0).sample(range(41), 41)), *triples]
+    found = connected_components(local_table(spark, links, "a bigint, b bigint")).collect()
+    expected = smallest_reachable(set(itertools.chain(*links)), links)
+    assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
+    assert sizes == [240]
+
+
+def test_rows_that_share_id_and_text_are_told_apart_by_their_other_columns(spark):
+    rows = [(1, "same text", source, {"tag": 1}) for source in ("web", "books", "news")]
+    docs = local_table(spark, rows, "doc_id bigint, text string, `from.where` string, tags map<string, int>")
+    assert drop_near_duplicates(docs).collect() == [rows[1]]

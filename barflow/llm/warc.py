@@ -52,12 +52,12 @@ def write_archives(
     Null html is an empty payload, and a payload of any size is stored whole. A null or empty URL is stored as
     ``about:blank``; spaces and control characters in one are percent-encoded. A page without a ``fetched_at``
     is dated 1970-01-01. A row without an id is always a response, and a repeated row gives a repeated record.
-    Other columns are ignored.
+    Bytes of a URL that are not UTF-8 become U+FFFD. Other columns are ignored, and an empty table gives no archive.
     """
     moment = F.coalesce(F.lit(fetched_at).cast("timestamp"), F.timestamp_seconds(F.lit(0)))
     rows = pages.select(
         F.col("page_id").cast("bigint"),
-        F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")).alias("url"),
+        F.coalesce(F.nullif(F.make_valid_utf8("url"), F.lit("")), F.lit("about:blank")).alias("url"),
         _utc_text(moment).alias("date"),
         or_empty("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))

@@ -116,3 +116,9 @@ def test_query(spark, small_dir):
     pages = rows_by(read_table(spark, small_dir, "pages"), "page_id")
     rows = rows_by(queries.archived_captures(spark, small_dir), "page_id")
     assert [row["payload_digest"] for row in rows] == [sha256(page["html"].encode()).hexdigest() for page in pages]
+
+
+def test_a_url_that_is_not_utf8_is_archived(spark, tmp_path):
+    # The stray byte is made up for the test.
+    pages = spark.sql("SELECT 1L AS page_id, concat('http://a.org/', string(X'FF')) AS url, 'text' AS html")
+    assert read_archives(write_archives(pages, str(tmp_path))).select("url").collect() == [("http://a.org/\ufffd",)]

@@ -8,6 +8,7 @@ third of all pages costs nothing extra. A digest that is found is confirmed agai
 from __future__ import annotations
 
 import functools
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -70,7 +71,7 @@ class UrlList:
         host, path = lower_ascii("host"), or_empty("path")
         valid = host.rlike(r"^[^/?#]+\z") & path.rlike(r"^(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK)
         complaint = F.raise_error(F.concat_ws(" ", F.lit("not a valid URL rule:"), "verdict", "host", "path"))
-        shape = F.array(F.size(F.split(host, r"\.")), F.length(path)).alias("shape")
+        shape = _shape(host, path).alias("shape")
         keyed = rules.select(F.when(valid, F.concat(host, path)).otherwise(complaint).alias("rule"), shape, "verdict")
         entries = stage(keyed.groupBy("rule", "shape").agg(F.max("verdict").alias("verdict")), "url-rules")
         shards, target = max(1, math.ceil(entries.count() / shard_rules)), data_folder(rules.sparkSession, folder)
@@ -99,7 +100,8 @@ class UrlList:
 
         A rule fits its host and all subdomains if the path starts with the rule's. Of equally long rules, that
         with the longer host wins. Without a rule the verdict is ``default``; a null or empty URL, or one
-        without ``://``, has an empty host and path and so no rule. A long URL costs no more probes than a short.
+        without ``://``, has an empty host and path and so no rule. A URL of any length is probed at most once per
+        shape of rule. Repeated rows are judged alike, and other columns stay unless a result has their name.
         """
         shard_count, files = self.shard_count, self.files
 
@@ -107,16 +109,18 @@ class UrlList:
             return map(_Shards(shard_count, files).longest, batches)
 
         parts, found = unused_name(pages, "_parts"), unused_name(pages, "_found")
-        split = pages.withColumn(parts, record(host=host_of(url), path=path_of(url)))
+        split = pages.withColumn(parts, _parts(host_of(url), path_of(url)))
         host, path = F.col(parts)["host"], F.col(parts)["path"]
         lookup = F.arrow_udf(longest_rules, "rule string, verdict string").asNondeterministic()
         verdict = F.coalesce(F.col(found)["verdict"], F.lit(default))
         judged = record(host=host, path=path, rule=F.col(found)["rule"], verdict=verdict)
-        return with_fields(split.withColumn(found, lookup(self._probes(host, path))), judged).drop(parts, found)
+        return with_fields(split.withColumn(found, lookup(self._probes(F.col(parts)))), judged).drop(parts, found)
 
-    def _probes(self, host: Column, path: Column) -> Column:
-        """For each shape, the one rule of that shape that would fit, with its digest."""
-        shapes = F.lit([list(shape) for shape in self.shapes]).cast("array<array<int>>")
+    def _probes(self, parts: Column) -> Column:
+        """For each shape that the URL is long enough for, the one rule of that shape that fits, with its digest."""
+        host, path, own = parts["host"], parts["path"], parts["shape"]
+        known = F.from_json(F.lit(json.dumps(self.shapes)), "array<array<int>>")
+        shapes = F.filter(known, lambda shape: (shape[0] <= own[0]) & (shape[1] <= own[1]))
 
         def key(shape: Column) -> Column:
             return F.concat(F.call_function("substring_index", host, F.lit("."), -shape[0]), F.left(path, shape[1]))
@@ -124,6 +128,14 @@ class UrlList:
         return F.transform(F.transform(shapes, key), lambda rule: record(digest=F.xxhash64(rule), rule=rule))
 
 
+def _shape(host: Column, path: Column) -> Column:
+    return F.array(F.size(F.split(host, r"\.")), F.length(path))
+
+
+def _parts(host: Column, path: Column) -> Column:
+    return record(host=host, path=path, shape=_shape(host, path))
+
+
 class _Shards:
     """A task's view of a stored list. A shard is opened when it is first probed."""
 

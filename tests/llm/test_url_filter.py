@@ -6,9 +6,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.llm import queries, queries_sql
-from barflow.llm.url_filter import DigestArray, UrlList
+from barflow.llm.url_filter import DigestArray, UrlList, _parts
 from barflow.operators.frames import local_table
 from tests.llm.corpus import rows_by, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, run_sql
@@ -35,6 +36,12 @@ def test_a_sharded_list_equals_brute_force(spark, tmp_path):
         assert (row["verdict"], row["rule"]) == max(fitting, default=(0, 0, "allow", None))[2:]
 
 
+def test_a_url_is_probed_only_for_the_shapes_that_can_fit_it(spark):
+    stored = UrlList(1, {}, sorted(itertools.product(range(1, 9), range(200)), reverse=True))
+    (probes,) = spark.range(1).select(stored._probes(_parts(F.lit("a.org"), F.lit("/x")))["rule"]).first()
+    assert probes == ["a.org/x", "a.org/", "a.org", "org/x", "org/", "org"]
+
+
 def test_colliding_digests_are_told_apart():
     entries = pa.record_batch({"digest": [-5, 7, 7, 7], "rule": ["a/", "b/", "c/", "d/"], "verdict": ["block"] * 4})
     rows = DigestArray(entries).find(np.array([7, 7, -5, 9, -9]), pa.array(["d/", "e/", "b/", "d/", "a/"]))

@@ -1,8 +1,12 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
-Exact copies are collapsed first. Every distinct vector joins its few nearest cells, so that a pair on a cell
-border is still found. Cells are cut into blocks, and a task multiplies two blocks. It reports counts and a
-spanning forest instead of pairs, so what it returns is linear in its rows however many of them are alike.
+Exact copies are collapsed first. Every distinct vector has one cell, and cells are cut into balls, each with a
+centre and an angular radius. By the triangle inequality, whatever links with a member of a ball lies within that
+radius plus the linking angle of its centre. A ball is compared with all vectors that near, so no link is missed.
+The bound saves work as far as the vectors cluster; evenly spread ones are all compared with each other.
+
+Balls are dealt into blocks, and a task compares two blocks. It reports counts and a spanning forest instead of
+pairs, so what it returns is linear in its rows however many of them are alike.
 
 The vectors within half the linking angle of a centroid form its core. They all link with each other, so they are
 counted instead of compared, and a huge group of close copies costs linear work.
@@ -14,20 +18,23 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import unpacked
+from barflow.llm.batches import run_starts
 from barflow.llm.components import connected_components, with_component
 from barflow.llm.skew import TILE, into_tiles, salted_join
-from barflow.llm.vector_cells import CellSettings, as_matrix, with_cells
+from barflow.llm.vector_cells import CellSettings, as_matrix, directions, with_cells
 from barflow.models.shards import ship_with_tasks
+from barflow.operators.frames import count_through
 from barflow.workspace import stage
 
 ship_with_tasks(__name__)
 
 # Cosines to centroids are in single precision. This is far more than their error.
 _CORE_MARGIN = 1e-3
+_NO_CORE = -1
+_BALL = ["cell", "core", "width", "piece"]
 
 
 def embedding_groups(vectors: DataFrame, settings: CellSettings = CellSettings()) -> DataFrame:
@@ -49,9 +56,10 @@ def embedding_groups(vectors: DataFrame, settings: CellSettings = CellSettings()
     distinct = stage(copies.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
 
     in_core = F.col("cosine") >= math.cos(math.acos(settings.threshold) / 2) + _CORE_MARGIN
-    assigned = with_cells(distinct, "digest", settings).withColumn("core", F.when(in_core, F.col("cells")[0]))
+    core = F.when(in_core, F.col("cell")).otherwise(_NO_CORE)
+    assigned = with_cells(distinct, "digest", settings).withColumns({"core": core, "width": F.size("embedding")})
     assigned = stage(assigned.drop("digest", "cosine"), "cells")
-    found = stage(_compare_within_cells(assigned, settings).union(_count_within_cores(assigned)), "vector-links")
+    found = stage(_compare_near_balls(assigned, settings).union(_count_within_cores(assigned)), "vector-links")
     partners = found.groupBy("first").agg(F.sum("partners").alias("partners"))
     facts = with_component(distinct, connected_components(found.select("first", "root")), "first")
     n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
@@ -67,68 +75,116 @@ def embedding_groups(vectors: DataFrame, settings: CellSettings = CellSettings()
 
 
 def _count_within_cores(assigned: DataFrame) -> DataFrame:
-    members = assigned.where(F.col("core").isNotNull()).select("core", "first", "copies")
+    members = assigned.where(F.col("core") != _NO_CORE).select("core", "first", "copies")
     cores = members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("first").alias("root"))
     partners = (F.col("rows") - F.col("copies")).alias("partners")
     return salted_join(members, cores, "core", "first").select("first", partners, "root")
 
 
-def _compare_within_cells(assigned: DataFrame, settings: CellSettings) -> DataFrame:
-    """A large cell keeps the members of its main core in blocks of their own, which meet only the open blocks."""
-    placed = assigned.withColumns({"width": F.size("embedding"), "cell": F.explode("cells")})
-    in_one_core = F.when(F.col("core").isNotNull(), F.col("count")).otherwise(0)
-    layouts = placed.groupBy("cell", "core").count().groupBy("cell").agg(
-        F.sum("count").alias("rows"),
-        F.max_by("core", in_one_core).alias("main"),
-        F.ceil(F.max(in_one_core) / settings.block_rows).alias("main_blocks"),
-        F.ceil((F.sum("count") - F.max(in_one_core)) / settings.block_rows).alias("open_blocks"),
-    )
-    large = stage(layouts.where(F.col("rows") > settings.block_rows).drop("rows"), "large-cells")
-    placed = salted_join(placed, large, "cell", "first", "left").fillna({"main_blocks": 0, "open_blocks": 1})
+def _compare_near_balls(assigned: DataFrame, settings: CellSettings) -> DataFrame:
+    tiles = _needed_tiles(assigned, settings).groupBy("width", *TILE)
+    return tiles.applyInArrow(lambda tile: _compare_tile(tile, settings), "first bigint, partners bigint, root bigint")
+
+
+def _needed_tiles(assigned: DataFrame, settings: CellSettings) -> DataFrame:
+    """Copy each ``ball`` into the tiles where its block meets one that has a vector within the ball's reach."""
+    sizes = assigned.groupBy("cell").agg(F.ceil(F.count("*") / settings.block_rows).alias("pieces"))
+    blocks = F.lit(_blocks_needed(assigned, settings))
+    placed = salted_join(assigned, sizes, "cell", "first").withColumn("piece", F.pmod(F.xxhash64("first"), "pieces"))
+    placed = placed.withColumn("block", F.pmod(F.col("cell") + F.col("piece"), blocks))
+    tiles = into_tiles(placed.join(_near_blocks(placed, blocks, settings), _BALL), blocks, blocks)
+    needed = tiles.where(F.array_contains("near", sum(map(F.col, TILE)) - F.col("block")))
+    return needed.select("first", "copies", "embedding", "width", "core", "ball", "block", *TILE)
+
+
+def _blocks_needed(vectors: DataFrame, settings: CellSettings) -> int:
+    return math.ceil((vectors.agg(F.sum("width")).first()[0] or 1) / settings.block_values)
+
+
+def _near_blocks(placed: DataFrame, blocks: Column, settings: CellSettings) -> DataFrame:
+    """Name each ``ball`` by its smallest id, and list the blocks that have a vector ``near`` enough to link into it."""
+
+    def enclose(members: pa.Table) -> pa.Table:
+        centre, reach = _ball_around(directions(members["embedding"], members["width"][0].as_py()), settings.threshold)
+        facts = {"ball": [members["first"].to_numpy().min()], "centre": [centre.tobytes()], "reach": [reach]}
+        return pa.table({name: members[name][:1] for name in _BALL} | facts)
+
+    def reached(block: pa.Table, balls: pa.Table) -> pa.Table:
+        is_near = np.zeros(len(balls), bool)
+        if len(block):
+            units, cores = directions(block["embedding"], block["width"][0].as_py()), block["core"].to_numpy()
+            for n, ball in enumerate(balls.select(["centre", "reach", "core"]).to_pylist()):
+                centre = np.frombuffer(ball["centre"], np.float32)
+                is_near[n] = _in_reach(units, cores, centre, ball["reach"], ball["core"]).any()
+        return balls.select([*_BALL, "ball", "block"]).filter(is_near)
 
-    draw, open_blocks, main_blocks = F.xxhash64("first"), F.col("open_blocks"), F.col("main_blocks")
-    block = F.when(F.col("core") == F.col("main"), open_blocks + F.pmod(draw, main_blocks))
-    placed = placed.withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
-    tiles = into_tiles(placed, open_blocks + main_blocks, open_blocks).drop("main", "main_blocks", "open_blocks")
-    schema, threshold = "first bigint, partners bigint, root bigint", settings.threshold
-    return tiles.groupBy("cell", "width", *TILE).applyInArrow(lambda tile: _compare_tile(tile, threshold), schema)
+    schema = "cell bigint, core bigint, width int, piece bigint, ball bigint"
+    balls = stage(placed.groupBy(*_BALL).applyInArrow(enclose, f"{schema}, centre binary, reach double"), "balls")
+    # The centres may be too many for one task, so a block meets them a slice at a time.
+    slices, keys = F.lit(_blocks_needed(balls, settings)).cast("bigint"), ("width", "block", "slice")
+    rows = placed.select("embedding", "core", "width", "block", count_through(0, slices - 1).alias("slice"))
+    balls = balls.withColumn("slice", F.pmod(F.xxhash64("ball"), slices))
+    balls = balls.withColumn("block", count_through(0, blocks.cast("bigint") - 1))
+    met = rows.groupBy(*keys).cogroup(balls.groupBy(*keys)).applyInArrow(reached, f"{schema}, block bigint")
+    return stage(met.groupBy(*_BALL, "ball").agg(F.collect_list("block").alias("near")), "near-blocks")
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _compare_tile(tile: pa.Table, settings: CellSettings) -> pa.Table:
     """For each vector with a link in this tile: how many rows it is linked to, and the smallest id connected."""
     tile = tile.sort_by("first")
-    cell, width, low, high = (tile[name][0].as_py() for name in ("cell", "width", *TILE))
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("first", "copies", "block"))
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    width, low, high = (tile[name][0].as_py() for name in ("width", *TILE))
+    ids, copies, cores, balls, blocks = (tile[name].to_numpy() for name in ("first", "copies", "core", "ball", "block"))
     points = as_matrix(tile["embedding"], width)
     lengths = np.linalg.norm(points, axis=1)
-    close = points[left] @ points[right].T / np.outer(lengths[left], lengths[right]) >= threshold
-    # Pairs within a core are counted elsewhere. Any other vector is a core of its own, and so does not meet itself.
-    cores = np.maximum(tile["core"].fill_null(-len(ids)).to_numpy(), -1 - np.arange(len(ids)))
-    close &= cores[left, None] != cores[right]
-    has_left, has_right = close.any(axis=1), close.any(axis=0)
-    left, right, close = left[has_left], right[has_right], close[np.ix_(has_left, has_right)]
-
-    # A pair that shares several cells counts only in the first of them.
-    cells = unpacked(tile["cells"])[1].reshape(len(ids), -1)
-    for mine in np.where(cells < cell, cells, -1)[left].T:
-        for theirs in cells[right].T:
-            close &= mine[:, None] != theirs
-
-    linked = np.union1d(left, right)
-    adjacent = np.zeros((len(linked), len(linked)), bool)
-    adjacent[np.ix_(np.searchsorted(linked, left), np.searchsorted(linked, right))] = close
-    adjacent = adjacent | adjacent.T
-    partners = np.einsum("ij,j->i", adjacent, copies[linked])
-    found = pa.table({"first": ids[linked], "partners": partners, "root": ids[linked][_first_reachable(adjacent)]})
-    return found.filter(partners > 0)
-
-
-def _first_reachable(adjacent: np.ndarray) -> np.ndarray:
-    roots = np.full(len(adjacent), -1)
-    for start in range(len(adjacent)):
-        frontier = [start] if roots[start] < 0 else []
-        while len(frontier):
-            roots[frontier] = start
-            frontier = np.flatnonzero(adjacent[frontier].any(axis=0) & (roots < 0))
-    return roots
+    units = (points / lengths[:, None]).astype(np.float32)
+    partners, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+
+    def link(left: np.ndarray, right: np.ndarray) -> None:
+        # Single precision only rules pairs out. Those that it leaves are decided in double precision.
+        likely = units[left] @ units[right].T >= settings.threshold - _rounding(width)
+        left, right = left[likely.any(axis=1)], right[likely.any(axis=0)]
+        close = points[left] @ points[right].T / np.outer(lengths[left], lengths[right]) >= settings.threshold
+        close &= (balls[left, None] != balls[right]) | (left[:, None] < right)
+        partners[left] += np.einsum("ij,j->i", close, copies[right])
+        partners[right] += np.einsum("ij,i->j", close, copies[left])
+        rows, columns = np.nonzero(close & (roots[left, None] != roots[right]))
+        _unite(roots, np.stack([left[rows], right[columns]]))
+
+    by_ball = np.argsort(balls, kind="stable")
+    own, others = by_ball[blocks[by_ball] == low], by_ball[blocks[by_ball] == high]
+    other_units, other_cores, starts = units[others], cores[others], run_starts(balls[own])
+    for start, members in zip(starts, np.split(own, starts[1:])):
+        # Within one block, the earlier balls have met this one already.
+        rest = slice(start if low == high else 0, None)
+        centre, reach = _ball_around(units[members], settings.threshold)
+        near = others[rest][_in_reach(other_units[rest], other_cores[rest], centre, reach, cores[members[0]])]
+        for at in range(0, len(near), settings.block_rows):
+            link(members, near[at : at + settings.block_rows])
+    return pa.table({"first": ids, "partners": partners, "root": ids[roots]}).filter(partners > 0)
+
+
+def _ball_around(units: np.ndarray, threshold: float) -> tuple[np.ndarray, float]:
+    """A centre, and its reach: the least cosine to it that a vector linked with one of ``units`` can have."""
+    total = units.sum(axis=0, dtype=np.float64)
+    centre = (total / np.linalg.norm(total)).astype(np.float32) if total.any() else units[0]
+    error = _rounding(len(centre))
+    radius = math.acos(max(float((units @ centre).min()) - error, -1))
+    return centre, math.cos(min(radius + math.acos(threshold), math.pi)) - error
+
+
+def _in_reach(units: np.ndarray, cores: np.ndarray, centre: np.ndarray, reach: float, core: int) -> np.ndarray:
+    """Which vectors a ball must be compared with. Pairs within a core are counted elsewhere."""
+    return (units @ centre >= reach) & ((cores != core) | (core == _NO_CORE))
+
+
+def _rounding(width: int) -> float:
+    """More than the error of a single precision cosine of vectors with ``width`` values."""
+    return 2 * (width + 4) * float(np.finfo(np.float32).eps)
+
+
+def _unite(roots: np.ndarray, ends: np.ndarray) -> None:
+    """Merge the groups at the two ``ends`` of each link, so that ``roots`` again holds each one's smallest member."""
+    while (ends := roots[ends[:, roots[ends[0]] != roots[ends[1]]]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots[:] = roots[roots]

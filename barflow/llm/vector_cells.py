@@ -2,7 +2,7 @@
 
 So many centroids could be neither fitted in one place nor broadcast. Vectors are therefore first dealt into
 regions, by a bounded number of centroids. A task then fits the cells of one region, and their centroids travel
-only to the vectors that search that region. A small table simply has one region.
+only to the vectors of that region. A small table simply has one region.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import owners, ragged, unpacked
+from barflow.llm.batches import owners, unpacked
 from barflow.models.shards import ship_with_tasks
 from barflow.operators.frames import count_through
 from barflow.workspace import stage
@@ -30,27 +30,26 @@ _SLICE_ROWS = 16_384
 
 @dataclass(frozen=True)
 class CellSettings:
-    """Vectors link at a cosine of at least ``threshold``, if they share one of their ``probes`` nearest cells.
+    """Vectors link at a cosine of at least ``threshold``. The other settings shape the work, never the result.
 
-    There is a region per ``region_rows`` distinct vectors, and in it a cell per ``cell_rows``. A vector looks
-    for its cells in its ``region_probes`` nearest regions. One fit has at most ``max_cells`` centroids and is
-    made on a sample of up to about ``sample_rows``. A task compares two blocks of about ``block_rows`` vectors.
+    There is a region per ``region_rows`` distinct vectors, and in it a cell per ``cell_rows``. One fit has at most
+    ``max_cells`` centroids and is made on a sample of up to about ``sample_rows``. A task compares two blocks of
+    about ``block_values`` numbers, taking about ``block_rows`` vectors from each at a time.
     """
 
     threshold: float = 0.95
-    probes: int = 4
     cell_rows: int = 256
-    region_probes: int = 8
     region_rows: int = 524_288
     max_cells: int = 8192
     sample_rows: int = 65_536
     iterations: int = 8
     block_rows: int = 2048
+    block_values: int = 1 << 22
     seed: int = 42
 
 
 def with_cells(vectors: DataFrame, key: str, settings: CellSettings) -> DataFrame:
-    """Add the ``cells`` nearest to each ``embedding``, nearest first, and its ``cosine`` to the first's centroid.
+    """Add the ``cell`` nearest to each ``embedding`` in its nearest region, and its ``cosine`` to that centroid.
 
     ``vectors`` should be stored and has one row per ``key``. Vectors of an unusual length are cut or padded to
     find their cells, and get no cosine.
@@ -58,24 +57,18 @@ def with_cells(vectors: DataFrame, key: str, settings: CellSettings) -> DataFram
     regions = _fit_regions(vectors, key, settings)
     width = regions.shape[1]
 
-    def nearest_regions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def nearest_region(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            found, _ = _nearest(_directions(lists, width), regions, settings.region_probes)
-            yield ragged(np.arange(len(lists) + 1) * found.shape[1], found.ravel())
+            yield pa.array(_nearest(directions(lists, width), regions)[0])
 
-    located = vectors.select(key, "embedding", F.arrow_udf(nearest_regions, "array<bigint>")("embedding").alias("near"))
-    visits = stage(located, "regions").select(key, "embedding", F.posexplode("near").alias("choice", "region"))
+    located = stage(vectors.withColumn("region", F.arrow_udf(nearest_region, "bigint")("embedding")), "regions")
     # There are at most max_cells sizes.
-    sizes = visits.groupBy("region").agg(
-        F.count_if(F.col("choice") == 0).alias("residents"), F.ceil(F.count("*") / _SLICE_ROWS).alias("slices")
+    sizes = located.groupBy("region").agg(
+        F.count("*").alias("residents"), F.ceil(F.count("*") / _SLICE_ROWS).alias("slices")
     )
-    visits = visits.join(F.broadcast(sizes.where(F.col("residents") > 0)), "region")
-    found = _search_regions(visits.withColumn("draw", F.xxhash64(F.lit(settings.seed), key)), key, width, settings)
-
-    best = F.slice(F.sort_array(F.collect_list(F.struct("cosine", "cell")), asc=False), 1, settings.probes)
-    chosen = vectors.join(found.groupBy(key).agg(best.alias("best")), key)
-    cosine = F.when(F.size("embedding") == width, F.col("best")[0]["cosine"])
-    return chosen.withColumns({"cells": F.col("best.cell"), "cosine": cosine}).drop("best")
+    residents = located.select(key, "embedding", "region").join(F.broadcast(sizes), "region")
+    found = _search_regions(residents.withColumn("draw", F.xxhash64(F.lit(settings.seed), key)), key, width, settings)
+    return vectors.join(found, key).withColumn("cosine", F.when(F.size("embedding") == width, F.col("cosine")))
 
 
 def spherical_kmeans(points: np.ndarray, cells: int, settings: CellSettings) -> np.ndarray:
@@ -87,7 +80,7 @@ def spherical_kmeans(points: np.ndarray, cells: int, settings: CellSettings) ->
     centroids = starts[[not (starts[:n] @ start >= settings.threshold).any() for n, start in enumerate(starts)]]
     for _ in range(settings.iterations):
         sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(points, centroids, 1)[0][:, 0], points)
+        np.add.at(sums, _nearest(points, centroids)[0], points)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centroids, where=lengths > 0)
     return centroids
@@ -105,6 +98,12 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
 
 
+def directions(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The vectors cut or padded to ``width``, at unit length and in single precision."""
+    points = as_matrix(lists, width).astype(np.float32)
+    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(np.float32).tiny)
+
+
 def _fit_regions(vectors: DataFrame, key: str, settings: CellSettings) -> np.ndarray:
     if not (rows := vectors.count()):
         return np.ones((1, 1), np.float32)
@@ -114,44 +113,36 @@ def _fit_regions(vectors: DataFrame, key: str, settings: CellSettings) -> np.nda
     sample = vectors.where(draw < wanted + 32).orderBy(draw, key).limit(wanted)
     lists = sample.select("embedding").toArrow()["embedding"]
     usual_width = np.bincount(np.diff(unpacked(lists)[0])).argmax()
-    return spherical_kmeans(_directions(lists, usual_width), regions, settings)
+    return spherical_kmeans(directions(lists, usual_width), regions, settings)
 
 
-def _search_regions(visits: DataFrame, key: str, width: int, settings: CellSettings) -> DataFrame:
-    """Fit each region's cells to its residents. Then find its visitors' nearest ones, a slice of them per task."""
+def _search_regions(residents: DataFrame, key: str, width: int, settings: CellSettings) -> DataFrame:
+    """Fit each region's cells to its residents. Then find the nearest one for each, a slice of them per task."""
 
     def fit(sample: pa.Table) -> pa.Table:
         cells = math.ceil(sample["residents"][0].as_py() / settings.cell_rows)
-        centroids = spherical_kmeans(_directions(sample.sort_by("draw")["embedding"], width), cells, settings)
+        centroids = spherical_kmeans(directions(sample.sort_by("draw")["embedding"], width), cells, settings)
         return sample.select(["region", "slices"])[:1].append_column("centroids", pa.array([centroids.tobytes()]))
 
-    def search(visitors: pa.Table, region: pa.Table) -> pa.Table:
+    def search(part: pa.Table, region: pa.Table) -> pa.Table:
         centroids = np.frombuffer(region["centroids"][0].as_py(), np.float32).reshape(-1, width)
-        cells, cosines = _nearest(_directions(visitors["embedding"], width), centroids, settings.probes)
-        return pa.table({
-            key: visitors[key].take(np.repeat(np.arange(len(visitors)), cells.shape[1])),
-            "cell": region["region"][0].as_py() * settings.max_cells + cells.ravel(),
-            "cosine": cosines.ravel(),
-        })
-
-    sample = visits.where((F.col("choice") == 0) & (F.pmod("draw", "residents") < settings.sample_rows + 32))
+        cells, cosines = _nearest(directions(part["embedding"], width), centroids)
+        first_cell = region["region"][0].as_py() * settings.max_cells
+        return pa.table({key: part[key], "cell": first_cell + cells, "cosine": cosines})
+
+    sample = residents.where(F.pmod("draw", "residents") < settings.sample_rows + 32)
     fitted = sample.groupBy("region").applyInArrow(fit, "region bigint, slices bigint, centroids binary")
     copies = stage(fitted, "centroids").withColumn("slice", count_through(0, F.col("slices") - 1))
-    sliced = visits.select(key, "embedding", "region", F.pmod("draw", "slices").alias("slice"))
+    sliced = residents.select(key, "embedding", "region", F.pmod("draw", "slices").alias("slice"))
     paired = sliced.groupBy("region", "slice").cogroup(copies.groupBy("region", "slice"))
-    return paired.applyInArrow(search, f"{visits.select(key).schema.toDDL()}, cell bigint, cosine float")
-
-
-def _directions(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    points = as_matrix(lists, width).astype(np.float32)
-    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(np.float32).tiny)
+    return paired.applyInArrow(search, f"{residents.select(key).schema.toDDL()}, cell bigint, cosine float")
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the numbers and cosines of up to ``count`` centroids. The nearest comes first."""
-    count, numbers, cosines = min(count, len(centroids)), [], []
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the number of the nearest centroid and the cosine to it."""
+    numbers, cosines = [], []
     for part in np.array_split(points, 1 + len(points) * len(centroids) // _SCORES_AT_ONCE):
         scores = part @ centroids.T
-        numbers.append(np.argpartition(-scores, sorted({0, count - 1}))[:, :count].copy())
-        cosines.append(np.take_along_axis(scores, numbers[-1], axis=1))
+        numbers.append(scores.argmax(axis=1))
+        cosines.append(scores.max(axis=1))
     return np.concatenate(numbers), np.concatenate(cosines)

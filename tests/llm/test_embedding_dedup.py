@@ -28,7 +28,6 @@ def test_a_hot_cluster_cut_into_blocks_equals_brute_force(spark):
     centres = rng.normal(size=(300, 16))
     points = np.vstack([centres, centres[0] + rng.normal(0, 0.2, (200, 16)), centres[[1] * 30], centres[:40] * 3])
     close = (unit(points) @ unit(points).T >= 0.95) & ~np.eye(len(points), dtype=bool)
-    # Any two choices of four cells out of seven overlap, so no link can be missed.
     rows = grouped(spark, points, CellSettings(cell_rows=1, max_cells=7, block_rows=90))
     roots = smallest_reachable(range(len(points)), np.argwhere(close).tolist())
     assert [row["n_links"] for row in rows] == close.sum(axis=1).tolist()
@@ -43,7 +42,6 @@ def test_a_third_of_all_rows_as_close_copies_keeps_every_link_at_linear_cost(spa
     monkeypatch.setattr(embedding_dedup, "into_tiles", lambda *given: tiled.append(into_tiles(*given)) or tiled[0])
     rows = grouped(spark, points, CellSettings(cell_rows=8, block_rows=64))
     assert [row["n_links"] for row in rows] == ((unit(points) @ unit(points).T >= 0.95).sum(axis=1) - 1).tolist()
-    # Comparing the copies with each other would send every one to 16 tiles in each of its four cells.
     assert tiled[0].where("first >= 2000").count() < 3 * 4 * 1_000
 
 
@@ -59,6 +57,30 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, region_rows
     assert np.mean(links[:1_500]) > 0.97 and not any(links[1_500:2_000])
 
 
+@pytest.mark.parametrize("layout", [{}, {"region_rows": 500, "block_values": 16_000}], ids=["whole", "cut"])
+def test_a_loose_group_spread_over_hundreds_of_cells_keeps_every_link(spark, layout):
+    rng = np.random.default_rng(3)
+    others = unit(rng.normal(size=(1_000, 64)))
+    points = np.vstack([others, others[0] + rng.normal(0, 0.0365, (3_000, 64))])
+    close = (unit(points) @ unit(points).T >= 0.95) & ~np.eye(len(points), dtype=bool)
+    rows = grouped(spark, points, CellSettings(cell_rows=8, **layout))
+    roots = smallest_reachable(range(len(points)), np.argwhere(close).tolist())
+    assert [row["n_links"] for row in rows] == close.sum(axis=1).tolist()
+    assert [row["component_id"] for row in rows] == list(roots.values())
+
+
+def test_close_copies_travel_only_to_blocks_that_hold_a_vector_near_them(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    others = rng.normal(size=(2_000, 64))
+    points = np.vstack([others, others[0] + rng.normal(0, 0.3, (1, 64)), others[0] + rng.normal(0, 0.05, (1_000, 64))])
+    tiled, tiles = [], embedding_dedup._needed_tiles
+    monkeypatch.setattr(embedding_dedup, "_needed_tiles", lambda *given: tiled.append(tiles(*given)) or tiled[0])
+    rows = grouped(spark, points, CellSettings(cell_rows=8, block_rows=64, block_values=10_000))
+    assert [row["n_links"] for row in rows] == ((unit(points) @ unit(points).T >= 0.95).sum(axis=1) - 1).tolist()
+    # Of the 20 blocks, only one has a vector that is near the copies without being one.
+    assert tiled[0].where("first > 2000").count() <= 1_000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1.0, 2.0]), (21, [1e300, 2e300]), (21, [1e300, 2e300]), (22, [1.0, 2.0, 0.0]), (None, [1.0, 2.0])]

@@ -54,7 +54,9 @@ class ToxicityModel:
     regression: OrdinalModel
 
     def score_block(self, texts: pa.Array) -> pa.StructArray:
-        reaching = self.regression.reaching(WordFeatures.of(texts).rows(self.features))
+        offsets, passages = WordFeatures.of(texts).passages(self.features)
+        # All grades share one score, so the same passage is the worst for each of them.
+        reaching = np.maximum.reduceat(self.regression.reaching(passages), offsets[:-1])
         each = -np.diff(reaching, prepend=1.0, append=0.0)
         grade = (reaching > 0.5).sum(axis=1, dtype=np.int32)
         probabilities = ragged(np.arange(len(texts) + 1) * each.shape[1], each.ravel())
@@ -87,7 +89,8 @@ def fit_toxicity(docs: DataFrame, grades: DataFrame, settings: ToxicitySettings
 def with_severity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``grade_probabilities``, the expected ``severity``, the median ``grade`` and ``toxic`` (grade above 0).
 
-    All words of a text count, however long it is. A null or empty text scores like any without a telling word.
+    A text is scored as a whole and in overlapping windows that cover all of it. The worst score counts, so clean
+    words cannot hide a toxic passage. A null or empty text scores like any without a telling word.
     An even chance of reaching a grade does not reach it. Nothing is shuffled.
     """
     kind = "severity double, grade int, toxic boolean, grade_probabilities array<double>"

@@ -23,6 +23,8 @@ _STEM_BYTES = np.arange(3, 9)
 _SURROUNDING = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~«»‘’“”„…¡¿"""
 # Shorter texts are treated as this long, so that one stray word cannot decide about them.
 _MIN_WORDS = 100
+# Windows overlap by half, so any passage of up to half this many words lies whole in one of them.
+WINDOW_WORDS = 200
 
 
 class WordFeatures(NamedTuple):
@@ -46,10 +48,32 @@ class WordFeatures(NamedTuple):
 
     def rows(self, wanted: np.ndarray) -> SparseRows:
         """Each text's values for the ``wanted`` hashes. Repeats and the length of the text are both damped."""
+        return self._stretches(wanted, self.words.offsets[:-1], self.words.offsets[1:])
+
+    def passages(self, wanted: np.ndarray) -> tuple[np.ndarray, SparseRows]:
+        """Each text's offset into rows like those of :meth:`rows`: its own, then one for each window of a long text.
+
+        The windows cover every word. The last ends with the text, so that all are equally long.
+        """
+        firsts, lengths, step = self.words.offsets[:-1], np.diff(self.words.offsets), WINDOW_WORDS // 2
+        offsets = offsets_of(np.where(lengths > WINDOW_WORDS, -(-lengths // step), 1))
+        texts = owners(offsets)
+        windows = np.arange(len(texts)) - offsets[texts] - 1
+        sizes = np.where(windows < 0, lengths[texts], WINDOW_WORDS)
+        starts = firsts[texts] + np.clip(windows * step, 0, lengths[texts] - sizes)
+        return offsets, self._stretches(wanted, starts, starts + sizes)
+
+    def _stretches(self, wanted: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> SparseRows:
+        """A row for the words of the block from each of ``starts`` up to its end."""
         columns = pc.index_in(self.hashes, pa.array(wanted))
         found = offsets_of(columns.is_valid().to_numpy(zero_copy_only=False))[self.offsets]
-        offsets, columns = self.words.where(np.diff(found) > 0).expand(ragged(found, columns.drop_null()))
+        places = np.flatnonzero((np.diff(found) > 0)[self.words.codes])
+        first, last = np.searchsorted(places, [starts, ends])
+        offsets = offsets_of(last - first)
+        taken = places[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], last - first)]
+        telling = Words(offsets, self.words.codes[taken], self.words.distinct)
+        offsets, columns = telling.expand(ragged(found, columns.drop_null()))
         cells, counts = np.unique(owners(offsets) << 32 | columns, return_counts=True)
-        lengths = np.maximum(np.diff(self.words.offsets), _MIN_WORDS) / _MIN_WORDS
+        lengths = np.maximum(ends - starts, _MIN_WORDS) / _MIN_WORDS
         values = np.sqrt(counts / lengths[cells >> 32])
         return SparseRows(len(lengths), len(wanted), cells >> 32, cells & 0xFFFFFFFF, values)

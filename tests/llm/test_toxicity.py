@@ -50,6 +50,17 @@ def test_unseen_forms_of_a_stem_are_caught_but_words_that_only_begin_like_it_are
     assert (scored.toxic == (scored.doc_id % 4 == 0)).all()
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
+    rng, ordinary = random.Random(0), prose(400, 0).split()
+    short = [" ".join(rng.choices(ordinary, k=60) + ["gormwit"] * 3 * (i % 4 == 0)) for i in range(300)]
+    grades = local_table(spark, [(i, int(i % 4 == 0)) for i in range(300)], GRADES)
+    model = fit_toxicity(documents(spark, short), grades)
+    clean = rng.choices(ordinary, k=20_000)
+    hidden = [" ".join([*clean[:at], short[0], *clean[at:]]) for at in (0, 39, 139, 10_038, 20_000)]
+    rows = rows_by(with_severity(documents(spark, [*hidden, " ".join(clean), ""]), model))
+    assert [row["toxic"] for row in rows] == [True] * 5 + [False] * 2
+
+
 def test_held_out_labels(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where("doc_id % 4 > 0").withColumn("grade", F.col("toxic")))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.jobs.outputs import Tables, run_together
+from barflow.jobs.outputs import Tables
 from barflow.operators.cells import CELL, in_cells_of
 from barflow.operators.features import INTRADAY, FeatureSet, feature_table
 from barflow.operators.incremental import revised_indicators
@@ -42,12 +42,8 @@ class StoredFeatures:
 
     def rebuild(self) -> None:
         batch, options = self.bars.table.last_batch(), {"labelled": self.labelled, "keep": [*self.keep, CELL]}
-        versions, _ = self.bars.table.split_after(batch)
-
-        def write() -> None:
-            self.table.replace(feature_table(versions, self.feature_set, version=self.bars.version, **options), batch)
-
-        run_together(self.table.spark, {"features": write, "days": self.bars.trading_days})
+        rows = feature_table(self.bars.versions(), self.feature_set, version=self.bars.version, **options)
+        self.table.replace(rows, batch)
 
     def catch_up(self) -> DataFrame:
         """Apply all batches of bars that are not yet reflected, and return the rows that changed, with ``change``."""

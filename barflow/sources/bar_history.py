@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow.operators.cells import CELL, in_cells_of, with_cell
 from barflow.operators.cleaning import bar_versions
-from barflow.operators.frames import concat
 from barflow.operators.incremental import trading_days
 from barflow.operators.series import latest_versions
 from barflow.sources.keyed_table import KeyedTable
@@ -19,26 +17,21 @@ from barflow.sources.tables import BAR_KEY, BAR_VALUES, schema_of
 class StoredBars:
     """A table of bars in ``folder``, sorted by cell, whose updates are numbered batches.
 
-    ``version`` orders the stored versions of a bar. The days on which each symbol has bars are kept beside it.
+    ``version`` orders the stored versions of a bar.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, version: str) -> None:
         self.version = version
         layout = (CELL, *BAR_KEY)
         self.table = KeyedTable(spark, folder, f"{schema}, {CELL} int", BAR_KEY, version=version, cluster_by=layout)
-        self._days = KeyedTable(spark, f"{folder}/days", f"symbol string, {CELL} int, days int", ["symbol", CELL])
+
+    def versions(self) -> DataFrame:
+        """Every stored version of every bar."""
+        return self.table.split_after(self.table.last_batch())[0]
 
     def trading_days(self) -> DataFrame:
-        """The :func:`~barflow.operators.incremental.trading_days` of the table, after adding any batch they lack."""
-        noted, latest = self._days.last_batch(), self.table.last_batch()
-        if self.table.replaced_after(noted):
-            self._days.replace(trading_days(self.table.split_after(noted)[1]), latest)
-        elif noted < latest:
-            new = self.table.split_after(noted)[1]
-            both = concat(self._days.read(lambda days: days.where(in_cells_of(new))), trading_days(new))
-            self._days.upsert(both.groupBy("symbol", CELL).agg(F.bit_or("days").alias("days")), batch_id=latest)
-        # A later entry only adds days to an earlier one, so the superseded ones need not be removed.
-        return self._days.split_after(latest)[0]
+        """The :func:`~barflow.operators.incremental.trading_days` of the table. All versions of a bar share a day."""
+        return trading_days(self.versions())
 
 
 class BarHistory(StoredBars):

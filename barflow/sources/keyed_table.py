@@ -65,10 +65,6 @@ class KeyedTable:
         """Whether the latest update came from this batch, for updates that must not be derived twice."""
         return self.last_batch() == batch_id
 
-    def replaced_after(self, batch_id: int) -> bool:
-        """Whether all stored rows were written for later batches."""
-        return any(_batch_of(commit) > batch_id for commit in self.log.live()[:1])
-
     def read(self, narrow: RowFilter | None = None) -> DataFrame:
         """The rows as of now. ``narrow`` selects by key before versions are resolved, so the rest never move."""
         commits = self.log.live()

@@ -15,6 +15,7 @@ from barflow.operators.features import BASIC, EXTENDED, feature_table
 from barflow.operators.frames import local_table
 from barflow.plans import ingestion_sql
 from barflow.sources import keyed_table
+from barflow.sources.bar_history import BarHistory
 from barflow.sources.csv_files import export_bars, load_bars, read_exported_bars, read_inferred_csv
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.tables import read_table
@@ -86,6 +87,15 @@ def test_a_small_upsert_leaves_the_base_unshuffled(spark, tmp_path, capsys, vers
     assert re.search(r"\+- Union\n\s+:- BroadcastHashJoin .* LeftAnti", physical_plan(table.read(), capsys))
 
 
+def test_trading_days_follow_the_bars_without_a_table_of_their_own(spark, tmp_path):
+    history = BarHistory(spark, str(tmp_path))
+    for length in (3, 5):
+        history.receive(clean_feed(spark, {"A": length}))
+        files = set(tmp_path.rglob("*"))
+        assert sum(row.days.bit_count() for row in history.trading_days().collect()) == length
+        assert set(tmp_path.rglob("*")) == files
+
+
 def test_only_own_folders_can_be_removed(spark, tmp_path):
     workspace.remove_own_folder(spark, str(tmp_path))
     assert tmp_path.exists()

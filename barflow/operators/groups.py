@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.blocks import rows_per_block
@@ -24,7 +24,7 @@ def join_per_group(rows: DataFrame, facts: DataFrame, keys: Sequence[str], *, ma
     spark = rows.sparkSession
     group = F.struct(*keys).alias("_group")
     rows, facts = rows.select("*", group), facts.select("*", group).drop(*keys)
-    limit = int(spark.conf.get(BROADCAST_GROUPS_SETTING, str(DEFAULT_BROADCAST_GROUPS)))
+    limit = _broadcast_limit(spark)
     if may_broadcast and (first_facts := facts.limit(limit + 1).toArrow()).num_rows <= limit:
         return rows.join(F.broadcast(spark.createDataFrame(first_facts, facts.schema)), "_group").drop("_group")
 
@@ -44,3 +44,15 @@ def with_group_fact(df: DataFrame, keys: Sequence[str], name: str, aggregate: Co
     """Add an aggregate of each row's group. Unlike a window, this never gathers a group in one task."""
     facts = df.groupBy(*keys).agg(aggregate.alias(name))
     return join_per_group(df, facts, keys) if keys else df.withColumn(name, facts.scalar())
+
+
+def shuffled_if_many(stored: DataFrame) -> DataFrame:
+    """A scan as one side of a join, which may broadcast it only if it has few rows.
+
+    Spark goes by the size of the files, and sorted keys compress so well that millions of them look small.
+    """
+    return stored.hint("merge") if stored.count() > _broadcast_limit(stored.sparkSession) else stored
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_GROUPS_SETTING, str(DEFAULT_BROADCAST_GROUPS)))

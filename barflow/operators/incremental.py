@@ -15,7 +15,7 @@ from barflow.functions.dates import utc_date
 from barflow.operators.cells import CELL, cell_of, in_cells_of, month_number
 from barflow.operators.exponential import MACD_COLUMNS, with_macd
 from barflow.operators.frames import concat, count_through
-from barflow.operators.groups import join_per_group
+from barflow.operators.groups import join_per_group, shuffled_if_many
 from barflow.operators.indicators import CATALOGUE, Indicator, add_indicators, reach, with_indicators
 from barflow.operators.series import KEYS, Series, latest_versions
 from barflow.sources.tables import BAR_KEY
@@ -48,7 +48,7 @@ def history_around(history: DataFrame, arrivals: DataFrame, days: DataFrame, bar
     near = _near_touched(months, [CELL], F.bit_count("days"), F.col("touched").isNotNull(), bars)
     dates = near.withColumn("_day", count_through(0, 30)).where(F.getbit("days", "_day") == 1)
     wanted = _near_touched(dates, [CELL, "_day"], F.lit(1), F.getbit("touched", "_day") == 1, bars)
-    return _on_days(history, stage(wanted.select("symbol", CELL, "_day"), "wanted-days"))
+    return _on_days(history, shuffled_if_many(stage(wanted.select("symbol", CELL, "_day"), "wanted-days")))
 
 
 def revised_indicators(

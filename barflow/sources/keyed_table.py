@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.operators.frames import concat, local_table
+from barflow.operators.groups import shuffled_if_many
 from barflow.operators.series import latest_versions
 from barflow.sources.commits import Commit, CommitLog
 from barflow.workspace import folder_bytes, parquet_writer
@@ -116,8 +117,9 @@ class KeyedTable:
     def _patched(self, commits: Sequence[Commit]) -> DataFrame:
         """Resolve versions only for updated keys. While the updates are small, the base is not shuffled at all."""
         base, updates, keys = self._scan(commits[:1]), self._scan(commits[1:]), list(self.keys)
-        contested = concat(base.join(updates, keys, "left_semi"), updates) if self.version else updates
-        return concat(base.join(updates, keys, "left_anti"), latest_versions(contested, keys, self.version or _COMMIT))
+        updated = shuffled_if_many(updates)
+        contested = concat(base.join(updated, keys, "left_semi"), updates) if self.version else updates
+        return concat(base.join(updated, keys, "left_anti"), latest_versions(contested, keys, self.version or _COMMIT))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         stored = f"{self.schema}, {_DELETED} boolean"

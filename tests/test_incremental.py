@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from barflow.operators import incremental
 from barflow.operators.cells import in_cells_of, with_cell
 from barflow.operators.cleaning import bar_versions, current_bars
+from barflow.operators.exponential import MACD_COLUMNS, STATE_TYPE, with_macd
+from barflow.operators.groups import BROADCAST_GROUPS_SETTING
 from barflow.operators.indicators import with_indicators
+from barflow.operators.series import Series
 from barflow.streaming.bars import indicator_table, keep_indicators_current
 from barflow.streaming.feeds import read_feed
 from barflow.workspace import stage
-from tests.support import assert_same_rows, clean_feed, day, frame, physical_plan
+from tests.support import assert_same_rows, clean_feed, day, frame, physical_plan, settings
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +64,10 @@ def test_a_long_stream_with_an_old_correction_equals_pandas(spark, tmp_path, req
     line = close.ewm(span=12).mean() - close.ewm(span=26).mean()
     latest = indicator_table(spark, str(tmp_path)).read().select("bar_count", "sma_20", "macd", "macd_signal").first()
     np.testing.assert_allclose(latest, [5_000, close[-20:].mean(), line.iloc[-1], line.ewm(span=9).mean().iloc[-1]])
+
+
+def test_many_wanted_days_are_not_broadcast(spark, versions, capsys):
+    with settings(spark, {BROADCAST_GROUPS_SETTING: "1000"}):
+        context = incremental.history_around(versions, versions, incremental.trading_days(versions), 5)
+    assert "Broadcast" not in physical_plan(context, capsys)
+    assert_same_rows(context, versions)

@@ -13,6 +13,7 @@ from barflow.jobs.nightly import run_nightly
 from barflow.operators.cleaning import bar_versions, current_bars, typed_bars
 from barflow.operators.features import BASIC, EXTENDED, feature_table
 from barflow.operators.frames import local_table
+from barflow.operators.groups import DEFAULT_BROADCAST_GROUPS
 from barflow.plans import ingestion_sql
 from barflow.sources import keyed_table
 from barflow.sources.bar_history import BarHistory
@@ -192,3 +193,11 @@ def test_a_refreshed_feature_table_equals_a_rebuilt_one(spark, awkward_dir, tmp_
     assert set(values(changes, "change")) == {"inserted", "updated", "deleted"}
     assert store.apply(feed.where(is_late)).isEmpty()
     assert_same_rows(store.features.read(), feature_table(bar_versions(feed), EXTENDED, version="bar_id"))
+
+
+def test_many_updates_are_not_broadcast_however_small_their_files(spark, tmp_path, capsys):
+    table, size = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]), DEFAULT_BROADCAST_GROUPS + 1
+    table.replace(local_table(spark, [(-1, 0), (0, 0)], SCHEMA))
+    table.upsert(spark.range(size).selectExpr("int(id) as k", "1 as v"))
+    assert "Broadcast" not in physical_plan(table.read(), capsys)
+    assert table.read().agg(F.count("*"), F.sum("v")).first() == (size + 1, size)

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.jobs import flower_species, neural
-from barflow.models import networks
+from barflow.models import backprop, networks
 from barflow.models.backprop import CROSS_ENTROPY, SQUARED_ERROR, Dense, Design, backpropagate
-from barflow.models.deep_classifier import Schedule, fit_deep_classifier
-from barflow.models.network_training import Batching, Step, trainer_for
+from barflow.models.deep_classifier import DEEP_DESIGN, Schedule, fit_deep_classifier
+from barflow.models.network_training import Batching, Step, Trainer, trainer_for
 from barflow.models.networks import Network
 from barflow.models.perceptron import Perceptron, fit_perceptrons
 from barflow.operators.scaling import Scaler
@@ -194,3 +194,27 @@ def test_reported_weights_apply_to_raw_measurements(spark, awkward_dir):
         matrix = layer.pivot(index="from_unit", columns="to_unit", values="weight").to_numpy()
         units = 1 / (1 + np.exp(-(matrix[0] + units @ matrix[1:])))
     assert (units.argmax(axis=1) == flowers.species).mean() > 0.95
+
+
+@pytest.mark.parametrize("design", [DEEP_DESIGN, Perceptron().design(3)], ids=["deep", "perceptron"])
+def test_stacked_copies_share_their_steps_and_learn_what_they_would_alone(design, monkeypatch):
+    rng, outputs, calls = np.random.default_rng(3), design.layers[-1].units, []
+    shards = [
+        (rng.normal(size=(rows, 4)).astype(np.float32), rng.integers(0, 2, (rows, outputs)).astype(np.float32))
+        for rows in (97, 110, 111, 128)
+    ]
+
+    def trained(*numbers):
+        options = {"epochs": 2, "rate": 0.01, "batches": 4, "rngs": list(map(np.random.default_rng, numbers))}
+        return backprop.train_epochs(design, design.initial_state(4, 1), [shards[n] for n in numbers], **options)
+
+    def counted(*arguments):
+        calls.append(1)
+        return backpropagate(*arguments)
+
+    alone = [trained(number)[0] for number in range(4)]
+    monkeypatch.setattr(backprop, "backpropagate", counted)
+    for (state, tally), (own_state, own_tally) in zip(trained(0, 1, 2, 3), alone, strict=True):
+        np.testing.assert_array_equal(state, own_state)
+        np.testing.assert_array_equal(tally, own_tally)
+    assert len(calls) == 2 * 4

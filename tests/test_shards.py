@@ -4,6 +4,7 @@ import numpy as np
 
 from barflow.models import shards
 from barflow.models.shards import Shards
+from tests.support import settings
 
 
 def test_shards_are_bounded_and_summed_in_stages(spark, monkeypatch):
@@ -27,3 +28,11 @@ def test_lost_shards_are_rebuilt_with_the_same_rows_in_the_same_order(spark):
 def test_no_rows_give_no_sum(spark):
     with Shards.in_place(spark.range(0), lambda table: table.num_rows) as packed:
         assert packed.total(np.array) is None
+
+
+def test_stacks_hold_every_shard_once_and_only_one_kind(spark):
+    def describe(stack):
+        return np.array([len(stack), sum(stack), len({number % 7 for number in stack}) > 1, len(stack) > 3])
+
+    with Shards.shuffled(spark.range(9_000), lambda table: table["_shard"][0].as_py(), 300, ["id"], seed=1) as packed:
+        assert list(packed.total_of_stacks(describe, lambda number: number % 7, 3)) == [300, sum(range(300)), 0, 0]

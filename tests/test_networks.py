@@ -218,3 +218,17 @@ def test_stacked_copies_share_their_steps_and_learn_what_they_would_alone(design
         np.testing.assert_array_equal(state, own_state)
         np.testing.assert_array_equal(tally, own_tally)
     assert len(calls) == 2 * 4
+
+
+def test_no_epoch_is_trained_twice_or_in_vain(points, monkeypatch):
+    run, started = Trainer.run, []
+
+    def recorded(trainer, steps, **options):
+        started.extend((step.done + 1, step.rate) for step in steps if step.epochs)
+        return run(trainer, steps, **options)
+
+    monkeypatch.setattr(Trainer, "run", recorded)
+    schedule = Schedule(max_epochs=6, patience=4, rate_patience=2, min_improvement=10.0)
+    _, history = fit_deep_classifier(points, ["x", "y"], ["id"], design=NORMALIZED, schedule=schedule)
+    assert started == sorted(history.select("epoch", "learning_rate").collect())
+    assert started[-1][1] < schedule.rate

@@ -36,3 +36,11 @@ def test_stacks_hold_every_shard_once_and_only_one_kind(spark):
 
     with Shards.shuffled(spark.range(9_000), lambda table: table["_shard"][0].as_py(), 300, ["id"], seed=1) as packed:
         assert list(packed.total_of_stacks(describe, lambda number: number % 7, 3)) == [300, sum(range(300)), 0, 0]
+
+
+def test_many_shuffle_partitions_do_not_thin_out_the_stacks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        with Shards.shuffled(spark.range(400 * cores), len, 4 * cores, ["id"], seed=1) as packed:
+            stacks, rows = packed.total_of_stacks(lambda stack: np.array([1, sum(stack)]), lambda shard: 0, 4)
+    assert (stacks, rows) == (cores, 400 * cores)

@@ -29,6 +29,11 @@ def with_cell(bars: DataFrame) -> DataFrame:
 
 
 def in_cells_of(rows: DataFrame) -> Column:
-    """A scan filter for the cells of ``rows``. Their number is bounded by the time covered, not by the rows."""
+    """A scan filter for the cells of ``rows``. Their number is bounded by the time covered, not by the rows.
+
+    A long list that fills most of its range skips little and burdens every plan and task, so the whole range passes.
+    """
     cells = rows.select(CELL).distinct().toArrow()[CELL].to_pylist()
+    if len(cells) > SYMBOL_BUCKETS and 2 * len(cells) > max(cells) - min(cells):
+        return F.col(CELL).between(min(cells), max(cells))
     return F.expr(f"{CELL} IN ({', '.join(map(str, cells))})") if cells else F.lit(False)

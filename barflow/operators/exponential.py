@@ -10,18 +10,26 @@ the faded sums of all earlier ones.
 A block of a cut series also needs the state that earlier blocks hand over: their weighted total, their weight
 and their latest mean. The blocks' own sums are staged once, the states follow from aggregates of that narrow
 table, and the main plan only looks them up. It thus keeps its single scan and shuffle.
+
+Rows that carry a state are too wide for that chain of windows and sorts. Continuing from a state therefore runs
+the recursion on each block as an array, with the same handing over between blocks.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barflow.functions.numeric import add_up
 from barflow.operators.blocks import BLOCK, OWN, UNCUT
@@ -57,24 +65,94 @@ def with_macd(
     or null, and is replaced by the state after each row.
     """
     lines, smoothing = {f"ema_{fast}": fast, f"ema_{slow}": slow}, {"macd_signal": signal}
-    start = F.col(state) if state else F.lit(None).cast(STATE_TYPE)
+    line = {"macd": F.col(f"ema_{fast}") - F.col(f"ema_{slow}")}
+    histogram = {"macd_histogram": F.col("macd") - F.col("macd_signal")}
+    names = [*series.rows.columns, *lines, *line, *smoothing, *histogram]
+    if state:
+        means = {name: F.col(state)[index][2] for index, name in enumerate(lines | smoothing)}
+        continued = _with_macd_states(series, column, lines | smoothing, state).with_columns(means)
+        return _only(continued.with_columns(line).with_columns(histogram), names)
 
     def with_line(local: Series, carried: DataFrame | None) -> Series:
-        line = F.col(f"ema_{fast}") - F.col(f"ema_{slow}")
-        after = {"_line_state": _states_after(lines)} if state else {}
-        return _with_means(local, lines, carried).with_columns({"macd": line, **after, _START: F.slice(start, 3, 1)})
+        return _with_means(local, lines, carried).with_columns({**line, _START: F.lit(None).cast(STATE_TYPE)})
 
-    local, for_lines, for_signal = _with_block_sums(_numbered(series, start), column, lines), None, None
+    local, for_lines, for_signal = _with_block_sums(_numbered(series, F.lit(None)), column, lines), None, None
     if series.is_cut:
-        blocks = _staged_blocks(local, lines, *filter(None, [state]))
+        blocks = _staged_blocks(local, lines)
         for_lines = _handed_over(_last_sums(blocks, lines), lines)
         for_signal = _handed_over(_faded_sums(with_line(blocks, for_lines), "macd", smoothing), smoothing)
     local = _with_block_sums(with_line(local, for_lines), "macd", smoothing, has_gaps=False)
-    results = {"macd_histogram": F.col("macd") - F.col("macd_signal")}
-    if state:
-        results[state] = F.concat("_line_state", _states_after(smoothing))
-    smoothed = _with_means(local, smoothing, for_signal).with_columns(results)
-    return _only(smoothed, [*series.rows.columns, *lines, "macd", *smoothing, *results])
+    return _only(_with_means(local, smoothing, for_signal).with_columns(histogram), names)
+
+
+def _with_macd_states(series: Series, column: str, spans: Spans, state: str) -> Series:
+    """Replace ``state``, which holds what each series starts from, by the state after each row."""
+    place, sweep = [*series.plan.keys, BLOCK], _macd_sweep(column, series.plan.order, spans)
+
+    def own_sums(block: pa.Table) -> pa.Table:
+        sums = {name: pa.array([value], pa.float64()) for name, value in sweep(block)[1].items()}
+        return pa.table({name: block[name][:1] for name in (*place, _START)} | sums)
+
+    def advance(block: pa.Table) -> pa.Table:
+        states = pa.array(sweep(block)[0].ravel(), from_pandas=True)
+        for size in (3, len(spans)):
+            states = pa.ListArray.from_arrays(np.arange(0, len(states) + 1, size, dtype=np.int32), states)
+        return block.set_column(block.column_names.index(_START), _START, states)
+
+    def per_block(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+        # Times arrive in the session's zone, but must be returned in UTC.
+        types = to_arrow_schema(schema.toNullable())
+        return rows.groupBy(*place).applyInArrow(lambda block: work(block).cast(types), schema.toNullable())
+
+    def started(blocks: Series, carried: DataFrame | None) -> DataFrame:
+        if carried is None:
+            return blocks.rows
+        start = F.coalesce(F.col(_CARRY)["states"], _START)
+        return blocks.with_block_facts(carried, _CARRY).rows.withColumn(_START, start).drop(_CARRY)
+
+    series, carried = series.with_columns({_START: F.col(state).cast(STATE_TYPE)}).drop(state), None
+    if series.is_cut:
+        cut = series.without_overlap().rows.where(F.col(BLOCK) != UNCUT)
+        blocks = replace(series, rows=stage(cut.select(*place, *series.plan.order, OWN, column, _START), "cut-series"))
+        fields = ["length", *[f"{name}_{part}" for name in spans for part in ("step", *_PARTS)]]
+        schema = blocks.rows.select(*place, _START).withColumns(dict.fromkeys(fields, F.lit(0.0))).schema
+        # The first round settles where each block's two lines start, and with them the second settles the signal.
+        for _ in range(2):
+            sums = per_block(started(blocks, carried), own_sums, schema)
+            summary = F.struct(F.col("length").cast("long").alias("length"), *fields[1:])
+            carried = _handed_over(sums.select(*place, _START, summary.alias(_CARRY)), spans)
+    rows = started(series, carried)
+    return replace(series, rows=per_block(rows, advance, rows.schema).withColumnRenamed(_START, state))
+
+
+def _macd_sweep(column: str, order: Sequence[str], spans: Spans) -> Callable[[pa.Table], tuple[np.ndarray, dict]]:
+    """A function from a block to the state after each row, and to the block's own sums at its last value."""
+    decays = {name: _decay(span) for name, span in spans.items()}
+
+    def sweep(block: pa.Table) -> tuple[np.ndarray, dict]:
+        rows = pc.sort_indices(block, [(name, "ascending") for name in order], null_placement="at_start").to_numpy()
+        rows = rows[block[OWN].to_numpy()[rows]]
+        values = block[column].to_numpy().astype(float)[rows]
+        starts = np.array(block[_START][0].as_py() or [(0, 0, None)] * len(decays), float)
+        states, summary = np.full((len(block), len(decays), 3), np.nan), {"length": len(rows)}
+        for index, (name, decay) in enumerate(decays.items()):
+            if index == len(decays) - 1:
+                values = states[rows, 0, 2] - states[rows, index - 1, 2]
+            is_valued = ~np.isnan(values)
+            sums, back = np.column_stack([np.where(is_valued, values, 0), is_valued]), 1
+            # Each round doubles how far back the sums reach.
+            while back < len(rows) and (fade := decay**back):
+                sums[back:] += fade * sums[:-back]
+                back *= 2
+            steps = np.flatnonzero(is_valued)
+            last = (float(steps[-1]), *sums[steps[-1]]) if len(steps) else (None, None, None)
+            summary |= {f"{name}_{part}": value for part, value in zip(("step", *_PARTS), last)}
+            sums += decay ** np.arange(len(rows))[:, None] * starts[index, :2]
+            means = np.append(starts[index, 2], sums[steps, 0] / sums[steps, 1])
+            states[rows, index] = np.column_stack([sums * decay, means[np.cumsum(is_valued)]])
+        return states, summary
+
+    return sweep
 
 
 def _decay(span: float) -> float:
@@ -147,22 +225,12 @@ def _with_means(local: Series, spans: Spans, carried: DataFrame | None) -> Serie
             for place, part in enumerate(_PARTS)
         )
         columns[name] = F.when(own.isNotNull(), total / weight).otherwise(start[2])
-        columns[f"_{name}_sums"] = record(step=step, total=total, weight=weight)
     return local.with_columns(columns)
 
 
-def _states_after(spans: Spans) -> Column:
-    def state(name: str) -> Column:
-        sums = F.col(f"_{name}_sums")
-        fade = F.pow(_decay(spans[name]), F.col(_STEP) + 1 - sums["step"])
-        return F.array(sums["total"] * fade, sums["weight"] * fade, name)
-
-    return F.array(*map(state, spans))
-
-
-def _staged_blocks(local: Series, spans: Spans, *others: str) -> Series:
+def _staged_blocks(local: Series, spans: Spans) -> Series:
     own = local.rows.where(F.col(OWN) & (F.col(BLOCK) != UNCUT))
-    return replace(local, rows=stage(own.select(*local.plan.keys, BLOCK, _STEP, _START, *spans, *others), "block-sums"))
+    return replace(local, rows=stage(own.select(*local.plan.keys, BLOCK, _STEP, _START, *spans), "block-sums"))
 
 
 def _last_sums(blocks: Series, spans: Spans) -> DataFrame:

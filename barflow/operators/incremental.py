@@ -96,12 +96,15 @@ def replayed_indicators(
     rows = rows.where(F.col("resume").isNull() | (F.col("ts") > F.col("resume.ts")))
     rows = rows.withColumns({"state": F.col("resume.state"), "_skipped": F.zeroifnull("resume.bar_count")})
 
-    series = Series.of(rows.drop("resume"), before=before, after=after, version=version)
-    numbered = add_indicators(with_macd(series, state="state"), windowed).numbered().to_frame()
-    is_last, is_checkpoint = F.col("row_idx") == F.col("row_count") - 1, F.col("bar_count") % CHECKPOINT_BARS == 0
-    counted = numbered.withColumn("bar_count", F.col("_skipped") + F.col("row_idx") + 1).where(is_last | is_checkpoint)
-    kept = stage(counted.select(*BAR_KEY, "bar_count", "first_ts", "close", *names, "state", is_last.alias("_is_last")))
-    return kept.where("_is_last").drop("_is_last"), kept.where(is_checkpoint).select(*BAR_KEY, "bar_count", "state")
+    numbered = Series.of(rows.drop("resume"), version=version).numbered()
+    places = {"bar_count": F.col("_skipped") + F.col("row_idx") + 1, "_recency": F.col("row_count") - F.col("row_idx")}
+    series = numbered.with_columns(places).drop(CELL, version, "_skipped", "row_idx", "row_count")
+    is_recent, is_checkpoint = F.col("_recency") <= before + 1, F.col("bar_count") % CHECKPOINT_BARS == 0
+    kept = stage(with_macd(series, state="state").to_frame().where(is_recent | is_checkpoint), "replayed-bars")
+    # Only the last bar's window indicators are wanted, and they depend on the recent bars alone.
+    recent = add_indicators(Series.of(kept.where(is_recent), before=before, after=after), windowed).to_frame()
+    last = recent.where(F.col("_recency") == 1).select(*BAR_KEY, "bar_count", "first_ts", "close", *names, "state")
+    return last, kept.where(is_checkpoint).select(*BAR_KEY, "bar_count", "state")
 
 
 def _resume_points(arrivals: DataFrame, latest: DataFrame, checkpoints: DataFrame, lead_in: int) -> DataFrame:

@@ -71,3 +71,24 @@ def test_many_wanted_days_are_not_broadcast(spark, versions, capsys):
         context = incremental.history_around(versions, versions, incremental.trading_days(versions), 5)
     assert "Broadcast" not in physical_plan(context, capsys)
     assert_same_rows(context, versions)
+
+
+def test_a_dense_set_of_cells_is_read_as_a_range(spark):
+    cells = spark.range(6_000).select(F.col("id").cast("int").alias("cell"))
+    condition = in_cells_of(cells.where("cell between 1000 and 4999 and cell % 10 != 5"))
+    assert len(str(condition)) < 100
+    assert cells.where(condition).agg(F.min("cell"), F.max("cell"), F.count("*")).first() == (1_000, 4_999, 4_000)
+
+
+@pytest.mark.parametrize("cut", [False, True], ids=["whole", "cut"])
+def test_macd_continues_from_a_state_without_any_window(versions, request, capsys, cut):
+    bars = versions.withColumn("close", F.when(~(F.col("bar_id") % 700).between(0, 300), F.col("close")))
+    whole = with_macd(Series.of(bars)).to_frame().where(F.col("ts") > day(799))
+    unstarted = bars.where(F.col("ts") <= day(799)).withColumn("state", F.lit(None).cast(STATE_TYPE))
+    states = with_macd(Series.of(unstarted), state="state").to_frame().where(F.col("ts") == day(799))
+    later = stage(bars.where(F.col("ts") > day(799)).join(states.select("symbol", "state"), "symbol"))
+    if cut:
+        request.getfixturevalue("tiny_blocks")
+    continued = with_macd(Series.of(later, before=3), state="state").to_frame()
+    assert "Window" not in physical_plan(continued, capsys)
+    assert_same_rows(*(rows.select("symbol", "ts", *MACD_COLUMNS) for rows in (continued, whole)), tolerance=1e-9)

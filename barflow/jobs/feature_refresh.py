@@ -43,7 +43,7 @@ class StoredFeatures:
     def rebuild(self) -> None:
         batch, options = self.bars.table.last_batch(), {"labelled": self.labelled, "keep": [*self.keep, CELL]}
         rows = feature_table(self.bars.versions(), self.feature_set, version=self.bars.version, **options)
-        self.table.replace(rows, batch)
+        self.table.replace(rows, batch, in_place=True)
 
     def catch_up(self) -> DataFrame:
         """Apply all batches of bars that are not yet reflected, and return the rows that changed, with ``change``."""

@@ -16,6 +16,7 @@ from barflow.operators.cells import in_cells_of, with_cell
 from barflow.operators.cleaning import bar_versions, quote_versions, undated_quotes
 from barflow.operators.features import BASIC
 from barflow.operators.frames import aliased, concat
+from barflow.operators.groups import shuffled_if_many
 from barflow.operators.series import latest_versions
 from barflow.sources.bar_history import StoredBars
 from barflow.sources.keyed_table import KeyedTable
@@ -57,7 +58,14 @@ class BarStore(StoredBars):
 
     def _changed_by(self, delivered: DataFrame) -> DataFrame:
         keys, old, bar, quote = list(BAR_KEY), F.col("old"), F.col("bar"), F.col("quote")
-        stored = self.table.read(lambda rows: rows.where(in_cells_of(delivered)).join(delivered, keys, "left_semi"))
+
+        def among_delivered(rows: DataFrame) -> DataFrame:
+            """Many symbols share a cell, so those without a delivery are dropped before the rest is shuffled."""
+            symbols = shuffled_if_many(stage(delivered.select("symbol").distinct(), "delivered-symbols"))
+            near = rows.where(in_cells_of(delivered)).join(symbols, "symbol", "left_semi")
+            return near.join(shuffled_if_many(delivered), keys, "left_semi")
+
+        stored = self.table.read(among_delivered)
         previous = stored.select(*keys, F.struct(*BAR_VALUES, "bar_id", "quoted").alias("old"))
         bar_id = F.greatest(old["bar_id"], bar["bar_id"])
         values = {name: F.when(old["bar_id"] == bar_id, old[name]).otherwise(bar[name]) for name in BAR_VALUES}
@@ -96,12 +104,14 @@ def run_nightly(price_bars: DataFrame, raw_quotes: DataFrame, saved_tree: DataFr
     """Merge new bars and quotes, update ``features`` and publish ``signals``: the tree's latest call per symbol."""
     spark, tree = price_bars.sparkSession, load_tree(saved_tree, BASIC.features)
     merged = merge_quotes(price_bars, raw_quotes, store)
-    features = StoredFeatures(BarStore(spark, store), f"{store}/features", BASIC, labelled=False, keep=["close"])
+    bars = BarStore(spark, store)
+    features = StoredFeatures(bars, f"{store}/features", BASIC, labelled=False, keep=["close"])
     if features.table.exists():
         features.catch_up()
     else:
         features.rebuild()
-    extents = merged["bars"].groupBy("symbol").agg(F.count("*").alias("bar_count"), F.max("ts").alias("last_ts"))
+    times = bars.versions().select(*BAR_KEY).distinct()
+    extents = times.groupBy("symbol").agg(F.count("*").alias("bar_count"), F.max("ts").alias("last_ts"))
     calls = latest_calls(tree, features.read())
     calls = calls.select("symbol", "as_of_ts", "close", "predicted_direction", "confidence")
     rows = extents.join(calls, "symbol", "left")

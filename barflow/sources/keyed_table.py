@@ -78,10 +78,14 @@ class KeyedTable:
         known = sum(_batch_of(commit) <= batch_id for commit in commits)
         return self._scan(commits[:known]).select(*self.columns), self._scan(commits[known:]).select(*self.columns)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows``, one per key, the whole table."""
+    def replace(self, rows: DataFrame, batch_id: int | None = None, *, in_place: bool = False) -> None:
+        """Make ``rows``, one per key, the whole table.
+
+        ``in_place`` sorts them in the partitions that they are in, as an upsert does. That saves computing them
+        twice and shuffling them into ranges; filters then skip row groups and pages instead of whole files.
+        """
         rows = rows.select(*self.columns, F.lit(False).alias(_DELETED))
-        ranged = rows.repartitionByRange(*self.cluster_by) if self.cluster_by else rows
+        ranged = rows.repartitionByRange(*self.cluster_by) if self.cluster_by and not in_place else rows
         self.log.replace(self._writer(ranged), batch_id=batch_id)
 
     def upsert(self, rows: DataFrame, *, delete_where: Column | None = None, batch_id: int | None = None) -> None:

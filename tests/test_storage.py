@@ -201,3 +201,17 @@ def test_many_updates_are_not_broadcast_however_small_their_files(spark, tmp_pat
     table.upsert(spark.range(size).selectExpr("int(id) as k", "1 as v"))
     assert "Broadcast" not in physical_plan(table.read(), capsys)
     assert table.read().agg(F.count("*"), F.sum("v")).first() == (size + 1, size)
+
+
+def test_rebuilt_features_are_stored_without_a_second_shuffle(spark, tmp_path, capsys, monkeypatch):
+    store, feed, written = FeatureStore(spark, str(tmp_path), BASIC), clean_feed(spark, {"A": 70, "B": 70}), []
+    store.history.reset(feed)
+
+    def recording_writer(rows):
+        written.append(rows)
+        return workspace.parquet_writer(rows)
+
+    monkeypatch.setattr(keyed_table, "parquet_writer", recording_writer)
+    store.features.rebuild()
+    assert [physical_plan(rows, capsys).count("Exchange") for rows in written] == [1]
+    assert_same_rows(store.features.read(), feature_table(current_bars(feed), BASIC))

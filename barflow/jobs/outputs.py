@@ -26,10 +26,10 @@ def run_together[K, V](spark: SparkSession, steps: Mapping[K, Callable[[], V]])
         return {name: step.result() for name, step in running.items()}
 
 
-def publish(spark: SparkSession, reports: Reports, folder: str) -> Tables:
+def publish(spark: SparkSession, reports: Reports, folder: str, **options: str) -> Tables:
     """Build each report, write it as Parquet to the new folder ``<folder>/<name>`` and return scans of them."""
 
     def write(name: str) -> DataFrame:
-        return save_parquet(reports[name](), f"{folder}/{name}")
+        return save_parquet(reports[name](), f"{folder}/{name}", **options)
 
     return run_together(spark, {name: partial(write, name) for name in reports})

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from barflow.jobs.outputs import Tables, publish
 from barflow.operators.features import feature_vector, select_features
 from barflow.operators.frames import local_table
-from barflow.operators.series import Series
 from barflow.operators.splits import WalkForward
 from barflow.sources.tables import BAR_KEY, require_columns
 from barflow.workspace import releases_scratch, stage
@@ -25,13 +24,11 @@ def export_windows(table: DataFrame, requested: Sequence[str], out: str, *, trai
     require_columns(table, BAR_KEY, "the feature table")
     present = select_features(table, [*BAR_KEY, *requested], ignore_missing=True)
     names = [name for name in requested if name in present.columns]
-    members = WalkForward.rolling(train, test).members(Series.of(stage(present, "window-features")))
-    # A window has at most ``train`` rows, however long its series is.
-    in_order = F.sort_array(F.collect_list(F.struct("ts", feature_vector(names).alias("values"), "label")))
-    windows = members.groupBy("symbol", "fold", "split", "start_idx", "end_idx").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), in_order.alias("rows")
-    )
+    fields = [feature_vector(names).alias("values"), "label"]
+    windows = WalkForward.rolling(train, test).packed(stage(present, "window-features"), fields)
     contents = {
+        "first_ts": F.array_min("rows.ts"),
+        "last_ts": F.array_max("rows.ts"),
         "feature_names": F.lit(names).cast("array<string>"),
         "matrix": F.col("rows.values"),
         "labels": F.col("rows.label"),
@@ -39,4 +36,5 @@ def export_windows(table: DataFrame, requested: Sequence[str], out: str, *, trai
     counts = [(len(requested), len(names), [name for name in requested if name not in names])]
     availability = local_table(table.sparkSession, counts, "requested int, available int, missing array<string>")
     reports = {"windows": lambda: windows.withColumns(contents).drop("rows"), "availability": lambda: availability}
-    return publish(table.sparkSession, reports, out)
+    # Neighbouring windows share most of their rows, but further apart than Snappy looks for repeats.
+    return publish(table.sparkSession, reports, out, compression="zstd")

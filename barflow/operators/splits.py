@@ -16,12 +16,15 @@ from barflow.functions.draws import Draws
 from barflow.functions.numeric import add_up, floor_div
 from barflow.functions.windows import flag
 from barflow.operators.blocks import HashBlockPlan
-from barflow.operators.frames import count_through, one_row_each, record
-from barflow.operators.series import Columns, Series
+from barflow.operators.frames import concat, count_through, one_row_each, record
+from barflow.operators.groups import with_group_fact
+from barflow.operators.series import KEYS, ORDER, Columns, Series
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 POSITION, LENGTH = "row_idx", "row_count"
 _DRAW = "_draw"
+# Rolling folds are cut out of stretches of a series that each hold this many of them.
+FOLDS_PER_STRETCH = 32
 
 
 def exact_share(share: float) -> Fraction:
@@ -167,17 +170,37 @@ class WalkForward:
         """
         position, fold = F.col(POSITION), F.col("fold")
         first, last = F.greatest(self._fold_testing(position), F.lit(1)), self._fold_count()
-        test_start, train_start = (fold - 1) * self.test + self.start, F.lit(0).cast("long")
         if self.train is not None:
-            last, train_start = F.least(last, self._fold_testing(position + self.train)), test_start - self.train
-        ranges = one_row_each([
-            record(split=TRAIN, start_idx=train_start, end_idx=test_start),
-            record(split=TEST, start_idx=test_start, end_idx=test_start + self.test),
-        ])
+            last = F.least(last, self._fold_testing(position + self.train))
         folded = series.numbered().with_columns({"fold": count_through(first, last)})
-        candidates = replace(folded, rows=folded.rows.select("*", ranges))
+        candidates = replace(folded, rows=folded.rows.select("*", self._ranges(fold)))
         return slice_rows(candidates, F.col("start_idx"), F.col("end_idx")).withColumn("fold", fold.cast("int"))
 
+    def packed(
+        self, df: DataFrame, fields: Sequence[Column | str], keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER
+    ) -> DataFrame:
+        """The :meth:`members` of rolling folds, as one row per fold and split: ``rows`` lists their order and fields.
+
+        Folds overlap, so rows are gathered once into stretches of bounded length, and copied into their folds only
+        after the shuffle. A series that fits one stretch needs no numbering. ``df`` should be cheap to scan.
+        """
+        if not isinstance(self.test, int) or not isinstance(self.start, int) or self.start != self.train:
+            raise ValueError("only rolling folds have a bounded size and can be packed")
+        position, stretch, fold, step = F.col(POSITION), F.col("_stretch"), F.col("fold"), FOLDS_PER_STRETCH * self.test
+        sized = with_group_fact(df, keys, LENGTH, F.count("*")).where(self._fold_count() >= 1)
+        fits = F.col(LENGTH) <= self.train + step
+        long = Series.of(sized.where(~fits).drop(LENGTH), keys, order).numbered().to_frame()
+        holding = count_through(F.greatest(floor_div(position - self.train, step), F.lit(0)), floor_div(position, step))
+        dealt = concat(sized.where(fits).withColumn("_stretch", F.lit(0)), long.withColumn("_stretch", holding))
+        in_order = F.sort_array(F.collect_list(F.struct(*order, *fields)))
+        stretches = dealt.groupBy(*keys, LENGTH, stretch).agg(in_order.alias("rows"))
+        earlier = stretch * FOLDS_PER_STRETCH
+        folds = count_through(earlier + 1, F.least(earlier + FOLDS_PER_STRETCH, self._fold_count()))
+        start, end = F.col("start_idx"), F.col("end_idx")
+        rows = F.slice("rows", (start - stretch * step + 1).cast("int"), (end - start).cast("int"))
+        ranges = stretches.withColumn("fold", folds).select("*", self._ranges(fold))
+        return ranges.select(*keys, fold.cast("int").alias("fold"), "split", start, end, rows.alias("rows"))
+
     def bounds(self, series: Series) -> DataFrame:
         """One row per fold: the sizes of its two ranges and the values of the first order column at their ends.
 
@@ -209,6 +232,15 @@ class WalkForward:
             *[values[end].alias(f"{end}_{column}") for end in ("train_first", "train_last", "test_first", "test_last")],
         )
 
+    def _ranges(self, fold: Column) -> Column:
+        """Generator of a fold's two splits with their ranges of positions."""
+        test_start = (fold - 1) * self.test + self.start
+        train_start = F.lit(0).cast("long") if self.train is None else test_start - self.train
+        return one_row_each([
+            record(split=TRAIN, start_idx=train_start, end_idx=test_start),
+            record(split=TEST, start_idx=test_start, end_idx=test_start + self.test),
+        ])
+
     def _fold_testing(self, position: Column) -> Column:
         """The fold whose test rows would include ``position``; below 1 before the first fold."""
         return floor_div(position - self.start, self.test) + 1

@@ -74,9 +74,9 @@ def stage(df: DataFrame, name: str = "stage", partition_by: Sequence[str] = ())
     return save_parquet(df, scratch_folder(df.sparkSession, name), partition_by)
 
 
-def save_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write ``df`` to a folder that must not exist yet, and return a scan of it."""
-    parquet_writer(df).save(folder, partitionBy=list(partition_by) or None)
+    parquet_writer(df).save(folder, partitionBy=list(partition_by) or None, **options)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -14,7 +14,7 @@ from barflow.operators.series import Series
 from barflow.operators.splits import WalkForward
 from barflow.plans import splits as queries
 from barflow.plans import splits_sql
-from tests.support import assert_same_rows, closes, frame, run_sql, values
+from tests.support import assert_same_rows, closes, frame, physical_plan, run_sql, values
 
 
 @pytest.fixture(scope="module")
@@ -124,3 +124,21 @@ def test_block_split_and_slices(spark, labelled):
     result = frame(splits.block_split(labelled, ["id"]), "row_no")
     assert list(result.split) == (["train"] * 40 + ["test"] * 10) * 36
     assert values(splits.slice_rows(Series.of(closes(spark, [5, 6, 7, 8])), 1, 3), "close") == [6, 7]
+
+
+@pytest.mark.parametrize(("train", "test"), [(7, 3), (2, 5), (9, 1)])
+def test_packed_folds_list_the_members_in_order(spark, tiny_blocks, monkeypatch, capsys, train, test):
+    monkeypatch.setattr(splits, "FOLDS_PER_STRETCH", 2)
+    lengths = {"short": train + test - 1, "one": train + test, "full": train + 2 * test, None: train + 2 * test + 1}
+    lengths["long"] = 90
+    cells = [(symbol, i, -i) for symbol, length in lengths.items() for i in reversed(range(length))]
+    packed = WalkForward.rolling(train, test).packed(local_table(spark, cells, "symbol string, ts int, v int"), ["v"])
+    expected = [
+        (symbol, fold, split, start, end, tuple((i, -i) for i in range(start, end)))
+        for symbol, length in lengths.items()
+        for fold, at in enumerate(range(train, length - test + 1, test), start=1)
+        for split, start, end in (("train", at - train, at), ("test", at, at + test))
+    ]
+    assert Counter((*row[:-1], tuple(map(tuple, row.rows))) for row in packed.collect()) == Counter(expected)
+    plan = physical_plan(packed, capsys)
+    assert plan.index("Generate inline") < plan.index("Exchange")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -29,16 +30,38 @@ def map_texts(text: Column | str, start: Callable[[], BlockFunction], kind: str,
     That function never sees a null, and sees U+FFFD in place of bytes that are not UTF-8.
     """
 
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for texts in batches:
             for part in slices(pc.binary_length(texts).to_numpy(), limit):
                 yield function(texts[part].cast(pa.string()))
 
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with borrowed_memory():
+            yield from blocks(batches)
+
     # The marking only keeps the optimizer from running the function again for a filter on its result.
     return F.arrow_udf(compute, kind).asNondeterministic()(F.make_valid_utf8(or_empty(text)))
 
 
+@contextmanager
+def borrowed_memory() -> Iterator[None]:
+    """Let Arrow and NumPy reuse what the other has freed, and hand it back to the system afterwards.
+
+    Arrow's own allocator keeps freed memory to itself. Spark reuses its Python workers, so each would hold the
+    peaks of both libraries through all later stages and jobs.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    usual.release_unused()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive stretches of items, each at most ``limit`` plus one item in size."""
     cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1).tolist()

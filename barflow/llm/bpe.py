@@ -75,7 +75,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         keys = self._pair_keys(vocabulary.merges[:, 0], vocabulary.merges[:, 1])
-        self._ranks = np.append(np.argsort(keys), _NONE)
+        self._ranks = np.append(np.argsort(keys), _NONE).astype(np.int32)
         self._keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
         self._memo = WordMemo(vocabulary, self._merge)
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import BLOCK_BYTES, map_texts, owners, ragged, slices, unpacked
+from barflow.llm.batches import BLOCK_BYTES, borrowed_memory, map_texts, owners, ragged, slices, unpacked
 from barflow.llm.columns import with_fields
 from barflow.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from barflow.llm.shingles import shingle_sets
@@ -127,16 +127,20 @@ def _telling_features(sample: DataFrame, settings: ToxicitySettings) -> np.ndarr
     if not cuts:
         return np.zeros(0, np.int64)
 
+    def tally_block(block: pa.RecordBatch) -> pa.RecordBatch:
+        occurrences = WordFeatures.of(block["text"])
+        features = np.unique(occurrences.hashes)
+        rows = occurrences.rows(features)
+        grades = block["grade"].to_numpy()[rows.rows]
+        reaching = {f"from_{cut}": rows.columns[grades >= cut] for cut in (0, *cuts)}
+        counts = {name: np.bincount(columns, minlength=len(features)) for name, columns in reaching.items()}
+        return pa.record_batch({"feature": features, **counts}).filter(counts["from_0"] > 0)
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(pc.binary_length(batch["text"]).to_numpy(), 2 * BLOCK_BYTES):
-                occurrences = WordFeatures.of(batch["text"][part])
-                features = np.unique(occurrences.hashes)
-                rows = occurrences.rows(features)
-                grades = batch["grade"][part].to_numpy()[rows.rows]
-                reaching = {f"from_{cut}": rows.columns[grades >= cut] for cut in (0, *cuts)}
-                counts = {name: np.bincount(columns, minlength=len(features)) for name, columns in reaching.items()}
-                yield pa.record_batch({"feature": features, **counts}).filter(counts["from_0"] > 0)
+        with borrowed_memory():
+            for batch in batches:
+                for part in slices(pc.binary_length(batch["text"]).to_numpy(), 2 * BLOCK_BYTES):
+                    yield tally_block(batch[part])
 
     def evidence(cut: int, share: float) -> Column:
         texts, reaching = F.sum("from_0"), F.sum(f"from_{cut}")

@@ -113,13 +113,15 @@ class Vocabulary:
     def spell_plain(words: pa.Array) -> Spelling:
         """What :meth:`spell` gives for ordinary words, without a call for each."""
         lowered = pc.utf8_lower(words)
-        offsets = offsets_of(pc.binary_length(lowered).to_numpy())
+        lengths = pc.binary_length(lowered).to_numpy()
+        offsets = offsets_of(lengths)
         letters = np.frombuffer(lowered.buffers()[2] or b"", np.uint8)[: offsets[-1]]
         alphabetic = (letters >= 0x80) | ((letters >= ord("a")) & (letters <= ord("z")))
-        word = owners(offsets)
-        ends = np.diff(2 * word + alphabetic, append=-1) != 0
+        ends = alphabetic != np.roll(alphabetic, -1)
+        ends[offsets[1:][lengths > 0] - 1] = True
         characters = offsets_of(letters & 0xC0 != 0x80)
-        return Spelling(offsets, letters, ends, characters[1:] - characters[offsets][word])
+        characters[1:] -= characters[offsets[:-1]].repeat(lengths)
+        return Spelling(offsets, letters, ends, characters[1:])
 
     def spell(self, words: pa.Array) -> Spelling:
         lengths, ids, pieces, reach = [], [], [], []
@@ -157,6 +159,9 @@ class WordMemo:
         """The words, plain ones first, and their results in that order."""
         is_plain = self._vocabulary.is_plain(words)
         plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        return pa.concat_arrays([plain, others]), self._compute(self._spell(plain, others))
+
+    def _spell(self, plain: pa.Array, others: pa.Array) -> Spelling:
         first, second = self._vocabulary.spell_plain(plain), self._vocabulary.spell(others)
         second = second._replace(offsets=second.offsets[1:] + first.offsets[-1])
-        return pa.concat_arrays([plain, others]), self._compute(Spelling(*map(np.concatenate, zip(first, second))))
+        return Spelling(*map(np.concatenate, zip(first, second)))

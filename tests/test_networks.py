@@ -232,3 +232,27 @@ def test_no_epoch_is_trained_twice_or_in_vain(points, monkeypatch):
     _, history = fit_deep_classifier(points, ["x", "y"], ["id"], design=NORMALIZED, schedule=schedule)
     assert started == sorted(history.select("epoch", "learning_rate").collect())
     assert started[-1][1] < schedule.rate
+
+
+@pytest.mark.parametrize("rows", [64, 65, 97, 110])
+@pytest.mark.parametrize("units", [4, 5])
+def test_dropout_is_drawn_by_the_epoch_and_keeps_what_single_draws_would(rows, units, monkeypatch):
+    layers = Dense(units, "relu", dropout=0.3), Dense(2, "relu", dropout=0.4), Dense(1, "sigmoid")
+    design, shard, steps = Design(layers, CROSS_ENTROPY), (np.ones((rows, 1), np.float32),) * 2, []
+
+    def recorded(*arguments):
+        steps.append((arguments[-1], rng.bit_generator.state))
+        return backpropagate(*arguments)
+
+    monkeypatch.setattr(backprop, "backpropagate", recorded)
+    rng, single = np.random.default_rng(rows), np.random.default_rng(rows)
+    backprop.train_epochs(design, design.initial_state(1, 0), [shard], epochs=2, rate=0.01, batches=4, rngs=[rng])
+    assert len(steps) == 8
+    for epoch in (steps[:4], steps[4:]):
+        single.permutation(rows)
+        assert all(state == epoch[0][1] for _, state in epoch)
+        for lanes, _ in epoch:
+            (size,) = lanes.sizes
+            for mask, layer in zip(lanes.masks, layers[:2], strict=True):
+                expected = single.random((size, layer.units), np.float32) >= layer.dropout
+                np.testing.assert_array_equal(mask[:size, 0], expected)

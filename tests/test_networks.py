@@ -256,3 +256,13 @@ def test_dropout_is_drawn_by_the_epoch_and_keeps_what_single_draws_would(rows, u
             for mask, layer in zip(lanes.masks, layers[:2], strict=True):
                 expected = single.random((size, layer.units), np.float32) >= layer.dropout
                 np.testing.assert_array_equal(mask[:size, 0], expected)
+
+
+def test_adam_moves_a_few_copies_at_a_time_as_it_would_all_at_once():
+    def moved(copies):
+        states = np.random.default_rng(0).random((5, 7, 40), np.float32)
+        gradient = np.random.default_rng(1).standard_normal((7, 40), np.float32)
+        backprop._adam_step(states, gradient, np.empty((copies, 40), np.float32), 0.01)
+        return states
+
+    np.testing.assert_array_equal(moved(2), moved(7))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.jobs import flower_species, neural
-from barflow.models import backprop, networks
+from barflow.models import backprop, network_training, networks
 from barflow.models.backprop import CROSS_ENTROPY, SQUARED_ERROR, Dense, Design, backpropagate
 from barflow.models.deep_classifier import DEEP_DESIGN, Schedule, fit_deep_classifier
 from barflow.models.network_training import Batching, Step, Trainer, trainer_for
@@ -266,3 +266,21 @@ def test_adam_moves_a_few_copies_at_a_time_as_it_would_all_at_once():
         return states
 
     np.testing.assert_array_equal(moved(2), moved(7))
+
+
+def test_networks_of_one_pass_shuffle_each_shard_once_and_learn_what_they_would_alone(monkeypatch):
+    rng, default_rng, seeds = np.random.default_rng(4), np.random.default_rng, []
+    parts = [(rng.random((rows, 4), np.float32), rng.random((rows, 3), np.float32)) for rows in (97, 110, 128)]
+    stack = [(number, part, part) for number, part in enumerate(parts)]
+    designs = [Perceptron(units, kind).design(3) for units, kind in ((3, "sigmoid"), (5, "tanh"), (4, "sigmoid"))]
+    steps = [Step(design, design.initial_state(4, 1), done, 2, 0.01) for design, done in zip(designs, (0, 50, 0))]
+
+    def counted(seed):
+        seeds.append(tuple(seed))
+        return default_rng(seed)
+
+    alone = [network_training._run_on_stack([step], Batching(), 1, True, stack) for step in steps]
+    monkeypatch.setattr(np.random, "default_rng", counted)
+    together = network_training._run_on_stack(steps, Batching(), 1, True, stack)
+    np.testing.assert_array_equal(together, np.concatenate(alone))
+    assert len(seeds) == len(set(seeds)) == 6

@@ -57,9 +57,10 @@ def borrowed_memory() -> Iterator[None]:
     try:
         yield
     finally:
+        # PyArrow releases whichever pool is the default, whatever pool is asked, so the order matters.
+        shared.release_unused()
         pa.set_memory_pool(usual)
         usual.release_unused()
-        shared.release_unused()
 
 
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:

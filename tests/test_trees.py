@@ -1,5 +1,7 @@
 """Tree training against brute force, and the tree jobs against held-out accuracy."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +12,7 @@ from barflow.functions.parsing import parse_timestamp
 from barflow.jobs.direction_tree import run_band_comparison, run_direction_tree
 from barflow.jobs.validation import run_validation
 from barflow.models import shards, tree_training
-from barflow.models.tree_growth import Shard, TreeSettings, bin_edges, to_bins
+from barflow.models.tree_growth import Forest, Shard, TreeSettings, bin_edges, to_bins
 from barflow.models.tree_training import TREES, fit_tree, fit_trees
 from barflow.operators.features import BASIC
 from barflow.plans import features_sql, inputs
@@ -208,3 +210,28 @@ def test_validation_lists_strategies_that_have_no_fold(spark, awkward_dir, tmp_p
 def test_a_job_stops_if_a_column_is_absent(spark, small_dir, tmp_path):
     with pytest.raises(ValueError, match="close_text"):
         run_direction_tree(read_table(spark, small_dir, "raw_quotes").drop("close_text"), str(tmp_path))
+
+
+def test_many_trees_choose_their_splits_in_less_memory_than_their_counts():
+    rng, trees, settings = np.random.default_rng(0), 35, TreeSettings()
+    values = rng.integers(0, 2, (5_000, 24)).astype(float)
+    training = dict.fromkeys(range(trees), (np.arange(5_000), [np.array([0.5])] * 24))
+    shard, sizes = Shard.of(values, rng.integers(0, 3, 5_000), training, settings.bins), []
+
+    def total(measure):
+        counts = measure(shard)
+        sizes.append(counts.nbytes)
+        tracemalloc.clear_traces()
+        return counts
+
+    tracemalloc.start()
+    try:
+        forest = Forest.grow(total, trees, 24, settings)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < sizes[-1] / 2
+    alone = Forest.grow(shards.single_shard(shard), 1, 24, settings)
+    for tree in range(trees):
+        for field in ("place", "feature", "cut", "counts"):
+            np.testing.assert_array_equal(getattr(forest, field)[forest.root == tree], getattr(alone, field))
